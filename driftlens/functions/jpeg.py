@@ -1,0 +1,115 @@
+"""Read a sequential 8-bit JPEG file (ITU-T T.81) from bytes."""
+
+import re
+import struct
+from functools import lru_cache
+
+import numpy as np
+
+SIGNATURE = b"\xff\xd8"
+
+_SEQUENTIAL_FRAMES = (0xC0, 0xC1)
+_CODE_TABLES, _SCAN, _STEP_TABLES, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
+_SEGMENT = re.compile(rb"\xff+([^\xff])(..)", re.DOTALL)
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+_END_OF_PICTURE = b"\xff\xd9"
+
+_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
+_WAVES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+_WAVES[0] /= np.sqrt(2)
+# The 8x8 pattern that each coefficient stands for, in the order in which files list them.
+_PATTERNS = np.array([np.outer(_WAVES[down], _WAVES[across]).ravel() for down, across in _ZIGZAG])
+_YCBCR_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+
+
+def read_jpeg(content: bytes) -> np.ndarray:
+    """Levels as height x width x channels, with one channel for grey and three for RGB."""
+    steps, codes, restart, frame, scan, position = _read_header(content)
+    depth, height, width, channels = struct.unpack_from(">BHHB", frame)
+    if depth != 8 or channels not in (1, 3) or scan[0] != channels or height * width == 0:
+        raise ValueError("unsupported kind of JPEG")
+    sampling = [divmod(byte, 16) for byte in frame[7::3]] if channels == 3 else [(1, 1)]
+    widest, tallest = map(max, zip(*sampling))
+    grid = -(-height // (8 * tallest)), -(-width // (8 * widest))
+    unit = [
+        (codes[choice >> 4], codes[16 | choice & 15])
+        for choice, (across, down) in zip(scan[2::2], sampling)
+        for _ in range(across * down)
+    ]
+    units = grid[0] * grid[1]
+    restart = restart or units
+    pieces = _RESTART.split(content[position : content.index(_END_OF_PICTURE, position)])
+    intervals = [
+        _read_units(pieces[i], unit, min(restart, units - first))
+        for i, first in enumerate(range(0, units, restart))
+    ]
+    planes, first = [], 0
+    for (across, down), table in zip(sampling, frame[8::3]):
+        own = [interval[:, first : first + across * down].reshape(-1, 64) for interval in intervals]
+        blocks = np.concatenate(own)
+        blocks[:, 0] = np.concatenate([part[:, 0].cumsum() for part in own])
+        plane = (blocks * steps[table] @ _PATTERNS).reshape(*grid, down, across, 8, 8)
+        plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(grid[0] * down * 8, -1)
+        planes.append(plane.repeat(tallest // down, 0).repeat(widest // across, 1)[:height, :width])
+        first += across * down
+    centred = np.stack(planes, axis=2)
+    if channels == 3:
+        centred = centred.clip(-128, 127) @ _YCBCR_TO_RGB
+    return np.floor(centred + 128.5).clip(0, 255)
+
+
+def _read_header(content: bytes) -> tuple:
+    steps, codes, restart, frame, position = {}, {}, 0, b"", len(SIGNATURE)
+    while segment := _SEGMENT.match(content, position):
+        marker, position = segment[1][0], segment.start(2) + max(int.from_bytes(segment[2]), 2)
+        body = content[segment.end() : position]
+        if marker == _SCAN:
+            return steps, codes, restart, frame, body, position
+        if marker in _SEQUENTIAL_FRAMES:
+            frame = body
+        if marker == _RESTART_INTERVAL:
+            restart = int.from_bytes(body)
+        while marker == _STEP_TABLES and body:
+            table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, offset=1)
+            steps[body[0] & 15], body = table, body[1 + table.nbytes :]
+        while marker == _CODE_TABLES and body:
+            end = 17 + sum(body[1:17])
+            codes[body[0]], body = _code_table(body[:end]), body[end:]
+    raise ValueError("the JPEG header is cut off")
+
+
+@lru_cache(maxsize=16)
+def _code_table(definition: bytes) -> list[tuple[int, int, int]]:
+    """For any next 16 bits: the bits they take up, the zeros they skip and their value's size."""
+    is_ac, symbols, table = definition[0] >> 4, definition[17:], []
+    for length, count in enumerate(definition[1:17], start=1):
+        for symbol in symbols[:count]:
+            zeros, size = (64, 0) if is_ac and symbol == 0 else divmod(symbol, 16)
+            table += [(length + size, zeros, size)] * (1 << 16 - length)
+        symbols = symbols[count:]
+    return table
+
+
+def _read_units(piece: bytes, unit: list, count: int) -> np.ndarray:
+    """The quantised coefficients of ``count`` coding units, as units x blocks x 64."""
+    data = np.frombuffer(piece.replace(b"\xff\0", b"\xff") + b"\0\0", np.uint8).astype(np.uint32)
+    triples = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    windows = (triples[:, None] >> np.arange(8, 0, -1, dtype=np.uint32)).astype(np.uint16).ravel()
+    ahead, bit, block, found = memoryview(windows), 0, 0, []
+    for _ in range(count):
+        for table, later_table in unit:
+            place, block = block, block + 64
+            while place < block:
+                taken, zeros, size = table[ahead[bit]]
+                bit += taken
+                place += zeros + 1
+                table = later_table
+                if size:
+                    found += place - 1, bit - size, size
+    if bit > len(windows):
+        raise ValueError("the JPEG scan is cut off")
+    places, starts, sizes = np.array(found, np.int64).reshape(-1, 3).T
+    values = windows[starts] >> 16 - sizes
+    coefficients = np.zeros(block)
+    coefficients[places] = np.where(values >> sizes - 1, values, values + 1 - (1 << sizes))
+    return coefficients.reshape(count, len(unit), 64)

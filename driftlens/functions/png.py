@@ -1,0 +1,56 @@
+"""Read a non-interlaced 8-bit PNG file from bytes."""
+
+import struct
+import zlib
+from collections import defaultdict
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Bytes per pixel by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+
+
+def read_png(content: bytes) -> np.ndarray:
+    """Levels as height x width x channels, with one channel for grey and three for RGB."""
+    chunks, position = defaultdict(bytearray), len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, name = struct.unpack_from(">I4s", content, position)
+        body, checksum = struct.unpack_from(f">{length}sI", content, position + 8)
+        if zlib.crc32(name + body) != checksum:
+            raise ValueError("a PNG chunk is damaged")
+        chunks[name] += body
+        position += length + 12
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth != 8 or interlaced or height * width == 0:
+        raise ValueError("unsupported kind of PNG")
+    samples = _SAMPLES[colour]
+    stride = width * samples + 1
+    raw = zlib.decompressobj().decompress(chunks[b"IDAT"], height * stride)
+    lines = np.frombuffer(raw, np.uint8).reshape(height, stride)
+    levels = np.zeros((height + 1, width, samples), np.uint8)
+    for row, line in enumerate(lines):
+        levels[row + 1] = _unfiltered(line[0], line[1:].reshape(width, samples), levels[row])
+    if colour == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[levels[1:, :, 0]]
+    return levels[1:, :, : 3 if samples >= 3 else 1]
+
+
+def _unfiltered(kind: int, line: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Undo a line's prediction: none, left, above, their mean, or the Paeth choice."""
+    if kind <= 2:
+        return (line, line.cumsum(axis=0, dtype=np.uint8), line + above)[kind]
+    if kind > 4:
+        raise ValueError("unknown PNG filter")
+    step = line.shape[1]
+    done, upper = [0] * step, [0] * step + above.ravel().tolist()
+    for value, corner, up in zip(line.ravel().tolist(), upper, upper[step:]):
+        left = done[-step]
+        if kind == 3:
+            guess = (left + up) // 2
+        else:
+            guess = min(left, up, corner, key=lambda near: abs(left + up - corner - near))
+        done.append(value + guess & 255)
+    return np.reshape(done[step:], line.shape)

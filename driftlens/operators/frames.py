@@ -1,0 +1,196 @@
+"""Work on frames: pictures too large for one row, stored as ``frame_id, tile_row, tile_col, gray``.
+
+No step gathers a frame. Tiles exchange only what lies along their seams.
+"""
+
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
+
+from driftlens import storage
+from driftlens.functions.filters import inner_edge_strength
+from driftlens.functions.picture import is_usable, per_picture, picture
+from driftlens.functions.regions import connected_runs
+from driftlens.functions.vectors import to_vectors, total
+from driftlens.operators.components import connected_components
+from driftlens.operators.lookup import lookup
+
+TILE_SIDE = 64
+
+_TILE = ["frame_id", "tile_row", "tile_col"]
+_SURROUNDINGS = tuple(product((-1, 0, 1), repeat=2))
+# Where the tile at each offset lands along one axis of a tile with a margin of one pixel.
+_MARGIN_SPANS = {-1: slice(0, 1), 0: slice(1, -1), 1: slice(-1, None)}
+
+
+def usable_tiles(tiles: DataFrame) -> DataFrame:
+    return tiles.where(is_usable(TILE_SIDE, TILE_SIDE))
+
+
+def edges_across_seams(tiles: DataFrame) -> DataFrame:
+    """Each usable tile's ``edges`` as in the uncut frame; 0 beside a missing tile.
+
+    Every tile sends its border pixels to its neighbours. The one aggregation that collects them
+    also reduces repeated rows to one, before the shuffle.
+    """
+    offers = [
+        F.struct(
+            (F.col("tile_row").cast("bigint") - down).alias("tile_row"),
+            (F.col("tile_col").cast("bigint") - right).alias("tile_col"),
+            F.lit(place).alias("place"),
+            _facing_pixels(down, right).alias("pixels"),
+        )
+        for place, (down, right) in enumerate(_SURROUNDINGS)
+    ]
+    parts = {
+        f"part_{place}": F.first(F.when(F.col("place") == place, F.col("pixels")), ignorenulls=True)
+        for place in range(len(_SURROUNDINGS))
+    }
+    surrounded = (
+        usable_tiles(tiles)
+        .select("frame_id", F.inline(F.array(*offers)))
+        .groupBy(_TILE)
+        .agg(*[part.alias(name) for name, part in parts.items()])
+        .where(F.col(f"part_{_SURROUNDINGS.index((0, 0))}").isNotNull())
+    )
+    return surrounded.select(
+        "frame_id",
+        F.col("tile_row").cast("int"),
+        F.col("tile_col").cast("int"),
+        _edges_with_margin(F.struct(*parts)).alias("edges"),
+    )
+
+
+def dark_objects(tiles: DataFrame, block: int = 32) -> DataFrame:
+    """The 8-connected components of the pixels at or below each frame's mean level.
+
+    Tiles are cut into pieces where they lie. Pieces that touch across a seam are joined within
+    blocks of ``block`` x ``block`` tiles, and then between blocks.
+    """
+    tiles = usable_tiles(tiles)
+    limited = lookup(tiles, _dark_limits(tiles), ["frame_id"], salt_by=["tile_row", "tile_col"])
+    dark = F.transform("gray", lambda level: (level <= F.col("dark_limit")).cast("int"))
+    cut = limited.withColumn("gray", dark).select(
+        *_TILE, _cut_into_pieces(picture(TILE_SIDE, TILE_SIDE)).alias("cut")
+    )
+    cut = storage.checkpoint(cut.dropDuplicates(_TILE))
+
+    links = _seam_links(cut.select(*_TILE, F.inline("cut.contacts")), block)
+    objects = connected_components(links, ["frame_id", "block_row", "block_col"])
+    pieces = cut.select(*_TILE, F.inline("cut.pieces")).withColumn("node", _piece_name())
+    return _measure(pieces.join(objects, "node", "left"))
+
+
+def _facing_pixels(down: int, right: int) -> Column:
+    """The pixels of a tile that its neighbour needs, if the tile lies at this offset from it."""
+    if down == right == 0:
+        return F.col("gray")
+    first = (down < 0) * (TILE_SIDE - 1) * TILE_SIDE + (right < 0) * (TILE_SIDE - 1)
+    if down:
+        return F.slice("gray", first + 1, 1 if right else TILE_SIDE)
+    column = F.sequence(F.lit(first), F.lit(TILE_SIDE**2 - 1), F.lit(TILE_SIDE))
+    return F.transform(column, lambda place: F.get("gray", place))
+
+
+@F.arrow_udf(ArrayType(FloatType()))
+def _edges_with_margin(parts: pa.Array) -> pa.Array:
+    levels = np.full((len(parts), TILE_SIDE + 2, TILE_SIDE + 2), np.nan)
+    for (down, right), part in zip(_SURROUNDINGS, parts.flatten()):
+        target = levels[:, _MARGIN_SPANS[down], _MARGIN_SPANS[right]]
+        present = part.is_valid().to_numpy(zero_copy_only=False)
+        target[present] = part.flatten().to_numpy().reshape(-1, *target.shape[1:])
+    edges = np.array([inner_edge_strength(tile).ravel() for tile in levels], np.float32)
+    return to_vectors(np.nan_to_num(edges, copy=False))
+
+
+def _dark_limits(tiles: DataFrame) -> DataFrame:
+    """Per frame, the highest whole level that is not above its mean."""
+    sums = tiles.groupBy(_TILE).agg(F.max(total(F.col("gray")).cast("bigint")).alias("levels"))
+    limit = F.expr(f"sum(levels) div (count(*) * {TILE_SIDE**2})").cast("int")
+    return sums.groupBy("frame_id").agg(limit.alias("dark_limit"))
+
+
+@per_picture(
+    "struct<pieces:array<struct<piece:int, area:int, min_row:int, first_col:int, max_row:int, "
+    "min_col:int, max_col:int>>, contacts:array<struct<piece:int, border:int, low:int, high:int>>>"
+)
+def _cut_into_pieces(mask: np.ndarray) -> tuple:
+    """A tile's components, and the stretches where they meet its top, bottom, left or right."""
+    runs = connected_runs(mask)
+    order = np.argsort(runs.component, kind="stable")
+    row, start, end, owner = (part[order] for part in runs)
+    numbers, firsts = np.unique(owner, return_index=True)
+    pieces = (
+        numbers,
+        np.add.reduceat(end - start, firsts),
+        row[firsts],
+        start[firsts],
+        np.maximum.reduceat(row, firsts),
+        np.minimum.reduceat(start, firsts),
+        np.maximum.reduceat(end - 1, firsts),
+    )
+    painted = np.full(mask.shape, -1)
+    painted[mask != 0] = np.repeat(runs.component, runs.end - runs.start)
+    borders = np.stack([painted[0], painted[-1], painted[:, 0], painted[:, -1]])
+    border, low, beyond, _ = connected_runs(borders >= 0)
+    return pieces, (borders[border, low], border, low, beyond - 1)
+
+
+def _piece_name() -> Column:
+    return F.concat_ws("/", *_TILE, "piece")
+
+
+def _seam_links(contacts: DataFrame, block: int) -> DataFrame:
+    """Pairs of pieces that touch across a seam. A tile border has at most 32 contacts."""
+    upright, trailing = F.col("border") >= 2, F.col("border") % 2 == 1
+    row, col = F.col("tile_row").cast("bigint"), F.col("tile_col").cast("bigint")
+    along = F.when(upright, row).otherwise(col)
+    placed = contacts.select(
+        "frame_id",
+        upright.alias("upright"),
+        (F.when(upright, col).otherwise(row) + trailing.cast("int")).alias("seam"),
+        along.alias("section"),
+        trailing.alias("trailing"),
+        (along * TILE_SIDE + F.col("low")).alias("low"),
+        (along * TILE_SIDE + F.col("high")).alias("high"),
+        _piece_name().alias("first"),
+        F.floor(row / block).alias("block_row"),
+        F.floor(col / block).alias("block_col"),
+    )
+    # One pixel more at both ends reaches diagonal neighbours, also in the next tile along the seam.
+    reach = F.col("low") - 1, F.col("high") + 1
+    reaching = placed.where("trailing").select(
+        "frame_id",
+        "upright",
+        "seam",
+        F.explode(F.sequence(*[F.floor(end / TILE_SIDE) for end in reach])).alias("section"),
+        reach[0].alias("reach_low"),
+        reach[1].alias("reach_high"),
+        F.col("first").alias("second"),
+    )
+    return (
+        placed.where(~F.col("trailing"))
+        .join(reaching, ["frame_id", "upright", "seam", "section"])
+        .where((F.col("low") <= F.col("reach_high")) & (F.col("high") >= F.col("reach_low")))
+        .select("frame_id", "block_row", "block_col", "first", "second")
+    )
+
+
+def _measure(pieces: DataFrame) -> DataFrame:
+    top, left = (F.col(name).cast("bigint") * TILE_SIDE for name in ("tile_row", "tile_col"))
+    first_pixel = F.struct(
+        (top + F.col("min_row")).alias("first_row"), (left + F.col("first_col")).alias("first_col")
+    )
+    objects = pieces.groupBy("frame_id", F.coalesce("component", "node")).agg(
+        F.min(first_pixel).alias("first"),
+        F.sum("area").alias("area"),
+        F.count_distinct("tile_row", "tile_col").alias("tiles"),
+        F.max(top + F.col("max_row")).alias("max_row"),
+        F.min(left + F.col("min_col")).alias("min_col"),
+        F.max(left + F.col("max_col")).alias("max_col"),
+    )
+    return objects.select("frame_id", "first.*", "area", "tiles", "max_row", "min_col", "max_col")

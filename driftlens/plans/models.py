@@ -1,0 +1,168 @@
+"""Queries that train classifiers, or apply the one saved in ``network_weights``.
+
+The training queries are short fits, for comparing data and settings: they run a few epochs and
+report that limit. Pass ``max_epochs``, or use the jobs themselves, to train to early stopping.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from driftlens import storage
+from driftlens.functions import features
+from driftlens.functions.picture import is_usable, picture
+from driftlens.functions.probabilities import likeliest_label, likeliest_labels
+from driftlens.functions.vectors import sum_of_squares
+from driftlens.jobs import train
+from driftlens.jobs.chain import run_chain
+from driftlens.jobs.predict import predict_from_settings
+from driftlens.learning.descent import descend, mean_gradient
+from driftlens.learning.linear import LINEAR_RECIPE, fit_linear
+from driftlens.learning.model import Scorer, load_model, save_model, unit_table
+from driftlens.learning.network import linear_network, maxout_network
+from driftlens.learning.progress import record_table
+from driftlens.learning.recipe import Recipe
+from driftlens.operators import catalog, metrics
+from driftlens.plans.files import read_classes
+from driftlens.plans.lines import read_samples
+from driftlens.sources.feature_csv import good_lines
+from driftlens.sources.settings import load_settings, write_settings
+from driftlens.sources.tables import read_table
+
+SHORT_FIT_EPOCHS = 8
+
+
+def train_network(
+    spark: SparkSession,
+    tables: str,
+    max_epochs: int = SHORT_FIT_EPOCHS,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Train and save the convolutional classifier, and score every training line with it."""
+    output = output or storage.run_folder(spark, "network")
+    settings = load_settings(spark, write_settings(spark, output, seed, TRAIN_DATA_PATH=tables))
+    predictions = train.train_from_settings(spark, settings, Recipe(max_epochs=max_epochs))
+    return predictions.drop("image", "key")
+
+
+def train_maxout_classifier(
+    spark: SparkSession,
+    tables: str,
+    widths: tuple[int, int] = (256, 512),
+    max_epochs: int = SHORT_FIT_EPOCHS,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Fit the dense maxout layers alone, with dropout and early stopping."""
+    output = output or storage.run_folder(spark, "maxout")
+    samples = train.store_samples(read_table(spark, tables, "train_lines"), output).drop("image")
+    recipe = Recipe(seed=seed, max_epochs=max_epochs)
+    return train.train_classifier(samples, "line_id", maxout_network(widths=widths), recipe, output)
+
+
+def train_softmax_classifier(
+    spark: SparkSession, tables: str, seed: int = 0, output: str | None = None
+) -> DataFrame:
+    """Fit the linear baseline, and score training and held-out lines with it."""
+    output = output or storage.run_folder(spark, "softmax")
+    samples = train.store_samples(read_table(spark, tables, "train_lines"), output)
+    recipe = replace(LINEAR_RECIPE, seed=seed)
+    scored = train.train_classifier(samples, "line_id", linear_network(), recipe, output, fit_linear)
+    predicted = likeliest_label(F.col("probabilities")).alias("predicted_label")
+    return scored.select("line_id", "label", "held_out", "probabilities", predicted)
+
+
+def momentum_descent(
+    spark: SparkSession, tables: str, epochs: int = 20, output: str | None = None
+) -> DataFrame:
+    """Fit and save a linear classifier by whole-table Nesterov steps; one row per epoch."""
+    output = output or storage.run_folder(spark, "descent")
+    progress = storage.join(output, "progress")
+    model, records = descend(read_samples(spark, tables), linear_network(), epochs, progress)
+    if records:
+        save_model(spark, model, output)
+    return record_table(spark, records, "learning_rate", "momentum", "loss", "weight_norm")
+
+
+def images_to_submission(
+    spark: SparkSession,
+    tables: str,
+    max_epochs: int = SHORT_FIT_EPOCHS,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Prepare, train and predict in one go, from the picture files to the submission CSV."""
+    return run_chain(
+        read_table(spark, tables, "image_files"),
+        read_table(spark, tables, "train_listing"),
+        write_settings(spark, output or storage.run_folder(spark, "chain"), seed),
+        Recipe(max_epochs=max_epochs),
+    )
+
+
+def predict_submission(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the submission CSV for the test lines; returns one row per line and class."""
+    output = output or storage.run_folder(spark, "prediction")
+    settings_file = write_settings(spark, output, TEST_DATA_PATH=tables, MODEL_PATH=tables)
+    names = catalog.class_names(read_classes(spark, tables))
+    scored = predict_from_settings(spark, load_settings(spark, settings_file), names)
+    named = F.arrays_zip(F.lit(names).alias("class_name"), F.col("probabilities").alias("probability"))
+    return scored.select("line_id", "image", F.inline(named))
+
+
+def predict_rotation_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Steady the test predictions by averaging over the three orientations used in training."""
+    averaged = Scorer.load(spark, tables).probabilities_over_turns(F.col("features"))
+    return _test_lines(spark, tables).select("line_id", "image", averaged.alias("probabilities"))
+
+
+def classify_images_top5(spark: SparkSession, tables: str, count: int = 5) -> DataFrame:
+    """Classify decoded pictures in one pass, from pixels to their likeliest class names."""
+    images = read_table(spark, tables, "gray_images").where(is_usable())
+    probabilities = Scorer.load(spark, tables).probabilities(features.edges(picture()))
+    ranked = images.select(
+        "image_id", F.posexplode(likeliest_labels(probabilities, count)).alias("place", "guess")
+    ).select("image_id", (F.col("place") + 1).alias("class_rank"), "guess.*")
+    named = catalog.name_labels(ranked, read_classes(spark, tables), name="predicted_class")
+    return named.select("image_id", "class_rank", "predicted_class", "probability")
+
+
+def conv_pool_maps(spark: SparkSession, tables: str) -> DataFrame:
+    """The last convolution block's 128x7x7 feature maps for every test picture."""
+    maps = _layer_outputs(spark, tables, "conv3").drop("image")
+    return maps.withColumnsRenamed({"values": "maps", "norm": "maps_norm"})
+
+
+def network_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each test picture's last hidden vector, for use by other models."""
+    embeddings = _layer_outputs(spark, tables, "hidden5")
+    return embeddings.withColumnsRenamed({"values": "embedding", "norm": "embedding_norm"})
+
+
+def saved_network_log_loss(spark: SparkSession, tables: str) -> DataFrame:
+    """Evaluate the saved network on the labelled CSV, per label and overall."""
+    probabilities = Scorer.load(spark, tables).probabilities(F.col("features"))
+    scored = read_samples(spark, tables).withColumn("probabilities", probabilities)
+    return metrics.log_loss_by_label(scored)
+
+
+def network_gradient(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the saved network's loss gradient over the training CSV; returns its norm per unit."""
+    model = load_model(spark, tables)
+    gradient, _ = mean_gradient(read_samples(spark, tables), model)
+    output = output or storage.run_folder(spark, "gradient")
+    stored = storage.store(unit_table(spark, model.network, gradient), output)
+    norm = F.sqrt(sum_of_squares(F.col("weights")) + F.col("bias") * F.col("bias"))
+    return stored.select("layer", "unit_no", norm.alias("gradient_norm"))
+
+
+def _test_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return good_lines(read_table(spark, tables, "test_lines"), labelled=False)
+
+
+def _layer_outputs(spark: SparkSession, tables: str, layer: str) -> DataFrame:
+    output = Scorer.load(spark, tables).activations(F.col("features"), layer)
+    lines = _test_lines(spark, tables).withColumn("output", output)
+    return lines.select("line_id", "image", "output.*")
