@@ -125,10 +125,16 @@ def haralick(image: Column) -> Column:
 
 def patches(image: Column, size: int = 8, count: int = 10, seed: int = 0) -> Column:
     """The levels of random patches, one after another; zeros stand in for those that do not fit."""
-    pixels, width = image["pixels"], image["width"]
-    corners = patch_corners(F.xxhash64(pixels), image["height"], width, size, count, seed)
-    levels = F.flatten(F.transform(corners, lambda at: patch_pixels(pixels, width, at, size)))
-    return padded_to(F.coalesce(levels, F.array()).cast("array<float>"), count * size * size)
+
+    def sample(one: Column) -> Column:
+        pixels, width = one["pixels"], one["width"]
+        corners = patch_corners(F.xxhash64(pixels), one["height"], width, size, count, seed)
+        levels = F.flatten(F.transform(corners, lambda at: patch_pixels(pixels, width, at, size)))
+        levels = F.coalesce(levels, F.array()).cast("array<float>")
+        return F.when(one.isNotNull(), padded_to(levels, count * size * size))
+
+    # The picture may come from a Python step, which a lambda can receive but not contain.
+    return F.transform(F.array(image), sample)[0]
 
 
 def keypoint_coordinates(image: Column, count: int = 10) -> Column:

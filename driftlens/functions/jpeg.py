@@ -50,14 +50,24 @@ def read_jpeg(content: bytes) -> np.ndarray:
         blocks[:, 0] = np.concatenate([part[:, 0].cumsum() for part in own])
         plane = (blocks * steps[table] @ _PATTERNS).reshape(*grid, down, across, 8, 8)
         plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(grid[0] * down * 8, -1)
-        planes.append(plane.repeat(tallest // down, 0).repeat(widest // across, 1)[:height, :width])
+        plane = _stretched(plane, tallest // down, height)
+        planes.append(_stretched(plane.T, widest // across, width).T)
         first += across * down
     centred = np.stack(planes, axis=2)
     if channels == 3:
-        centred = centred.clip(-128, 127) @ _YCBCR_TO_RGB
+        centred = np.floor(centred + 0.5).clip(-128, 127) @ _YCBCR_TO_RGB
     return np.floor(centred + 128.5).clip(0, 255)
 
 
+def _stretched(plane: np.ndarray, factor: int, length: int) -> np.ndarray:
+    """The first ``length`` rows of a plane that is stored ``factor`` times coarser."""
+    if factor == 1:
+        return plane[:length]
+    positions = ((np.arange(length) + 0.5) / factor - 0.5).clip(0, (length - 1) // factor)
+    share = (positions % 1)[:, None]
+    return plane[positions.astype(int)] * (1 - share) + plane[np.ceil(positions).astype(int)] * share
+
+
 def _read_header(content: bytes) -> tuple:
     steps, codes, restart, frame, position = {}, {}, 0, b"", len(SIGNATURE)
     while segment := _SEGMENT.match(content, position):

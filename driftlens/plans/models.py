@@ -28,7 +28,7 @@ from driftlens.plans.files import read_classes
 from driftlens.plans.lines import read_samples
 from driftlens.sources.feature_csv import good_lines
 from driftlens.sources.settings import load_settings, write_settings
-from driftlens.sources.tables import read_table
+from driftlens.sources.tables import read_table, table_path
 
 SHORT_FIT_EPOCHS = 8
 
@@ -153,7 +153,8 @@ def network_gradient(spark: SparkSession, tables: str, output: str | None = None
     model = load_model(spark, tables)
     gradient, _ = mean_gradient(read_samples(spark, tables), model)
     output = output or storage.run_folder(spark, "gradient")
-    stored = storage.store(unit_table(spark, model.network, gradient), output)
+    units = unit_table(spark, model.network, gradient)
+    stored = storage.store(units, table_path(output, "gradient"))
     norm = F.sqrt(sum_of_squares(F.col("weights")) + F.col("bias") * F.col("bias"))
     return stored.select("layer", "unit_no", norm.alias("gradient_norm"))
 

@@ -1,11 +1,13 @@
 """Ways of writing that several jobs share."""
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from driftlens import storage
@@ -27,16 +29,17 @@ def store_by_status(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, header: str, folder: str) -> None:
-    """Replace ``folder`` with text files that each hold the header, then lines without breaks."""
-    # The CSV writer starts every file with its column names. Given one column, a separator that
-    # cannot occur and no quoting, it passes both header and lines through as they are.
-    lines.toDF(header).write.mode("overwrite").options(
-        header=True,
-        sep="\0\0",
-        quote="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(folder)
+    """Replace ``folder`` with text files that each hold the header and then ``csv_line`` rows."""
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = list(islice(batches, 1))
+        # The first task writes a file even without rows, so an empty result is a valid CSV.
+        if first or TaskContext.get().partitionId() == 0:
+            yield pa.record_batch({"csv_line": [header]})
+        for batch in chain(first, batches):
+            yield pa.record_batch({"csv_line": batch["csv_line"]})
+
+    _text_writer(lines.select("csv_line").mapInArrow(with_header, "csv_line string")).text(folder)
 
 
 def write_lines_by(lines: DataFrame, key: str, header: str, folder: str) -> None:
@@ -56,7 +59,10 @@ def write_lines_by(lines: DataFrame, key: str, header: str, folder: str) -> None
 
     lines = lines.select(key, "csv_line")
     marked = lines.mapInArrow(with_headers, lines.withColumn("is_body", F.lit(True)).schema)
-    writer = marked.sortWithinPartitions(key, "is_body").drop("is_body").write.partitionBy(key)
-    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).text(
-        folder
-    )
+    ordered = marked.sortWithinPartitions(key, "is_body").drop("is_body")
+    _text_writer(ordered).partitionBy(key).option("partitionOverwriteMode", "dynamic").text(folder)
+
+
+def _text_writer(lines: DataFrame) -> DataFrameWriter:
+    """A writer that never continues in a second file, which would lack the header."""
+    return lines.write.mode("overwrite").option("maxRecordsPerFile", 0)

@@ -1,0 +1,135 @@
+"""Spectral segments and multiscale keypoints, and the store that holds several feature sets."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from driftlens.functions import features
+from driftlens.functions.picture import is_usable, picture
+from driftlens.jobs.feature_store import read_feature_sets
+from driftlens.plans import pictures
+from driftlens.sources.tables import read_table
+from tests.support import plain_pictures as plain
+from tests.support.pictures import UNUSABLE, blob, usable_pictures
+from tests.support.tables import add_rows, assert_same_rows, rows_of, stored_rows, tuples_of
+
+
+def as_table(folder, images) -> str:
+    rows = [(i, None, *levels.shape, levels.ravel().tolist()) for i, levels in enumerate(images)]
+    return add_rows(folder, "gray_images", rows)
+
+
+def segments(spark, folder, images, **options) -> list[np.ndarray]:
+    table = read_table(spark, as_table(folder, images), "gray_images")
+    found = table.select("image_id", features.spectral_segments(picture(), **options))
+    return [np.array(values) for _, values in tuples_of(found)]
+
+
+def test_spectral_segments_match_a_dense_eigensolver(spark, tiny_tables, tmp_path):
+    given = [plain.usable(row) for row in stored_rows(tiny_tables, "gray_images")]
+    images = [levels for levels in given if levels is not None and len(np.unique(levels)) > 20][:20]
+    for levels, found in zip(images, segments(spark, tmp_path, images, side=32)):
+        affinity = np.zeros((32, 32, 32, 32))
+        for (node, other), value in plain.graph(plain.resize(levels, 32, 32)).items():
+            affinity[node + other] = value
+        affinity = affinity.reshape(1024, 1024)[found >= 0][:, found >= 0]
+        scale = affinity.sum(axis=1) ** -0.5
+        _, modes = np.linalg.eigh(affinity * np.outer(scale, scale))
+        expected = plain.best_split(modes[:, -2] * scale)
+        assert (found[found >= 0] == (expected != expected[0])).mean() > 0.99
+
+
+@pytest.mark.parametrize("clusters", [2, 3, 4])
+def test_spectral_segments_separate_islands(spark, tmp_path, clusters):
+    levels, expected = np.zeros((64, 64), int), np.full((64, 64), -1)
+    for number in range(clusters):
+        island = np.s_[2 + 15 * number : 14 + 15 * number, 5 + number : 20 + 12 * number]
+        levels[island], expected[island] = 100 + 40 * number, number
+    [found] = segments(spark, tmp_path, [levels], clusters=clusters)
+    assert found.tolist() == expected.ravel().tolist()
+
+
+def test_spectral_segments_label_exactly_the_mask_of_awkward_pictures(spark, tmp_path):
+    specks = [np.pad(np.full((1, count), 9), [(0, 63), (0, 64 - count)]) for count in range(1, 7)]
+    images = [*usable_pictures(), *specks, np.indices((64, 64)).sum(axis=0) % 2 * 255]
+    for levels, found in zip(images, segments(spark, tmp_path, images)):
+        mask = plain.resize(levels).ravel() != 0
+        assert (found[~mask] == -1).all() and set(found[mask]) == set(range(min(2, mask.sum())))
+
+
+def plain_keypoints(levels) -> list[tuple]:
+    quarter = [(0, 3), (1, 3), (2, 2), (3, 1)]
+    circle = quarter + [(c, -r) for r, c in quarter]
+    circle += [(-r, -c) for r, c in circle]
+    found = []
+    for scale in 1.2 ** np.arange(8):
+        small = plain.resize(levels, *(max(1, int(side / scale + 0.5)) for side in levels.shape))
+        padded, responses = np.pad(small, 7, "edge"), plain.corner_responses(small)
+        for r, c in plain.corners(small):
+            contrasts = [padded[r + 7 + dr, c + 7 + dc] - small[r, c] for dr, dc in circle]
+            ring = "".join("+" if d > 0.00255 else "-" if d < -0.00255 else " " for d in contrasts)
+            if "++++" in ring * 2 or "----" in ring * 2:
+                centroid = sum(padded[r + 7 + dr, c + 7 + dc] * complex(dc, dr) for dr, dc in plain.disc(7))
+                place = (np.array([r, c]) + 0.5) * levels.shape / small.shape - 0.5
+                found.append((-responses[r, c], scale, *place, np.angle(centroid)))
+    return sorted(found)[:10]
+
+
+def test_multiscale_keypoints_match_their_plain_version(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    images = [blob(rng, 60, 45), blob(rng, 21, 90), rng.integers(0, 256, (7, 9))]
+    images += [np.array([[5]]), rng.integers(0, 256, (2, 40)), np.full((30, 41), 77)]
+    expected = []
+    for image_id, levels in enumerate(images):
+        points = np.reshape(plain_keypoints(levels), (-1, 5))
+        padded = [*points[:, 2:4].flat, *[-1] * 20][:20]
+        scales, angles = points[:, 1].tolist(), points[:, 4].tolist()
+        expected.append({"image_id": image_id, "features": padded, "scales": scales, "angles": angles})
+    found = rows_of(pictures.features_multiscale_keypoints(spark, as_table(tmp_path, images)))
+    assert_same_rows(found, expected, rtol=1e-6)
+    assert len(set(expected[0]["scales"])) > 2 and not expected[-1]["scales"]
+
+
+def test_every_feature_set_has_its_declared_length_and_passes_nulls_on(spark, awkward_tables):
+    images = read_table(spark, awkward_tables, "gray_images")
+    image = F.when(is_usable(), picture())
+    sizes = images.select(*[F.size(each.compute(image)).alias(name) for name, each in features.FEATURE_SETS.items()])
+    lengths = tuple(each.length for each in features.FEATURE_SETS.values())
+    assert set(tuples_of(sizes)) == {lengths, (None,) * len(lengths)}
+
+
+def test_gradient_histograms_take_other_layouts(spark, tmp_path):
+    levels = blob(np.random.default_rng(0), 30, 50)
+    table = read_table(spark, as_table(tmp_path, [levels]), "gray_images")
+    [(found,)] = tuples_of(table.select(features.hog(picture(), side=32, orientations=9, cell=5)))
+    np.testing.assert_allclose(found, plain.hog(plain.resize(levels, 32, 32) / 255, 9, 5).ravel(), 2e-7)
+
+
+def test_feature_sets_are_stored_and_replaced_one_by_one(spark, awkward_tables, tiny_tables, tmp_path):
+    output = str(tmp_path)
+    with pytest.raises(ValueError, match="unknown feature set 'sobol'"):
+        pictures.build_feature_sets(spark, awkward_tables, ["resize", "sobol"], output)
+    assert not any(tmp_path.iterdir())
+
+    described = pictures.build_feature_sets(spark, awkward_tables, output=output)
+    classes = {row["image_id"]: row["class_name"] for row in stored_rows(awkward_tables, "gray_images")}
+    expected = [
+        {
+            "image_id": image_id,
+            "feature_set": name,
+            "class_name": classes[image_id],
+            "n_features": len(values),
+            "feature_sum": sum(values),
+            "feature_max": max(values),
+        }
+        for name in ("resize", "sobel", "equalize", "multi", "hog_equalized")
+        for image_id, values in tuples_of(getattr(pictures, f"features_{name}")(spark, awkward_tables))
+    ]
+    assert_same_rows(rows_of(described), expected)
+    set_aside = dict(tuples_of(spark.read.parquet(f"{output}/unusable.parquet")))
+    assert set_aside == {image_id: row[0] for image_id, row in UNUSABLE.items()}
+
+    pictures.build_feature_sets(spark, tiny_tables, ["sobel"], output)
+    for name, tables in (("sobel", tiny_tables), ("multi", awkward_tables)):
+        stored = read_feature_sets(spark, output, [name]).select("image_id", "features")
+        assert tuples_of(stored) == tuples_of(getattr(pictures, f"features_{name}")(spark, tables))
