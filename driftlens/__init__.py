@@ -1,4 +1,4 @@
-"""Picture features, classifier training and scoring for images of small water organisms, on Spark."""
+"""Picture features, classifier training and scoring for small water organisms, on Spark."""
 
 from driftlens.session import attach, build_session
 

@@ -1,8 +1,9 @@
-"""Prepare features, train a classifier and write predictions, as a settings file directs."""
+"""Prepare picture features, train a classifier and write predictions."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,92 +16,140 @@ from driftlens.jobs.prepare import class_list_path, prepare_test_csv, prepare_tr
 from driftlens.jobs.train import train_from_settings
 from driftlens.learning.recipe import Recipe
 from driftlens.operators import catalog
+from driftlens.plans.index import all_queries
 from driftlens.sources import folders
 from driftlens.sources.class_list import read_class_list
 from driftlens.sources.settings import load_settings
-from driftlens.sources.tables import read_table, table_path
+from driftlens.sources.tables import read_spread, read_table
+
+_DATA_HELP = "folder with train/<class>/*.jpg and test/*.jpg"
+_TABLES_HELP = "folder with the input tables, each named <table>.parquet"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("driftlens").setLevel(logging.INFO)
-    options.command(build_session(options.master), options)
+    options.command(options)
 
 
-def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+def ingest(options: argparse.Namespace) -> None:
     """Pack a folder of picture files into the tables image_files and train_listing."""
-    for name, rows in zip(("image_files", "train_listing"), _pictures(spark, options)):
-        storage.store(rows, table_path(options.tables, name))
+    files, listing = _picture_tables(build_session(options.master), options)
+    storage.write_table(files, storage.table_path(options.tables, "image_files"))
+    storage.write_table(listing, storage.table_path(options.tables, "train_listing"))
 
 
-def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+def prepare(options: argparse.Namespace) -> None:
     """Write the training CSV, the test CSV and the class list."""
+    spark = build_session(options.master)
     settings = load_settings(spark, options.settings)
-    files, listing = _pictures(spark, options)
+    files, listing = _picture_tables(spark, options)
     classes = catalog.list_classes(listing)
     prepare_training_csv(files, classes, settings.train_file, options.features)
     prepare_test_csv(files, settings.test_file, options.features)
 
 
-def train(spark: SparkSession, options: argparse.Namespace) -> None:
+def train(options: argparse.Namespace) -> None:
     """Train the convolutional network on the training CSV and save it."""
+    spark = build_session(options.master)
     settings = load_settings(spark, options.settings)
-    listed = class_list_path(settings.train_file)
-    classes = read_class_list(spark, listed).count() if storage.exists(spark, listed) else None
-    train_from_settings(spark, settings, _recipe(options), classes or CLASS_COUNT)
+    classes, class_list = CLASS_COUNT, class_list_path(settings.train_file)
+    if storage.exists(spark, class_list):
+        classes = read_class_list(spark, class_list).count()
+    if train_from_settings(spark, settings, _recipe(options), classes).isEmpty():
+        raise SystemExit(f"{settings.train_file} has no good line of 64x64 values to train on")
 
 
-def predict(spark: SparkSession, options: argparse.Namespace) -> None:
+def predict(options: argparse.Namespace) -> None:
     """Score the test CSV with the saved model and write the submission."""
+    spark = build_session(options.master)
     settings = load_settings(spark, options.settings)
     classes = read_class_list(spark, options.classes or class_list_path(settings.train_file))
     predict_from_settings(spark, settings, catalog.class_names(classes), escaped_names=True)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(options: argparse.Namespace) -> None:
     """Prepare, train and predict, keeping the stages that an earlier call finished."""
-    run_chain(*_pictures(spark, options), options.settings, _recipe(options))
+    files, listing = _picture_tables(build_session(options.master), options)
+    run_chain(files, listing, options.settings, _recipe(options))
+
+
+def query(options: argparse.Namespace) -> None:
+    """Run a ready-made query and store its result as a table in the output folder."""
+    chosen = all_queries()[options.name]
+    writes_more = "output" in inspect.signature(chosen).parameters
+    extras = {"output": storage.join(options.output, options.name)} if writes_more else {}
+    result = chosen(build_session(options.master), options.tables, **extras)
+    storage.write_table(result, storage.table_path(options.output, options.name))
+
 
+def queries(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
 
-def _pictures(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+
+def _picture_tables(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[DataFrame, DataFrame]:
+    """The files and the listing of the training folder, from a data folder or from tables."""
     if options.data:
         listing = folders.list_training_folder(spark, options.data)
         return folders.read_picture_files(spark, options.data), listing
     listing = read_table(spark, options.tables, "train_listing")
-    return read_table(spark, options.tables, "image_files"), listing
+    return read_spread(spark, options.tables, "image_files"), listing
 
 
 def _recipe(options: argparse.Namespace) -> Recipe:
-    chosen = ("max_epochs", "patience", "batch_size", "workers")
-    return Recipe(**{name: getattr(options, name) for name in chosen})
+    return Recipe(
+        max_epochs=options.max_epochs,
+        patience=options.patience,
+        batch_size=options.batch_size,
+        workers=options.workers,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--settings", required=True, help="the run's JSON settings file")
+
+    pictures = argparse.ArgumentParser(add_help=False)
+    source = pictures.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help=_DATA_HELP)
+    source.add_argument("--tables", help=_TABLES_HELP)
+
+    recipe = argparse.ArgumentParser(add_help=False)
+    for flag, default, meaning in (
+        ("--max-epochs", Recipe.max_epochs, "the epoch limit"),
+        ("--patience", Recipe.patience, "epochs to wait for a better holdout loss"),
+        ("--batch-size", Recipe.batch_size, "pictures per step and worker"),
+    ):
+        recipe.add_argument(flag, type=int, default=default, help=f"{meaning} (default {default})")
+    recipe.add_argument("--workers", type=int, help="parallel tasks (default one per core)")
+
     parser = argparse.ArgumentParser(prog="driftlens", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True)
-    data_help = "folder with train/<class>/*.jpg and test/*.jpg"
-    tables_help = "folder with the tables image_files and train_listing"
-    for command in (ingest, prepare, train, predict, run):
-        options = commands.add_parser(command.__name__, help=command.__doc__)
-        options.set_defaults(command=command)
-        if command is ingest:
-            options.add_argument("--data", required=True, help=data_help)
-            options.add_argument("--tables", required=True, help=tables_help)
-        else:
-            options.add_argument("--settings", required=True, help="the run's JSON settings file")
-        if command in (prepare, run):
-            source = options.add_mutually_exclusive_group(required=True)
-            source.add_argument("--data", help=data_help)
-            source.add_argument("--tables", help=tables_help)
-        if command is prepare:
-            options.add_argument("--features", choices=FEATURE_SETS, default=DEFAULT_FEATURE_SET)
-        if command is predict:
-            options.add_argument("--classes", help="class list; by default the one prepare wrote")
-        if command in (train, run):
-            options.add_argument("--max-epochs", type=int, default=Recipe.max_epochs)
-            options.add_argument("--patience", type=int, default=Recipe.patience)
-            options.add_argument("--batch-size", type=int, default=Recipe.batch_size)
-            options.add_argument("--workers", type=int, help="parallel tasks; one per core if unset")
+
+    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        about = command.__doc__
+        own = commands.add_parser(command.__name__, help=about, description=about, parents=parents)
+        own.set_defaults(command=command)
+        return own
+
+    ingesting = add(ingest)
+    ingesting.add_argument("--data", required=True, help=_DATA_HELP)
+    ingesting.add_argument("--tables", required=True, help="folder that receives both tables")
+    preparing = add(prepare, settings, pictures)
+    preparing.add_argument("--features", choices=FEATURE_SETS, default=DEFAULT_FEATURE_SET)
+    add(train, settings, recipe)
+    predicting = add(predict, settings)
+    predicting.add_argument("--classes", help="class list; by default the one that prepare wrote")
+    add(run, settings, pictures, recipe)
+    querying = add(query)
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="see 'queries'")
+    querying.add_argument("--tables", required=True, help=_TABLES_HELP)
+    querying.add_argument("--output", required=True, help="folder for all that the query writes")
+    add(queries)
     return parser

@@ -10,9 +10,9 @@ from driftlens.constants import FEATURE_COUNT, SIDE, WHITE
 from driftlens.functions import keypoints, morphology, segmentation, texture
 from driftlens.functions.filters import denoise, edge_strength, gradient_magnitude, local_entropy
 from driftlens.functions.patches import patch_corners, patch_pixels
-from driftlens.functions.picture import vector
 from driftlens.functions.regions import count_components
-from driftlens.functions.resample import padded_to, resize, whole_levels
+from driftlens.functions.resample import resize, whole_levels
+from driftlens.functions.steps import vector
 from driftlens.functions.thresholds import (
     above_local_mean,
     above_mean,
@@ -20,6 +20,7 @@ from driftlens.functions.thresholds import (
     below_mean,
     equalize,
 )
+from driftlens.functions.vectors import padded_to
 
 # The disc radii whose openings close the combined feature vector.
 GRANULOMETRY_RADII = (4, 8, 12, 16, 20, 24)

@@ -5,7 +5,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from driftlens.constants import WHITE
 from driftlens.functions.grid import disc, framed, sobel_sums
-from driftlens.functions.picture import REAL, per_picture
+from driftlens.functions.steps import REAL, per_picture
 
 
 def inner_edge_strength(pixels: np.ndarray) -> np.ndarray:

@@ -1,8 +1,10 @@
 """Read a sequential 8-bit JPEG file (ITU-T T.81) from bytes."""
 
+import math
 import re
 import struct
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,7 +12,7 @@ SIGNATURE = b"\xff\xd8"
 
 _SEQUENTIAL_FRAMES = (0xC0, 0xC1)
 _CODE_TABLES, _SCAN, _STEP_TABLES, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
-_SEGMENT = re.compile(rb"\xff+([^\xff])(..)", re.DOTALL)
+_SEGMENT = re.compile(rb"\xff+(?P<marker>[^\xff])(?P<length>..)", re.DOTALL)
 _RESTART = re.compile(rb"\xff[\xd0-\xd7]")
 _END_OF_PICTURE = b"\xff\xd9"
 
@@ -22,41 +24,54 @@ _PATTERNS = np.array([np.outer(_WAVES[down], _WAVES[across]).ravel() for down, a
 _YCBCR_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
 
 
+class _Channel(NamedTuple):
+    """A channel's blocks per coding unit, quantisation steps, and first and later code table."""
+
+    across: int
+    down: int
+    steps: np.ndarray
+    codes: tuple[list, list]
+
+
+class _Header(NamedTuple):
+    height: int
+    width: int
+    channels: list[_Channel]
+    restart_interval: int
+    length: int
+
+
 def read_jpeg(content: bytes) -> np.ndarray:
     """Levels as height x width x channels, with one channel for grey and three for RGB."""
-    steps, codes, restart, frame, scan, position = _read_header(content)
-    depth, height, width, channels = struct.unpack_from(">BHHB", frame)
-    if depth != 8 or channels not in (1, 3) or scan[0] != channels or height * width == 0:
-        raise ValueError("unsupported kind of JPEG")
-    sampling = [divmod(byte, 16) for byte in frame[7::3]] if channels == 3 else [(1, 1)]
-    widest, tallest = map(max, zip(*sampling))
-    grid = -(-height // (8 * tallest)), -(-width // (8 * widest))
-    unit = [
-        (codes[choice >> 4], codes[16 | choice & 15])
-        for choice, (across, down) in zip(scan[2::2], sampling)
-        for _ in range(across * down)
-    ]
-    units = grid[0] * grid[1]
-    restart = restart or units
-    pieces = _RESTART.split(content[position : content.index(_END_OF_PICTURE, position)])
-    intervals = [
-        _read_units(pieces[i], unit, min(restart, units - first))
-        for i, first in enumerate(range(0, units, restart))
-    ]
+    header = _read_header(content)
+    widest = max(channel.across for channel in header.channels)
+    tallest = max(channel.down for channel in header.channels)
+    rows, cols = math.ceil(header.height / (8 * tallest)), math.ceil(header.width / (8 * widest))
+    intervals = _read_scan(content, header, rows * cols)
+
     planes, first = [], 0
-    for (across, down), table in zip(sampling, frame[8::3]):
+    for across, down, steps, _ in header.channels:
         own = [interval[:, first : first + across * down].reshape(-1, 64) for interval in intervals]
         blocks = np.concatenate(own)
+        # Within an interval, a block's mean is coded as the change from the block before.
         blocks[:, 0] = np.concatenate([part[:, 0].cumsum() for part in own])
-        plane = (blocks * steps[table] @ _PATTERNS).reshape(*grid, down, across, 8, 8)
-        plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(grid[0] * down * 8, -1)
-        plane = _stretched(plane, tallest // down, height)
-        planes.append(_stretched(plane.T, widest // across, width).T)
+        plane = _as_levels(blocks * steps @ _PATTERNS + 128).reshape(rows, cols, down, across, 8, 8)
+        plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
+        plane = _stretched(plane, tallest // down, header.height)
+        planes.append(_stretched(plane.T, widest // across, header.width).T)
         first += across * down
-    centred = np.stack(planes, axis=2)
-    if channels == 3:
-        centred = np.floor(centred + 0.5).clip(-128, 127) @ _YCBCR_TO_RGB
-    return np.floor(centred + 128.5).clip(0, 255)
+    levels = np.stack(planes, axis=2)
+    return _to_rgb(levels) if len(planes) == 3 else levels
+
+
+def _to_rgb(ycbcr: np.ndarray) -> np.ndarray:
+    # Stretched colour often lies half-way between two levels. It goes up and down in turn.
+    ycbcr[:, 1::2] = np.ceil(ycbcr[:, 1::2] - 0.5)
+    return _as_levels((_as_levels(ycbcr) - (0, 128, 128)) @ _YCBCR_TO_RGB)
+
+
+def _as_levels(values: np.ndarray) -> np.ndarray:
+    return np.floor(values + 0.5).clip(0, 255)
 
 
 def _stretched(plane: np.ndarray, factor: int, length: int) -> np.ndarray:
@@ -64,52 +79,76 @@ def _stretched(plane: np.ndarray, factor: int, length: int) -> np.ndarray:
     if factor == 1:
         return plane[:length]
     positions = ((np.arange(length) + 0.5) / factor - 0.5).clip(0, (length - 1) // factor)
-    share = (positions % 1)[:, None]
-    return plane[positions.astype(int)] * (1 - share) + plane[np.ceil(positions).astype(int)] * share
+    above, below = plane[positions.astype(int)], plane[np.ceil(positions).astype(int)]
+    return above + (below - above) * (positions % 1)[:, None]
 
 
-def _read_header(content: bytes) -> tuple:
-    steps, codes, restart, frame, position = {}, {}, 0, b"", len(SIGNATURE)
-    while segment := _SEGMENT.match(content, position):
-        marker, position = segment[1][0], segment.start(2) + max(int.from_bytes(segment[2]), 2)
-        body = content[segment.end() : position]
-        if marker == _SCAN:
-            return steps, codes, restart, frame, body, position
+def _read_header(content: bytes) -> _Header:
+    steps, codes, restart_interval, frame = {}, {}, 0, b""
+    marker, position = None, len(SIGNATURE)
+    while marker != _SCAN:
+        segment = _SEGMENT.match(content, position)
+        if not segment:
+            raise ValueError("the JPEG header is cut off")
+        position = segment.start("length") + max(int.from_bytes(segment["length"]), 2)
+        marker, body = segment["marker"][0], content[segment.end() : position]
         if marker in _SEQUENTIAL_FRAMES:
             frame = body
         if marker == _RESTART_INTERVAL:
-            restart = int.from_bytes(body)
+            restart_interval = int.from_bytes(body)
         while marker == _STEP_TABLES and body:
             table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, offset=1)
             steps[body[0] & 15], body = table, body[1 + table.nbytes :]
         while marker == _CODE_TABLES and body:
             end = 17 + sum(body[1:17])
-            codes[body[0]], body = _code_table(body[:end]), body[end:]
-    raise ValueError("the JPEG header is cut off")
+            codes[divmod(body[0], 16)], body = _code_table(body[:end]), body[end:]
+
+    depth, height, width, count = struct.unpack_from(">BHHB", frame)
+    if depth != 8 or count not in (1, 3) or body[0] != count or height * width == 0:
+        raise ValueError("unsupported kind of JPEG")
+    channels = []
+    for i in range(count):
+        across, down = divmod(frame[7 + 3 * i], 16) if count == 3 else (1, 1)
+        first, later = divmod(body[2 + 2 * i], 16)
+        own_codes = codes[0, first], codes[1, later]
+        channels.append(_Channel(across, down, steps[frame[8 + 3 * i]], own_codes))
+    return _Header(height, width, channels, restart_interval, position)
 
 
 @lru_cache(maxsize=16)
 def _code_table(definition: bytes) -> list[tuple[int, int, int]]:
     """For any next 16 bits: the bits they take up, the zeros they skip and their value's size."""
-    is_ac, symbols, table = definition[0] >> 4, definition[17:], []
+    is_later, symbols, table = definition[0] >> 4, definition[17:], []
     for length, count in enumerate(definition[1:17], start=1):
         for symbol in symbols[:count]:
-            zeros, size = (64, 0) if is_ac and symbol == 0 else divmod(symbol, 16)
-            table += [(length + size, zeros, size)] * (1 << 16 - length)
+            ends_block = is_later and symbol == 0
+            zeros, size = (64, 0) if ends_block else divmod(symbol, 16)
+            table += [(length + size, zeros, size)] * 2 ** (16 - length)
         symbols = symbols[count:]
     return table
 
 
-def _read_units(piece: bytes, unit: list, count: int) -> np.ndarray:
-    """The quantised coefficients of ``count`` coding units, as units x blocks x 64."""
+def _read_scan(content: bytes, header: _Header, units: int) -> list[np.ndarray]:
+    """Per restart interval, the quantised coefficients as coding units x blocks x 64."""
+    pieces = _RESTART.split(content[header.length : content.index(_END_OF_PICTURE, header.length)])
+    codes = [one.codes for one in header.channels for _ in range(one.across * one.down)]
+    interval = header.restart_interval or units
+    return [
+        _read_units(pieces[i], codes, min(interval, units - first))
+        for i, first in enumerate(range(0, units, interval))
+    ]
+
+
+def _read_units(piece: bytes, codes_by_block: list[tuple[list, list]], units: int) -> np.ndarray:
     data = np.frombuffer(piece.replace(b"\xff\0", b"\xff") + b"\0\0", np.uint8).astype(np.uint32)
     triples = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    # The 16 bits that follow each bit position.
     windows = (triples[:, None] >> np.arange(8, 0, -1, dtype=np.uint32)).astype(np.uint16).ravel()
-    ahead, bit, block, found = memoryview(windows), 0, 0, []
-    for _ in range(count):
-        for table, later_table in unit:
-            place, block = block, block + 64
-            while place < block:
+    ahead, bit, block_end, found = memoryview(windows), 0, 0, []
+    for _ in range(units):
+        for table, later_table in codes_by_block:
+            place, block_end = block_end, block_end + 64
+            while place < block_end:
                 taken, zeros, size = table[ahead[bit]]
                 bit += taken
                 place += zeros + 1
@@ -119,7 +158,8 @@ def _read_units(piece: bytes, unit: list, count: int) -> np.ndarray:
     if bit > len(windows):
         raise ValueError("the JPEG scan is cut off")
     places, starts, sizes = np.array(found, np.int64).reshape(-1, 3).T
-    values = windows[starts] >> 16 - sizes
-    coefficients = np.zeros(block)
-    coefficients[places] = np.where(values >> sizes - 1, values, values + 1 - (1 << sizes))
-    return coefficients.reshape(count, len(unit), 64)
+    values = windows[starts] >> (16 - sizes)
+    is_positive = values >> (sizes - 1)
+    coefficients = np.zeros(block_end)
+    coefficients[places] = np.where(is_positive, values, values + 1 - (1 << sizes))
+    return coefficients.reshape(units, len(codes_by_block), 64)

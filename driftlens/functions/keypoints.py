@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from driftlens.constants import WHITE
 from driftlens.functions.grid import disc, framed, over_window, peaks, sobel_sums
-from driftlens.functions.picture import per_picture
 from driftlens.functions.resample import shrink
+from driftlens.functions.steps import per_picture
 
 # The corner response is det - trace² / 100; a keypoint needs an arc of four pixels that all
 # differ from it, the same way, by more than 0.00001 of the grey range.
@@ -90,7 +90,9 @@ def _ranked_corners(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return rows, cols, response[rows, cols]
 
 
-def _around(pixels, rows, cols, down, right) -> np.ndarray:
+def _around(
+    pixels: np.ndarray, rows: np.ndarray, cols: np.ndarray, down: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """The pixels at the given offsets from each point; the border repeats outwards."""
     height, width = pixels.shape
     rows = np.minimum(np.maximum(rows[:, None] + down, 0), height - 1)
@@ -107,4 +109,5 @@ def _circle() -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def _patch() -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of the pixels whose centroid gives a keypoint its angle."""
     return tuple(axis - _ORIENTATION_RADIUS for axis in np.nonzero(disc(_ORIENTATION_RADIUS)))

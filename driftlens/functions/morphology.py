@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 
 from driftlens.functions.grid import NEIGHBOURS, framed, peaks, shifted
-from driftlens.functions.picture import MASK, REAL, per_picture, per_stack
+from driftlens.functions.steps import MASK, REAL, per_picture, per_stack
 
 
 def dilated(mask: np.ndarray, size: int) -> np.ndarray:
@@ -31,6 +31,7 @@ def counted_mask(mask: np.ndarray) -> tuple:
 
 @per_picture("bigint")
 def mask_area(mask: np.ndarray) -> int:
+    """The number of foreground pixels."""
     return np.count_nonzero(mask)
 
 
@@ -42,7 +43,7 @@ def open_with_disc(mask: np.ndarray, radius: int) -> np.ndarray:
 
 @per_stack("array<bigint>")
 def opened_areas(masks: np.ndarray, radii: Sequence[int] | None = None) -> np.ndarray:
-    """The area that opening leaves for each radius: by default 1, 3, ... below half the long side."""
+    """The area that opening leaves per radius: by default 1, 3, ... below half the long side."""
     if radii is None:
         radii = range(1, max(masks.shape[1:]) // 2, 2)
     clearance = _clearance(masks, max(radii, default=0))
@@ -94,6 +95,7 @@ def medial_axis(masks: np.ndarray) -> np.ndarray:
     squares = np.stack([_squared_distances(~mask) for mask in masks])
     missing = 8 - np.bitwise_count(_neighbour_codes(padded))
     area = padded[0].size
+    # One sort key per pixel: distance, then missing neighbours, then place; background comes last.
     rank = np.where(padded, framed(squares.astype(np.int64)) * 9 + missing, 9 * (area**2 + 1))
     order = np.sort(rank.reshape(-1, area) * area + np.arange(area)) % area
     order += np.arange(len(masks))[:, None] * area
@@ -104,7 +106,10 @@ def medial_axis(masks: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances(targets: np.ndarray, reach: int | None = None) -> np.ndarray:
-    """Squared distance to the nearest target pixel. Beyond ``reach`` it is only known to be larger."""
+    """Squared distance to the nearest target. Beyond ``reach`` it is only known to be larger.
+
+    The nearest target in each row is found first, then rows further and further away are tried.
+    """
     height, width = targets.shape[-2:]
     far = height + width if reach is None else reach + 1
     kind = np.min_scalar_type(-2 * far**2 - width)
@@ -128,10 +133,12 @@ def _clearance(mask: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _covered(clearance: np.ndarray, radius: int) -> np.ndarray:
+    """The pixels within ``radius`` of one whose clearance leaves room for such a disc."""
     return _squared_distances(clearance > radius**2, radius) <= radius**2
 
 
 def _neighbour_steps(padded: np.ndarray) -> np.ndarray:
+    """How far each of the eight neighbours lies in the flattened array."""
     return np.array([down * padded.shape[-1] + right for down, right in NEIGHBOURS])
 
 
@@ -158,6 +165,7 @@ def _arcs(ring: np.ndarray) -> np.ndarray:
 
 @cache
 def _thinning_passes() -> tuple[np.ndarray, np.ndarray]:
+    """The codes that the first and the second pass remove."""
     ring = _all_neighbourhoods()
     north, east, south, west = ring[::2]
     on_outline = (ring.sum(axis=0) >= 2) & (ring.sum(axis=0) <= 6) & (_arcs(ring) == 1)

@@ -1,161 +1,44 @@
-"""The picture column, and the decorators that turn a NumPy step into a function of that column.
+"""The picture column: ``struct<height, width, pixels>`` with row-major pixels."""
 
-A picture is ``struct<height, width, pixels>`` with row-major pixels; a mask is a picture of zeros
-and ones. Each step takes exactly one column, so Spark chains nested steps such as
-``vector(resize(edge_strength(picture())))`` inside one Python call per Arrow batch, and the
-intermediate pictures never travel back to the JVM. A null picture gives a null result.
-"""
-
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import partial, wraps
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from driftlens.constants import WHITE
+from driftlens.functions.vectors import all_between
 
-LEVELS = "struct<height:int, width:int, pixels:array<int>>"
-MASK = LEVELS
-REAL = "struct<height:int, width:int, pixels:array<double>>"
+# The name of the column that holds a side's length, or that length itself.
+Side = str | int
 
-_PICTURE_FIELDS = ["height", "width", "pixels"]
 
-
-def picture(
-    height: str | int = "height", width: str | int = "width", pixels: str = "gray"
-) -> Column:
-    """Bundle a pixel array with its sides, which are column names or fixed numbers."""
+def picture(height: Side = "height", width: Side = "width", pixels: str = "gray") -> Column:
+    """Bundle a pixel array with its sides."""
     return F.struct(
-        _side(height).alias("height"), _side(width).alias("width"), F.col(pixels).alias("pixels")
+        _length(height).alias("height"),
+        _length(width).alias("width"),
+        F.col(pixels).alias("pixels"),
     )
 
 
-def is_usable(
-    height: str | int = "height", width: str | int = "width", pixels: str = "gray"
-) -> Column:
+def is_usable(height: Side = "height", width: Side = "width", pixels: str = "gray") -> Column:
     """True if both sides are positive and every pixel they call for is there and from 0 to 255."""
     sides, length, levels = _checks(height, width, pixels).values()
     return sides & length & levels
 
 
-def defect(height: str | int = "height", width: str | int = "width", pixels: str = "gray") -> Column:
+def defect(height: Side = "height", width: Side = "width", pixels: str = "gray") -> Column:
     """The first reason why a picture is not usable, or null if it is."""
     checks = _checks(height, width, pixels)
     return F.coalesce(*[F.when(~ok.eqNullSafe(True), reason) for reason, ok in checks.items()])
 
 
-def all_between(values: Column, low: int, high: int) -> Column:
-    """True if an array holds only numbers from ``low`` to ``high``, so no null and no NaN."""
-    # array_contains is null when it misses its value but meets a null. Unlike forall, it compiles.
-    no_nulls = ~F.array_contains(values, F.lit(low - 1).cast("byte"))
-    return (F.array_min(values) >= low) & (F.array_max(values) <= high) & no_nulls
-
-
-def per_picture(returns: str) -> Callable[[Callable], Callable[..., Column]]:
-    """Make a column function of a step that takes one picture as a 2-D array.
-
-    The step returns a 2-D array for a picture, an array for an array, a tuple for a struct, and a
-    tuple of equally long arrays for an array of structs.
-    """
-    return partial(_column_function, returns, lambda step, pictures: list(map(step, pictures)))
-
-
-def per_stack(returns: str, pixels: int = 1 << 16) -> Callable[[Callable], Callable[..., Column]]:
-    """Like ``per_picture``, for a step that takes equally sized pictures as one 3-D array.
-
-    A stack holds about ``pixels`` pixels, and the step returns one result per picture.
-    """
-
-    def apply(step: Callable, pictures: list[np.ndarray]) -> list:
-        alike = defaultdict(list)
-        for place, one in enumerate(pictures):
-            alike[one.shape].append(place)
-        results = {}
-        for (height, width), places in alike.items():
-            depth = max(1, pixels // (height * width))
-            for start in range(0, len(places), depth):
-                chosen = places[start : start + depth]
-                results.update(zip(chosen, step(np.stack([pictures[i] for i in chosen]))))
-        return [results[place] for place in range(len(pictures))]
-
-    return partial(_column_function, returns, apply)
-
-
-def to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
-    """One Arrow array from per-row NumPy results; see ``per_picture`` for their forms."""
-    present = np.array([value is not None for value in values], bool)
-    if not present.any():
-        return pa.nulls(len(values), kind)
-    if not present.all():
-        filled = to_arrow([value for value in values if value is not None], kind)
-        return filled.take(pa.array(np.cumsum(present) - 1, mask=~present))
-    if pa.types.is_struct(kind):
-        if kind.names == _PICTURE_FIELDS:
-            values = [(*value.shape, value) for value in values]
-        columns = [to_arrow(column, field.type) for column, field in zip(zip(*values), kind)]
-        return pa.StructArray.from_arrays(columns, fields=list(kind))
-    if not pa.types.is_list(kind):
-        return pa.array(np.array(values, kind.to_pandas_dtype()))
-    item = kind.value_type
-    if pa.types.is_struct(item):
-        lengths = [len(value[0]) for value in values]
-        columns = [_end_to_end(column, field.type) for column, field in zip(zip(*values), item)]
-        items = pa.StructArray.from_arrays(columns, fields=list(item))
-    else:
-        lengths, items = [np.size(value) for value in values], _end_to_end(values, item)
-    return pa.ListArray.from_arrays(np.cumsum([0, *lengths]), items, kind)
-
-
-def _end_to_end(arrays: Sequence, kind: pa.DataType) -> pa.Array:
-    return pa.array(np.concatenate(arrays, None, dtype=kind.to_pandas_dtype(), casting="unsafe"))
-
-
-def _column_function(returns: str, apply: Callable, step: Callable) -> Callable[..., Column]:
-    @wraps(step)
-    def over_column(column: Column, *args, **options) -> Column:
-        spark_type = DataType.fromDDL(returns)
-        arrow_type = to_arrow_type(spark_type)
-
-        def run(batch: pa.Array) -> pa.Array:
-            pictures = _from_arrow(batch.drop_null() if batch.null_count else batch)
-            results = iter(apply(lambda given: step(given, *args, **options), pictures))
-            present = batch.is_valid().to_pylist()
-            return to_arrow([next(results) if there else None for there in present], arrow_type)
-
-        run.__name__ = step.__name__
-        return F.arrow_udf(run, spark_type)(column)
-
-    return over_column
-
-
-def _from_arrow(batch: pa.StructArray) -> list[np.ndarray]:
-    """Read-only 2-D views of the pictures in a batch."""
-    heights, widths, pixels = (batch.field(name) for name in _PICTURE_FIELDS)
-    values = pixels.flatten().to_numpy()
-    ends = np.cumsum(pixels.value_lengths().to_numpy()).tolist()
-    sides = zip(heights.to_numpy().tolist(), widths.to_numpy().tolist())
-    return [values[start:end].reshape(shape) for start, end, shape in zip([0, *ends], ends, sides)]
-
-
-def _side(side: str | int) -> Column:
+def _length(side: Side) -> Column:
     return F.col(side) if isinstance(side, str) else F.lit(side)
 
 
-def _checks(height: str | int, width: str | int, pixels: str) -> dict[str, Column]:
-    height, width = _side(height), _side(width)
+def _checks(height: Side, width: Side, pixels: str) -> dict[str, Column]:
+    rows, columns = _length(height), _length(width)
     return {
-        "bad_size": (height >= 1) & (width >= 1),
-        "wrong_length": F.size(pixels) == height.cast("bigint") * width,
+        "bad_size": (rows >= 1) & (columns >= 1),
+        "wrong_length": F.size(pixels) == rows.cast("bigint") * columns,
         "bad_level": all_between(F.col(pixels), 0, WHITE),
     }
-
-
-@per_picture("array<float>")
-def vector(pixels: np.ndarray, divisor: float = 1) -> np.ndarray:
-    """The pixels as a row-major feature vector of 32-bit floats."""
-    return pixels if divisor == 1 else pixels / divisor

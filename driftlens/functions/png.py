@@ -40,8 +40,12 @@ def read_png(content: bytes) -> np.ndarray:
 
 def _unfiltered(kind: int, line: np.ndarray, above: np.ndarray) -> np.ndarray:
     """Undo a line's prediction: none, left, above, their mean, or the Paeth choice."""
-    if kind <= 2:
-        return (line, line.cumsum(axis=0, dtype=np.uint8), line + above)[kind]
+    if kind == 0:
+        return line
+    if kind == 1:
+        return line.cumsum(axis=0, dtype=np.uint8)
+    if kind == 2:
+        return line + above
     if kind > 4:
         raise ValueError("unknown PNG filter")
     step = line.shape[1]
@@ -52,5 +56,5 @@ def _unfiltered(kind: int, line: np.ndarray, above: np.ndarray) -> np.ndarray:
             guess = (left + up) // 2
         else:
             guess = min(left, up, corner, key=lambda near: abs(left + up - corner - near))
-        done.append(value + guess & 255)
+        done.append((value + guess) % 256)
     return np.reshape(done[step:], line.shape)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from driftlens.functions.grid import framed
 from driftlens.functions.morphology import dilated
-from driftlens.functions.picture import LEVELS, per_picture
+from driftlens.functions.steps import LEVELS, per_picture
+from driftlens.functions.thresholds import foreground
 
 
 class Runs(NamedTuple):
@@ -89,6 +90,7 @@ def measure_regions(numbers: np.ndarray) -> tuple:
         for extreme in (np.minimum, np.maximum)
         for axis in (rows, cols)
     ]
+    # It takes at least eight pixels to enclose one.
     holes = [
         _enclosed_pixels(numbers[top : bottom + 1, left : right + 1] == region) if area > 7 else 0
         for region, area, top, left, bottom, right in zip(regions, areas, *bounds)
@@ -104,6 +106,11 @@ def measure_regions(numbers: np.ndarray) -> tuple:
     return regions, areas, areas + holes, *bounds, *moments
 
 
+def dark_regions(image: Column) -> Column:
+    """The measured regions of a picture's pixels that are at or below its mean level."""
+    return measure_regions(region_map(foreground(image)))
+
+
 def largest(regions: Column) -> Column:
     """Of an array of measured regions, the one with the largest filled area; the first on ties."""
     ranked = F.transform(

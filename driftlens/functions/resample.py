@@ -1,13 +1,11 @@
-"""Change the size, orientation or layout of pictures."""
+"""Change the size of pictures."""
 
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from driftlens.constants import SIDE
-from driftlens.functions.picture import LEVELS, REAL, per_picture
+from driftlens.functions.steps import LEVELS, REAL, per_picture
 
 
 @per_picture(REAL)
@@ -23,7 +21,8 @@ def resize(pixels: np.ndarray, side: int = SIDE) -> np.ndarray:
 @per_picture(REAL)
 def shrink(pixels: np.ndarray, factor: float) -> np.ndarray:
     """Bilinear resampling to sides that are ``factor`` times shorter, but at least 1."""
-    return _resampled(pixels, *(max(1, int(side / factor + 0.5)) for side in pixels.shape))
+    height, width = (max(1, int(side / factor + 0.5)) for side in pixels.shape)
+    return _resampled(pixels, height, width)
 
 
 @per_picture(LEVELS)
@@ -32,36 +31,18 @@ def whole_levels(pixels: np.ndarray) -> np.ndarray:
     return np.floor(pixels + 0.5)
 
 
-def turn(features: Column, angle: Column, side: int = SIDE) -> Column:
-    """Turn a flat square picture counter-clockwise by 0, 90, 180 or 270 degrees."""
-    quarter = F.transform(
-        features, lambda _, i: F.get(features, (i % side + 1) * side - 1 - (i / side).cast("int"))
-    )
-    return (
-        F.when(angle == 0, features)
-        .when(angle == 90, quarter)
-        .when(angle == 180, F.reverse(features))
-        .when(angle == 270, F.reverse(quarter))
-    )
-
-
-def as_matrix(features: Column, side: int = SIDE) -> Column:
-    """Cut a flat square picture into an array of its rows."""
-    starts = F.sequence(F.lit(1), F.lit(side * side), F.lit(side))
-    return F.transform(starts, lambda start: F.slice(features, start, side))
-
-
-def padded_to(features: Column, length: int) -> Column:
-    """Append zeros to a feature vector that is shorter than ``length``."""
-    return F.concat(features, F.array_repeat(F.lit(0).cast("float"), length - F.size(features)))
-
-
 def _resampled(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
-    return _taps(pixels.shape[0], height) @ pixels @ _taps(pixels.shape[1], width).T
+    sources, weights = _taps(pixels.shape[0], height)
+    upper, lower = pixels.take(sources, axis=0) * weights[:, :, None]
+    sources, weights = _taps(pixels.shape[1], width)
+    weighted = (upper + lower).take(sources, axis=1) * weights
+    return weighted[:, 0] + weighted[:, 1]
 
 
-@lru_cache(maxsize=1024)
-def _taps(length: int, new_length: int) -> np.ndarray:
-    """The weight of every source pixel (columns) in every output pixel (rows) along one axis."""
+@lru_cache(maxsize=4096)
+def _taps(length: int, new_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Along one axis: the two source pixels (rows) of each output pixel, and their weights."""
     positions = (np.arange(new_length) + 0.5) * length / new_length - 0.5
-    return np.maximum(1 - np.abs(positions[:, None] - np.arange(length)), 0)
+    sources = np.floor(positions).astype(np.intp) + [[0], [1]]
+    inside = (sources >= 0) & (sources < length)
+    return sources.clip(0, length - 1), (1 - np.abs(positions - sources)) * inside

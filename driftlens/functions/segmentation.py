@@ -4,10 +4,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from driftlens.functions.picture import LEVELS, per_picture
+from driftlens.functions.steps import LEVELS, per_picture
 
 OUTSIDE = -1
 
+# Values that lie closer together than this are not split.
+_SMALLEST_SPAN = 1e-6
+
 
 class PixelGraph(NamedTuple):
     """Row-major affinities of each pixel to itself, its right and its lower neighbour."""
@@ -41,7 +44,7 @@ def pixel_graph(pixels: np.ndarray) -> PixelGraph:
     weights = np.abs(weights)
     differences = weights[1:][present[1:]]
     entries = np.concatenate([pixels[nodes], differences, differences])
-    varied = len(entries) and entries.min() < entries.max()
+    varied = len(entries) > 0 and entries.min() < entries.max()
     affinity = np.exp(weights / -entries.std()) * present if varied else present * 1.0
     return PixelGraph(pixels.shape[1], nodes.ravel(), len(differences), *affinity.reshape(3, -1))
 
@@ -68,7 +71,8 @@ def diffusion_segments(pixels: np.ndarray, steps: int = 20) -> np.ndarray:
         values = graph.spread(values) / degree + kept
     segments = np.full(pixels.size, OUTSIDE)
     values = values[graph.nodes]
-    segments[graph.nodes] = len(values) and np.ptp(values) >= 1e-6 and _upper_group(values)
+    varied = len(values) > 0 and np.ptp(values) >= _SMALLEST_SPAN
+    segments[graph.nodes] = _upper_group(values) if varied else 0
     return segments.reshape(pixels.shape)
 
 

@@ -1,11 +1,13 @@
 """Texture descriptors: oriented gradients and grey-level co-occurrence."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftlens.constants import WHITE
-from driftlens.functions.picture import per_picture, per_stack
+from driftlens.functions.steps import per_picture, per_stack
 
 # Directions 0 to 3 as (row, column) offsets.
 DIRECTIONS = ((0, 1), (1, 1), (1, 0), (1, -1))
@@ -81,16 +83,15 @@ def haralick(pairs: Column) -> list[Column]:
         "information_1": F.when(varies, -shared / pairs["level_entropy"]).otherwise(0.0),
         "information_2": F.sqrt(-F.expm1(-2 * shared)),
     }
-    return [
-        F.when(pairs["pairs"] > 0, _cleaned(value)).alias(name) for name, value in statistics.items()
-    ]
+    has_pairs = pairs["pairs"] > 0
+    return [F.when(has_pairs, _cleaned(value)).alias(name) for name, value in statistics.items()]
 
 
 def _cleaned(value: Column) -> Column:
     return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)
 
 
-def _neighbour_pairs(levels: np.ndarray):
+def _neighbour_pairs(levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each direction, the flat levels at the two ends of every pair inside the picture."""
     height, width = levels.shape
     for down, right in DIRECTIONS:

@@ -6,7 +6,7 @@ from functools import lru_cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from driftlens.functions.picture import LEVELS, MASK, per_picture
+from driftlens.functions.steps import LEVELS, MASK, per_picture
 
 
 @per_picture(

@@ -1,4 +1,6 @@
-"""Move equally long vectors between Spark columns, Arrow batches and NumPy matrices."""
+"""Functions of equally long vectors, as Spark columns and as batches inside a task."""
+
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from driftlens.constants import ANGLES, SIDE
+
 
 def total(values: Column) -> Column:
     """The sum of an array's values, at double precision."""
@@ -13,24 +17,63 @@ def total(values: Column) -> Column:
 
 
 def sum_of_squares(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value.cast("double") * value)
+    precise = values.cast("array<double>")
+    return F.aggregate(precise, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
 
-def to_matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def all_between(values: Column, low: int, high: int) -> Column:
+    """True if an array holds only numbers from ``low`` to ``high``, so no null and no NaN."""
+    # array_contains is null when it misses its value but meets a null. Unlike forall, it compiles.
+    no_nulls = ~F.array_contains(values, F.lit(low - 1).cast("byte"))
+    return (F.array_min(values) >= low) & (F.array_max(values) <= high) & no_nulls
 
 
-def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def padded_to(features: Column, length: int) -> Column:
+    """Append zeros to a feature vector that is shorter than ``length``."""
+    return F.concat(features, F.array_repeat(F.lit(0).cast("float"), length - F.size(features)))
+
+
+def as_matrix(features: Column, side: int = SIDE) -> Column:
+    """Cut a flat square picture into an array of its rows."""
+    starts = F.sequence(F.lit(1), F.lit(side * side), F.lit(side))
+    return F.transform(starts, lambda start: F.slice(features, start, side))
+
+
+def turn(features: Column, angle: Column, side: int = SIDE) -> Column:
+    """Turn a flat square picture counter-clockwise by 0, 90, 180 or 270 degrees."""
+    # A quarter turn reads the columns from right to left. Spark folds that order into a constant.
+    columns = [f"sequence({col}, {side * side - 1}, {side})" for col in reversed(range(side))]
+    quarter = F.transform(F.expr(f"concat({', '.join(columns)})"), lambda i: F.get(features, i))
+    return (
+        F.when(angle == 0, features)
+        .when(angle == 90, quarter)
+        .when(angle == 180, F.reverse(features))
+        .when(angle == 270, F.reverse(quarter))
+    )
 
 
 @F.arrow_udf(BinaryType())
 def pack(vectors: pa.Array) -> pa.Array:
-    """Float vectors as raw bytes, which Spark caches and shuffles without visiting each value."""
+    """Float vectors as raw bytes, which Spark stores and shuffles without visiting each value."""
     return pa.array([row.tobytes() for row in to_matrix(vectors).astype("<f4")], pa.binary())
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The matrix of a batch of vectors from ``pack``."""
     return np.frombuffer(b"".join(packed.to_pylist()), "<f4").reshape(len(packed), -1)
+
+
+def to_matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def turned_copies(matrix: np.ndarray) -> list[np.ndarray]:
+    """A batch of flat square pictures under each training angle."""
+    side = math.isqrt(matrix.shape[1])
+    squares = matrix.reshape(len(matrix), side, side)
+    return [np.rot90(squares, angle // 90, (1, 2)).reshape(matrix.shape) for angle in ANGLES]

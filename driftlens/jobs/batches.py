@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftlens import storage
-from driftlens.functions.resample import as_matrix
+from driftlens.functions.vectors import as_matrix
 from driftlens.jobs.train import store_samples
 from driftlens.operators.sampling import hold_out, shuffle, turned, with_angles
-from driftlens.sources.tables import table_path
 
 BATCH_SIZE = 128
 
@@ -36,4 +35,4 @@ def store_batches(
         "label",
         F.array(as_matrix(F.col("features"))).alias("picture"),
     )
-    return storage.store(batches, table_path(folder, "batches"), partition_by=("split",))
+    return storage.store(batches, storage.table_path(folder, "batches"), partition_by=["split"])

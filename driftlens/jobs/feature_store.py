@@ -1,94 +1,36 @@
-"""Store several feature sets of decoded pictures, and find out which of them classifies best."""
+"""Store several feature sets of decoded pictures side by side."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
-from driftlens.functions.features import feature_set
-from driftlens.functions.picture import defect, is_usable, picture
-from driftlens.functions.probabilities import likeliest_label, surprise
-from driftlens.learning.linear import LINEAR_RECIPE, fit_linear
-from driftlens.learning.model import Scorer
-from driftlens.learning.network import linear_network
-from driftlens.operators import catalog
-from driftlens.operators.sampling import hold_out
-from driftlens.sources.tables import table_path
+from driftlens.functions.picture import defect, is_usable
+from driftlens.operators.extraction import vectors_by_set
 
-_STORED = "image_id bigint, class_name string, features array<float>, feature_set string"
-_SCORED = "image_id bigint, label int, share double, probabilities array<double>, feature_set string"
+_SCHEMA = "image_id bigint, class_name string, features array<float>, feature_set string"
 
 
 def store_feature_sets(images: DataFrame, names: Sequence[str], folder: str) -> None:
-    """Compute the named sets in one scan. Each replaces its own partition and no other.
+    """Compute the named sets in one scan. Each replaces its own partition of ``features``.
 
     Pictures that are not usable go to the table ``unusable`` with the reason.
     """
-    vectors = _by_set(images.where(is_usable()), names, "image_id", "class_name")
-    writer = vectors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("feature_set").parquet(table_path(folder, "features"))
+    usable, path = images.where(is_usable()), storage.table_path(folder, "features")
+    vectors = vectors_by_set(usable, names, kept=["image_id", "class_name"])
+    if usable.isEmpty():
+        # Spark replaces only the partitions that receive rows.
+        for name in names:
+            partition = storage.join(path, f"feature_set={name}")
+            storage.write_table(vectors.drop("feature_set").limit(0), partition)
+    else:
+        storage.write_table(vectors, path, ["feature_set"], partitionOverwriteMode="dynamic")
     unusable = images.select("image_id", defect().alias("reason")).dropna()
-    storage.store(unusable, table_path(folder, "unusable"))
+    storage.write_table(unusable, storage.table_path(folder, "unusable"))
 
 
 def read_feature_sets(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The stored vectors of the named sets; the files of other sets are not opened."""
-    stored = spark.read.schema(_STORED).parquet(table_path(folder, "features"))
+    stored = spark.read.schema(_SCHEMA).parquet(storage.table_path(folder, "features"))
     return stored.where(F.col("feature_set").isin(*names))
-
-
-def compare_sets(images: DataFrame, names: Sequence[str], folder: str, seed: int = 0) -> DataFrame:
-    """Fit the same linear model to each named set and judge all of them on one shared holdout.
-
-    The probabilities for the held-out pictures are kept in the table ``holdout``.
-    """
-    spark = images.sparkSession
-    labelled = images.where(is_usable() & F.col("class_name").isNotNull())
-    marked = hold_out(labelled, "image_id", "class_name", seed)
-    sizes = marked.where(~F.col("held_out")).groupBy("class_name").count()
-    classes = storage.checkpoint(catalog.number_classes(sizes))
-    class_count, train_images = classes.agg(F.count("*"), F.sum("count")).first()
-    marked = marked.join(F.broadcast(classes), "class_name")
-    marked = marked.withColumn("share", F.col("count") / F.lit(train_images).cast("double"))
-
-    with storage.scratch_folder(spark, "comparison") as scratch:
-        vectors = _by_set(marked, names, "image_id", "label", "share", "held_out")
-        vectors = storage.store(vectors, table_path(scratch, "vectors"), ("feature_set", "held_out"))
-
-        def score_holdout(name: str) -> DataFrame:
-            own = vectors.where(F.col("feature_set") == name)
-            network = linear_network(feature_set(name).length, class_count)
-            fitted = fit_linear(own, "image_id", network, replace(LINEAR_RECIPE, seed=seed), storage.join(scratch, name))
-            probabilities = Scorer(spark, fitted.model).probabilities(F.col("features"))
-            return own.where("held_out").withColumn("probabilities", probabilities)
-
-        scored = spark.createDataFrame([], _SCORED).limit(0)
-        with ThreadPoolExecutor(len(names)) as fits:
-            for part in fits.map(score_holdout, names if class_count else ()):
-                scored = scored.union(part.select(*scored.columns))
-        scored = storage.store(scored, table_path(folder, "holdout"), ("feature_set",))
-    return _judge_sets(scored, names, train_images or 0)
-
-
-def _by_set(images: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
-    """One row per picture and set, with ``feature_set, features`` and the ``kept`` columns."""
-    vectors = {name: feature_set(name).compute(picture()) for name in names}
-    return images.withColumns(vectors).unpivot(list(kept), list(vectors), "feature_set", "features")
-
-
-def _judge_sets(scored: DataFrame, names: Sequence[str], train_images: int) -> DataFrame:
-    hit = likeliest_label(F.col("probabilities")) == F.col("label")
-    judged = scored.groupBy("feature_set").agg(
-        F.count("*").alias("holdout_images"),
-        F.avg(surprise(F.col("share"))).alias("baseline_log_loss"),
-        F.avg(surprise(F.get("probabilities", "label"))).alias("log_loss"),
-        F.avg(hit.cast("double")).alias("accuracy"),
-    )
-    sets = scored.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias("feature_set"),
-        F.lit(train_images).cast("bigint").alias("train_images"),
-    )
-    return sets.join(judged, "feature_set", "left").fillna(0, "holdout_images")

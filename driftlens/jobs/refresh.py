@@ -1,8 +1,11 @@
 """Keep stored edge features in step with uploads, replacements and removals of picture files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftlens import storage
 from driftlens.operators import catalog, versions
 from driftlens.sources.keyed_table import KeyedTable
 from driftlens.sources.outputs import GOOD, keep_good
@@ -16,36 +19,42 @@ _SCHEMA = (
 class FeatureTable:
     """The features of the current version of every training and test file."""
 
-    def __init__(self, spark: SparkSession, folder: str, classes: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, classes: DataFrame) -> None:
         self._table = KeyedTable(spark, folder, _SCHEMA, key=("file_path",))
-        self._classes = classes
+        self._classes = storage.checkpoint(classes)
 
     def load_snapshot(self, files: DataFrame) -> None:
-        """Fill the table as batch 0."""
+        """Fill the table as batch 0. A table that is filled already stays as it is."""
         snapshot = versions.snapshot_versions(catalog.picture_files(files, self._classes))
         self._table.upsert(0, versions.with_version_features(snapshot))
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Apply a batch of changes. Only files whose current version it changes are decoded."""
         offered = versions.as_versions(catalog.picture_files(changes, self._classes))
-        newer = versions.newer_versions(offered, self._table.read())
+        newer = versions.newer_versions(offered, self._table.recent())
         self._table.upsert(batch_no, versions.with_version_features(newer))
 
     def merge_by_arrival(self, changes: DataFrame, batches: int) -> None:
         """Apply a backlog in ``batches`` equally long spans of ``received_at``."""
-        arrival = F.expr("timestampdiff(SECOND, timestamp_ntz '1970-01-01', received_at)")
+        arrival = F.col("received_at")
         first, last = changes.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return
-        span = (last - first) // batches + 1
-        for start in range(first, last + 1, span):
-            batch = changes.where(arrival.between(start, start + span - 1))
+        span = (last - first) / batches + timedelta(seconds=1)
+        for start in (first + number * span for number in range(batches)):
+            batch = changes.where((arrival >= _moment(start)) & (arrival < _moment(start + span)))
             self.merge(self._table.last_batch() + 1, batch)
 
     def current(self) -> DataFrame:
+        """The files whose current version is a decodable picture."""
         return keep_good(self._table.read())
 
     def set_aside(self) -> DataFrame:
         """Every version that was current once but could not be decoded, with the reason."""
         rejected = ~F.col("status").isin(GOOD, versions.DELETED)
         return self._table.history().where(rejected).drop("features")
+
+
+def _moment(time: datetime) -> Column:
+    """A literal that no time zone shifts."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

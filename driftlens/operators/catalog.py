@@ -1,6 +1,6 @@
 """The class list, and the part that each picture file plays."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlens import storage
@@ -9,7 +9,7 @@ from driftlens.functions.decoding import is_decodable
 from driftlens.operators.ranking import rows_at
 
 # Every class is a unit of the network and a column of the submission. A listing with more folders
-# than this is refused, which is what makes the class list safe to broadcast.
+# than this is refused, which is what makes the class list safe to rank and to broadcast.
 MAX_CLASSES = 50_000
 TOTAL = "*"
 
@@ -61,6 +61,11 @@ def picture_files(files: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.withColumn("split", split).where(F.col("split").isNotNull())
 
 
+def content_length() -> Column:
+    """The size of ``file_bytes``, where missing content counts as 0."""
+    return F.coalesce(F.octet_length("file_bytes"), F.lit(0))
+
+
 def count_class_files(files: DataFrame, classes: DataFrame) -> DataFrame:
     """Every class with the number of its picture files, 0 included."""
     counts = training_files(files, classes).groupBy("label").count()
@@ -70,16 +75,15 @@ def count_class_files(files: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def count_files(files: DataFrame, classes: DataFrame) -> DataFrame:
-    """Files and bytes per class, per split and overall; ``*`` marks the totals, which always exist."""
-    size = F.coalesce(F.octet_length("file_bytes"), F.lit(0))
+    """Files and bytes per class, per split and overall. Totals always exist, marked by ``*``."""
     counts = (
         picture_files(files, classes)
         .groupBy("split", "class_name")
-        .agg(F.count("*").alias("files"), F.sum(size).alias("total_bytes"))
+        .agg(F.count("*").alias("files"), F.sum(content_length()).alias("total_bytes"))
     )
-    nothing = files.sparkSession.sql("VALUES ('train', NULL, 0L, 0L), ('test', NULL, 0L, 0L)")
+    empty_splits = files.sparkSession.sql("VALUES ('train', NULL, 0L, 0L), ('test', NULL, 0L, 0L)")
     totals = (
-        counts.union(nothing)
+        counts.union(empty_splits)
         .rollup("split", "class_name")
         .agg(
             F.sum("files").alias("files"),
@@ -93,15 +97,15 @@ def count_files(files: DataFrame, classes: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame, classes: DataFrame) -> DataFrame:
     """Each file's ``status``: the split that uses it, or the first reason why none does."""
-    path, content = F.col("file_path"), F.col("file_bytes")
+    path = F.col("file_path")
     in_class, in_test = F.col("label").isNotNull(), paths.is_in_test_folder(path)
     excluded = (
         F.when(~paths.has_picture_suffix(path), "wrong_suffix")
         .when(~in_class & ~in_test, "outside")
         .when(in_test & paths.is_hidden(path), "hidden")
-        .when(content.isNull() | (F.octet_length(content) == 0), "no_content")
+        .when(content_length() == 0, "no_content")
     )
-    decodable = is_decodable(F.when(excluded.isNull(), content))
+    decodable = is_decodable(F.when(excluded.isNull(), F.col("file_bytes")))
     used = F.when(~decodable, "undecodable").when(in_class, "train").otherwise("test")
     return _with_class(files, classes, "left").select(
         "file_path", F.coalesce(excluded, used).alias("status")
@@ -110,15 +114,15 @@ def audit_files(files: DataFrame, classes: DataFrame) -> DataFrame:
 
 def milestones(files: DataFrame, classes: DataFrame, marks: int = 20) -> DataFrame:
     """The files at ``marks`` evenly spaced points of each split's list, in path order."""
+
+    def positions(count: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.lit(marks))
+        return F.transform(steps, lambda step: F.floor(step * count / marks) - 1)
+
     listed = picture_files(files, classes).select("split", "file_path")
-    # Range bounds come from a sample, so the buckets are fixed before they are both counted and read.
+    # The ranges come from a sample, so they are stored before they are both counted and read.
     ranges = listed.repartitionByRange("file_path").withColumn("bucket", F.spark_partition_id())
-    reached = rows_at(
-        storage.checkpoint(ranges),
-        ["split"],
-        ["file_path"],
-        lambda count: F.array(*[F.floor(j * count / marks) - 1 for j in range(1, marks + 1)]),
-    )
+    reached = rows_at(storage.checkpoint(ranges), ["split"], ["file_path"], positions)
     done = F.col("position") + 1
     percent = F.ceil(100 * done / F.col("group_rows")).cast("int")
     return reached.select(

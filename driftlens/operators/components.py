@@ -67,5 +67,5 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, moves: DataFrame, salt_by: str) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     targets = moves.select(F.col("member").alias(column), F.col("leader").alias("target"))
-    moved = lookup(rows, targets, [column], [salt_by], "left")
+    moved = lookup(rows, targets, column, [salt_by], "left")
     return moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)

@@ -13,8 +13,9 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from driftlens import storage
 from driftlens.functions.filters import inner_edge_strength
-from driftlens.functions.picture import is_usable, per_picture, picture
+from driftlens.functions.picture import is_usable, picture
 from driftlens.functions.regions import connected_runs
+from driftlens.functions.steps import per_picture
 from driftlens.functions.vectors import to_vectors, total
 from driftlens.operators.components import connected_components
 from driftlens.operators.lookup import lookup
@@ -71,8 +72,8 @@ def dark_objects(tiles: DataFrame, block: int = 32) -> DataFrame:
     Tiles are cut into pieces where they lie. Pieces that touch across a seam are joined within
     blocks of ``block`` x ``block`` tiles, and then between blocks.
     """
-    tiles = usable_tiles(tiles)
-    limited = lookup(tiles, _dark_limits(tiles), ["frame_id"], salt_by=["tile_row", "tile_col"])
+    limits = storage.checkpoint(_dark_limits(usable_tiles(tiles)))
+    limited = usable_tiles(lookup(tiles, limits, "frame_id", salt_by=["tile_row", "tile_col"]))
     dark = F.transform("gray", lambda level: (level <= F.col("dark_limit")).cast("int"))
     cut = limited.withColumn("gray", dark).select(
         *_TILE, _cut_into_pieces(picture(TILE_SIDE, TILE_SIDE)).alias("cut")

@@ -1,32 +1,46 @@
-"""Join wide rows to a table with one row per key, however unevenly the keys occur."""
+"""Join rows to a table with one row per key, however unevenly the keys occur."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-SALTS = 64
+from driftlens import storage
+
+BROADCAST_ROWS = 500_000
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Sequence[str],
-    salt_by: Sequence[str | Column],
+    key: str,
+    salt_by: Sequence[str],
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the columns of ``table``, whose rows are a few scalars each, to the matching ``rows``.
 
-    A table of at most ``broadcast_rows`` rows is broadcast, and ``rows`` stay where they are. A
-    longer one is copied once per salt, and the rows of a key are spread over the copies by
-    ``salt_by``, so that no task receives a whole hot key.
+    The table is counted first, so pass a stored one. Up to ``broadcast_rows`` rows are broadcast,
+    and ``rows`` stay where they are. Beyond that both sides are shuffled, and the rows of each
+    frequent key are spread by ``salt_by`` over as many copies of its entry as they need.
+    """
+    if table.count() <= broadcast_rows:
+        return rows.join(F.broadcast(table), key, how)
+
+    frequent = F.broadcast(_frequent_keys(rows, key, broadcast_rows))
+    salts = F.coalesce("salts", F.lit(1))
+    salted = rows.join(frequent, key, "left").withColumn("salt", F.pmod(F.hash(*salt_by), salts))
+    copies = table.join(frequent, key, "left")
+    copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(copies.drop("salts"), [key, "salt"], how).drop("salt")
+
+
+def _frequent_keys(rows: DataFrame, key: str, portions: int) -> DataFrame:
+    """The keys that fill more than one of ``portions`` equal portions of the rows, and how many.
+
+    There cannot be as many such keys as there are portions, which makes them safe to broadcast.
     """
-    head = table.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows:
-        whole = table.sparkSession.createDataFrame(head, table.schema)
-        return rows.join(F.broadcast(whole), list(on), how)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    counts = storage.checkpoint(rows.groupBy(key).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    salts = F.ceil(F.col("count") / max(total / portions, 1))
+    return counts.select(key, salts.alias("salts")).where(F.col("salts") > 1)

@@ -22,16 +22,19 @@ def snapshot_versions(files: DataFrame) -> DataFrame:
 
 
 def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each path's latest version, if it is later than the one in ``stored``.
+    """Each path's latest version, if it is later than all of that path in ``stored``.
 
-    Later means a later ``version_at``, then a higher ``change_id``.
+    Later means a later ``version_at``, then a higher ``change_id``. The stored rows are first
+    narrowed to the offered paths, so a small batch does not shuffle a large table.
     """
-    age = F.struct("version_at", "change_id")
-    others = F.struct(*[name for name in versions.columns if name != "file_path"])
-    latest = versions.groupBy("file_path").agg(F.max_by(others, age).alias("latest"))
-    known = stored.select("file_path", age.alias("stored_age"))
-    compared = latest.select("file_path", "latest.*").join(known, "file_path", "left")
-    return compared.where(F.col("stored_age").isNull() | (age > F.col("stored_age"))).drop("stored_age")
+    recency = F.struct("version_at", "change_id")
+    others = F.struct(*versions.drop("file_path").columns)
+    latest = versions.groupBy("file_path").agg(F.max_by(others, recency).alias("latest"))
+    known = stored.join(latest, "file_path", "left_semi").select(
+        F.col("file_path").alias("known_path"), recency.alias("known_recency")
+    )
+    outdated = (F.col("file_path") == F.col("known_path")) & (recency <= F.col("known_recency"))
+    return latest.select("file_path", "latest.*").join(known, outdated, "left_anti")
 
 
 def with_version_features(versions: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""Ready-made queries. Each takes a session and the folder that holds the input tables."""
+"""Ready-made queries. Each takes a session and the folder that holds the input tables.
+
+Those that write also take an ``output`` folder, by default a new one in the shared work folder.
+The ``*_sql`` modules state some of the results in DuckDB's SQL, for the tests to compare with.
+"""

@@ -1,7 +1,4 @@
-"""Queries over the picture files in ``image_files``, their classes and their changes.
-
-Those that write take an ``output`` folder; by default it is a new one in the shared work folder.
-"""
+"""Queries over the picture files in ``image_files``, their classes and their changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,56 +8,62 @@ from driftlens.functions.paths import file_name
 from driftlens.jobs import prepare
 from driftlens.jobs.refresh import FeatureTable
 from driftlens.operators import catalog
-from driftlens.sources.tables import read_table
-
-
-def read_classes(spark: SparkSession, tables: str) -> DataFrame:
-    return catalog.list_classes(read_table(spark, tables, "train_listing"))
+from driftlens.plans.inputs import read_classes
+from driftlens.sources.tables import read_spread, read_table
 
 
 def class_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     """The ordered class list, with the number of pictures of each class."""
-    return catalog.count_class_files(_files(spark, tables), read_classes(spark, tables))
+    files = read_table(spark, tables, "image_files")
+    return catalog.count_class_files(files, read_classes(spark, tables))
 
 
 def label_training_files(spark: SparkSession, tables: str) -> DataFrame:
     """List the training pictures with name, class and label, without reading their content."""
-    training = catalog.training_files(_files(spark, tables), read_classes(spark, tables))
-    image = file_name(F.col("file_path")).alias("image")
-    return training.select("file_path", image, "class_name", "label")
+    files = read_table(spark, tables, "image_files")
+    return catalog.training_files(files, read_classes(spark, tables)).select(
+        "file_path", file_name(F.col("file_path")).alias("image"), "class_name", "label"
+    )
 
 
 def image_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count picture files and their bytes per class, per split and in total."""
-    return catalog.count_files(_files(spark, tables), read_classes(spark, tables))
+    files = read_table(spark, tables, "image_files")
+    return catalog.count_files(files, read_classes(spark, tables))
 
 
 def audit_image_files(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every file whether feature preparation uses it, and if not, why."""
-    return catalog.audit_files(_files(spark, tables), read_classes(spark, tables))
+    files = read_spread(spark, tables, "image_files")
+    return catalog.audit_files(files, read_classes(spark, tables))
 
 
 def progress_milestones(spark: SparkSession, tables: str) -> DataFrame:
     """The file at each 5% mark of both lists, to report progress or divide the work."""
-    return catalog.milestones(_files(spark, tables), read_classes(spark, tables))
+    files = read_table(spark, tables, "image_files")
+    return catalog.milestones(files, read_classes(spark, tables))
 
 
 def decode_images(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Decode the picture files into a stored table of grey pixel arrays."""
-    return prepare.decode_files(_files(spark, tables), output or storage.run_folder(spark, "decoded"))
+    output = output or storage.run_folder(spark, "decoded")
+    return prepare.decode_files(read_spread(spark, tables, "image_files"), output)
 
 
-def prepare_train_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def prepare_train_features(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Turn the class folders into the labelled training CSV of edge features."""
-    train_file = storage.join(output or storage.run_folder(spark, "prepared"), "train.csv")
-    classes = read_classes(spark, tables)
-    return prepare.prepare_training_csv(_files(spark, tables), classes, train_file)
+    output = output or storage.run_folder(spark, "prepared")
+    files, classes = read_spread(spark, tables, "image_files"), read_classes(spark, tables)
+    return prepare.prepare_training_csv(files, classes, storage.join(output, "train.csv"))
 
 
 def prepare_test_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the unlabelled pictures into the test CSV of edge features."""
-    test_file = storage.join(output or storage.run_folder(spark, "prepared"), "test.csv")
-    return prepare.prepare_test_csv(_files(spark, tables), test_file).drop("file_path")
+    output = output or storage.run_folder(spark, "prepared")
+    files = read_spread(spark, tables, "image_files")
+    return prepare.prepare_test_csv(files, storage.join(output, "test.csv")).drop("file_path")
 
 
 def refresh_feature_table(
@@ -69,10 +72,6 @@ def refresh_feature_table(
     """Store the snapshot's features, merge ``file_changes`` into them, and return the result."""
     output = output or storage.run_folder(spark, "feature-table")
     table = FeatureTable(spark, output, read_classes(spark, tables))
-    table.load_snapshot(_files(spark, tables))
+    table.load_snapshot(read_spread(spark, tables, "image_files"))
     table.merge_by_arrival(read_table(spark, tables, "file_changes"), batches)
     return table.current()
-
-
-def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "image_files")

@@ -5,45 +5,39 @@ from pyspark.sql import functions as F
 
 from driftlens import storage
 from driftlens.constants import SIDE
-from driftlens.functions.resample import as_matrix
-from driftlens.functions.vectors import total
+from driftlens.functions.vectors import as_matrix, total
 from driftlens.jobs.batches import store_batches
 from driftlens.jobs.train import store_samples
 from driftlens.operators import profiles, sampling
-from driftlens.plans.files import read_classes
-from driftlens.sources.feature_csv import good_lines, line_status, parse_lines
-from driftlens.sources.outputs import store_by_status
-from driftlens.sources.tables import read_table
-
-
-def read_samples(spark: SparkSession, tables: str) -> DataFrame:
-    return good_lines(read_table(spark, tables, "train_lines"), labelled=True)
+from driftlens.plans.inputs import read_classes, read_training_samples
+from driftlens.sources.feature_csv import TEST_CSV, TRAIN_CSV, FeatureCsv
+from driftlens.sources.tables import read_spread
 
 
 def read_train_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Parse the training CSV into a stored, typed table, setting bad lines aside by reason."""
     output = output or storage.run_folder(spark, "train-csv")
-    return store_samples(read_table(spark, tables, "train_lines"), output)
+    return store_samples(read_spread(spark, tables, "train_lines"), output, TRAIN_CSV)
 
 
 def read_test_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Parse the test CSV into 64x64 matrices, setting bad lines aside by reason."""
-    parsed = parse_lines(read_table(spark, tables, "test_lines"), labelled=False)
-    good = store_by_status(parsed, output or storage.run_folder(spark, "test-csv"))
-    return good.select("line_id", "image", as_matrix(F.col("features")).alias("pixels"))
+    output = output or storage.run_folder(spark, "test-csv")
+    samples = store_samples(read_spread(spark, tables, "test_lines"), output, TEST_CSV)
+    return samples.select("line_id", "image", as_matrix(F.col("features")).alias("pixels"))
 
 
 def audit_feature_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Count the good and bad lines of every feature file, by reason."""
 
-    def checked(split: str) -> DataFrame:
-        status = line_status(F.col("line_text"), labelled=split == "train")
-        lines = read_table(spark, tables, f"{split}_lines")
-        return lines.withColumns({"split": F.lit(split), "status": status})
+    def checked(split: str, layout: FeatureCsv) -> DataFrame:
+        return read_spread(spark, tables, f"{split}_lines").withColumns(
+            {"split": F.lit(split), "status": layout.status(F.col("line_text"))}
+        )
 
     return (
-        checked("train")
-        .union(checked("test"))
+        checked("train", TRAIN_CSV)
+        .union(checked("test", TEST_CSV))
         .groupBy("split", "source_file", "status")
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
@@ -51,36 +45,35 @@ def audit_feature_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_set_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The size and value ranges of the augmented training set."""
-    return profiles.training_set_summary(read_samples(spark, tables))
+    return profiles.training_set_summary(read_training_samples(spark, tables))
 
 
 def label_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Name the labels and show how unevenly the classes are filled."""
-    return profiles.label_shares(read_samples(spark, tables), read_classes(spark, tables))
+    return profiles.label_shares(read_training_samples(spark, tables), read_classes(spark, tables))
 
 
 def feature_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The spread of the non-zero feature values per label, to check input scaling."""
-    return profiles.value_quantiles(read_samples(spark, tables))
+    return profiles.value_quantiles(read_training_samples(spark, tables))
 
 
 def augment_rotations(spark: SparkSession, tables: str) -> DataFrame:
     """Triple the training set by adding each picture turned by 90 and 180 degrees."""
-    augmented = sampling.turned(sampling.with_angles(read_samples(spark, tables)))
+    augmented = sampling.turned(sampling.with_angles(read_training_samples(spark, tables)))
     return augmented.select("line_id", "angle", "label", "features")
 
 
 def seeded_shuffle(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
     """Number the augmented training set in one random order that the seed repeats."""
-    lines = storage.checkpoint(read_samples(spark, tables).select("line_id", "label"))
-    shuffled = sampling.shuffle(sampling.with_angles(lines), ["line_id", "angle"], seed)
+    samples = sampling.with_angles(_labelled_ids(spark, tables))
+    shuffled = sampling.shuffle(samples, ["line_id", "angle"], seed)
     return shuffled.select("line_id", "angle", "label", F.col("position").alias("sample_no"))
 
 
 def stratified_holdout(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
     """Hold out a seeded random fifth of every class for validation."""
-    lines = storage.checkpoint(read_samples(spark, tables).select("line_id", "label"))
-    marked = sampling.hold_out(lines, "line_id", "label", seed)
+    marked = sampling.hold_out(_labelled_ids(spark, tables), "line_id", "label", seed)
     return marked.withColumnRenamed("stratum_rows", "class_lines")
 
 
@@ -89,6 +82,11 @@ def training_batches(
 ) -> DataFrame:
     """Store the split, augmented and shuffled batches, and describe each sample as stored."""
     output = output or storage.run_folder(spark, "batches")
-    stored = store_batches(read_table(spark, tables, "train_lines"), output, seed)
+    stored = store_batches(read_spread(spark, tables, "train_lines"), output, seed)
     top_half = F.flatten(F.slice(F.col("picture")[0], 1, SIDE // 2))
     return stored.withColumn("top_half_sum", total(top_half)).drop("picture")
+
+
+def _labelled_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Id and label of the good lines, stored so that the long lines are checked only once."""
+    return storage.checkpoint(read_training_samples(spark, tables).select("line_id", "label"))

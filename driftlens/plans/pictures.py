@@ -3,7 +3,7 @@
 Only usable pictures count. The per-picture queries are a scan and one Arrow exchange, no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,68 +12,71 @@ from driftlens import storage
 from driftlens.functions import features, keypoints, morphology, regions, segmentation, texture
 from driftlens.functions.filters import denoise
 from driftlens.functions.patches import patch_corners, patch_pixels
-from driftlens.functions.picture import is_usable, picture, vector
+from driftlens.functions.picture import is_usable, picture
 from driftlens.functions.resample import resize
+from driftlens.functions.steps import vector
 from driftlens.functions.thresholds import above_mean, foreground, level_summary, otsu_split
 from driftlens.functions.vectors import total
-from driftlens.jobs import feature_store
+from driftlens.jobs.compare import compare_sets
+from driftlens.jobs.feature_store import read_feature_sets, store_feature_sets
 from driftlens.operators import profiles
-from driftlens.sources.tables import read_table
+from driftlens.plans.inputs import read_usable_pictures
+from driftlens.sources.tables import read_spread, read_table
 
 
 def features_resize(spark: SparkSession, tables: str) -> DataFrame:
     """Rescale pictures of any size to 64x64 vectors."""
-    return _vectors(spark, tables, features.resized)
+    return _vectors(spark, tables, features.resized(picture()))
 
 
 def features_sobel(spark: SparkSession, tables: str) -> DataFrame:
     """The default features: edge strength, resized to 64x64."""
-    return _vectors(spark, tables, features.edges)
+    return _vectors(spark, tables, features.edges(picture()))
 
 
 def features_binary(spark: SparkSession, tables: str) -> DataFrame:
     """Mark the pixels of the resized picture that are brighter than its mean."""
-    return _vectors(spark, tables, features.binary)
+    return _vectors(spark, tables, features.binary(picture()))
 
 
 def features_equalize(spark: SparkSession, tables: str) -> DataFrame:
     """Equalise the resized picture's histogram, to even out exposure."""
-    return _vectors(spark, tables, features.equalized)
+    return _vectors(spark, tables, features.equalized(picture()))
 
 
 def features_equalize_binary(spark: SparkSession, tables: str) -> DataFrame:
     """Threshold the resized and equalised picture at its mean."""
-    return _vectors(spark, tables, features.equalized_binary)
+    return _vectors(spark, tables, features.equalized_binary(picture()))
 
 
 def features_adaptive(spark: SparkSession, tables: str) -> DataFrame:
     """Threshold against local brightness, to withstand uneven light, and resize."""
-    return _vectors(spark, tables, features.adaptive)
+    return _vectors(spark, tables, features.adaptive(picture()))
 
 
 def features_denoised_otsu(spark: SparkSession, tables: str) -> DataFrame:
     """Denoise, split at the best global threshold and resize the mask."""
-    return _vectors(spark, tables, features.denoised_otsu)
+    return _vectors(spark, tables, features.denoised_otsu(picture()))
 
 
 def features_entropy(spark: SparkSession, tables: str) -> DataFrame:
     """Measure texture as the entropy of the levels about each resized pixel."""
-    return _vectors(spark, tables, features.entropy)
+    return _vectors(spark, tables, features.entropy(picture()))
 
 
 def features_multi(spark: SparkSession, tables: str) -> DataFrame:
     """Gradient pixels, brightness range, component count and granulometry in one vector."""
-    return _vectors(spark, tables, features.combined)
+    return _vectors(spark, tables, features.combined(picture()))
 
 
 def features_skeleton(spark: SparkSession, tables: str) -> DataFrame:
     """Thin the resized picture's dark shapes to a skeleton."""
-    return _vectors(spark, tables, features.skeleton)
+    return _vectors(spark, tables, features.skeleton(picture()))
 
 
 def features_medial_axis(spark: SparkSession, tables: str) -> DataFrame:
     """Distances along the medial axis of the non-zero pixels, and along that of the dark shapes."""
-    return _pictures(spark, tables).select(
+    return read_usable_pictures(spark, tables).select(
         "image_id",
         features.medial_axis(picture()).alias("features"),
         features.dark_medial_axis(picture()).alias("dark_features"),
@@ -81,63 +84,76 @@ def features_medial_axis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def features_spectral_segments(spark: SparkSession, tables: str, clusters: int = 2) -> DataFrame:
-    """Label the resized pixels by spectral clustering of their graph, with -1 where they are black."""
-    return _vectors(spark, tables, features.spectral_segments, clusters=clusters)
+    """Label the resized pixels by spectral clustering of their graph; black ones get -1."""
+    return _vectors(spark, tables, features.spectral_segments(picture(), clusters=clusters))
 
 
 def hog_descriptor(spark: SparkSession, tables: str) -> DataFrame:
     """Describe the resized picture by histograms of oriented gradients."""
-    return _vectors(spark, tables, features.hog)
+    return _vectors(spark, tables, features.hog(picture()))
 
 
 def features_hog_equalized(spark: SparkSession, tables: str) -> DataFrame:
     """Oriented gradients of the equalised and thresholded outline."""
-    return _vectors(spark, tables, features.hog_equalized)
+    return _vectors(spark, tables, features.hog_equalized(picture()))
 
 
 def features_hog_adaptive(spark: SparkSession, tables: str) -> DataFrame:
     """Oriented gradients of the locally thresholded outline."""
-    return _vectors(spark, tables, features.hog_adaptive)
+    return _vectors(spark, tables, features.hog_adaptive(picture()))
 
 
 def features_hog_otsu(spark: SparkSession, tables: str) -> DataFrame:
     """Oriented gradients of the denoised and globally thresholded outline."""
-    return _vectors(spark, tables, features.hog_otsu)
+    return _vectors(spark, tables, features.hog_otsu(picture()))
 
 
 def features_haralick(spark: SparkSession, tables: str) -> DataFrame:
     """13 co-occurrence texture statistics per picture and direction."""
     directions = F.posexplode(texture.pair_distributions(picture())).alias("direction", "pairs")
-    paired = _pictures(spark, tables).select("image_id", directions)
+    paired = read_usable_pictures(spark, tables).select("image_id", directions)
     return paired.select("image_id", "direction", *texture.haralick(F.col("pairs")))
 
 
+def features_haralick_vector(spark: SparkSession, tables: str) -> DataFrame:
+    """The texture statistics of all four directions as one vector of 52 values, for training."""
+    return _vectors(spark, tables, features.haralick(picture()))
+
+
 def cooccurrence_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count which of eight grey bands lie next to each other, in four directions."""
-    return _pictures(spark, tables).select("image_id", F.inline(texture.cooccurrences(picture())))
+    counts = F.inline(texture.cooccurrences(picture()))
+    return read_usable_pictures(spark, tables).select("image_id", counts)
 
 
 def features_patches(
     spark: SparkSession, tables: str, size: int = 8, count: int = 10, seed: int = 0
 ) -> DataFrame:
     """Sample square patches from every picture that is large enough, the same on every run."""
-    width = F.col("width")
+    images, width = read_usable_pictures(spark, tables), F.col("width")
     corners = patch_corners(F.col("image_id"), F.col("height"), width, size, count, seed)
-    placed = _pictures(spark, tables).select("*", F.posexplode(corners).alias("patch_no", "corner"))
+    placed = images.select("*", F.posexplode(corners).alias("patch_no", "corner"))
     pixels = patch_pixels(F.col("gray"), width, F.col("corner"), size)
     return placed.select("image_id", "patch_no", "corner.*", pixels.alias("pixels"))
 
 
+def features_patch_vector(
+    spark: SparkSession, tables: str, size: int = 8, count: int = 10, seed: int = 0
+) -> DataFrame:
+    """Random patches of each picture laid end to end as one fixed-length vector, for training."""
+    return _vectors(spark, tables, features.patches(picture(), size, count, seed))
+
+
 def corner_keypoints(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
     """Count each picture's corners and give the coordinates of the strongest."""
-    found = _measured(spark, tables, lambda image: keypoints.corners(image, count))
+    found = _fields(spark, tables, keypoints.corners(picture(), count))
     strongest = keypoints.coordinates(F.col("strongest"), count, "int")
     return found.select("image_id", "corners", strongest.alias("keypoints"))
 
 
 def features_multiscale_keypoints(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
     """The strongest oriented keypoints over eight scales: coordinates, scales and angles."""
-    found = _pictures(spark, tables).select(
+    found = read_usable_pictures(spark, tables).select(
         "image_id", keypoints.multiscale_keypoints(picture(), count).alias("points")
     )
     return found.select(
@@ -149,8 +165,8 @@ def features_multiscale_keypoints(spark: SparkSession, tables: str, count: int =
 
 
 def image_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Summarise each picture's grey levels."""
-    summarised = _pictures(spark, tables).select(
+    """Summarise each picture's grey levels, and count its pixels on either side of the mean."""
+    summarised = read_usable_pictures(spark, tables).select(
         "image_id",
         F.array_min("gray").alias("min_level"),
         F.array_max("gray").alias("max_level"),
@@ -161,18 +177,18 @@ def image_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def otsu_threshold(spark: SparkSession, tables: str) -> DataFrame:
     """Find each picture's best global threshold between object and ground."""
-    return _measured(spark, tables, otsu_split)
+    return _fields(spark, tables, otsu_split(picture()))
 
 
 def bilateral_denoise(spark: SparkSession, tables: str) -> DataFrame:
     """Smooth the noise in each picture while keeping its edges."""
-    images = _pictures(spark, tables)
-    return images.select("image_id", "height", "width", vector(denoise(picture())).alias("denoised"))
+    denoised = vector(denoise(picture())).alias("denoised")
+    return read_usable_pictures(spark, tables).select("image_id", "height", "width", denoised)
 
 
 def component_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the bright areas (joined by sides) and dark objects (by corners too) of each picture."""
-    return _pictures(spark, tables).select(
+    """Count the bright areas (joined by sides) and dark objects (by corners too) per picture."""
+    return read_usable_pictures(spark, tables).select(
         "image_id",
         regions.count_components(above_mean(picture()), diagonal=False).alias("bright_components"),
         regions.count_components(foreground(picture()), diagonal=True).alias("dark_components"),
@@ -181,7 +197,7 @@ def component_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def dilate_foreground(spark: SparkSession, tables: str) -> DataFrame:
     """Grow the dark foreground by a 4x4 block, to bridge small gaps."""
-    grown = _pictures(spark, tables).select(
+    grown = read_usable_pictures(spark, tables).select(
         "image_id",
         morphology.mask_area(foreground(picture())).alias("foreground_pixels"),
         morphology.counted_mask(morphology.dilate(foreground(picture()))).alias("grown"),
@@ -191,28 +207,25 @@ def dilate_foreground(spark: SparkSession, tables: str) -> DataFrame:
 
 def open_foreground(spark: SparkSession, tables: str, radius: int = 4) -> DataFrame:
     """Remove specks and thin limbs from the dark foreground by opening it with a disc."""
-    return _measured(
-        spark,
-        tables,
-        lambda image: morphology.counted_mask(morphology.open_with_disc(foreground(image), radius)),
-    )
+    opened = morphology.open_with_disc(foreground(picture()), radius)
+    return _fields(spark, tables, morphology.counted_mask(opened))
 
 
 def granulometry(spark: SparkSession, tables: str) -> DataFrame:
     """The size spectrum of the dark shapes: the area left by discs of radius 1, 3, 5 and so on."""
     areas = F.posexplode(morphology.opened_areas(foreground(picture()))).alias("step", "area")
-    opened = _pictures(spark, tables).select("image_id", areas)
+    opened = read_usable_pictures(spark, tables).select("image_id", areas)
     return opened.select("image_id", (2 * F.col("step") + 1).alias("radius"), "area")
 
 
 def distance_map(spark: SparkSession, tables: str) -> DataFrame:
     """Each object pixel's distance to the background, and the ridge of thickest points."""
-    return _measured(spark, tables, lambda image: morphology.distance_summary(foreground(image)))
+    return _fields(spark, tables, morphology.distance_summary(foreground(picture())))
 
 
 def label_regions(spark: SparkSession, tables: str) -> DataFrame:
     """Segment each picture into dark regions, joining pieces that lie close together."""
-    maps = _measured(spark, tables, lambda image: regions.region_map(foreground(image)))
+    maps = _fields(spark, tables, regions.region_map(foreground(picture())))
     return maps.select(
         "image_id", F.array_max("pixels").alias("regions"), F.col("pixels").alias("label_map")
     )
@@ -220,7 +233,8 @@ def label_regions(spark: SparkSession, tables: str) -> DataFrame:
 
 def region_properties(spark: SparkSession, tables: str) -> DataFrame:
     """Area, filled area and axis lengths of every region."""
-    each = _pictures(spark, tables).select("image_id", F.explode(_regions()).alias("region"))
+    images = read_usable_pictures(spark, tables)
+    each = images.select("image_id", F.explode(regions.dark_regions(picture())).alias("region"))
     major, minor = regions.axis_lengths(F.col("region"))
     return each.select(
         "image_id",
@@ -246,28 +260,28 @@ def axis_ratio(spark: SparkSession, tables: str) -> DataFrame:
 
 def pixel_graph_affinity(spark: SparkSession, tables: str) -> DataFrame:
     """The resized picture as a graph whose affinities fall with the gradient."""
-    return _measured(spark, tables, lambda image: segmentation.affinities(resize(image)))
+    return _fields(spark, tables, segmentation.affinities(resize(picture())))
 
 
 def graph_diffusion_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Split each resized picture in two after spreading its levels over its graph."""
-    split = _measured(spark, tables, lambda image: segmentation.diffusion_segments(resize(image)))
+    split = _fields(spark, tables, segmentation.diffusion_segments(resize(picture())))
     return split.select("image_id", F.col("pixels").alias("segments"))
 
 
 def class_mean_image(spark: SparkSession, tables: str) -> DataFrame:
     """Average the resized pictures of each class into one prototype."""
-    return profiles.class_prototypes(_pictures(spark, tables))
+    return profiles.class_prototypes(read_usable_pictures(spark, tables))
 
 
 def class_shape_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Compare the classes by elongation, size and fragmentation of their objects."""
-    return profiles.class_shapes(_pictures(spark, tables))
+    return profiles.class_shapes(read_usable_pictures(spark, tables))
 
 
 def image_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Profile picture sizes per class, to choose the common size to rescale to."""
-    return profiles.size_quantiles(_pictures(spark, tables))
+    return profiles.size_quantiles(read_table(spark, tables, "gray_images").where(is_usable()))
 
 
 def build_feature_sets(
@@ -278,8 +292,8 @@ def build_feature_sets(
 ) -> DataFrame:
     """Store several feature sets in one job, and describe each vector as it was stored."""
     output = output or storage.run_folder(spark, "feature-sets")
-    feature_store.store_feature_sets(read_table(spark, tables, "gray_images"), names, output)
-    return feature_store.read_feature_sets(spark, output, names).select(
+    store_feature_sets(read_spread(spark, tables, "gray_images"), names, output)
+    return read_feature_sets(spark, output, names).select(
         "image_id",
         "feature_set",
         "class_name",
@@ -298,26 +312,19 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Find which feature set classifies best, by fitting the same kind of model to each."""
     output = output or storage.run_folder(spark, "feature-comparison")
-    return feature_store.compare_sets(read_table(spark, tables, "gray_images"), names, output, seed)
-
-
-def _pictures(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "gray_images").where(is_usable())
+    return compare_sets(read_spread(spark, tables, "gray_images"), names, output, seed)
 
 
-def _vectors(spark: SparkSession, tables: str, compute: Callable, **options) -> DataFrame:
-    return _pictures(spark, tables).select("image_id", compute(picture(), **options).alias("features"))
+def _vectors(spark: SparkSession, tables: str, values: Column) -> DataFrame:
+    return read_usable_pictures(spark, tables).select("image_id", values.alias("features"))
 
 
-def _measured(spark: SparkSession, tables: str, measure: Callable[[Column], Column]) -> DataFrame:
-    """``image_id`` and the fields of the struct that ``measure`` makes of each picture."""
-    measured = _pictures(spark, tables).select("image_id", measure(picture()).alias("measured"))
+def _fields(spark: SparkSession, tables: str, struct: Column) -> DataFrame:
+    """``image_id`` and the fields of a struct that is computed for each picture."""
+    measured = read_usable_pictures(spark, tables).select("image_id", struct.alias("measured"))
     return measured.select("image_id", "measured.*")
 
 
-def _regions() -> Column:
-    return regions.measure_regions(regions.region_map(foreground(picture())))
-
-
 def _main_objects(spark: SparkSession, tables: str) -> DataFrame:
-    return _pictures(spark, tables).select("image_id", regions.largest(_regions()).alias("main"))
+    main = regions.largest(regions.dark_regions(picture()))
+    return read_usable_pictures(spark, tables).select("image_id", main.alias("main"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftlens import storage
 from driftlens.jobs.predict import submit_stored_scores
 from driftlens.operators import catalog, history, metrics
-from driftlens.plans.files import read_classes
+from driftlens.plans.inputs import read_classes
 from driftlens.sources.settings import resolve_settings
 from driftlens.sources.tables import read_table
 
@@ -52,7 +52,9 @@ def confusion_counts(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.confusions(_scores(spark, tables), read_classes(spark, tables))
 
 
-def write_submission_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def write_submission_lines(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Write each run's stored probabilities as a submission CSV, and return its lines."""
     names = catalog.class_names(read_classes(spark, tables))
     output = output or storage.run_folder(spark, "submissions")

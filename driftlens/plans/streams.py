@@ -6,9 +6,10 @@ Called again with the same ``output``, a query handles only the files that were
 from pyspark.sql import DataFrame, SparkSession
 
 from driftlens import storage
-from driftlens.learning.model import Scorer
+from driftlens.jobs.predict import read_scores
+from driftlens.learning.scoring import Scorer
 from driftlens.operators.catalog import class_names
-from driftlens.plans.files import read_classes
+from driftlens.plans.inputs import read_classes
 from driftlens.sources.outputs import keep_good
 from driftlens.sources.tables import stream_table
 from driftlens.streaming import runs, scoring, uploads
@@ -20,9 +21,10 @@ def stream_predict_submission(
 ) -> DataFrame:
     """Score test lines as they arrive and append them to the submission."""
     output = output or storage.run_folder(spark, "stream-submission")
-    lines, names = stream_table(spark, tables, "test_lines"), class_names(read_classes(spark, tables))
+    lines = stream_table(spark, tables, "test_lines")
+    names = class_names(read_classes(spark, tables))
     drain(scoring.append_submission(lines, Scorer.load(spark, tables), names, output))
-    return keep_good(scoring.scored_lines(spark, output)).select("line_id", "image", "probabilities")
+    return keep_good(read_scores(spark, output)).select("line_id", "image", "probabilities")
 
 
 def stream_image_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

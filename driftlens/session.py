@@ -10,15 +10,31 @@ from pyspark.sql import SparkSession
 from driftlens import storage
 
 # Spark's defaults suit rows of a few hundred bytes. A picture row is tens of kilobytes in memory
-# and some thirty times less on disk, so batches must be shorter and scans split more finely.
+# and some thirty times less on disk, so batches must be shorter, and even a megabyte of stored or
+# shuffled rows is worth spreading over several cores.
 PICTURE_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "256",
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Writes into a handful of partition folders then need no sort of these wide rows.
     "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Weights that the application turns into a table stay Arrow batches outside the query plan.
+    "spark.sql.execution.arrow.localRelationThreshold": "1m",
+    # The ids of all changes seen so far outgrow the heap, so stream state lives on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_NEW_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shipped_to = weakref.WeakSet()
@@ -31,8 +47,7 @@ def build_session(
     builder = SparkSession.builder.appName("driftlens")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return attach(builder.config(map=defaults | (settings or {})).getOrCreate())
+    return attach(builder.config(map=_NEW_SESSION_SETTINGS | (settings or {})).getOrCreate())
 
 
 def attach(spark: SparkSession) -> SparkSession:

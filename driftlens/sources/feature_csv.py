@@ -5,6 +5,7 @@ one array, because thousands of real columns would push Spark out of code genera
 """
 
 import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from driftlens import storage
 from driftlens.constants import CLASS_COUNT, FEATURE_COUNT
 from driftlens.session import attach
 from driftlens.sources.outputs import GOOD, write_lines
-from driftlens.sources.tables import SCHEMAS, read_table, table_path
+from driftlens.sources.tables import SCHEMAS, read_spread
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # The usual spelling. It is quick to match and cannot overflow, so such lines need no conversion.
@@ -21,6 +22,79 @@ _SMALL_NUMBER = r"[0-9]\.[0-9]++(?:[eE]-[0-9]++)?+"
 
 # Characters that would break a line apart, and their stand-ins in an image name.
 _ESCAPES = {",": "%2C", "\n": "%0A", "\r": "%0D"}
+_ESCAPED_PERCENT = "%25"
+
+
+@dataclass(frozen=True)
+class FeatureCsv:
+    """The layout of a feature CSV, with the ways to check, parse and write its lines."""
+
+    labelled: bool
+    length: int = FEATURE_COUNT
+    classes: int = CLASS_COUNT
+
+    @property
+    def leading_fields(self) -> list[str]:
+        return ["image", "label"] if self.labelled else ["image"]
+
+    def status(self, text: Column) -> Column:
+        """``good``, or the first thing that is wrong with a line."""
+        line = _without_return(text)
+        fields = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+        label_fits = F.lit(True)
+        if self.labelled:
+            label_fits = _label(text).between(0, self.classes - 1).eqNullSafe(True)
+        values = self._values(text)
+        finite = (F.array_min(values) > float("-inf")) & (F.array_max(values) < float("inf"))
+        return (
+            F.when(label_fits & text.rlike(self._pattern(_SMALL_NUMBER)), GOOD)
+            .when(text.isNull() | (line == ""), "blank")
+            .when(F.substring_index(line, ",", 1) == "image", "header")
+            .when(fields != len(self.leading_fields) + self.length, "field_count")
+            .when(text.startswith(","), "no_image")
+            .when(~label_fits, "bad_label")
+            .when(text.rlike(self._pattern(_NUMBER)) & finite, GOOD)
+            .otherwise("bad_value")
+        )
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Every line with its ``status``. Good ones are typed; others keep their ``bad_text``."""
+        text, good = F.col("line_text"), F.col("status") == GOOD
+        typed = [F.when(good, field).alias(name) for name, field in self._fields(text).items()]
+        return lines.withColumn("status", self.status(text)).select(
+            "line_id", "source_file", "status", *typed, F.when(~good, text).alias("bad_text")
+        )
+
+    def good_lines(self, lines: DataFrame) -> DataFrame:
+        """The good lines as ``line_id, image[, label], features``, for jobs that only read."""
+        text = F.col("line_text")
+        typed = [field.alias(name) for name, field in self._fields(text).items()]
+        return lines.where(self.status(text) == GOOD).select("line_id", *typed)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Replace ``folder`` with files of ``image[, label], features``, each with the header."""
+        named = rows.withColumn("image", escape_name(F.col("image")))
+        line = F.concat_ws(",", *self.leading_fields, F.col("features").cast("array<string>"))
+        header = ",".join([*self.leading_fields, *map(str, range(self.length))])
+        write_lines(named.select(line.alias("csv_line")), header, folder)
+
+    def _pattern(self, number: str) -> str:
+        label = ",[0-9]++" if self.labelled else ""
+        return rf"\A(?!image,)[^,]++{label}(?:,{number}){{{self.length}}}+\r?\z"
+
+    def _fields(self, text: Column) -> dict[str, Column]:
+        fields = {"image": F.substring_index(text, ",", 1)}
+        if self.labelled:
+            fields["label"] = _label(text)
+        return fields | {"features": self._values(text)}
+
+    def _values(self, text: Column) -> Column:
+        fields = F.split(_without_return(text), ",")
+        return F.slice(fields, len(self.leading_fields) + 1, self.length).try_cast("array<float>")
+
+
+TRAIN_CSV = FeatureCsv(labelled=True)
+TEST_CSV = FeatureCsv(labelled=False)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,89 +103,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     The ids are unique, and stable while the files and scan settings are. Where ``train.csv`` or
     ``test.csv`` is absent, the table ``train_lines`` or ``test_lines`` beside it stands in.
     """
-    if not storage.exists(spark, path):
-        folder, name = posixpath.split(path)
-        table = name.removesuffix(".csv") + "_lines"
-        if table in SCHEMAS and storage.exists(spark, table_path(folder, table)):
-            return read_table(spark, folder, table)
-        raise FileNotFoundError(path)
-    return attach(spark).read.text(path, lineSep="\n").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def line_status(
-    text: Column, labelled: bool, length: int = FEATURE_COUNT, classes: int = CLASS_COUNT
-) -> Column:
-    """``good``, or the first thing that is wrong with a line."""
-    line = _without_return(text)
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    labelled_well = _label(text).between(0, classes - 1).eqNullSafe(True) if labelled else F.lit(True)
-    start = r"\A(?!image,)[^,]++" + ",[0-9]++" * labelled
-    values = _values(text, labelled, length)
-    finite = (F.array_min(values) > float("-inf")) & (F.array_max(values) < float("inf"))
-    return (
-        F.when(labelled_well & text.rlike(rf"{start}(?:,{_SMALL_NUMBER}){{{length}}}+\r?\z"), GOOD)
-        .when(text.isNull() | (line == ""), "blank")
-        .when(F.substring_index(line, ",", 1) == "image", "header")
-        .when(commas != length + labelled, "field_count")
-        .when(text.startswith(","), "no_image")
-        .when(~labelled_well, "bad_label")
-        .when(text.rlike(rf"{start}(?:,{_NUMBER}){{{length}}}+\r?\z") & finite, GOOD)
-        .otherwise("bad_value")
-    )
-
-
-def parse_lines(
-    lines: DataFrame, labelled: bool, length: int = FEATURE_COUNT, classes: int = CLASS_COUNT
-) -> DataFrame:
-    """Every line with its ``status``. Good ones are typed; the others keep their ``bad_text``."""
-    text, good = F.col("line_text"), F.col("status") == GOOD
-    typed = [F.when(good, field).alias(name) for name, field in _fields(labelled, length).items()]
-    return lines.withColumn("status", line_status(text, labelled, length, classes)).select(
-        "line_id", "source_file", "status", *typed, F.when(~good, text).alias("bad_text")
-    )
-
-
-def good_lines(
-    lines: DataFrame, labelled: bool, length: int = FEATURE_COUNT, classes: int = CLASS_COUNT
-) -> DataFrame:
-    """The good lines as ``line_id, image[, label], features``, for jobs that only read."""
-    good = lines.where(line_status(F.col("line_text"), labelled, length, classes) == GOOD)
-    return good.select("line_id", *[c.alias(name) for name, c in _fields(labelled, length).items()])
-
-
-def write_feature_csv(rows: DataFrame, folder: str, length: int = FEATURE_COUNT) -> None:
-    """Replace ``folder`` with CSV files of ``image[, label], features``, each with the header."""
-    leading = ["label"] if "label" in rows.columns else []
-    line = F.concat_ws(
-        ",", escape_name(F.col("image")), *leading, F.col("features").cast("array<string>")
-    )
-    header = ",".join(["image", *leading, *map(str, range(length))])
-    write_lines(rows.select(line.alias("csv_line")), header, folder)
+    if storage.exists(spark, path):
+        lines = attach(spark).read.text(path, lineSep="\n")
+        return lines.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("value").alias("line_text"),
+        )
+    folder, name = posixpath.split(path)
+    table = name.removesuffix(".csv") + "_lines"
+    if table in SCHEMAS and storage.exists(spark, storage.table_path(folder, table)):
+        return read_spread(spark, folder, table)
+    raise FileNotFoundError(f"there is no feature CSV at {path}")
 
 
 def escape_name(name: Column) -> Column:
-    """Percent-encode commas and line breaks. Names without them, or look-alikes, stay as they are."""
-    name = F.regexp_replace(name, f"(?={'|'.join([*_ESCAPES.values(), '%25'])})%", "%25")
+    """Percent-encode commas, line breaks, and any percent sign that could pass for their codes."""
+    look_alike = "|".join([*_ESCAPES.values(), _ESCAPED_PERCENT])
+    name = F.regexp_replace(name, f"(?={look_alike})%", _ESCAPED_PERCENT)
     for character, stand_in in _ESCAPES.items():
         name = F.replace(name, F.lit(character), F.lit(stand_in))
     return name
 
 
 def unescape_name(name: Column) -> Column:
-    for character, stand_in in (_ESCAPES | {"%": "%25"}).items():
+    for character, stand_in in _ESCAPES.items():
         name = F.replace(name, F.lit(stand_in), F.lit(character))
-    return name
-
-
-def _fields(labelled: bool, length: int) -> dict[str, Column]:
-    text = F.col("line_text")
-    label = {"label": _label(text)} if labelled else {}
-    image = F.substring_index(text, ",", 1)
-    return {"image": image, **label, "features": _values(text, labelled, length)}
+    return F.replace(name, F.lit(_ESCAPED_PERCENT), F.lit("%"))
 
 
 def _without_return(text: Column) -> Column:
@@ -119,8 +137,5 @@ def _without_return(text: Column) -> Column:
 
 
 def _label(text: Column) -> Column:
-    return F.regexp_extract(text, r"\A[^,]*+,([0-9]++),", 1).try_cast("int")
-
-
-def _values(text: Column, labelled: bool, length: int) -> Column:
-    return F.slice(F.split(_without_return(text), ","), 2 + labelled, length).try_cast("array<float>")
+    start = F.substring_index(text, ",", 2)
+    return F.regexp_extract(start, r",([0-9]++)\z", 1).try_cast("int")

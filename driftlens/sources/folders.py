@@ -1,5 +1,7 @@
 """Read picture files from a data folder that holds ``train/<class>/...`` and ``test``."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,14 @@ from driftlens.functions.paths import DATA_FOLDER, PICTURE_SUFFIX, TRAIN_FOLDER
 from driftlens.session import attach
 from driftlens.sources.tables import SCHEMAS
 
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 
 def list_training_folder(spark: SparkSession, data_folder: str) -> DataFrame:
     """The entries directly inside ``train``, shaped like the table ``train_listing``."""
-    file_system, location = storage.locate(spark, storage.join(data_folder, "train"))
-    entries = [
-        (storage.join(TRAIN_FOLDER, entry.getPath().getName()), entry.isDirectory())
-        for entry in file_system.listStatus(location)
-    ]
-    return spark.createDataFrame(entries, SCHEMAS["train_listing"])
+    entries = storage.entries(spark, storage.join(data_folder, "train"))
+    rows = [(storage.join(TRAIN_FOLDER, name), is_folder) for name, is_folder in entries.items()]
+    return spark.createDataFrame(rows, SCHEMAS["train_listing"])
 
 
 def read_picture_files(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -37,22 +38,27 @@ def read_pictures(spark: SparkSession, data_folder: str) -> DataFrame:
 
     It knows every format that Java does, progressive JPEG included, and skips unreadable files.
     """
-    images = _scan(spark, data_folder, "image", dropInvalid=True)
-    return images.select("file_path", from_spark_image("image").alias("picture")).select(
+    images = _scan(spark, data_folder, "image", dropInvalid="true")
+    decoded = images.select("file_path", from_spark_image("image").alias("picture"))
+    return decoded.select(
         "file_path", "picture.height", "picture.width", F.col("picture.pixels").alias("gray")
     )
 
 
-def _scan(spark: SparkSession, data_folder: str, source: str, **options) -> DataFrame:
-    reader = attach(spark).read.format(source)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{PICTURE_SUFFIX}", **options)
-    files = reader.load(storage.join(data_folder, "{train,test}"))
+def _scan(spark: SparkSession, data_folder: str, source: str, **options: str) -> DataFrame:
+    files = (
+        attach(spark)
+        .read.format(source)
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{PICTURE_SUFFIX}", **options)
+        .load(storage.join(data_folder, "{train,test}"))
+    )
     return files.withColumn("file_path", _relative_path(spark, data_folder))
 
 
 def _relative_path(spark: SparkSession, data_folder: str) -> Column:
     """A scanned file's path as the tables spell it, starting at ``data/``."""
-    root = storage.locate(spark, data_folder)[1].toUri().getPath().rstrip("/")
-    address = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    root = re.sub(_SCHEME_AND_HOST, "", storage.full_path(spark, data_folder)).rstrip("/")
+    address = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    # An address keeps its plus signs, which url_decode would take for spaces.
     path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     return F.concat(F.lit(DATA_FOLDER), F.substr(path, F.lit(len(root) + 1)))

@@ -1,6 +1,5 @@
 """A Parquet table that is kept current by appending batches, the latest row of a key winning."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,16 @@ from pyspark.sql import functions as F
 
 from driftlens import storage
 
+_BASE, _BATCH = "base-", "batch-"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One ``base-<n>`` folder with a row per key, and the ``batch-<n>`` folders that came after it.
 
     A batch writes only its own rows and counts once Spark has marked its folder complete. So a
-    merge costs what changed, and one that stops half-way leaves the table as it was.
+    merge costs what changed, and one that stops half-way leaves the table as it was. Every
+    ``batches_per_base`` batches are folded into a new base. There must be only one writer.
     """
 
     spark: SparkSession
@@ -25,46 +27,57 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the last complete batch, or -1."""
-        return max([*self._complete("base"), *self._complete("batch")], default=-1)
+        return max(self._live_parts(), default=-1)
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert or replace rows, one per key. Batch numbers must rise; a repeat does nothing."""
-        if batch_no <= self.last_batch():
+        parts = self._live_parts()
+        if parts and batch_no <= max(parts):
             return
-        base, batches = self._live_folders()
-        rows = rows.select(*self._scan([]).columns)
-        rows.write.mode("overwrite").parquet(self._path("batch" if base else "base", batch_no))
-        if len(batches) + 1 >= self.batches_per_base:
-            self.read().write.mode("overwrite").parquet(self._path("base", batch_no))
+        rows = rows.select(*self._scan().columns)
+        storage.write_table(rows, self._path(_BATCH if parts else _BASE, batch_no))
+        if len(parts) >= self.batches_per_base:
+            storage.write_table(self.read(), self._path(_BASE, batch_no))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base, batches = self._live_folders()
-        if not batches:
-            return self._scan(base)
-        changed, key = self._scan(batches), list(self.key)
+        parts = list(self._live_parts().values())
+        if len(parts) <= 1:
+            return self._scan(*parts)
+        base, changed, key = self._scan(parts[0]), self._scan(*parts[1:]), list(self.key)
+        values = [name for name in changed.columns if name not in key]
         latest = changed.groupBy(key).agg(
-            *[F.max_by(c, "_metadata.file_path").alias(c) for c in changed.columns if c not in key]
+            *[F.max_by(name, "_metadata.file_path").alias(name) for name in values]
         )
-        unchanged = self._scan(base).join(changed.select(key), key, "left_anti")
-        return unchanged.unionByName(latest).select(*changed.columns)
+        unchanged = base.join(changed.select(key), key, "left_anti")
+        return unchanged.unionByName(latest).select(*base.columns)
+
+    def recent(self) -> DataFrame:
+        """The current rows, and those they replaced since the last base. It is a plain scan."""
+        return self._scan(*self._live_parts().values())
 
     def history(self) -> DataFrame:
         """Every row that was ever written, replaced ones included."""
-        first = [self._path("base", number) for number in self._complete("base")[:1]]
-        return self._scan(first + [self._path("batch", n) for n in self._complete("batch")])
+        first_base = list(self._complete_parts(_BASE).values())[:1]
+        return self._scan(*first_base, *self._complete_parts(_BATCH).values())
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _scan(self, *parts: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        bases = self._complete("base")[-1:]
-        later = [number for number in self._complete("batch") if number > bases[0]]
-        return [self._path("base", n) for n in bases], [self._path("batch", n) for n in later]
+    def _live_parts(self) -> dict[int, str]:
+        """The last base and the batches after it, by rising number."""
+        bases = self._complete_parts(_BASE)
+        if not bases:
+            return {}
+        last = max(bases)
+        return {last: bases[last]} | self._complete_parts(_BATCH, after=last)
 
-    def _complete(self, kind: str) -> list[int]:
-        marks = storage.matching_paths(self.spark, storage.join(self.folder, f"{kind}-*", "_SUCCESS"))
-        return [int(re.search(r"(\d+)/_SUCCESS$", mark)[1]) for mark in marks]
+    def _complete_parts(self, kind: str, after: int = -1) -> dict[int, str]:
+        return {
+            number: self._path(kind, number)
+            for number in storage.numbered_entries(self.spark, self.folder, kind)
+            if number > after and storage.is_complete(self.spark, self._path(kind, number))
+        }
 
     def _path(self, kind: str, number: int) -> str:
-        return storage.join(self.folder, f"{kind}-{number:012d}")
+        return storage.join(self.folder, f"{kind}{number:012d}")

@@ -1,9 +1,8 @@
 """Ways of writing that several jobs share."""
 
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -19,33 +18,41 @@ def keep_good(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") == GOOD).drop("status")
 
 
-def store_by_status(rows: DataFrame, folder: str) -> DataFrame:
-    """Store rows under ``<folder>/status=<status>`` in one pass, and return the good ones.
+def store_by_status(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows under ``<path>/status=<status>`` in one pass, and return the good ones.
 
     This is how rows are set aside: whatever could not be used stays on disk under its reason,
     and readers of ``status=good`` never touch it.
     """
-    return keep_good(storage.store(rows, folder, partition_by=("status",)))
+    return keep_good(storage.store(rows, path, partition_by=["status"]))
 
 
 def write_lines(lines: DataFrame, header: str, folder: str) -> None:
-    """Replace ``folder`` with text files that each hold the header and then ``csv_line`` rows."""
+    """Replace ``folder`` with text files that each hold the header and then ``csv_line`` rows.
+
+    Without any rows there is one file with just the header.
+    """
 
     def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = list(islice(batches, 1))
-        # The first task writes a file even without rows, so an empty result is a valid CSV.
-        if first or TaskContext.get().partitionId() == 0:
+        first = next(batches, None)
+        # Spark lets the first task write a file even if it has no rows.
+        if first is not None or TaskContext.get().partitionId() == 0:
             yield pa.record_batch({"csv_line": [header]})
-        for batch in chain(first, batches):
-            yield pa.record_batch({"csv_line": batch["csv_line"]})
+        if first is not None:
+            for batch in chain([first], batches):
+                yield pa.record_batch({"csv_line": batch["csv_line"]})
 
     _text_writer(lines.select("csv_line").mapInArrow(with_header, "csv_line string")).text(folder)
+    spark = lines.sparkSession
+    if not any(size for path, size in storage.walk(spark, folder) if path.endswith(".txt")):
+        # Spark saw that there were no rows, and ran no task that could have added the header.
+        _text_writer(spark.range(1, numPartitions=1).select(F.lit(header))).text(folder)
 
 
 def write_lines_by(lines: DataFrame, key: str, header: str, folder: str) -> None:
     """Write ``csv_line`` to one subfolder per ``key``, replacing only the subfolders written.
 
-    Rows are not shuffled, so a large group is spread over many files, each with the header.
+    Every task writes one file, with the header, for each key among its rows.
     """
 
     def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,14 +60,14 @@ def write_lines_by(lines: DataFrame, key: str, header: str, folder: str) -> None
         for batch in batches:
             new = [value for value in pc.unique(batch[key]).to_pylist() if value not in opened]
             opened.update(new)
-            headers = pa.record_batch([new, [header] * len(new)], schema=batch.schema)
-            for part, is_body in ((headers, False), (batch, True)):
-                yield part.append_column("is_body", pa.array(np.full(len(part), is_body)))
-
-    lines = lines.select(key, "csv_line")
-    marked = lines.mapInArrow(with_headers, lines.withColumn("is_body", F.lit(True)).schema)
-    ordered = marked.sortWithinPartitions(key, "is_body").drop("is_body")
-    _text_writer(ordered).partitionBy(key).option("partitionOverwriteMode", "dynamic").text(folder)
+            columns = [new, [False] * len(new), [header] * len(new)]
+            yield pa.record_batch(columns, schema=batch.schema)
+            yield batch
+
+    body = lines.select(key, F.lit(True).alias("is_body"), "csv_line")
+    ordered = body.mapInArrow(with_headers, body.schema).sortWithinPartitions(key, "is_body")
+    writer = _text_writer(ordered.drop("is_body")).partitionBy(key)
+    writer.option("partitionOverwriteMode", "dynamic").text(folder)
 
 
 def _text_writer(lines: DataFrame) -> DataFrameWriter:

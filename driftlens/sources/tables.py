@@ -16,7 +16,9 @@ SCHEMAS = {
     "frame_tiles": "frame_id bigint, tile_row int, tile_col int, gray array<int>",
     "train_lines": "line_id bigint, source_file string, line_text string",
     "test_lines": "line_id bigint, source_file string, line_text string",
-    "network_weights": "unit_id bigint, layer string, unit_no int, bias float, weights array<float>",
+    "network_weights": (
+        "unit_id bigint, layer string, unit_no int, bias float, weights array<float>"
+    ),
     "run_settings": "run_id bigint, settings_json string",
     "train_history": (
         "run_id bigint, epoch int, train_loss double, valid_loss double, logged_at timestamp_ntz"
@@ -24,31 +26,25 @@ SCHEMAS = {
     "holdout_scores": "run_id bigint, image string, label int, probabilities array<float>",
 }
 
-# Tables whose rows each take much computing, with the columns that spread them evenly.
-_COSTLY_ROWS = {
-    "gray_images": ("image_id",),
-    "image_files": ("file_path",),
-    "train_lines": ("line_id",),
-    "test_lines": ("line_id",),
-}
 _SMALL_TABLE_BYTES = 1 << 30
+_STREAM_BYTES_PER_CORE = 128 << 20
 
 
-def table_path(folder: str, name: str) -> str:
-    return storage.join(folder, f"{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return attach(spark).read.schema(SCHEMAS[name]).parquet(storage.table_path(folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_table``, for work that takes much computing per row.
 
-    A scan cannot split a row group, so a small table of costly rows is spread over the cores if
-    it has too few row groups to occupy half of them. Large tables are never shuffled for this.
+    A scan cannot split a row group. So a small table with too few row groups to occupy most cores
+    is spread over them by its first column, which is its key. A large table is never shuffled.
     """
-    path = table_path(folder, name)
-    rows = attach(spark).read.schema(SCHEMAS[name]).parquet(path)
+    rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_ROWS and _has_fewer_row_groups(spark, path, cores // 2 + 1):
-        return rows.repartition(cores, *_COSTLY_ROWS[name])
+    if _is_small_and_coarse(spark, storage.table_path(folder, name), row_groups=cores // 2):
+        return rows.repartition(cores, rows.columns[0])
     return rows
 
 
@@ -59,21 +55,20 @@ def stream_table(
 
     By default a micro-batch gives each core one scan partition.
     """
-    chunk_bytes = chunk_bytes or spark.sparkContext.defaultParallelism * (32 << 20)
-    # The file source insists on a folder unless it is given a pattern.
-    pattern = storage.join(folder, f"{{{name}}}.parquet")
+    chunk_bytes = chunk_bytes or spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+    # The file source insists on a folder unless it is given a pattern, such as "{name}.parquet".
+    pattern = storage.table_path(folder, "{" + name + "}")
     reader = attach(spark).readStream.schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", chunk_bytes).parquet(pattern)
 
 
-def _has_fewer_row_groups(spark: SparkSession, path: str, wanted: int) -> bool:
-    file_system, location = storage.locate(spark, path)
-    if file_system.getContentSummary(location).getLength() > _SMALL_TABLE_BYTES:
-        return False
-    read_footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter
-    files, found = file_system.listFiles(location, True), 0
-    while found < wanted and files.hasNext():
-        file = files.next().getPath()
-        if file.getName().endswith(".parquet"):
-            found += read_footer(file_system.getConf(), file).getBlocks().size()
-    return found < wanted
+def _is_small_and_coarse(spark: SparkSession, table: str, row_groups: int) -> bool:
+    """Whether the table is small and has at most this many row groups."""
+    files, total_bytes = [], 0
+    for path, size in storage.walk(spark, table):
+        if path.endswith(".parquet"):
+            files.append(path)
+            total_bytes += size
+        if len(files) > row_groups or total_bytes > _SMALL_TABLE_BYTES:
+            return False
+    return bool(files) and sum(storage.count_row_groups(spark, one) for one in files) <= row_groups

@@ -1,22 +1,35 @@
-"""The shared work folder, staged tables and small files, on any file system that Spark can reach."""
+"""The shared work folder, tables and small files, on any file system that Spark can reach."""
 
 import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from hashlib import sha256
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARQUET_OPTIONS = {
+    # Looking up every pixel in a dictionary is slow, and zstd finds the same repeats.
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def table_path(folder: str, name: str) -> str:
+    return join(folder, f"{name}.parquet")
+
+
 def fingerprint(identity: object) -> str:
     """A short name that is the same exactly for values that print the same."""
     return sha256(repr(identity).encode()).hexdigest()[:16]
@@ -26,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        return full_path(spark, folder)
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="driftlens-"))
@@ -45,17 +58,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = locate(spark, folder)
+        file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
 
 
-def store(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``folder`` and return them as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result outlives any executor."""
     context = rows.sparkSession.sparkContext
@@ -64,27 +70,65 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one."""
+    writer = rows.write.mode("overwrite").options(**(_PARQUET_OPTIONS | options))
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``write_table``, and return the rows as read back."""
+    write_table(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether ``write_table`` has finished this table."""
+    return exists(spark, join(table, "_SUCCESS"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path, starting with its file system."""
+    return _locate(spark, path)[1].toString()
+
+
+def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The names directly inside a folder, and whether each is a folder itself."""
+    file_system, location = _locate(spark, folder)
+    return {one.getPath().getName(): one.isDirectory() for one in file_system.listStatus(location)}
+
+
+def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """In rising order, the n of every entry ``<prefix><n>``; none if the folder is missing."""
+    names = entries(spark, folder) if exists(spark, folder) else ()
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """Path and size of a file, or of every file under a folder. The listing is lazy."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        file = files.next()
+        yield file.getPath().toString(), file.getLen()
+
+
+def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
+    file_system, location = _locate(spark, parquet_file)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
@@ -103,9 +147,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, such as settings or an epoch record."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)

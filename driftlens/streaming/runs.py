@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftlens import storage
 from driftlens.learning.recipe import PATIENCE
 from driftlens.operators.history import stopping_verdicts
 from driftlens.operators.lookup import lookup
 from driftlens.operators.metrics import quality_by_run
 from driftlens.sources.keyed_table import KeyedTable
-from driftlens.sources.tables import table_path
 from driftlens.streaming.sinks import each_batch, keep_current
 
 
@@ -20,20 +20,22 @@ def watch_epochs(history: DataFrame, folder: str, patience: int = PATIENCE) -> D
     """
     spark = history.sparkSession
     schema = "run_id bigint, epoch int, valid_loss double"
-    losses = KeyedTable(spark, table_path(folder, "losses"), schema, ("run_id", "epoch"))
+    losses = KeyedTable(spark, storage.join(folder, "losses"), schema, ("run_id", "epoch"))
     verdicts = run_verdicts(spark, folder)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         losses.upsert(batch_no, batch.dropDuplicates(["run_id", "epoch"]))
-        affected = lookup(losses.read(), batch.select("run_id").distinct(), ["run_id"], ["epoch"])
+        runs = storage.checkpoint(batch.select("run_id").distinct())
+        affected = lookup(losses.recent(), runs, "run_id", salt_by=["epoch"])
         verdicts.upsert(batch_no, stopping_verdicts(affected, patience))
 
     return each_batch(history.select("run_id", "epoch", "valid_loss"), folder, revise)
 
 
 def run_verdicts(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``watch_epochs`` keeps in its folder."""
     schema = "run_id bigint, stop_epoch int, best_epoch int, best_loss double, last_epoch int"
-    return KeyedTable(spark, table_path(folder, "verdicts"), schema, ("run_id",))
+    return KeyedTable(spark, storage.join(folder, "verdicts"), schema, ("run_id",))
 
 
 def watch_scores(scores: DataFrame, folder: str) -> DataStreamWriter:
@@ -43,5 +45,6 @@ def watch_scores(scores: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def run_quality(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``watch_scores`` keeps in its folder."""
     schema = "run_id bigint, counted_rows bigint, log_loss double, accuracy double"
-    return KeyedTable(spark, table_path(folder, "quality"), schema, ("run_id",))
+    return KeyedTable(spark, storage.join(folder, "quality"), schema, ("run_id",))

@@ -2,34 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from driftlens import storage
-from driftlens.jobs.predict import SCORES, SUBMISSION, score_and_submit
-from driftlens.learning.model import Scorer
-from driftlens.sources.feature_csv import parse_lines
+from driftlens.jobs.predict import score_and_submit
+from driftlens.learning.scoring import Scorer
 from driftlens.streaming.sinks import each_batch
 
-_SCORED = (
-    "line_id bigint, source_file string, image string, probabilities array<double>, "
-    "bad_text string, chunk bigint, status string"
-)
-
 
 def append_submission(
     lines: DataFrame, scorer: Scorer, class_names: Sequence[str], folder: str
 ) -> DataStreamWriter:
-    """Add one subfolder per chunk to the submission. A repeated chunk replaces its own."""
+    """Add one subfolder per chunk to the submission. A repeated chunk replaces its own.
+
+    A chunk may be a single file that a scan cannot split, so its lines are spread over the cores.
+    That costs little beside scoring them.
+    """
 
     def submit(chunk: DataFrame, number: int) -> None:
-        outputs = [storage.join(folder, name, f"chunk={number}") for name in (SCORES, SUBMISSION)]
-        score_and_submit(parse_lines(chunk, labelled=False), scorer, class_names, *outputs)
+        spread = chunk.repartition(chunk.sparkSession.sparkContext.defaultParallelism, "line_id")
+        score_and_submit(spread, scorer, class_names, folder, part=f"chunk={number}")
 
     return each_batch(lines, folder, submit)
-
-
-def scored_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that ``append_submission`` has seen, with its ``status``."""
-    path = storage.join(folder, SCORES)
-    return spark.read.schema(_SCORED).parquet(*[path] * storage.exists(spark, path))

@@ -25,7 +25,7 @@ def restartable(stream: DataFrame, folder: str) -> DataStreamWriter:
 def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Call ``handle`` per micro-batch. After a stop the last one may come again, with its number."""
+    """Call ``handle`` per micro-batch. After a stop the last may come again, with its number."""
     return restartable(stream, folder).foreachBatch(handle)
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftlens import storage
 from driftlens.functions.paths import file_name
-from driftlens.learning.model import Scorer
+from driftlens.learning.scoring import Scorer
 from driftlens.operators import catalog, versions
 from driftlens.operators.extraction import with_features
 from driftlens.sources.keyed_table import KeyedTable
 from driftlens.sources.outputs import keep_good
-from driftlens.sources.tables import table_path
 from driftlens.streaming.sinks import each_batch, keep_current, restartable
 
 
@@ -22,13 +22,13 @@ def log_features(changes: DataFrame, classes: DataFrame, folder: str) -> DataStr
     puts = catalog.picture_files(changes.where(F.col("change_kind") == versions.PUT), classes)
     logged = with_features(_once_each(puts.select("change_id", "file_path", "label", "file_bytes")))
     writer = restartable(logged, folder).format("parquet").partitionBy("status")
-    return writer.option("path", table_path(folder, "feature_log"))
+    return writer.option("path", storage.table_path(folder, "feature_log"))
 
 
 def feature_log(spark: SparkSession, folder: str) -> DataFrame:
     """What ``log_features`` has written. Uploads that were set aside have another ``status``."""
     schema = "change_id bigint, file_path string, label int, features array<float>, status string"
-    return spark.read.schema(schema).parquet(table_path(folder, "feature_log"))
+    return spark.read.schema(schema).parquet(storage.table_path(folder, "feature_log"))
 
 
 def count_arrivals(changes: DataFrame, classes: DataFrame, folder: str) -> DataStreamWriter:
@@ -38,7 +38,7 @@ def count_arrivals(changes: DataFrame, classes: DataFrame, folder: str) -> DataS
         F.to_date("version_at").alias("change_day"),
         "class_name",
         (F.col("change_kind") == versions.PUT).alias("is_put"),
-        F.coalesce(F.octet_length("file_bytes"), F.lit(0)).alias("size"),
+        catalog.content_length().alias("size"),
     )
     is_put = F.col("is_put")
     totals = (
@@ -54,8 +54,9 @@ def count_arrivals(changes: DataFrame, classes: DataFrame, folder: str) -> DataS
 
 
 def arrival_counts(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``count_arrivals`` keeps in its folder."""
     schema = "change_day date, class_name string, puts bigint, deletes bigint, put_bytes bigint"
-    return KeyedTable(spark, table_path(folder, "arrivals"), schema, ("change_day", "class_name"))
+    return KeyedTable(spark, storage.join(folder, "arrivals"), schema, ("change_day", "class_name"))
 
 
 def classify_uploads(changes: DataFrame, scorer: Scorer, folder: str) -> DataStreamWriter:
@@ -63,9 +64,8 @@ def classify_uploads(changes: DataFrame, scorer: Scorer, folder: str) -> DataStr
     table = upload_predictions(changes.sparkSession, folder)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        newer = versions.with_version_features(versions.newer_versions(batch, table.read()))
-        probabilities = scorer.probabilities(F.col("features"))
-        table.upsert(batch_no, newer.withColumn("probabilities", probabilities))
+        newer = versions.with_version_features(versions.newer_versions(batch, table.recent()))
+        table.upsert(batch_no, newer.withColumn("probabilities", scorer.probabilities("features")))
 
     return each_batch(versions.as_versions(catalog.unlabelled_files(changes)), folder, merge)
 
@@ -76,7 +76,7 @@ def upload_predictions(spark: SparkSession, folder: str) -> KeyedTable:
         "file_path string, version_at timestamp_ntz, change_id bigint, "
         "probabilities array<double>, status string"
     )
-    return KeyedTable(spark, table_path(folder, "predictions"), schema, ("file_path",))
+    return KeyedTable(spark, storage.join(folder, "predictions"), schema, ("file_path",))
 
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:

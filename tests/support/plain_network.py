@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet as pq
 
-from driftlens.sources.tables import table_path
+from driftlens.storage import table_path
 
 KERNELS = {"conv1": 4, "conv2": 3, "conv3": 2}
 

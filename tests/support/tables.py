@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driftlens.sources.tables import SCHEMAS, table_path
+from driftlens.sources.tables import SCHEMAS
+from driftlens.storage import table_path
 
 
 def add_rows(folder, name: str, rows) -> str:

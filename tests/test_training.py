@@ -11,7 +11,8 @@ from driftlens.learning.model import load_model
 from driftlens.learning.network import linear_network, maxout_network
 from driftlens.learning.recipe import Recipe, Schedule
 from driftlens.learning.trainer import best_epoch, fit
-from driftlens.plans import lines, models, pictures
+from driftlens.plans import pictures, training
+from driftlens.plans.inputs import read_training_samples
 from tests.support import plain_network, records
 from tests.support.tables import add_rows, assert_same_rows, rows_of
 
@@ -49,14 +50,14 @@ def loss_against_label_shares(scored: pd.DataFrame) -> float:
 @pytest.mark.parametrize(
     ("query", "subfolder", "bound"),
     [
-        (models.train_network, "model", 0.8),
-        (models.train_maxout_classifier, "", 0.7),
-        (models.train_softmax_classifier, "", 0.5),
+        (training.train_network, "model", 0.8),
+        (training.train_maxout_classifier, "", 0.7),
+        (training.train_softmax_classifier, "", 0.5),
     ],
 )
 def test_classifiers_beat_the_label_shares(spark, small_tables, tmp_path, query, subfolder, bound):
     scored = query(spark, small_tables, output=str(tmp_path)).toPandas().set_index("line_id")
-    samples = rows_of(lines.read_samples(spark, small_tables))
+    samples = rows_of(read_training_samples(spark, small_tables))
     assert scored.label.to_dict() == {row["line_id"]: row["label"] for row in samples}
     assert loss_against_label_shares(scored) < bound
 
@@ -74,8 +75,8 @@ def test_classifiers_beat_the_label_shares(spark, small_tables, tmp_path, query,
 def test_a_few_blank_lines_train_without_a_holdout(spark, tmp_path):
     add_rows(tmp_path, "train_lines", records.line_rows([records.line("a.jpg", 4), None, "x"]))
     for query, options in (
-        (models.train_softmax_classifier, {}),
-        (models.train_maxout_classifier, {"widths": (4, 4), "max_epochs": 2}),
+        (training.train_softmax_classifier, {}),
+        (training.train_maxout_classifier, {"widths": (4, 4), "max_epochs": 2}),
     ):
         [row] = rows_of(query(spark, str(tmp_path), **options))
         assert not row["held_out"] and np.argmax(row["probabilities"]) == 4
@@ -128,7 +129,7 @@ def test_schedule_starts_twice_at_its_first_point_and_stays_at_its_last():
 
 
 def test_whole_table_descent_matches_plain_steps(spark, scoring_tables, tmp_path):
-    samples = lines.read_samples(spark, scoring_tables)
+    samples = read_training_samples(spark, scoring_tables)
     table = samples.toPandas()
     rows, truth = np.c_[np.stack(table.features), np.ones(len(table))], np.eye(121)[table.label]
     weights, velocity, expected = np.zeros((4097, 121)), 0, []
@@ -152,7 +153,7 @@ def test_whole_table_descent_matches_plain_steps(spark, scoring_tables, tmp_path
 
     descend(samples, linear_network(), 7, str(tmp_path / "progress"))
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("epoch-*.json")}
-    found = rows_of(models.momentum_descent(spark, scoring_tables, output=str(tmp_path)))
+    found = rows_of(training.momentum_descent(spark, scoring_tables, output=str(tmp_path)))
     assert_same_rows(found, expected)
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
     assert len(list(tmp_path.rglob("epoch-*.json"))) == 20
