@@ -42,7 +42,7 @@ class _Header(NamedTuple):
 
 
 def read_jpeg(content: bytes) -> np.ndarray:
-    """Levels as height x width x channels, with one channel for grey and three for RGB."""
+    """Unrounded levels as height x width x channels: one channel for grey and three for RGB."""
     header = _read_header(content)
     widest = max(channel.across for channel in header.channels)
     tallest = max(channel.down for channel in header.channels)
@@ -55,23 +55,15 @@ def read_jpeg(content: bytes) -> np.ndarray:
         blocks = np.concatenate(own)
         # Within an interval, a block's mean is coded as the change from the block before.
         blocks[:, 0] = np.concatenate([part[:, 0].cumsum() for part in own])
-        plane = _as_levels(blocks * steps @ _PATTERNS + 128).reshape(rows, cols, down, across, 8, 8)
-        plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
-        plane = _stretched(plane, tallest // down, header.height)
+        plane = (blocks * steps @ _PATTERNS + 128).clip(0, 255)
+        plane = plane.reshape(rows, cols, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
+        plane = _stretched(plane.reshape(rows * down * 8, -1), tallest // down, header.height)
         planes.append(_stretched(plane.T, widest // across, header.width).T)
         first += across * down
     levels = np.stack(planes, axis=2)
-    return _to_rgb(levels) if len(planes) == 3 else levels
-
-
-def _to_rgb(ycbcr: np.ndarray) -> np.ndarray:
-    # Stretched colour often lies half-way between two levels. It goes up and down in turn.
-    ycbcr[:, 1::2] = np.ceil(ycbcr[:, 1::2] - 0.5)
-    return _as_levels((_as_levels(ycbcr) - (0, 128, 128)) @ _YCBCR_TO_RGB)
-
-
-def _as_levels(values: np.ndarray) -> np.ndarray:
-    return np.floor(values + 0.5).clip(0, 255)
+    if len(planes) == 3:
+        levels = ((levels - (0, 128, 128)) @ _YCBCR_TO_RGB).clip(0, 255)
+    return levels
 
 
 def _stretched(plane: np.ndarray, factor: int, length: int) -> np.ndarray:

@@ -6,6 +6,7 @@ from functools import lru_cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from driftlens.constants import WHITE
 from driftlens.functions.steps import LEVELS, MASK, per_picture
 
 
@@ -21,6 +22,12 @@ def level_summary(levels: np.ndarray) -> tuple:
     return mean, np.sqrt(offsets @ offsets / levels.size), below, levels.size - below - above, above
 
 
+@per_picture("array<int>")
+def histogram(levels: np.ndarray) -> np.ndarray:
+    """The number of pixels at each of the 256 grey levels."""
+    return np.bincount(levels.ravel(), minlength=WHITE + 1)
+
+
 @per_picture(MASK)
 def above_mean(pixels: np.ndarray) -> np.ndarray:
     """The pixels strictly brighter than the picture's mean."""

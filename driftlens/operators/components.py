@@ -11,55 +11,78 @@ from driftlens import storage
 from driftlens.functions.regions import smallest_connected
 from driftlens.operators.lookup import lookup
 
+EDGES_PER_TASK = 200_000
 
-def connected_components(edges: DataFrame, neighbourhood: Sequence[str]) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, neighbourhood: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """``node, component`` for every node of the string edges ``first, second``.
 
     The ``neighbourhood`` columns must cut the edges into groups of bounded size. Each group is
     solved in its task. What is left are the nodes that occur in several groups: these tie the
-    groups' components together, and that far smaller graph is contracted by joins.
+    groups' components together, and that far smaller graph is contracted by joins until it has
+    at most ``edges_per_task`` edges.
     """
-    local = edges.groupBy(*neighbourhood).applyInArrow(_solve_group, "node string, root string")
-    local = storage.checkpoint(local)
-    homes = local.groupBy("node").agg(F.min("root").alias("home"))
-    ties = local.join(homes, "node").select(
-        F.col("root").alias("first"), F.col("home").alias("second")
+    local = storage.checkpoint(_solve_groups(edges, neighbourhood))
+    homes = local.groupBy("member").agg(F.min("leader").alias("component"))
+    ties = local.join(homes, "member").select(
+        F.col("leader").alias("first"), F.col("component").alias("second")
     )
-    merged = _contract(ties)
-    members = homes.withColumnRenamed("home", "component")
-    return members if merged is None else _follow(members, "component", merged, salt_by="node")
+    ties = storage.checkpoint(_simplified(ties))
+    nodes = homes.withColumnRenamed("member", "node")
+    if ties.isEmpty():
+        return nodes
+    return _follow(nodes, "component", _contract(ties, edges_per_task), salt_by="node")
+
+
+def _solve_groups(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``member, leader`` for the nodes of each group, as far as the group's own edges tell."""
+
+    def solve(group: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(group["first"].chunks + group["second"].chunks).dictionary_encode()
+        nodes = ends.dictionary
+        leaders = smallest_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
+        return pa.table({"member": nodes, "leader": nodes.take(leaders)})
+
+    return edges.groupBy(*groups).applyInArrow(solve, "member string, leader string")
+
 
+def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """``member, leader`` for all nodes of a graph without loops."""
+    with storage.scratch_folder(edges.sparkSession, "components") as scratch:
+        # Written tables, because Spark carries its size estimates through a checkpoint, and over
+        # many joins they grow to numbers that take longer to multiply than the joins take to run.
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            return storage.store(rows, storage.table_path(scratch, f"{name}-{len(moves)}"))
 
-def _solve_group(edges: pa.Table) -> pa.Table:
-    ends = pa.chunked_array(edges["first"].chunks + edges["second"].chunks).combine_chunks()
-    ends = ends.dictionary_encode()
-    nodes = ends.dictionary
-    roots = smallest_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
-    return pa.table({"node": nodes, "root": nodes.take(roots)})
+        moves = []
+        while edges.count() > edges_per_task:
+            moves.append(stored(_luckiest_neighbours(edges, seed=len(moves)), "moves"))
+            edges = _follow(edges, "first", moves[-1], salt_by="second")
+            edges = _follow(edges, "second", moves[-1], salt_by="first")
+            edges = stored(_simplified(edges), "edges")
+        merged = _solve_groups(edges, groups=())
+        while moves:
+            later = stored(merged, "merged")
+            merged = _follow(moves.pop(), "leader", later, salt_by="member")
+        return storage.checkpoint(merged)
 
 
-def _contract(edges: DataFrame) -> DataFrame | None:
-    """``member, leader`` for all nodes with an edge to another, or None if there are none.
+def _luckiest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's leader is the one with the lowest hash among itself and its neighbours.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the luckiest of
-    itself and its neighbours, so even a long chain is gone after logarithmically many steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), under which even a long chain
+    is gone after logarithmically many steps.
     """
-    moves = []
-    while not (edges := storage.checkpoint(_simplified(edges))).isEmpty():
-        ends = F.array("first", "second")
-        luck = F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(len(moves)), end), end))
-        offers = edges.select(F.explode(ends).alias("member"), F.array_min(luck).alias("offer"))
-        luckiest = F.min("offer").cast("struct<luck:bigint, node:string>")["node"]
-        moves.append(storage.checkpoint(offers.groupBy("member").agg(luckiest.alias("leader"))))
-        edges = _follow(edges, "first", moves[-1], salt_by="second")
-        edges = _follow(edges, "second", moves[-1], salt_by="first")
-    merged = moves.pop() if moves else None
-    while moves:
-        merged = storage.checkpoint(_follow(moves.pop(), "leader", merged, salt_by="member"))
-    return merged
+    ends = [F.col("first"), F.col("second")]
+    draws = [F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in ends]
+    offers = edges.select(F.explode(F.array(ends)).alias("member"), F.least(*draws).alias("offer"))
+    return offers.groupBy("member").agg(F.min("offer")["node"].alias("leader"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """Every edge once, and none from a node to itself."""
     low, high = F.least("first", "second"), F.greatest("first", "second")
     return edges.where(low != high).select(low.alias("first"), high.alias("second")).distinct()
 

@@ -1,12 +1,19 @@
-"""Read training logs: the best validation loss so far, and where early stopping ends a run."""
+"""Read training logs: the best validation loss so far, and where early stopping ends a run.
 
-from pyspark.sql import DataFrame, Window
+An epoch improves if its validation loss is strictly below all before it; null, NaN and infinity
+never do. A run is scanned in stretches of epochs, each starting from the best of the stretches
+before it, so no window has to hold a whole run.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftlens.learning.recipe import PATIENCE, Schedule
 
 EPOCHS_PER_STRETCH = 4096
 
+_STRETCH = ["run_id", "stretch"]
+
 
 def scheduled_rates(history: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """The learning rate and momentum in force in each logged epoch that the schedule covers."""
@@ -16,43 +23,14 @@ def scheduled_rates(history: DataFrame, schedule: Schedule = Schedule()) -> Data
 
 
 def running_best(history: DataFrame, stretch: int = EPOCHS_PER_STRETCH) -> DataFrame:
-    """Per run and epoch: ``improved``, ``best_epoch``, ``best_loss`` and the ``epochs_so_far``.
-
-    An epoch improves if its validation loss is strictly below all before it; null, NaN and
-    infinity never do. A run is scanned in stretches of epochs, each starting from a summary of
-    the stretches before it, so no window holds a whole run.
-    """
-    loss = F.col("valid_loss")
-    epochs = (
-        history.groupBy("run_id", "epoch")
-        .agg(F.min(loss).alias("valid_loss"))
-        .withColumn("stretch", F.floor(F.col("epoch") / stretch))
-        .withColumn("candidate", F.when(loss < float("inf"), F.struct(loss, "epoch")))
-    )
-    earlier = Window.partitionBy("run_id").orderBy("stretch")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        epochs.groupBy("run_id", "stretch")
-        .agg(F.min("candidate").alias("best"), F.count("*").alias("epochs"))
-        .select(
-            "run_id",
-            "stretch",
-            F.min("best").over(earlier).alias("best_before"),
-            F.coalesce(F.sum("epochs").over(earlier), F.lit(0)).alias("epochs_before"),
-        )
-    )
-    so_far = Window.partitionBy("run_id", "stretch").orderBy("epoch")
-    best = F.least("best_before", F.min("candidate").over(so_far))
-    traced = epochs.join(carried, ["run_id", "stretch"]).withColumns(
-        {"best": best, "epochs_so_far": F.col("epochs_before") + F.count("*").over(so_far)}
-    )
-    return traced.select(
+    """Per run and epoch: whether it improved, the best epoch and loss so far, and the wait."""
+    return _traced(history, stretch).select(
         "run_id",
         "epoch",
-        F.col("best.epoch").eqNullSafe(F.col("epoch")).alias("improved"),
-        F.coalesce("best.epoch", F.lit(0)).alias("best_epoch"),
-        F.col("best.valid_loss").alias("best_loss"),
-        "epochs_so_far",
+        "improved",
+        "best_epoch",
+        "best_loss",
+        (F.col("epoch") - F.col("best_epoch")).alias("epochs_since_best"),
     )
 
 
@@ -63,20 +41,35 @@ def stopping_verdicts(
 
     A run stops at the first epoch that lies more than ``patience`` epochs after its best one.
     """
-    waited = F.col("epoch").cast("bigint") - F.col("best_epoch")
-    state = F.struct("epoch", "best_epoch", "best_loss", "epochs_so_far")
-    ends = (
-        running_best(history, stretch)
+    overdue = F.col("epoch").cast("bigint") - F.col("best_epoch") > patience
+    state = F.struct("epoch", "best_epoch", "best_loss", "place_in_stretch")
+    stretches = (
+        _traced(history, stretch)
+        .groupBy(_STRETCH)
+        .agg(
+            F.min(F.when(overdue, state)).alias("stop"),
+            F.max(state).alias("last"),
+            F.count("*").alias("epochs"),
+        )
+    )
+    stopped_before = F.count("stop").over(_earlier_stretches()) > 0
+    needed = F.when(stopped_before, 0).otherwise(F.coalesce("stop.place_in_stretch", "epochs"))
+    runs = (
+        stretches.withColumn("saved", F.col("epochs") - needed)
         .groupBy("run_id")
-        .agg(F.min(F.when(waited > patience, state)).alias("stop"), F.max(state).alias("last"))
+        .agg(
+            F.min("stop").alias("stop"),
+            F.max("last").alias("last"),
+            F.sum("saved").alias("epochs_saved"),
+        )
     )
     end = F.coalesce("stop", "last")
-    return ends.select(
+    return runs.select(
         "run_id",
         F.col("stop.epoch").alias("stop_epoch"),
         end["best_epoch"].alias("best_epoch"),
         end["best_loss"].alias("best_loss"),
-        (F.col("last.epochs_so_far") - end["epochs_so_far"]).alias("epochs_saved"),
+        "epochs_saved",
         F.col("last.epoch").alias("last_epoch"),
     )
 
@@ -91,3 +84,33 @@ def best_runs(verdicts: DataFrame, settings: DataFrame) -> DataFrame:
     )
     described = ["best.run_id", "best.model_folder", "best.best_epoch", "best.best_loss"]
     return winners.select("train_file", "candidates", *described)
+
+
+def _traced(history: DataFrame, stretch: int) -> DataFrame:
+    """Each logged epoch once, with the best one up to it."""
+    loss = F.col("valid_loss")
+    # The lowest of these is the best epoch: the one with the lowest loss, and the first on ties.
+    contender = F.when(loss < float("inf"), F.struct(loss, "epoch"))
+    logged = history.withColumn("stretch", F.floor(F.col("epoch") / stretch))
+    carried = (
+        logged.groupBy(_STRETCH)
+        .agg(F.min(contender).alias("best"))
+        .select(*_STRETCH, F.min("best").over(_earlier_stretches()).alias("best_before"))
+        .where(F.col("best_before").isNotNull())
+    )
+    so_far = Window.partitionBy(_STRETCH).orderBy("epoch").rowsBetween(Window.unboundedPreceding, 0)
+    best = F.least("best_before", F.min(contender).over(so_far))
+    return (
+        logged.groupBy(*_STRETCH, "epoch")
+        .agg(F.min(loss).alias("valid_loss"))
+        .join(carried, _STRETCH, "left")
+        .withColumns({"best": best, "place_in_stretch": F.row_number().over(so_far)})
+        .withColumn("improved", F.col("best.epoch").eqNullSafe(F.col("epoch")))
+        .withColumn("best_epoch", F.coalesce("best.epoch", F.lit(0)))
+        .withColumn("best_loss", F.col("best.valid_loss"))
+    )
+
+
+def _earlier_stretches() -> WindowSpec:
+    by_run = Window.partitionBy("run_id").orderBy("stretch")
+    return by_run.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,15 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftlens.operators import frames
+from driftlens.operators.frames.edges import edge_features, edges_across_seams
+from driftlens.operators.frames.levels import equalized_tiles, otsu_thresholds
+from driftlens.operators.frames.objects import dark_objects
 from driftlens.sources.tables import read_table
 
 
 def frame_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Edge strength of every tile, without artefacts at the seams."""
-    return frames.edges_across_seams(read_table(spark, tables, "frame_tiles"))
+    return edges_across_seams(read_table(spark, tables, "frame_tiles"))
+
+
+def frame_features_sobel(spark: SparkSession, tables: str) -> DataFrame:
+    """The default 64x64 edge features of every frame, so that the classifier can take it."""
+    return edge_features(read_table(spark, tables, "frame_tiles"))
 
 
 def frame_regions(spark: SparkSession, tables: str) -> DataFrame:
     """The connected dark objects of every frame, however many tiles they cross."""
-    return frames.dark_objects(read_table(spark, tables, "frame_tiles"))
+    return dark_objects(read_table(spark, tables, "frame_tiles"))
+
+
+def frame_otsu_threshold(spark: SparkSession, tables: str) -> DataFrame:
+    """Each frame's best global threshold between object and ground."""
+    return otsu_thresholds(read_table(spark, tables, "frame_tiles"))
+
+
+def frame_equalize(spark: SparkSession, tables: str) -> DataFrame:
+    """Equalise every tile by the histogram of its whole frame, so that no seams show."""
+    return equalized_tiles(read_table(spark, tables, "frame_tiles"))

@@ -14,7 +14,7 @@ from driftlens import storage
 # shuffled rows is worth spreading over several cores.
 PICTURE_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.inMemoryColumnarStorage.batchSize": "256",
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -52,7 +52,10 @@ def build_session(
 
 def attach(spark: SparkSession) -> SparkSession:
     """Ship this package to the executors and fill in the picture settings that are unset."""
-    for key, value in PICTURE_SETTINGS.items():
+    settings = dict(PICTURE_SETTINGS)
+    if storage.is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     if spark.sparkContext not in _shipped_to:

@@ -7,8 +7,11 @@ one array, because thousands of real columns would push Spark out of code genera
 import posixpath
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from driftlens import storage
 from driftlens.constants import CLASS_COUNT, FEATURE_COUNT
@@ -18,7 +21,7 @@ from driftlens.sources.tables import SCHEMAS, read_spread
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # The usual spelling. It is quick to match and cannot overflow, so such lines need no conversion.
-_SMALL_NUMBER = r"[0-9]\.[0-9]++(?:[eE]-[0-9]++)?+"
+_SMALL_NUMBER = r"[0-9]\.?+[0-9]{0,20}+(?:[eE]-[0-9]++)?+"
 
 # Characters that would break a line apart, and their stand-ins in an image name.
 _ESCAPES = {",": "%2C", "\n": "%0A", "\r": "%0D"}
@@ -74,7 +77,7 @@ class FeatureCsv:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Replace ``folder`` with files of ``image[, label], features``, each with the header."""
         named = rows.withColumn("image", escape_name(F.col("image")))
-        line = F.concat_ws(",", *self.leading_fields, F.col("features").cast("array<string>"))
+        line = F.concat_ws(",", *self.leading_fields, _joined("features"))
         header = ",".join([*self.leading_fields, *map(str, range(self.length))])
         write_lines(named.select(line.alias("csv_line")), header, folder)
 
@@ -132,6 +135,12 @@ def unescape_name(name: Column) -> Column:
     return F.replace(name, F.lit(_ESCAPED_PERCENT), F.lit("%"))
 
 
+@F.arrow_udf(StringType())
+def _joined(vectors: pa.Array) -> pa.Array:
+    """The shortest decimals that give each value back. Arrow finds them far faster than Java."""
+    return pc.binary_join(vectors.cast(pa.list_(pa.string())), ",")
+
+
 def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 

@@ -19,7 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[8]", settings)
+    # Every task may fail once, which the tests of lost tasks rely on.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -27,7 +27,8 @@ def run(layers: dict, features, label: int | None = None) -> dict:
         scores = weights @ values[sources] + bias[:, None]
         winners = _winners(name, np.maximum(scores, 0))
         trail.append((name, values, sources, scores, winners))
-        values = outputs[name] = (scores if name == "output" else np.maximum(scores, 0)).flat[winners]
+        rectified = scores if name == "output" else np.maximum(scores, 0)
+        values = outputs[name] = rectified.flat[winners]
     outputs["probabilities"] = np.exp(values - values.max()) / np.exp(values - values.max()).sum()
     if label is not None:
         slope, outputs["gradient"] = outputs["probabilities"] - np.eye(len(values))[label], {}
@@ -40,6 +41,10 @@ def run(layers: dict, features, label: int | None = None) -> dict:
     return outputs
 
 
+def probabilities(layers: dict, features) -> np.ndarray:
+    return run(layers, features)["probabilities"]
+
+
 def _patch_sources(name: str, inputs: int, fan_in: int) -> np.ndarray:
     """Which input each weight (rows) meets at each position (columns)."""
     if name not in KERNELS:

@@ -46,8 +46,9 @@ def whole(picture):
 
 
 def sobel(picture, zero_border=True):
-    gx = sum(w * (moved(picture, d, 1) - moved(picture, d, -1)) for d, w in ((-1, 1), (0, 2), (1, 1)))
-    gy = sum(w * (moved(picture, 1, d) - moved(picture, -1, d)) for d, w in ((-1, 1), (0, 2), (1, 1)))
+    weights = ((-1, 1), (0, 2), (1, 1))
+    gx = sum(w * (moved(picture, d, 1) - moved(picture, d, -1)) for d, w in weights)
+    gy = sum(w * (moved(picture, 1, d) - moved(picture, -1, d)) for d, w in weights)
     for part in (gx, gy) if zero_border else ():
         part[[0, -1]] = part[:, [0, -1]] = 0
     return gx, gy

@@ -63,6 +63,7 @@ def line_rows(texts) -> list[tuple]:
 
 
 def settings_text(**changes) -> str:
+    """Valid settings with some values changed; ``...`` leaves a key out."""
     settings = {
         "HOME": "/lab/",
         "TRAIN_DATA_PATH": "in/",
@@ -77,7 +78,8 @@ def settings_text(**changes) -> str:
 def awkward_settings() -> list[tuple[int | None, str | None]]:
     """Pairs of the seed that a text should resolve to (None if it is invalid) and the text."""
     plain = settings_text()
-    bad_seeds = [..., None, True, 5.0, 1e30, "", "5.0", " 5", "5\n", "1e3", "٣", [5], 2**63, str(2**63)]
+    bad_seeds = [..., None, True, 5.0, 1e30, [5], 2**63]
+    bad_seeds += ["", "5.0", " 5", "5\n", "1e3", "٣", str(2**63)]
     return [
         (5, plain),
         (5, f" \n{plain}\n"),
@@ -113,7 +115,11 @@ def history_rows() -> list[tuple]:
         {1: 0.0, 2: -0.0, 3: -inf, 4: -inf},
         *[dict(enumerate(rng.normal(0, 1, 150).cumsum().tolist(), 1)) for _ in range(4)],
     ]
-    rows = [(run, e, 1.0, loss, NOON) for run, losses in enumerate(runs) for e, loss in losses.items()]
+    rows = [
+        (run, epoch, 1.0, loss, NOON)
+        for run, losses in enumerate(runs)
+        for epoch, loss in losses.items()
+    ]
     return [rows[i] for i in rng.permutation([*range(len(rows)), *range(0, len(rows), 5)])]
 
 

@@ -1,27 +1,32 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from driftlens.plans import files_sql, lines_sql, pictures_sql, runs_sql, streams_sql
+from driftlens.plans.index import all_queries
 from tests.support.tables import assert_same_rows, rows_of
 
-CASES = [
-    pytest.param(getattr(import_module(f"driftlens.plans.{area}"), name.lower()), sql, id=name.lower())
-    for area in ("files", "lines", "pictures", "runs", "streams")
-    for name, sql in vars(import_module(f"driftlens.plans.{area}_sql")).items()
-    if name.isupper() and sql.split()[0] in ("WITH", "SELECT")
-]
+STATEMENTS = {
+    name.lower(): text
+    for module in (files_sql, lines_sql, pictures_sql, runs_sql, streams_sql)
+    for name, text in vars(module).items()
+    if name.isupper() and text.split()[0] in ("WITH", "SELECT")
+}
+
+
+def answer(statement: str, tables: str) -> list[dict]:
+    with duckdb.connect() as database:
+        for table in Path(tables).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
+        return database.sql(statement).to_arrow_table().to_pylist()
 
 
 @pytest.mark.parametrize("data", ["small_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_statement(spark, request, data, query, sql):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_statement(spark, request, data, name):
     tables = request.getfixturevalue(data)
-    with duckdb.connect() as database:
-        for path in Path(tables).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        expected = database.sql(sql).to_arrow_table().to_pylist()
-    assert_same_rows(rows_of(query(spark, tables)), expected)
+    assert_same_rows(rows_of(all_queries()[name](spark, tables)), answer(STATEMENTS[name], tables))

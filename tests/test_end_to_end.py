@@ -9,6 +9,7 @@ import pytest
 from driftlens import cli
 from driftlens.jobs import chain
 from driftlens.learning.recipe import Recipe
+from driftlens.plans.index import all_queries
 from driftlens.sources import folders
 from driftlens.sources.settings import write_settings
 from driftlens.sources.tables import read_table
@@ -17,21 +18,27 @@ from tests.support.files import FILES, edge_features, label_of, png
 from tests.support.submissions import csv_row, submitted
 from tests.support.tables import rows_of, tuples_of
 
-STRIPES = ["lying", "stånding + 1%"]
+STRIPES = ["narrow", "wíde + 1%"]
 
 
 def striped(kind: int, number: int) -> bytes:
     rng = np.random.default_rng([kind, number])
-    across = np.indices(rng.integers(24, 40, 2))[kind] + rng.integers(8)
-    return png(across // 4 % 2 * 200 + rng.integers(0, 30, across.shape))
+    across = np.indices(rng.integers(24, 40, 2))[number % 2] + rng.integers(8)
+    return png(across // (3, 15)[kind] % 2 * 200 + rng.integers(0, 30, across.shape))
 
 
 @pytest.fixture(scope="module")
 def data_folder(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("home") / "my pictures"
-    contents = {"train/notes.txt": b"", "train/lying.old/1.jpg": striped(1, 0), "test/bad.jpg": b"?"}
+    # The pictures and the broken file are made up for the tests.
+    contents = {
+        "train/notes.txt": b"",
+        "train/narrow.old/1.jpg": striped(1, 0),
+        "test/bad.jpg": b"?",
+    }
     for kind, name in enumerate(STRIPES):
-        contents |= {f"train/{name}/{'more/' * (i % 2)}{i}.jpg": striped(kind, i) for i in range(20)}
+        contents |= {f"train/{name}/{i}.jpg": striped(kind, i) for i in range(0, 20, 2)}
+        contents |= {f"train/{name}/more/{i}.jpg": striped(kind, i) for i in range(1, 20, 2)}
         contents |= {f"test/{name}, {i}.jpg": striped(kind, 100 + i) for i in range(3)}
     for path, content in contents.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
@@ -55,15 +62,36 @@ def test_commands_one_after_another_classify_unseen_pictures(spark, data_folder,
     settings.write_text(records.settings_text(HOME=f"{tmp_path}/", SUBMISSION_PATH="out/"))
     cli.main(["ingest", "--data", str(data_folder), "--tables", str(tmp_path)])
     cli.main(["prepare", "--settings", str(settings), "--tables", str(tmp_path)])
-    cli.main(["train", "--settings", str(settings), "--max-epochs", "1"])
+    cli.main(["train", "--settings", str(settings), "--max-epochs", "4"])
     cli.main(["predict", "--settings", str(settings)])
     rows = submitted(tmp_path / "out" / "prediction.csv", ["image", *STRIPES])
     assert [row[0] for row in rows] == [f"{name}, {i}.jpg" for name in STRIPES for i in range(3)]
+    assert [np.argmax(np.array(row[1:], float)) for row in rows] == [0, 0, 0, 1, 1, 1]
     [summary] = rows_of(spark.read.parquet(str(tmp_path / "model" / "summary.parquet")))
     assert (summary["samples"], summary["max_label"]) == (120, 1)
 
 
-def test_chain_keeps_finished_stages_and_redoes_the_rest(spark, awkward_tables, tmp_path, monkeypatch):
+def test_training_on_features_of_another_length_is_refused(spark, data_folder, tmp_path):
+    settings = write_settings(spark, str(tmp_path))
+    cli.main(["prepare", "--settings", settings, "--data", str(data_folder), "--features", "hog"])
+    with pytest.raises(SystemExit, match="no good line"):
+        cli.main(["train", "--settings", settings])
+
+
+def test_queries_are_listed_and_run_by_name(spark, awkward_tables, tmp_path, capsys):
+    cli.main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert "edge strength" in listed["features_sobel"]
+    for name in ("image_stats", "decode_images"):
+        cli.main(["query", name, "--tables", awkward_tables, "--output", str(tmp_path)])
+        stored = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        assert tuples_of(stored) == tuples_of(all_queries()[name](spark, awkward_tables))
+    assert (tmp_path / "decode_images" / "pictures.parquet" / "status=undecodable").is_dir()
+
+
+def test_chain_keeps_finished_stages_and_redoes_the_rest(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     inputs = [read_table(spark, awkward_tables, name) for name in ("image_files", "train_listing")]
     settings_file, recipe = write_settings(spark, str(tmp_path)), Recipe(max_epochs=1)
 
@@ -83,7 +111,8 @@ def test_chain_keeps_finished_stages_and_redoes_the_rest(spark, awkward_tables,
     with pytest.raises(ValueError, match="SEED"):
         chain.run_chain(*inputs, str(broken), recipe)
 
-    found = {row["file_path"]: row for row in rows_of(chain.run_chain(*inputs, settings_file, recipe))}
+    verdicts = rows_of(chain.run_chain(*inputs, settings_file, recipe))
+    found = {row["file_path"]: row for row in verdicts}
     assert finished.items() < written().items()
     used = {path: content for path, content, status in FILES if status in ("train", "test")}
     assert found.keys() == used.keys()

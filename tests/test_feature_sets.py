@@ -1,4 +1,6 @@
-"""Spectral segments and multiscale keypoints, and the store that holds several feature sets."""
+"""Spectral segments, keypoints, texture and patch vectors, and the store of feature sets."""
+
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,7 +71,9 @@ def plain_keypoints(levels) -> list[tuple]:
             contrasts = [padded[r + 7 + dr, c + 7 + dc] - small[r, c] for dr, dc in circle]
             ring = "".join("+" if d > 0.00255 else "-" if d < -0.00255 else " " for d in contrasts)
             if "++++" in ring * 2 or "----" in ring * 2:
-                centroid = sum(padded[r + 7 + dr, c + 7 + dc] * complex(dc, dr) for dr, dc in plain.disc(7))
+                centroid = sum(
+                    padded[r + 7 + dr, c + 7 + dc] * complex(dc, dr) for dr, dc in plain.disc(7)
+                )
                 place = (np.array([r, c]) + 0.5) * levels.shape / small.shape - 0.5
                 found.append((-responses[r, c], scale, *place, np.angle(centroid)))
     return sorted(found)[:10]
@@ -84,7 +88,9 @@ def test_multiscale_keypoints_match_their_plain_version(spark, tmp_path):
         points = np.reshape(plain_keypoints(levels), (-1, 5))
         padded = [*points[:, 2:4].flat, *[-1] * 20][:20]
         scales, angles = points[:, 1].tolist(), points[:, 4].tolist()
-        expected.append({"image_id": image_id, "features": padded, "scales": scales, "angles": angles})
+        expected.append(
+            {"image_id": image_id, "features": padded, "scales": scales, "angles": angles}
+        )
     found = rows_of(pictures.features_multiscale_keypoints(spark, as_table(tmp_path, images)))
     assert_same_rows(found, expected, rtol=1e-6)
     assert len(set(expected[0]["scales"])) > 2 and not expected[-1]["scales"]
@@ -93,8 +99,9 @@ def test_multiscale_keypoints_match_their_plain_version(spark, tmp_path):
 def test_every_feature_set_has_its_declared_length_and_passes_nulls_on(spark, awkward_tables):
     images = read_table(spark, awkward_tables, "gray_images")
     image = F.when(is_usable(), picture())
-    sizes = images.select(*[F.size(each.compute(image)).alias(name) for name, each in features.FEATURE_SETS.items()])
-    lengths = tuple(each.length for each in features.FEATURE_SETS.values())
+    sets = features.FEATURE_SETS
+    sizes = images.select(*[F.size(each.compute(image)).alias(name) for name, each in sets.items()])
+    lengths = tuple(each.length for each in sets.values())
     assert set(tuples_of(sizes)) == {lengths, (None,) * len(lengths)}
 
 
@@ -102,17 +109,43 @@ def test_gradient_histograms_take_other_layouts(spark, tmp_path):
     levels = blob(np.random.default_rng(0), 30, 50)
     table = read_table(spark, as_table(tmp_path, [levels]), "gray_images")
     [(found,)] = tuples_of(table.select(features.hog(picture(), side=32, orientations=9, cell=5)))
-    np.testing.assert_allclose(found, plain.hog(plain.resize(levels, 32, 32) / 255, 9, 5).ravel(), 2e-7)
+    expected = plain.hog(plain.resize(levels, 32, 32) / 255, orientations=9, cell=5)
+    np.testing.assert_allclose(found, expected.ravel(), 2e-7)
+
+
+def test_texture_vectors_list_the_statistics_direction_by_direction(spark, tmp_path):
+    expected = []
+    for image_id, levels in enumerate(usable_pictures()):
+        statistics = [plain.haralick(plain.pair_counts(levels, at)) for at in plain.DIRECTIONS]
+        values = [value or 0.0 for direction in statistics for value in direction.values()]
+        expected.append({"image_id": image_id, "features": values})
+    found = pictures.features_haralick_vector(spark, as_table(tmp_path, usable_pictures()))
+    assert_same_rows(rows_of(found), expected, rtol=2e-7)
 
 
-def test_feature_sets_are_stored_and_replaced_one_by_one(spark, awkward_tables, tiny_tables, tmp_path):
+def test_patch_vectors_hold_patches_of_the_picture_and_then_zeros(spark, tmp_path):
+    found = pictures.features_patch_vector(spark, as_table(tmp_path, usable_pictures()))
+    for levels, (_, values) in zip(usable_pictures(), tuples_of(found), strict=True):
+        positions = np.ndindex(*np.maximum(np.subtract(levels.shape, 7), 0))
+        squares = Counter(tuple(levels[r : r + 8, c : c + 8].flat) for r, c in positions)
+        drawn, filler = np.split(np.reshape(values, (10, 64)), [min(10, squares.total())])
+        assert Counter(map(tuple, drawn)) <= squares and not filler.any()
+
+
+def test_feature_sets_are_stored_and_replaced_one_by_one(
+    spark, awkward_tables, tiny_tables, empty_tables, tmp_path
+):
+    def computed_alone(name, tables):
+        return tuples_of(getattr(pictures, f"features_{name}")(spark, tables))
+
     output = str(tmp_path)
     with pytest.raises(ValueError, match="unknown feature set 'sobol'"):
         pictures.build_feature_sets(spark, awkward_tables, ["resize", "sobol"], output)
     assert not any(tmp_path.iterdir())
 
     described = pictures.build_feature_sets(spark, awkward_tables, output=output)
-    classes = {row["image_id"]: row["class_name"] for row in stored_rows(awkward_tables, "gray_images")}
+    images = stored_rows(awkward_tables, "gray_images")
+    classes = {row["image_id"]: row["class_name"] for row in images}
     expected = [
         {
             "image_id": image_id,
@@ -123,7 +156,7 @@ def test_feature_sets_are_stored_and_replaced_one_by_one(spark, awkward_tables,
             "feature_max": max(values),
         }
         for name in ("resize", "sobel", "equalize", "multi", "hog_equalized")
-        for image_id, values in tuples_of(getattr(pictures, f"features_{name}")(spark, awkward_tables))
+        for image_id, values in computed_alone(name, awkward_tables)
     ]
     assert_same_rows(rows_of(described), expected)
     set_aside = dict(tuples_of(spark.read.parquet(f"{output}/unusable.parquet")))
@@ -132,4 +165,7 @@ def test_feature_sets_are_stored_and_replaced_one_by_one(spark, awkward_tables,
     pictures.build_feature_sets(spark, tiny_tables, ["sobel"], output)
     for name, tables in (("sobel", tiny_tables), ("multi", awkward_tables)):
         stored = read_feature_sets(spark, output, [name]).select("image_id", "features")
-        assert tuples_of(stored) == tuples_of(getattr(pictures, f"features_{name}")(spark, tables))
+        assert tuples_of(stored) == computed_alone(name, tables)
+
+    assert pictures.build_feature_sets(spark, empty_tables, ["sobel"], output).isEmpty()
+    assert not read_feature_sets(spark, output, ["multi"]).isEmpty()

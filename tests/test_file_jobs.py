@@ -82,9 +82,10 @@ def test_training_csv_holds_the_returned_rows(spark, tables, small_tables, tmp_p
         assert text.startswith(f"image,label,{NUMBERS}\n") and text.count("image,label") == 1
 
     [class_list] = text_files(tmp_path / "classes.csv")
-    assert [row["class_name"] for row in csv.DictReader(io.StringIO(class_list))] == records.CLASS_NAMES
-    set_aside = spark.read.parquet(str(tmp_path / "train_features.parquet")).where("status != 'good'")
-    assert tuples_of(set_aside.select("file_path", "status")) == sorted(
+    names = [row["class_name"] for row in csv.DictReader(io.StringIO(class_list))]
+    assert names == records.CLASS_NAMES
+    stored = spark.read.parquet(str(tmp_path / "train_features.parquet"))
+    assert tuples_of(stored.where("status != 'good'").select("file_path", "status")) == sorted(
         (path, status) for path, _, status in FILES if "/Zeta/" in path
     )
 

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from driftlens.operators.components import connected_components
-from driftlens.operators.frames import dark_objects
-from driftlens.plans.frames import frame_edges, frame_regions
+from driftlens.operators.frames.objects import dark_objects
+from driftlens.plans import frames
 from driftlens.sources.tables import read_table
 from tests.support import plain_pictures as plain
 from tests.support.pictures import spiral
@@ -52,13 +52,14 @@ def whole_frames(tables) -> list[tuple]:
     for row in stored_rows(tables, "frame_tiles"):
         if (levels := plain.usable(row | {"height": 64, "width": 64})) is not None:
             tiles[row["frame_id"]][row["tile_row"], row["tile_col"]] = levels
-    frames = []
+    wholes = []
     for frame_id, own in tiles.items():
         (top, left), (bottom, right) = np.min(list(own), axis=0), np.max(list(own), axis=0)
         gap = np.full((64, 64), np.nan)
-        grid = [[own.get((r, c), gap) for c in range(left, right + 1)] for r in range(top, bottom + 1)]
-        frames.append((frame_id, (top, left), np.block(grid).astype(float)))
-    return frames
+        rows, cols = range(top, bottom + 1), range(left, right + 1)
+        grid = [[own.get((r, c), gap) for c in cols] for r in rows]
+        wholes.append((frame_id, (top, left), np.block(grid).astype(float)))
+    return wholes
 
 
 @pytest.fixture(scope="module")
@@ -82,19 +83,53 @@ def expected_objects(whole_frames) -> list[dict]:
     return objects
 
 
+def by_tile(whole_frames, column: str, compute) -> list[dict]:
+    """What ``compute`` makes of each whole frame, cut into the frame's usable tiles."""
+    return [
+        {"frame_id": frame_id, "tile_row": top + r, "tile_col": left + c, column: tile}
+        for frame_id, (top, left), levels in whole_frames
+        for _, r, c, tile in cut(frame_id, compute(levels))
+        if not np.isnan(levels[64 * r, 64 * c])
+    ]
+
+
 def test_edges_ignore_the_seams(spark, tables, whole_frames):
+    expected = by_tile(whole_frames, "edges", lambda levels: np.nan_to_num(plain.edges(levels)))
+    assert_same_rows(rows_of(frames.frame_edges(spark, tables)), expected, rtol=2e-7)
+
+
+def test_edge_features_are_those_of_the_uncut_picture(spark, tables, whole_frames):
     expected = []
     for frame_id, (top, left), levels in whole_frames:
-        edges = np.nan_to_num(plain.edges(levels))
-        for _, r, c, tile in cut(frame_id, edges):
-            if not np.isnan(levels[64 * r, 64 * c]):
-                place = {"frame_id": frame_id, "tile_row": top + r, "tile_col": left + c}
-                expected.append(place | {"edges": tile})
-    assert_same_rows(rows_of(frame_edges(spark, tables)), expected, rtol=2e-7)
+        # No output pixel samples tiles that lie billions of pixels from the origin.
+        features = np.zeros(4096)
+        if top < LAST - 1:
+            edges = np.pad(np.nan_to_num(plain.edges(levels)), [(64 * top, 0), (64 * left, 0)])
+            features = plain.resize(edges)
+        expected.append({"frame_id": frame_id, "features": features})
+    assert_same_rows(rows_of(frames.frame_features_sobel(spark, tables)), expected, rtol=2e-7)
+
+
+def test_thresholds_are_those_of_the_uncut_picture(spark, tables, whole_frames):
+    expected = []
+    for frame_id, _, levels in whole_frames:
+        present = levels[~np.isnan(levels)].astype(int)
+        threshold = plain.otsu(present)
+        expected.append((frame_id, threshold, (present > threshold).sum()))
+    assert tuples_of(frames.frame_otsu_threshold(spark, tables)) == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 256 * 5])
+def test_tiles_are_equalised_by_their_whole_frame(
+    spark, tables, whole_frames, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("driftlens.operators.frames.tiles.BROADCAST_ROWS", broadcast_rows)
+    expected = by_tile(whole_frames, "shares", lambda g: plain.at_most(g) / np.isfinite(g).sum())
+    assert_same_rows(rows_of(frames.frame_equalize(spark, tables)), expected, rtol=2e-7)
 
 
 def test_objects_are_joined_across_seams_and_corners(spark, tables, expected_objects):
-    assert_same_rows(rows_of(frame_regions(spark, tables)), expected_objects)
+    assert_same_rows(rows_of(frames.frame_regions(spark, tables)), expected_objects)
 
 
 @pytest.mark.parametrize("block", [1, 2])
@@ -103,11 +138,12 @@ def test_objects_are_joined_across_blocks(spark, tables, expected_objects, block
     assert_same_rows(rows_of(found), expected_objects)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 60, 1000])
+def test_components_of_a_long_chain_and_a_star(spark, edges_per_task):
     edges = [(i, f"chain{i}", f"chain{i + 1}") for i in range(400)]
     edges += [(i, "star", f"star{i}") for i in range(200)] + [(0, "loop", "loop")]
     graph = spark.createDataFrame(edges, "place int, first string, second string")
     members = defaultdict(list)
-    for node, component in tuples_of(connected_components(graph, ["place"])):
+    for node, component in tuples_of(connected_components(graph, ["place"], edges_per_task)):
         members[component].append(node[:4])
     assert sorted(members.values()) == [["chai"] * 401, ["loop"], ["star"] * 201]

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftlens.operators import sampling
-from driftlens.operators.lookup import lookup
 from driftlens.plans import lines
 from driftlens.plans.inputs import read_training_samples
 from driftlens.sources.feature_csv import FeatureCsv, read_lines
@@ -36,7 +35,8 @@ def test_bad_lines_are_set_aside_and_earlier_output_is_replaced(
         folder.name.removeprefix("status="): spark.read.parquet(str(folder)).count()
         for folder in tmp_path.rglob("status=*")
     }
-    assert stored == Counter(status for status, _ in records.awkward_lines(query is lines.read_train_csv))
+    cases = records.awkward_lines(labelled=query is lines.read_train_csv)
+    assert stored == Counter(status for status, _ in cases)
 
 
 def test_value_quantiles_stay_within_their_rank_error(spark, small_tables, awkward_tables):
@@ -97,7 +97,8 @@ def test_sampling_queries_cover_every_good_line(spark, small_tables, empty_table
     assert [row[:3] for row in marked] == [(i, label, sizes[label]) for i, label in labels.items()]
     assert sum(row[3] for row in marked) == sum(size // 5 for size in sizes.values())
     shuffled = tuples_of(lines.seeded_shuffle(spark, small_tables))
-    assert [row[:3] for row in shuffled] == [(i, a, labels[i]) for i in labels for a in (0, 90, 180)]
+    views = [(i, angle, labels[i]) for i in labels for angle in (0, 90, 180)]
+    assert [row[:3] for row in shuffled] == views
     assert sorted(row[3] for row in shuffled) == list(range(3 * len(labels)))
 
 
@@ -121,13 +122,3 @@ def test_batches_hold_turned_training_lines_and_plain_holdout(spark, small_table
 def test_identical_lines_are_held_out_separately(spark, tmp_path):
     add_rows(tmp_path, "train_lines", records.line_rows([records.line("same.jpg", 3)] * 23))
     assert lines.stratified_holdout(spark, str(tmp_path)).where("held_out").count() == 4
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_gives_the_same_rows_whether_it_broadcasts_or_salts(spark, skewed, how):
-    names = spark.range(8).select(F.col("id").alias("label"), F.hex("id").alias("name"))
-    expected = tuples_of(skewed.join(names, "label", how))
-    for limit in (8, 7):
-        joined = lookup(skewed, names, "label", ["id"], how, broadcast_rows=limit)
-        assert ("salt" in joined._jdf.queryExecution().analyzed().toString()) == (limit == 7)
-        assert tuples_of(joined) == expected

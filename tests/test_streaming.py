@@ -11,7 +11,14 @@ from driftlens.sources.tables import stream_table
 from driftlens.streaming import runs, uploads
 from driftlens.streaming.sinks import drain
 from tests.support import plain_network, records
-from tests.support.files import change_rows, edge_features, is_test, is_used, label_of, winning_versions
+from tests.support.files import (
+    change_rows,
+    edge_features,
+    is_test,
+    is_used,
+    label_of,
+    winning_versions,
+)
 from tests.support.submissions import csv_row, submitted
 from tests.support.tables import add_rows, assert_same_rows, rows_of, stored_rows, tuples_of
 
@@ -42,15 +49,17 @@ def in_pieces(spark, scoring_tables, tmp_path):
         (streams.stream_log_loss, "holdout_scores", records.score_rows),
     ],
 )
-def test_totals_do_not_depend_on_chunks_or_restarts(spark, awkward_tables, in_pieces, query, table, rows):
+def test_totals_do_not_depend_on_chunks_or_restarts(
+    spark, awkward_tables, in_pieces, query, table, rows
+):
     assert_same_rows(in_pieces(query, table, rows()), rows_of(query(spark, awkward_tables)))
 
 
 def test_feature_log_holds_each_upload_once(spark, in_pieces, tmp_path):
     found = in_pieces(streams.stream_image_features, "file_changes", change_rows())
     puts = [
-        {"change_id": i, "file_path": path, "label": label_of(path), "features": edge_features(content)}
-        for i, path, kind, _, _, content in set(change_rows())
+        dict(change_id=i, file_path=path, label=label_of(path), features=edge_features(data))
+        for i, path, kind, _, _, data in set(change_rows())
         if kind == "put" and is_used(path)
     ]
     assert_same_rows(found, [put for put in puts if put["features"] is not None], rtol=2e-7)

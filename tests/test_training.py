@@ -5,11 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from driftlens.learning.descent import descend
 from driftlens.learning.model import load_model
 from driftlens.learning.network import linear_network, maxout_network
-from driftlens.learning.recipe import Recipe, Schedule
+from driftlens.learning.recipe import LINEAR_RECIPE, Recipe, Schedule
+from driftlens.learning.shards import Learner
 from driftlens.learning.trainer import best_epoch, fit
 from driftlens.plans import pictures, training
 from driftlens.plans.inputs import read_training_samples
@@ -109,7 +112,8 @@ def test_a_stopped_fit_goes_on_to_the_same_result(spark, tmp_path):
     assert straight.records[-1]["valid_loss"] < 0.3
     with pytest.raises(Stopped):
         fit(samples, "id", TOY_NETWORK, TOY_RECIPE, str(tmp_path), on_epoch=[stop])
-    resumed = fit(samples.repartition(5), "id", TOY_NETWORK, TOY_RECIPE, str(tmp_path), [seen.append])
+    regrouped = samples.repartition(5)
+    resumed = fit(regrouped, "id", TOY_NETWORK, TOY_RECIPE, str(tmp_path), [seen.append])
     assert [record["epoch"] for record in seen] == [2, 3]
     assert np.array_equal(resumed.model.parameters, straight.model.parameters)
 
@@ -117,8 +121,53 @@ def test_a_stopped_fit_goes_on_to_the_same_result(spark, tmp_path):
     assert [record["epoch"] for record in seen[2:]] == [1, 2, 3]
 
 
+def test_lost_tasks_do_not_change_a_fit(spark, tmp_path, monkeypatch):
+    class Unlucky(Learner):
+        def step_through(self, *arguments):
+            totals = super().step_through(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a made-up loss of the task")
+            return totals
+
+    recipe = replace(TOY_RECIPE, max_epochs=1)
+    calm = fit(toy_samples(spark), "id", TOY_NETWORK, recipe, str(tmp_path / "calm"))
+    monkeypatch.setattr("driftlens.learning.trainer.Learner", Unlucky)
+    shaken = fit(toy_samples(spark), "id", TOY_NETWORK, recipe, str(tmp_path / "shaken"))
+    assert np.array_equal(shaken.model.parameters, calm.model.parameters)
+
+
+def test_every_training_row_is_seen_once_per_epoch_under_each_angle(spark, tmp_path):
+    """With a learning rate of 0, the training loss is that of the starting weights."""
+    samples = toy_samples(spark).withColumn("features", F.slice("features", 1, 4))
+    network, standstill = linear_network(4, 3), Schedule(learning_rate=(0, 0))
+    recipe = replace(TOY_RECIPE, max_epochs=1, rotate=True, schedule=standstill)
+    fitted = fit(samples, "id", network, recipe, str(tmp_path))
+
+    kept = samples.where("not held_out").toPandas()
+    squares, losses = np.stack(kept.features).reshape(-1, 2, 2), []
+    for turns in range(3):
+        rows = np.rot90(squares, turns, (1, 2)).reshape(-1, 4)
+        scores = network.log_probabilities(fitted.model.parameters, rows)
+        losses.append(-scores[np.arange(len(rows)), kept.label])
+    assert fitted.records[0]["train_loss"] == pytest.approx(np.mean(losses), rel=1e-6)
+
+
+def test_a_standardised_fit_ignores_the_holdout_and_takes_plain_features(spark, tmp_path):
+    def fitted(samples, name):
+        recipe = replace(LINEAR_RECIPE, max_epochs=2)
+        return fit(samples, "id", linear_network(6, 3), recipe, str(tmp_path / name)).model
+
+    shifted = F.transform("features", lambda value: value * 50 + 1000)
+    samples = toy_samples(spark).withColumn("features", shifted)
+    model = fitted(samples, "all")
+    assert np.array_equal(model.parameters, fitted(samples.where("not held_out"), "few").parameters)
+    held_out = samples.where("held_out").toPandas()
+    scores = model.network.log_probabilities(model.parameters, np.stack(held_out.features))
+    assert (scores.argmax(axis=1) == held_out.label).mean() > 0.9
+
+
 def test_labels_beyond_the_classes_are_refused(spark, tmp_path):
-    with pytest.raises(Exception, match="labels must lie between 0 and 1"):
+    with pytest.raises(ValueError, match="labels must lie between 0 and 1"):
         fit(toy_samples(spark), "id", linear_network(6, 2), TOY_RECIPE, str(tmp_path))
 
 
