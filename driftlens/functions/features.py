@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftlens.constants import FEATURE_COUNT, SIDE, WHITE
-from driftlens.functions import keypoints, morphology, segmentation, texture
+from driftlens.functions import keypoints, morphology, segmentation, texture, thinning
 from driftlens.functions.filters import denoise, edge_strength, gradient_magnitude, local_entropy
-from driftlens.functions.patches import patch_corners, patch_pixels
+from driftlens.functions.patches import random_patches
 from driftlens.functions.regions import count_components
 from driftlens.functions.resample import resize, whole_levels
 from driftlens.functions.steps import vector
@@ -68,17 +68,17 @@ def entropy(image: Column, side: int = SIDE, radius: int = 5) -> Column:
 
 def skeleton(image: Column, side: int = SIDE) -> Column:
     """The resized picture's dark shapes, thinned to lines."""
-    return vector(morphology.skeleton(below_mean(resize(image, side))))
+    return vector(thinning.skeleton(below_mean(resize(image, side))))
 
 
 def medial_axis(image: Column, side: int = SIDE) -> Column:
     """Distance to black along the medial axis of the resized picture's non-zero pixels."""
-    return vector(morphology.medial_axis(resize(image, side)))
+    return vector(thinning.medial_axis(resize(image, side)))
 
 
 def dark_medial_axis(image: Column, side: int = SIDE) -> Column:
     """Half the thickness of the resized picture's dark shapes, along their medial axis."""
-    return vector(morphology.medial_axis(below_mean(resize(image, side))))
+    return vector(thinning.medial_axis(below_mean(resize(image, side))))
 
 
 def combined(image: Column, side: int = SIDE, radii: Sequence[int] = GRANULOMETRY_RADII) -> Column:
@@ -128,10 +128,8 @@ def patches(image: Column, size: int = 8, count: int = 10, seed: int = 0) -> Col
     """The levels of random patches, one after another; zeros stand in for those that do not fit."""
 
     def sample(one: Column) -> Column:
-        pixels, width = one["pixels"], one["width"]
-        corners = patch_corners(F.xxhash64(pixels), one["height"], width, size, count, seed)
-        levels = F.flatten(F.transform(corners, lambda at: patch_pixels(pixels, width, at, size)))
-        levels = F.coalesce(levels, F.array()).cast("array<float>")
+        drawn = random_patches(one, F.xxhash64(one["pixels"]), size, count, seed)
+        levels = F.flatten(drawn["pixels"]).cast("array<float>")
         return F.when(one.isNotNull(), padded_to(levels, count * size * size))
 
     # The picture may come from a Python step, which a lambda can receive but not contain.

@@ -1,20 +1,11 @@
-"""Grow, open and thin masks. Every non-zero pixel of the input counts as foreground."""
+"""Grow and open masks, and measure distances in them. Every non-zero pixel is foreground."""
 
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 
-from driftlens.functions.grid import NEIGHBOURS, framed, peaks, shifted
-from driftlens.functions.steps import MASK, REAL, per_picture, per_stack
-
-
-def dilated(mask: np.ndarray, size: int) -> np.ndarray:
-    """Dilation by a square block. An even block reaches one pixel further up and to the left."""
-    padded = framed(mask != 0, size // 2)
-    height, width = mask.shape
-    rows = np.any([padded[i : i + height] for i in range(size)], axis=0)
-    return np.any([rows[:, i : i + width] for i in range(size)], axis=0)
+from driftlens.functions.grid import framed, peaks, shifted
+from driftlens.functions.steps import MASK, per_picture, per_stack
 
 
 @per_picture(MASK)
@@ -51,7 +42,8 @@ def opened_areas(masks: np.ndarray, radii: Sequence[int] | None = None) -> np.nd
     areas = np.zeros((len(masks), len(radii)), np.int64)
     for place, radius in enumerate(radii):
         if radius**2 < widest:
-            areas[:, place] = [np.count_nonzero(kept) for kept in _covered(clearance, radius)]
+            opened = _covered(_about_discs(clearance, radius), radius)
+            areas[:, place] = [np.count_nonzero(kept) for kept in opened]
     return areas
 
 
@@ -60,60 +52,27 @@ def distance_summary(mask: np.ndarray) -> tuple | None:
     """Euclidean distances to the background and their local maxima; null without background."""
     if mask.all():
         return None
-    squares = _squared_distances(mask == 0)
+    squares = squared_distances(mask == 0)
     return squares, np.sqrt(float(squares.max())), np.count_nonzero(peaks(squares))
 
 
-@per_stack(MASK)
-def skeleton(masks: np.ndarray) -> np.ndarray:
-    """Thin shapes to lines one pixel wide (Zhang and Suen, 1984)."""
-    padded = framed((masks != 0).view(np.uint8))
-    flat, steps = padded.ravel(), _neighbour_steps(padded)
-    passes = list(_thinning_passes())
-    # A pixel's verdict can change only when a neighbour went in one of the last two passes.
-    earlier = recent = np.flatnonzero(flat & (_neighbour_codes(padded).ravel() != 255))
-    while len(earlier) or len(recent):
-        waiting = np.zeros(flat.size, bool)
-        waiting[earlier] = waiting[recent] = True
-        places = np.flatnonzero(waiting & flat.view(bool))
-        gone = places[passes[0][_codes_at(flat, places, steps)]]
-        flat[gone] = 0
-        earlier, recent = recent, (gone[:, None] + steps).ravel()
-        passes.reverse()
-    return shifted(padded, 0, 0)
-
-
-@per_stack(REAL, pixels=1 << 20)
-def medial_axis(masks: np.ndarray) -> np.ndarray:
-    """The distance to the background along the medial axis, and 0 elsewhere.
-
-    Pixels are peeled from the outside in, each unless it ends a line or holds its neighbours
-    together. The order matters, so the pictures of a stack take their n-th step together.
-    """
-    masks = (masks != 0) & ~masks.all(axis=(1, 2), keepdims=True)
-    padded = framed(masks.view(np.uint8))
-    squares = np.stack([_squared_distances(~mask) for mask in masks])
-    missing = 8 - np.bitwise_count(_neighbour_codes(padded))
-    area = padded[0].size
-    # One sort key per pixel: distance, then missing neighbours, then place; background comes last.
-    rank = np.where(padded, framed(squares.astype(np.int64)) * 9 + missing, 9 * (area**2 + 1))
-    order = np.sort(rank.reshape(-1, area) * area + np.arange(area)) % area
-    order += np.arange(len(masks))[:, None] * area
-    flat, steps, removable = padded.ravel(), _neighbour_steps(padded), _peelable()
-    for places in order.T[: masks.sum(axis=(1, 2)).max()]:
-        flat[places[removable[_codes_at(flat, places, steps)]]] = 0
-    return np.sqrt(squares * shifted(padded, 0, 0), dtype=np.float64)
-
-
-def _squared_distances(targets: np.ndarray, reach: int | None = None) -> np.ndarray:
+def dilated(mask: np.ndarray, size: int) -> np.ndarray:
+    """Dilation by a square block. An even block reaches one pixel further up and to the left."""
+    padded = framed(mask != 0, size // 2)
+    height, width = mask.shape
+    rows = np.any([padded[i : i + height] for i in range(size)], axis=0)
+    return np.any([rows[:, i : i + width] for i in range(size)], axis=0)
+
+
+def squared_distances(targets: np.ndarray, reach: int | None = None) -> np.ndarray:
     """Squared distance to the nearest target. Beyond ``reach`` it is only known to be larger.
 
     The nearest target in each row is found first, then rows further and further away are tried.
     """
     height, width = targets.shape[-2:]
     far = height + width if reach is None else reach + 1
-    kind = np.min_scalar_type(-2 * far**2 - width)
-    columns = np.arange(width, dtype=kind)
+    # The narrowest signed integers that hold every sum below are also the fastest.
+    columns = np.arange(width, dtype=np.min_scalar_type(-2 * far**2 - width))
     left = columns - np.maximum.accumulate(np.where(targets, columns, -far), axis=-1)
     right = columns - np.maximum.accumulate(np.where(targets[..., ::-1], columns, -far), axis=-1)
     in_row = np.minimum(np.minimum(left, right[..., ::-1]), far) ** 2
@@ -129,57 +88,17 @@ def _squared_distances(targets: np.ndarray, reach: int | None = None) -> np.ndar
 
 def _clearance(mask: np.ndarray, reach: int) -> np.ndarray:
     """Squared distance to the background, where everything outside the picture is background."""
-    return shifted(_squared_distances(framed(mask == 0, fill=True), reach), 0, 0)
+    return shifted(squared_distances(framed(mask == 0, fill=True), reach), 0, 0)
 
 
-def _covered(clearance: np.ndarray, radius: int) -> np.ndarray:
-    """The pixels within ``radius`` of one whose clearance leaves room for such a disc."""
-    return _squared_distances(clearance > radius**2, radius) <= radius**2
-
-
-def _neighbour_steps(padded: np.ndarray) -> np.ndarray:
-    """How far each of the eight neighbours lies in the flattened array."""
-    return np.array([down * padded.shape[-1] + right for down, right in NEIGHBOURS])
-
-
-def _codes_at(flat: np.ndarray, places: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """One byte per place, whose bits tell which of its neighbours are set."""
-    return np.packbits(flat.take(places[:, None] + steps, mode="clip"), bitorder="little")
-
-
-def _neighbour_codes(padded: np.ndarray) -> np.ndarray:
-    """The bytes of ``_codes_at`` for every pixel inside the margin."""
-    bits = [shifted(padded, *offset) * np.uint8(1 << i) for i, offset in enumerate(NEIGHBOURS)]
-    return framed(np.bitwise_or.reduce(bits))
+def _about_discs(clearance: np.ndarray, radius: int) -> np.ndarray:
+    """A stack cut down to the box about all discs of this radius that fit somewhere in it."""
+    centres = (clearance > radius**2).any(axis=0)
+    top, bottom = np.flatnonzero(centres.any(axis=1))[[0, -1]]
+    left, right = np.flatnonzero(centres.any(axis=0))[[0, -1]]
+    return clearance[:, top - radius : bottom + radius + 1, left - radius : right + radius + 1]
 
 
-def _all_neighbourhoods() -> np.ndarray:
-    """Which neighbours (rows) are set in each of the 256 codes (columns)."""
-    return (np.arange(256) >> np.arange(8)[:, None] & 1).astype(bool)
-
-
-def _arcs(ring: np.ndarray) -> np.ndarray:
-    """The number of changes from unset to set on one trip about a pixel."""
-    return (ring & ~np.roll(ring, 1, axis=0)).sum(axis=0)
-
-
-@cache
-def _thinning_passes() -> tuple[np.ndarray, np.ndarray]:
-    """The codes that the first and the second pass remove."""
-    ring = _all_neighbourhoods()
-    north, east, south, west = ring[::2]
-    on_outline = (ring.sum(axis=0) >= 2) & (ring.sum(axis=0) <= 6) & (_arcs(ring) == 1)
-    return (
-        on_outline & ~(east & south & (north | west)),
-        on_outline & ~(north & west & (east | south)),
-    )
-
-
-@cache
-def _peelable() -> np.ndarray:
-    """The codes with at least two set neighbours that touch each other without the centre."""
-    ring = _all_neighbourhoods()
-    bridged = ring.copy()
-    # Two side neighbours touch diagonally, as if the corner between them were set.
-    bridged[1::2] |= ring[::2] & np.roll(ring[::2], -1, axis=0)
-    return (ring.sum(axis=0) >= 2) & (_arcs(bridged) <= 1)
+def _covered(clearance: np.ndarray, radius: int) -> np.ndarray:
+    """The pixels within ``radius`` of one whose clearance leaves room for such a disc."""
+    return squared_distances(clearance > radius**2, radius) <= radius**2

@@ -4,33 +4,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def patch_corners(
-    key: Column, height: Column, width: Column, size: int, count: int, seed: int
-) -> Column:
-    """Up to ``count`` distinct, uniformly drawn ``struct<top_row, left_col>``; null if none fits.
+def random_patches(image: Column, key: Column, size: int, count: int, seed: int) -> Column:
+    """Up to ``count`` ``struct<top_row, left_col, pixels>`` at distinct, uniformly drawn places.
 
-    The draw depends on ``seed`` and ``key`` alone. Floyd's method makes one draw per patch,
-    however many positions the picture has.
+    The draw depends on ``seed`` and ``key`` alone. A picture that is too small gives none.
     """
-    columns = (width - size + 1).cast("bigint")
-    positions = (height - size + 1) * columns
+    rows, columns = (F.greatest(image[side] - size + 1, F.lit(0)) for side in ("height", "width"))
+
+    def patch_at(place: Column) -> Column:
+        top, left = F.floor(place / columns).cast("int"), place % columns
+        first = top * image["width"] + left + 1
+        lines = [F.slice(image["pixels"], first + i * image["width"], size) for i in range(size)]
+        return F.struct(
+            top.alias("top_row"), left.alias("left_col"), F.concat(*lines).alias("pixels")
+        )
+
+    return F.transform(_distinct_draws(rows * columns, key, count, seed), patch_at)
+
+
+def _distinct_draws(places: Column, key: Column, count: int, seed: int) -> Column:
+    """Distinct numbers below ``places``. Floyd's method makes just one draw for each."""
 
     def draw(chosen: Column, limit: Column) -> Column:
-        pick = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key, limit), limit + 1)
+        pick = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key, limit), limit + 1).cast("int")
         return F.array_append(chosen, F.when(F.array_contains(chosen, pick), limit).otherwise(pick))
 
-    limits = F.sequence(F.greatest(positions - count, F.lit(0)), positions - 1)
-    corners = F.transform(
-        F.aggregate(limits, F.array().cast("array<bigint>"), draw),
-        lambda place: F.struct(
-            F.floor(place / columns).cast("int").alias("top_row"),
-            (place % columns).cast("int").alias("left_col"),
-        ),
-    )
-    return F.when((height >= size) & (width >= size), corners)
-
-
-def patch_pixels(pixels: Column, width: Column, corner: Column, size: int) -> Column:
-    """The row-major pixels of the patch at one of ``patch_corners``."""
-    first = corner["top_row"] * width + corner["left_col"] + 1
-    return F.concat(*[F.slice(pixels, first + row * width, size) for row in range(size)])
+    limits = F.filter(F.sequence(places - count, places - 1), lambda limit: limit >= 0)
+    return F.aggregate(limits, F.array().cast("array<int>"), draw)

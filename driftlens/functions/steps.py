@@ -12,10 +12,11 @@ from functools import partial, wraps
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from driftlens.functions.udfs import ColumnFunction, per_batch
+
 # The kinds of picture that a step can return. A mask holds zeros and ones.
 LEVELS = "struct<height:int, width:int, pixels:array<int>>"
 MASK = "struct<height:int, width:int, pixels:array<tinyint>>"
@@ -23,8 +24,6 @@ REAL = "struct<height:int, width:int, pixels:array<double>>"
 
 _PICTURE_FIELDS = ["height", "width", "pixels"]
 
-ColumnFunction = Callable[..., Column]
-
 
 def per_picture(returns: str) -> Callable[[Callable], ColumnFunction]:
     """Make a column function of a step that takes one picture as a 2-D array.
@@ -83,8 +82,7 @@ def with_nulls(values: pa.Array, present: np.ndarray) -> pa.Array:
 def _column_function(returns: str, apply: Callable, step: Callable) -> ColumnFunction:
     @wraps(step)
     def over_column(column: Column, *args, **options) -> Column:
-        spark_type = DataType.fromDDL(returns)
-        arrow_type = to_arrow_type(spark_type)
+        arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
         def run(batch: pa.Array) -> pa.Array:
             pictures = _from_arrow(batch.drop_null() if batch.null_count else batch)
@@ -94,7 +92,7 @@ def _column_function(returns: str, apply: Callable, step: Callable) -> ColumnFun
 
         # Query plans then show the step's name.
         run.__name__ = step.__name__
-        return F.arrow_udf(run, spark_type)(column)
+        return per_batch(arrow_type)(run)(column)
 
     return over_column
 

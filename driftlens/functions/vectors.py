@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from driftlens.constants import ANGLES, SIDE
+from driftlens.functions.udfs import per_batch
 
 
 def total(values: Column) -> Column:
@@ -52,7 +52,7 @@ def turn(features: Column, angle: Column, side: int = SIDE) -> Column:
     )
 
 
-@F.arrow_udf(BinaryType())
+@per_batch("binary")
 def pack(vectors: pa.Array) -> pa.Array:
     """Float vectors as raw bytes, which Spark stores and shuffles without visiting each value."""
     return pa.array([row.tobytes() for row in to_matrix(vectors).astype("<f4")], pa.binary())

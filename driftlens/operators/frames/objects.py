@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from driftlens import storage
 from driftlens.functions.regions import connected_runs
 from driftlens.functions.steps import to_arrow
+from driftlens.functions.udfs import per_batch
 from driftlens.functions.vectors import to_matrix, total
 from driftlens.operators.components import connected_components
 from driftlens.operators.frames.tiles import TILE_KEY, TILE_SIDE, usable_tiles, with_frame_figures
@@ -49,7 +49,7 @@ def _dark_limits(tiles: DataFrame) -> DataFrame:
     return sums.groupBy("frame_id").agg(limit.alias("dark_limit"))
 
 
-@F.arrow_udf(from_arrow_type(_CUT))
+@per_batch(_CUT)
 def _cut_into_pieces(gray: pa.Array, dark_limit: pa.Array) -> pa.Array:
     masks = to_matrix(gray) <= dark_limit.to_numpy()[:, None]
     return to_arrow([_cut(mask) for mask in masks.reshape(-1, TILE_SIDE, TILE_SIDE)], _CUT)

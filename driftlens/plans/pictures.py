@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from driftlens import storage
 from driftlens.functions import features, keypoints, morphology, regions, segmentation, texture
 from driftlens.functions.filters import denoise
-from driftlens.functions.patches import patch_corners, patch_pixels
+from driftlens.functions.graph import affinities
+from driftlens.functions.patches import random_patches
 from driftlens.functions.picture import is_usable, picture
 from driftlens.functions.resample import resize
 from driftlens.functions.steps import vector
@@ -130,11 +131,12 @@ def features_patches(
     spark: SparkSession, tables: str, size: int = 8, count: int = 10, seed: int = 0
 ) -> DataFrame:
     """Sample square patches from every picture that is large enough, the same on every run."""
-    images, width = read_usable_pictures(spark, tables), F.col("width")
-    corners = patch_corners(F.col("image_id"), F.col("height"), width, size, count, seed)
-    placed = images.select("*", F.posexplode(corners).alias("patch_no", "corner"))
-    pixels = patch_pixels(F.col("gray"), width, F.col("corner"), size)
-    return placed.select("image_id", "patch_no", "corner.*", pixels.alias("pixels"))
+    patches = random_patches(picture(), F.col("image_id"), size, count, seed)
+    return (
+        read_usable_pictures(spark, tables)
+        .select("image_id", F.posexplode(patches).alias("patch_no", "patch"))
+        .select("image_id", "patch_no", "patch.*")
+    )
 
 
 def features_patch_vector(
@@ -260,7 +262,7 @@ def axis_ratio(spark: SparkSession, tables: str) -> DataFrame:
 
 def pixel_graph_affinity(spark: SparkSession, tables: str) -> DataFrame:
     """The resized picture as a graph whose affinities fall with the gradient."""
-    return _fields(spark, tables, segmentation.affinities(resize(picture())))
+    return _fields(spark, tables, affinities(resize(picture())))
 
 
 def graph_diffusion_segments(spark: SparkSession, tables: str) -> DataFrame:

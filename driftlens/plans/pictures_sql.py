@@ -16,20 +16,49 @@ pixels AS (
     )
 )"""
 
-_RESIZED = f"""{_PIXELS},
+_TAPS = """
 targets AS (
     SELECT image_id, place, (place // 64 + 0.5e0) * height / 64 - 0.5 AS y,
            (place % 64 + 0.5e0) * width / 64 - 0.5 AS x, unnest(range(4)) AS tap
     FROM (SELECT image_id, height, width, unnest(range(4096)) AS place FROM pictures)
 ),
+taps AS (
+    SELECT image_id, place, floor(y)::BIGINT + tap // 2 AS r, floor(x)::BIGINT + tap % 2 AS c,
+           (1 - abs(y - r)) * (1 - abs(x - c)) AS weight
+    FROM targets
+)"""
+
+_RESIZED = f"""{_PIXELS}, {_TAPS},
 resized AS (
-    SELECT t.image_id, place, sum(g * (1 - abs(y - r)) * (1 - abs(x - c))) AS level
-    FROM targets t
-    JOIN pixels p ON p.image_id = t.image_id
-                 AND r = floor(y)::BIGINT + tap // 2 AND c = floor(x)::BIGINT + tap % 2
+    SELECT image_id, place, sum(g * weight) AS level
+    FROM taps JOIN pixels USING (image_id, r, c)
     GROUP BY ALL
 )"""
 
+FEATURES_SOBEL = f"""
+WITH {_PIXELS}, {_TAPS},
+along_rows AS (
+    SELECT image_id, r, c, lead(g) OVER line - lag(g) OVER line AS step,
+           lead(g) OVER line + 2 * g + lag(g) OVER line AS blur
+    FROM pixels
+    WINDOW line AS (PARTITION BY image_id, r ORDER BY c)
+),
+edges AS (
+    SELECT image_id, r, c, lead(step) OVER line + 2 * step + lag(step) OVER line AS gx,
+           lead(blur) OVER line - lag(blur) OVER line AS gy
+    FROM along_rows
+    WINDOW line AS (PARTITION BY image_id, c ORDER BY r)
+)
+SELECT image_id, list(strength::FLOAT ORDER BY place) AS features
+FROM (
+    SELECT image_id, place,
+           sum(coalesce(sqrt((gx * gx + gy * gy) / 2) / 1020, 0) * weight) AS strength
+    FROM taps JOIN edges USING (image_id, r, c)
+    GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
 FEATURES_RESIZE = f"""
 WITH {_RESIZED}
 SELECT image_id, list((level / 255)::FLOAT ORDER BY place) AS features FROM resized GROUP BY ALL

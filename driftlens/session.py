@@ -58,16 +58,14 @@ def attach(spark: SparkSession) -> SparkSession:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    if spark.sparkContext not in _shipped_to:
-        _ship_package(spark)
-        _shipped_to.add(spark.sparkContext)
+    ship_package(spark)
     return spark
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once. An archive given to --py-files is there already."""
     package = Path(__file__).parent
-    if not package.is_dir():
-        # Imported from an archive given to --py-files, which the executors have already.
+    if spark.sparkContext in _shipped_to or not package.is_dir():
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
@@ -76,3 +74,4 @@ def _ship_package(spark: SparkSession) -> None:
     path = storage.run_folder(spark, "package") + ".zip"
     storage.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)
+    _shipped_to.add(spark.sparkContext)

@@ -11,13 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from driftlens import storage
 from driftlens.constants import CLASS_COUNT, FEATURE_COUNT
+from driftlens.functions.udfs import per_batch
 from driftlens.session import attach
 from driftlens.sources.outputs import GOOD, write_lines
-from driftlens.sources.tables import SCHEMAS, read_spread
+from driftlens.sources.tables import SCHEMAS, chunked_reader, read_spread
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # The usual spelling. It is quick to match and cannot overflow, so such lines need no conversion.
@@ -103,16 +103,11 @@ TEST_CSV = FeatureCsv(labelled=False)
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of a CSV file, or folder of files, as ``line_id, source_file, line_text``.
 
-    The ids are unique, and stable while the files and scan settings are. Where ``train.csv`` or
-    ``test.csv`` is absent, the table ``train_lines`` or ``test_lines`` beside it stands in.
+    Where ``train.csv`` or ``test.csv`` is absent, the table ``train_lines`` or ``test_lines``
+    beside it stands in.
     """
     if storage.exists(spark, path):
-        lines = attach(spark).read.text(path, lineSep="\n")
-        return lines.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("value").alias("line_text"),
-        )
+        return with_line_ids(_as_lines(attach(spark).read.text(path, lineSep="\n")))
     folder, name = posixpath.split(path)
     table = name.removesuffix(".csv") + "_lines"
     if table in SCHEMAS and storage.exists(spark, storage.table_path(folder, table)):
@@ -120,6 +115,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     raise FileNotFoundError(f"there is no feature CSV at {path}")
 
 
+def stream_lines(spark: SparkSession, folder: str, chunk_bytes: int | None = None) -> DataFrame:
+    """``source_file, line_text`` for the CSV files in a folder, as a stream in bounded chunks."""
+    return _as_lines(chunked_reader(spark, chunk_bytes).text(folder, lineSep="\n"))
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Give lines without a ``line_id`` a unique one, stable while files and scan settings are."""
+    if "line_id" in lines.columns:
+        return lines
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
 def escape_name(name: Column) -> Column:
     """Percent-encode commas, line breaks, and any percent sign that could pass for their codes."""
     look_alike = "|".join([*_ESCAPES.values(), _ESCAPED_PERCENT])
@@ -135,12 +142,16 @@ def unescape_name(name: Column) -> Column:
     return F.replace(name, F.lit(_ESCAPED_PERCENT), F.lit("%"))
 
 
-@F.arrow_udf(StringType())
+@per_batch("string")
 def _joined(vectors: pa.Array) -> pa.Array:
     """The shortest decimals that give each value back. Arrow finds them far faster than Java."""
     return pc.binary_join(vectors.cast(pa.list_(pa.string())), ",")
 
 
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS source_file", "value AS line_text")
+
+
 def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 

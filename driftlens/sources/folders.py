@@ -16,6 +16,7 @@ _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 def list_training_folder(spark: SparkSession, data_folder: str) -> DataFrame:
     """The entries directly inside ``train``, shaped like the table ``train_listing``."""
+    _require_all_names(spark, data_folder)
     entries = storage.entries(spark, storage.join(data_folder, "train"))
     rows = [(storage.join(TRAIN_FOLDER, name), is_folder) for name, is_folder in entries.items()]
     return spark.createDataFrame(rows, SCHEMAS["train_listing"])
@@ -46,6 +47,7 @@ def read_pictures(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_folder: str, source: str, **options: str) -> DataFrame:
+    _require_all_names(spark, data_folder)
     files = (
         attach(spark)
         .read.format(source)
@@ -55,6 +57,14 @@ def _scan(spark: SparkSession, data_folder: str, source: str, **options: str) ->
     return files.withColumn("file_path", _relative_path(spark, data_folder))
 
 
+def _require_all_names(spark: SparkSession, data_folder: str) -> None:
+    if not storage.sees_all_names(spark, data_folder):
+        raise RuntimeError(
+            "start Spark under a UTF-8 locale, such as LC_ALL=C.UTF-8: "
+            f"it would miss the classes and files in {data_folder} whose names are not ASCII"
+        )
+
+
 def _relative_path(spark: SparkSession, data_folder: str) -> Column:
     """A scanned file's path as the tables spell it, starting at ``data/``."""
     root = re.sub(_SCHEME_AND_HOST, "", storage.full_path(spark, data_folder)).rstrip("/")

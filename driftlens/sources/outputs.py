@@ -44,7 +44,7 @@ def write_lines(lines: DataFrame, header: str, folder: str) -> None:
 
     _text_writer(lines.select("csv_line").mapInArrow(with_header, "csv_line string")).text(folder)
     spark = lines.sparkSession
-    if not any(size for path, size in storage.walk(spark, folder) if path.endswith(".txt")):
+    if not any(size for _, size in storage.data_files(spark, folder)):
         # Spark saw that there were no rows, and ran no task that could have added the header.
         _text_writer(spark.range(1, numPartitions=1).select(F.lit(header))).text(folder)
 
@@ -72,4 +72,4 @@ def write_lines_by(lines: DataFrame, key: str, header: str, folder: str) -> None
 
 def _text_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer that never continues in a second file, which would lack the header."""
-    return lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
+    return lines.write.mode("overwrite").options(maxRecordsPerFile=0, compression="none")

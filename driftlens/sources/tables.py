@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<folder>/<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from driftlens import storage
 from driftlens.session import attach
@@ -51,24 +52,24 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, chunk_bytes: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of its files, about ``chunk_bytes`` per micro-batch.
-
-    By default a micro-batch gives each core one scan partition.
-    """
-    chunk_bytes = chunk_bytes or spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+    """Read an input table as a stream of its files; see ``chunked_reader``."""
     # The file source insists on a folder unless it is given a pattern, such as "{name}.parquet".
     pattern = storage.table_path(folder, "{" + name + "}")
-    reader = attach(spark).readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", chunk_bytes).parquet(pattern)
+    return chunked_reader(spark, chunk_bytes).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def chunked_reader(spark: SparkSession, chunk_bytes: int | None = None) -> DataStreamReader:
+    """A reader of about ``chunk_bytes`` per micro-batch: by default one scan partition per core."""
+    chunk_bytes = chunk_bytes or spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+    return attach(spark).readStream.option("maxBytesPerTrigger", chunk_bytes)
 
 
 def _is_small_and_coarse(spark: SparkSession, table: str, row_groups: int) -> bool:
     """Whether the table is small and has at most this many row groups."""
     files, total_bytes = [], 0
-    for path, size in storage.walk(spark, table):
-        if path.endswith(".parquet"):
-            files.append(path)
-            total_bytes += size
+    for path, size in storage.data_files(spark, table):
+        files.append(path)
+        total_bytes += size
         if len(files) > row_groups or total_bytes > _SMALL_TABLE_BYTES:
             return False
-    return bool(files) and sum(storage.count_row_groups(spark, one) for one in files) <= row_groups
+    return sum(storage.count_row_groups(spark, path) for path in files) <= row_groups

@@ -104,6 +104,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def sees_all_names(spark: SparkSession, folder: str) -> bool:
+    """False on a local disk under an ASCII locale, where Java leaves out names with accents."""
+    is_ascii = spark._jvm.System.getProperty("sun.jnu.encoding") in ("ANSI_X3.4-1968", "US-ASCII")
+    return not (is_ascii and full_path(spark, folder).startswith("file:"))
+
+
 def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
     """The names directly inside a folder, and whether each is a folder itself."""
     file_system, location = _locate(spark, folder)
@@ -116,13 +122,14 @@ def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
-def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """Path and size of a file, or of every file under a folder. The listing is lazy."""
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """Path and size of a file, or of those under a folder but for markers. The listing is lazy."""
     file_system, location = _locate(spark, path)
     files = file_system.listFiles(location, True)
     while files.hasNext():
         file = files.next()
-        yield file.getPath().toString(), file.getLen()
+        if not file.getPath().getName().startswith(("_", ".")):
+            yield file.getPath().toString(), file.getLen()
 
 
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:

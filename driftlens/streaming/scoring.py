@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from driftlens.jobs.predict import score_and_submit
 from driftlens.learning.scoring import Scorer
+from driftlens.sources.feature_csv import with_line_ids
 from driftlens.streaming.sinks import each_batch
 
 
@@ -20,7 +21,8 @@ def append_submission(
     """
 
     def submit(chunk: DataFrame, number: int) -> None:
-        spread = chunk.repartition(chunk.sparkSession.sparkContext.defaultParallelism, "line_id")
+        cores = chunk.sparkSession.sparkContext.defaultParallelism
+        spread = with_line_ids(chunk).repartition(cores, "line_id")
         score_and_submit(spread, scorer, class_names, folder, part=f"chunk={number}")
 
     return each_batch(lines, folder, submit)

@@ -85,6 +85,14 @@ def test_a_few_blank_lines_train_without_a_holdout(spark, tmp_path):
         assert not row["held_out"] and np.argmax(row["probabilities"]) == 4
 
 
+@pytest.mark.parametrize("wild_id", [0, 599], ids=["training row", "held-out row"])
+def test_a_wild_value_leaves_the_weights_finite(spark, tmp_path, wild_id):
+    wild = F.when(F.col("id") == wild_id, F.lit([3.4e38] * 6)).otherwise(F.col("features"))
+    samples = toy_samples(spark).withColumn("features", wild.cast("array<float>"))
+    fitted = fit(samples, "id", TOY_NETWORK, replace(TOY_RECIPE, max_epochs=1), str(tmp_path))
+    assert np.isfinite(fitted.model.parameters).all()
+
+
 def test_early_stopping_keeps_the_best_weights(spark, tmp_path):
     samples = toy_samples(spark, held_out_labels_shift=1)
     recipe = replace(TOY_RECIPE, max_epochs=3000, patience=2)
