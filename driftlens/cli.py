@@ -27,6 +27,7 @@ _TABLES_HELP = "folder with the input tables, each named <table>.parquet"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("driftlens").setLevel(logging.INFO)

@@ -28,6 +28,7 @@ def is_in_test_folder(path: Column) -> Column:
 
 
 def is_test_picture(path: Column) -> Column:
+    """True for a visible picture file directly inside the test folder."""
     return is_in_test_folder(path) & has_picture_suffix(path) & ~is_hidden(path)
 
 

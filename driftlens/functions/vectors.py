@@ -17,6 +17,7 @@ def total(values: Column) -> Column:
 
 
 def sum_of_squares(values: Column) -> Column:
+    """The squared length of a vector, at double precision."""
     precise = values.cast("array<double>")
     return F.aggregate(precise, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
@@ -64,10 +65,12 @@ def unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A read-only matrix with one row per vector."""
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """One vector per row of the matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 

@@ -25,7 +25,7 @@ def store_feature_sets(images: DataFrame, names: Sequence[str], folder: str) ->
             partition = storage.join(path, f"feature_set={name}")
             storage.write_table(vectors.drop("feature_set").limit(0), partition)
     else:
-        storage.write_table(vectors, path, ["feature_set"], partitionOverwriteMode="dynamic")
+        storage.write_table(vectors, path, ["feature_set"], {"partitionOverwriteMode": "dynamic"})
     unusable = images.select("image_id", defect().alias("reason")).dropna()
     storage.write_table(unusable, storage.table_path(folder, "unusable"))
 

@@ -10,6 +10,7 @@ TILE_KEY = ["frame_id", "tile_row", "tile_col"]
 
 
 def usable_tiles(tiles: DataFrame) -> DataFrame:
+    """The tiles that hold all of their grey levels, copies included."""
     return tiles.where(is_usable(TILE_SIDE, TILE_SIDE))
 
 

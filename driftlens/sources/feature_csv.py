@@ -137,6 +137,7 @@ def escape_name(name: Column) -> Column:
 
 
 def unescape_name(name: Column) -> Column:
+    """The exact inverse of ``escape_name``."""
     for character, stand_in in _ESCAPES.items():
         name = F.replace(name, F.lit(stand_in), F.lit(character))
     return F.replace(name, F.lit(_ESCAPED_PERCENT), F.lit("%"))

@@ -15,6 +15,7 @@ GOOD = "good"
 
 
 def keep_good(rows: DataFrame) -> DataFrame:
+    """The rows that were not set aside, without their ``status``."""
     return rows.where(F.col("status") == GOOD).drop("status")
 
 

@@ -17,6 +17,8 @@ _PARQUET_OPTIONS = {
     # Looking up every pixel in a dictionary is slow, and zstd finds the same repeats.
     "compression": "zstd",
     "parquet.enable.dictionary": "false",
+    # A task buffers one row group for each file that it has open, and a scan cannot split one.
+    "parquet.block.size": str(32 << 20),
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
@@ -27,6 +29,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table of this name lies in a folder."""
     return join(folder, f"{name}.parquet")
 
 
@@ -76,16 +79,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict | None = None
 ) -> None:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one."""
-    writer = rows.write.mode("overwrite").options(**(_PARQUET_OPTIONS | options))
+    writer = rows.write.mode("overwrite").options(**_PARQUET_OPTIONS | (options or {}))
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict | None = None
+) -> DataFrame:
     """Like ``write_table``, and return the rows as read back."""
-    write_table(rows, path, partition_by)
+    write_table(rows, path, partition_by, options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -133,6 +138,7 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
 
 
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
+    """The number of pieces that a scan can split the file into. Only its footer is read."""
     file_system, location = _locate(spark, parquet_file)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     return reader.readFooter(file_system.getConf(), location).getBlocks().size()

@@ -14,6 +14,7 @@ from driftlens.sources.keyed_table import KeyedTable
 
 
 def drain(writer: DataStreamWriter) -> None:
+    """Handle everything that has arrived so far, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

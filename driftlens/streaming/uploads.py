@@ -80,6 +80,7 @@ def upload_predictions(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """``image, change_id, probabilities`` for the test pictures that exist now."""
     good = keep_good(upload_predictions(spark, folder).read())
     return good.select(file_name(F.col("file_path")).alias("image"), "change_id", "probabilities")
 
