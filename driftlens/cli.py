@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -79,9 +80,12 @@ def run(options: argparse.Namespace) -> None:
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query and store its result as a table in the output folder."""
     chosen = all_queries()[options.name]
-    writes_more = "output" in inspect.signature(chosen).parameters
-    extras = {"output": storage.join(options.output, options.name)} if writes_more else {}
-    result = chosen(build_session(options.master), options.tables, **extras)
+    accepted, parameters = list(inspect.signature(chosen).parameters)[2:], dict(options.parameters)
+    if unknown := parameters.keys() - accepted:
+        raise SystemExit(f"{options.name} takes {accepted}, not {sorted(unknown)}")
+    if "output" in accepted:
+        parameters.setdefault("output", storage.join(options.output, options.name))
+    result = chosen(build_session(options.master), options.tables, **parameters)
     storage.write_table(result, storage.table_path(options.output, options.name))
 
 
@@ -152,5 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see 'queries'")
     querying.add_argument("--tables", required=True, help=_TABLES_HELP)
     querying.add_argument("--output", required=True, help="folder for all that the query writes")
+    querying.add_argument(
+        "--parameters", type=json.loads, default={}, help='as JSON, such as {"max_epochs": 3000}'
+    )
     add(queries)
     return parser

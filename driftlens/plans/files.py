@@ -13,13 +13,19 @@ from driftlens.sources.tables import read_spread, read_table
 
 
 def class_dictionary(spark: SparkSession, tables: str) -> DataFrame:
-    """The ordered class list, with the number of pictures of each class."""
+    """The label of every class, and how many picture files its folder holds.
+
+    Labels follow from the folder names alone, so they stay put when pictures come and go.
+    """
     files = read_table(spark, tables, "image_files")
     return catalog.count_class_files(files, read_classes(spark, tables))
 
 
 def label_training_files(spark: SparkSession, tables: str) -> DataFrame:
-    """List the training pictures with name, class and label, without reading their content."""
+    """Every training picture's name, class and label, found from its path alone.
+
+    The class is the folder directly under ``train``, however deep the file lies below it.
+    """
     files = read_table(spark, tables, "image_files")
     return catalog.training_files(files, read_classes(spark, tables)).select(
         "file_path", file_name(F.col("file_path")).alias("image"), "class_name", "label"
@@ -27,25 +33,34 @@ def label_training_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def image_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count picture files and their bytes per class, per split and in total."""
+    """How many picture files and bytes each class and split holds; ``*`` marks a total."""
     files = read_table(spark, tables, "image_files")
     return catalog.count_files(files, read_classes(spark, tables))
 
 
 def audit_image_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell for every file whether feature preparation uses it, and if not, why."""
+    """The split that takes each file, or the first reason why neither does.
+
+    Run it when fewer pictures reach the feature CSVs than were uploaded.
+    """
     files = read_spread(spark, tables, "image_files")
     return catalog.audit_files(files, read_classes(spark, tables))
 
 
 def progress_milestones(spark: SparkSession, tables: str) -> DataFrame:
-    """The file at each 5% mark of both lists, to report progress or divide the work."""
+    """The paths that cut each split's sorted file list into twenty equal parts.
+
+    They turn a path into a percentage done, and serve as bounds for sharing out the work.
+    """
     files = read_table(spark, tables, "image_files")
     return catalog.milestones(files, read_classes(spark, tables))
 
 
 def decode_images(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Decode the picture files into a stored table of grey pixel arrays."""
+    """Store the grey levels of every ``.jpg`` file, so that later jobs need not decode it.
+
+    The content decides the format. Files that hold no whole picture are set aside.
+    """
     output = output or storage.run_folder(spark, "decoded")
     return prepare.decode_files(read_spread(spark, tables, "image_files"), output)
 
@@ -53,14 +68,14 @@ def decode_images(spark: SparkSession, tables: str, output: str | None = None) -
 def prepare_train_features(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Turn the class folders into the labelled training CSV of edge features."""
+    """Write ``train.csv`` and the class list, and return the edge features behind them."""
     output = output or storage.run_folder(spark, "prepared")
     files, classes = read_spread(spark, tables, "image_files"), read_classes(spark, tables)
     return prepare.prepare_training_csv(files, classes, storage.join(output, "train.csv"))
 
 
 def prepare_test_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Turn the unlabelled pictures into the test CSV of edge features."""
+    """Write ``test.csv`` for the unlabelled pictures, and return their edge features."""
     output = output or storage.run_folder(spark, "prepared")
     files = read_spread(spark, tables, "image_files")
     return prepare.prepare_test_csv(files, storage.join(output, "test.csv")).drop("file_path")
@@ -69,7 +84,10 @@ def prepare_test_features(spark: SparkSession, tables: str, output: str | None =
 def refresh_feature_table(
     spark: SparkSession, tables: str, batches: int = 3, output: str | None = None
 ) -> DataFrame:
-    """Store the snapshot's features, merge ``file_changes`` into them, and return the result."""
+    """Edge features of each file's latest version, once all changes are merged in.
+
+    The snapshot is stored first. Each batch of changes then decodes only the files it supersedes.
+    """
     output = output or storage.run_folder(spark, "feature-table")
     table = FeatureTable(spark, output, read_classes(spark, tables))
     table.load_snapshot(read_spread(spark, tables, "image_files"))

@@ -9,7 +9,7 @@ from driftlens.sources.tables import read_table
 
 
 def frame_edges(spark: SparkSession, tables: str) -> DataFrame:
-    """Edge strength of every tile, without artefacts at the seams."""
+    """Edge strength per tile, just as the uncut frame would give it."""
     return edges_across_seams(read_table(spark, tables, "frame_tiles"))
 
 
@@ -19,7 +19,7 @@ def frame_features_sobel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def frame_regions(spark: SparkSession, tables: str) -> DataFrame:
-    """The connected dark objects of every frame, however many tiles they cross."""
+    """Area and bounds of every dark object in a frame, however many tiles it crosses."""
     return dark_objects(read_table(spark, tables, "frame_tiles"))
 
 

@@ -15,20 +15,20 @@ from driftlens.sources.tables import read_spread
 
 
 def read_train_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Parse the training CSV into a stored, typed table, setting bad lines aside by reason."""
+    """The good training lines as a stored table; bad ones are set aside by reason."""
     output = output or storage.run_folder(spark, "train-csv")
     return store_samples(read_spread(spark, tables, "train_lines"), output, TRAIN_CSV)
 
 
 def read_test_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Parse the test CSV into 64x64 matrices, setting bad lines aside by reason."""
+    """The good test lines as 64x64 matrices; bad ones are set aside by reason."""
     output = output or storage.run_folder(spark, "test-csv")
     samples = store_samples(read_spread(spark, tables, "test_lines"), output, TEST_CSV)
     return samples.select("line_id", "image", as_matrix(F.col("features")).alias("pixels"))
 
 
 def audit_feature_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the good and bad lines of every feature file, by reason."""
+    """How many lines of each export are good or faulty, and the first line of each kind."""
 
     def checked(split: str, layout: FeatureCsv) -> DataFrame:
         return read_spread(spark, tables, f"{split}_lines").withColumns(
@@ -44,35 +44,38 @@ def audit_feature_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_set_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """The size and value ranges of the augmented training set."""
+    """One row with the sample count and the value and label ranges that a fit would see."""
     return profiles.training_set_summary(read_training_samples(spark, tables))
 
 
 def label_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    """Name the labels and show how unevenly the classes are filled."""
+    """Lines, distinct image names and share per class, which shows rare and empty classes."""
     return profiles.label_shares(read_training_samples(spark, tables), read_classes(spark, tables))
 
 
 def feature_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """The spread of the non-zero feature values per label, to check input scaling."""
+    """Per label, how many feature values are 0, and estimated quantiles of the others.
+
+    Edge features are mostly 0, so only the others tell whether the inputs are scaled sensibly.
+    """
     return profiles.value_quantiles(read_training_samples(spark, tables))
 
 
 def augment_rotations(spark: SparkSession, tables: str) -> DataFrame:
-    """Triple the training set by adding each picture turned by 90 and 180 degrees."""
+    """Every training picture under 0, 90 and 180 degrees, since organisms drift any way up."""
     augmented = sampling.turned(sampling.with_angles(read_training_samples(spark, tables)))
     return augmented.select("line_id", "angle", "label", "features")
 
 
 def seeded_shuffle(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
-    """Number the augmented training set in one random order that the seed repeats."""
+    """A place from 0 for every turned sample, in a random order fixed by the seed."""
     samples = sampling.with_angles(_labelled_ids(spark, tables))
     shuffled = sampling.shuffle(samples, ["line_id", "angle"], seed)
     return shuffled.select("line_id", "angle", "label", F.col("position").alias("sample_no"))
 
 
 def stratified_holdout(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
-    """Hold out a seeded random fifth of every class for validation."""
+    """Mark exactly a fifth of each label's lines, rounded down, as validation lines."""
     marked = sampling.hold_out(_labelled_ids(spark, tables), "line_id", "label", seed)
     return marked.withColumnRenamed("stratum_rows", "class_lines")
 
@@ -80,7 +83,10 @@ def stratified_holdout(spark: SparkSession, tables: str, seed: int = 0) -> DataF
 def training_batches(
     spark: SparkSession, tables: str, seed: int = 0, output: str | None = None
 ) -> DataFrame:
-    """Store the split, augmented and shuffled batches, and describe each sample as stored."""
+    """Store training and validation batches of 128, and list the samples as read back.
+
+    ``top_half_sum`` adds a stored picture's upper half, which shows how it was turned.
+    """
     output = output or storage.run_folder(spark, "batches")
     stored = store_batches(read_spread(spark, tables, "train_lines"), output, seed)
     top_half = F.flatten(F.slice(F.col("picture")[0], 1, SIDE // 2))

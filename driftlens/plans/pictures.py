@@ -26,57 +26,60 @@ from driftlens.sources.tables import read_spread, read_table
 
 
 def features_resize(spark: SparkSession, tables: str) -> DataFrame:
-    """Rescale pictures of any size to 64x64 vectors."""
+    """The grey levels from 0 to 1, resampled to 64x64 whatever the picture's size."""
     return _vectors(spark, tables, features.resized(picture()))
 
 
 def features_sobel(spark: SparkSession, tables: str) -> DataFrame:
-    """The default features: edge strength, resized to 64x64."""
+    """The default features: edge strength, resized to 64x64.
+
+    Edges keep the outline and inner structure of an organism, and drop the ground's brightness.
+    """
     return _vectors(spark, tables, features.edges(picture()))
 
 
 def features_binary(spark: SparkSession, tables: str) -> DataFrame:
-    """Mark the pixels of the resized picture that are brighter than its mean."""
+    """A 64x64 mask of the ground: 1 where the resized picture is above its mean."""
     return _vectors(spark, tables, features.binary(picture()))
 
 
 def features_equalize(spark: SparkSession, tables: str) -> DataFrame:
-    """Equalise the resized picture's histogram, to even out exposure."""
+    """Per resized pixel, the share of pixels at most as bright, which evens out exposure."""
     return _vectors(spark, tables, features.equalized(picture()))
 
 
 def features_equalize_binary(spark: SparkSession, tables: str) -> DataFrame:
-    """Threshold the resized and equalised picture at its mean."""
+    """A 64x64 mask that is 1 where the equalised picture is above its mean."""
     return _vectors(spark, tables, features.equalized_binary(picture()))
 
 
 def features_adaptive(spark: SparkSession, tables: str) -> DataFrame:
-    """Threshold against local brightness, to withstand uneven light, and resize."""
+    """A resized mask of the ground, judged by local brightness so that shading does no harm."""
     return _vectors(spark, tables, features.adaptive(picture()))
 
 
 def features_denoised_otsu(spark: SparkSession, tables: str) -> DataFrame:
-    """Denoise, split at the best global threshold and resize the mask."""
+    """A resized mask of the ground, found by Otsu's threshold once the noise is gone."""
     return _vectors(spark, tables, features.denoised_otsu(picture()))
 
 
 def features_entropy(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure texture as the entropy of the levels about each resized pixel."""
+    """How varied the levels are within five pixels of each resized pixel, in bits."""
     return _vectors(spark, tables, features.entropy(picture()))
 
 
 def features_multi(spark: SparkSession, tables: str) -> DataFrame:
-    """Gradient pixels, brightness range, component count and granulometry in one vector."""
+    """4096 gradient values, then the extreme levels, bright components and six opened areas."""
     return _vectors(spark, tables, features.combined(picture()))
 
 
 def features_skeleton(spark: SparkSession, tables: str) -> DataFrame:
-    """Thin the resized picture's dark shapes to a skeleton."""
+    """The centre lines of the resized picture's dark shapes, one pixel wide."""
     return _vectors(spark, tables, features.skeleton(picture()))
 
 
 def features_medial_axis(spark: SparkSession, tables: str) -> DataFrame:
-    """Distances along the medial axis of the non-zero pixels, and along that of the dark shapes."""
+    """Half the thickness along the medial axis, of the non-black area and of the dark shapes."""
     return read_usable_pictures(spark, tables).select(
         "image_id",
         features.medial_axis(picture()).alias("features"),
@@ -90,27 +93,30 @@ def features_spectral_segments(spark: SparkSession, tables: str, clusters: int =
 
 
 def hog_descriptor(spark: SparkSession, tables: str) -> DataFrame:
-    """Describe the resized picture by histograms of oriented gradients."""
+    """Which way the edges run: 11 gradient directions in each of 16x16 cells."""
     return _vectors(spark, tables, features.hog(picture()))
 
 
 def features_hog_equalized(spark: SparkSession, tables: str) -> DataFrame:
-    """Oriented gradients of the equalised and thresholded outline."""
+    """Gradient directions of an outline that no change of exposure can alter."""
     return _vectors(spark, tables, features.hog_equalized(picture()))
 
 
 def features_hog_adaptive(spark: SparkSession, tables: str) -> DataFrame:
-    """Oriented gradients of the locally thresholded outline."""
+    """Gradient directions of the outline that a local threshold finds."""
     return _vectors(spark, tables, features.hog_adaptive(picture()))
 
 
 def features_hog_otsu(spark: SparkSession, tables: str) -> DataFrame:
-    """Oriented gradients of the denoised and globally thresholded outline."""
+    """Gradient directions of the outline that Otsu's threshold finds after denoising."""
     return _vectors(spark, tables, features.hog_otsu(picture()))
 
 
 def features_haralick(spark: SparkSession, tables: str) -> DataFrame:
-    """13 co-occurrence texture statistics per picture and direction."""
+    """Haralick's 13 texture statistics, one row per picture and direction.
+
+    They are null in a direction in which the picture is too thin to have neighbours.
+    """
     directions = F.posexplode(texture.pair_distributions(picture())).alias("direction", "pairs")
     paired = read_usable_pictures(spark, tables).select("image_id", directions)
     return paired.select("image_id", "direction", *texture.haralick(F.col("pairs")))
@@ -122,7 +128,7 @@ def features_haralick_vector(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cooccurrence_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count which of eight grey bands lie next to each other, in four directions."""
+    """How often each two of eight grey bands are neighbours, per picture and direction."""
     counts = F.inline(texture.cooccurrences(picture()))
     return read_usable_pictures(spark, tables).select("image_id", counts)
 
@@ -130,7 +136,7 @@ def cooccurrence_counts(spark: SparkSession, tables: str) -> DataFrame:
 def features_patches(
     spark: SparkSession, tables: str, size: int = 8, count: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Sample square patches from every picture that is large enough, the same on every run."""
+    """Small squares cut from random places of each picture, the same ones on every run."""
     patches = random_patches(picture(), F.col("image_id"), size, count, seed)
     return (
         read_usable_pictures(spark, tables)
@@ -147,7 +153,7 @@ def features_patch_vector(
 
 
 def corner_keypoints(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
-    """Count each picture's corners and give the coordinates of the strongest."""
+    """The number of Harris corners, and row and column of the strongest, padded with -1."""
     found = _fields(spark, tables, keypoints.corners(picture(), count))
     strongest = keypoints.coordinates(F.col("strongest"), count, "int")
     return found.select("image_id", "corners", strongest.alias("keypoints"))
@@ -167,7 +173,7 @@ def features_multiscale_keypoints(spark: SparkSession, tables: str, count: int =
 
 
 def image_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Summarise each picture's grey levels, and count its pixels on either side of the mean."""
+    """Range, mean and deviation of the levels, and the pixels below, at and above the mean."""
     summarised = read_usable_pictures(spark, tables).select(
         "image_id",
         F.array_min("gray").alias("min_level"),
@@ -178,18 +184,18 @@ def image_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def otsu_threshold(spark: SparkSession, tables: str) -> DataFrame:
-    """Find each picture's best global threshold between object and ground."""
+    """The level that best separates a picture's dark from its bright pixels."""
     return _fields(spark, tables, otsu_split(picture()))
 
 
 def bilateral_denoise(spark: SparkSession, tables: str) -> DataFrame:
-    """Smooth the noise in each picture while keeping its edges."""
+    """Each picture with its noise averaged away, but not across edges."""
     denoised = vector(denoise(picture())).alias("denoised")
     return read_usable_pictures(spark, tables).select("image_id", "height", "width", denoised)
 
 
 def component_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the bright areas (joined by sides) and dark objects (by corners too) per picture."""
+    """The number of bright areas (joined by sides) and dark objects (by corners too)."""
     return read_usable_pictures(spark, tables).select(
         "image_id",
         regions.count_components(above_mean(picture()), diagonal=False).alias("bright_components"),
@@ -198,7 +204,7 @@ def component_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dilate_foreground(spark: SparkSession, tables: str) -> DataFrame:
-    """Grow the dark foreground by a 4x4 block, to bridge small gaps."""
+    """The dark pixels widened by a 4x4 block, so that broken limbs join their body."""
     grown = read_usable_pictures(spark, tables).select(
         "image_id",
         morphology.mask_area(foreground(picture())).alias("foreground_pixels"),
@@ -208,25 +214,25 @@ def dilate_foreground(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def open_foreground(spark: SparkSession, tables: str, radius: int = 4) -> DataFrame:
-    """Remove specks and thin limbs from the dark foreground by opening it with a disc."""
+    """The dark pixels that a disc fits over, which leaves bodies and drops specks and limbs."""
     opened = morphology.open_with_disc(foreground(picture()), radius)
     return _fields(spark, tables, morphology.counted_mask(opened))
 
 
 def granulometry(spark: SparkSession, tables: str) -> DataFrame:
-    """The size spectrum of the dark shapes: the area left by discs of radius 1, 3, 5 and so on."""
+    """The dark area that discs of radius 1, 3, 5 and so on fit over: a profile of thickness."""
     areas = F.posexplode(morphology.opened_areas(foreground(picture()))).alias("step", "area")
     opened = read_usable_pictures(spark, tables).select("image_id", areas)
     return opened.select("image_id", (2 * F.col("step") + 1).alias("radius"), "area")
 
 
 def distance_map(spark: SparkSession, tables: str) -> DataFrame:
-    """Each object pixel's distance to the background, and the ridge of thickest points."""
+    """How deep each dark pixel lies inside its object; null for a picture without ground."""
     return _fields(spark, tables, morphology.distance_summary(foreground(picture())))
 
 
 def label_regions(spark: SparkSession, tables: str) -> DataFrame:
-    """Segment each picture into dark regions, joining pieces that lie close together."""
+    """A map that numbers the dark regions; pieces within a few pixels count as one."""
     maps = _fields(spark, tables, regions.region_map(foreground(picture())))
     return maps.select(
         "image_id", F.array_max("pixels").alias("regions"), F.col("pixels").alias("label_map")
@@ -234,7 +240,7 @@ def label_regions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def region_properties(spark: SparkSession, tables: str) -> DataFrame:
-    """Area, filled area and axis lengths of every region."""
+    """One row per dark region, with its size before and after filling holes, and its axes."""
     images = read_usable_pictures(spark, tables)
     each = images.select("image_id", F.explode(regions.dark_regions(picture())).alias("region"))
     major, minor = regions.axis_lengths(F.col("region"))
@@ -249,40 +255,40 @@ def region_properties(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def largest_region(spark: SparkSession, tables: str) -> DataFrame:
-    """Each picture's main object: the region with the largest filled area."""
+    """Size and bounds of the organism, taken to be the region with the most filled area."""
     fields = ("region_no", "area", "filled_area", "min_row", "min_col", "max_row", "max_col")
     return _main_objects(spark, tables).select("image_id", *[f"main.{name}" for name in fields])
 
 
 def axis_ratio(spark: SparkSession, tables: str) -> DataFrame:
-    """How elongated each picture's main object is, from 0 for a line to 1 for a disc."""
+    """The organism's minor axis over its major one: 0 for a line, 1 for a disc."""
     ratio = regions.elongation_ratio(F.col("main"))
     return _main_objects(spark, tables).select("image_id", ratio.alias("ratio"))
 
 
 def pixel_graph_affinity(spark: SparkSession, tables: str) -> DataFrame:
-    """The resized picture as a graph whose affinities fall with the gradient."""
+    """How alike each resized pixel and its neighbours are: the graph that segments cut."""
     return _fields(spark, tables, affinities(resize(picture())))
 
 
 def graph_diffusion_segments(spark: SparkSession, tables: str) -> DataFrame:
-    """Split each resized picture in two after spreading its levels over its graph."""
+    """A dark (0) and a bright (1) segment, after smoothing along the pixel graph."""
     split = _fields(spark, tables, segmentation.diffusion_segments(resize(picture())))
     return split.select("image_id", F.col("pixels").alias("segments"))
 
 
 def class_mean_image(spark: SparkSession, tables: str) -> DataFrame:
-    """Average the resized pictures of each class into one prototype."""
+    """What each class looks like on average, as a 64x64 picture from 0 to 1."""
     return profiles.class_prototypes(read_usable_pictures(spark, tables))
 
 
 def class_shape_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare the classes by elongation, size and fragmentation of their objects."""
+    """Per class, how slender and how large its organisms are, and in how many pieces."""
     return profiles.class_shapes(read_usable_pictures(spark, tables))
 
 
 def image_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Profile picture sizes per class, to choose the common size to rescale to."""
+    """Side lengths per class and overall (``*``), which show how much resizing loses."""
     return profiles.size_quantiles(read_table(spark, tables, "gray_images").where(is_usable()))
 
 
@@ -292,7 +298,10 @@ def build_feature_sets(
     names: Sequence[str] = ("resize", "sobel", "equalize", "multi", "hog_equalized"),
     output: str | None = None,
 ) -> DataFrame:
-    """Store several feature sets in one job, and describe each vector as it was stored."""
+    """Store the named feature sets from one scan; returns length, sum and maximum per vector.
+
+    Each set can be read or replaced on its own. Unknown names are refused before any work starts.
+    """
     output = output or storage.run_folder(spark, "feature-sets")
     store_feature_sets(read_spread(spark, tables, "gray_images"), names, output)
     return read_feature_sets(spark, output, names).select(
@@ -312,7 +321,10 @@ def compare_feature_sets(
     seed: int = 0,
     output: str | None = None,
 ) -> DataFrame:
-    """Find which feature set classifies best, by fitting the same kind of model to each."""
+    """Holdout log loss and accuracy of one linear model per feature set.
+
+    ``baseline_log_loss`` is what predicting the class shares would score, so a set has to beat it.
+    """
     output = output or storage.run_folder(spark, "feature-comparison")
     return compare_sets(read_spread(spark, tables, "gray_images"), names, output, seed)
 

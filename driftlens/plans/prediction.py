@@ -33,14 +33,14 @@ def predict_submission(spark: SparkSession, tables: str, output: str | None = No
 
 
 def predict_rotation_average(spark: SparkSession, tables: str) -> DataFrame:
-    """Steady the test predictions by averaging over the three orientations used in training."""
+    """Probabilities averaged over the training angles, which depend less on orientation."""
     averaged = Scorer.load(spark, tables).probabilities_over_turns("features")
     samples = read_test_samples(spark, tables)
     return samples.select("line_id", "image", averaged.alias("probabilities"))
 
 
 def classify_images_top5(spark: SparkSession, tables: str, count: int = 5) -> DataFrame:
-    """Classify decoded pictures in one pass, from pixels to their likeliest class names."""
+    """The likeliest classes of each decoded picture, with no feature file in between."""
     probabilities = Scorer.load(spark, tables).probabilities(features.edges(picture()))
     guesses = F.posexplode(likeliest_labels(probabilities, count)).alias("place", "guess")
     ranked = (
@@ -53,26 +53,29 @@ def classify_images_top5(spark: SparkSession, tables: str, count: int = 5) -> Da
 
 
 def conv_pool_maps(spark: SparkSession, tables: str) -> DataFrame:
-    """The last convolution block's 128x7x7 feature maps for every test picture."""
+    """What the last convolution block makes of each test picture: 128 maps of 7x7."""
     maps = _layer_outputs(spark, tables, "conv3").drop("image")
     return maps.withColumnsRenamed({"values": "maps", "norm": "maps_norm"})
 
 
 def network_embeddings(spark: SparkSession, tables: str) -> DataFrame:
-    """Each test picture's last hidden vector, for use by other models."""
+    """The 1024 values that the output layer sees, a compact description of each picture."""
     embeddings = _layer_outputs(spark, tables, "hidden5")
     return embeddings.withColumnsRenamed({"values": "embedding", "norm": "embedding_norm"})
 
 
 def saved_network_log_loss(spark: SparkSession, tables: str) -> DataFrame:
-    """Evaluate the saved network on the labelled CSV, per label and overall."""
+    """The model's mean log loss on the training lines, per label and under -1 for all."""
     probabilities = Scorer.load(spark, tables).probabilities("features")
     scored = read_training_samples(spark, tables).withColumn("probabilities", probabilities)
     return metrics.log_loss_by_label(scored)
 
 
 def network_gradient(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store the saved network's loss gradient over the training CSV; returns its norm per unit."""
+    """Store the gradient of the mean loss, shaped like the weights; returns its unit norms.
+
+    A norm of 0 reveals a unit that no training line activates.
+    """
     output = output or storage.run_folder(spark, "gradient")
     model = load_model(spark, tables)
     gradient = mean_gradient(read_training_samples(spark, tables), model)

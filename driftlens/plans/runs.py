@@ -12,50 +12,50 @@ from driftlens.sources.tables import read_table
 
 
 def resolve_run_settings(spark: SparkSession, tables: str) -> DataFrame:
-    """Validate each run's settings and resolve its input files, output folders and seed."""
+    """Whether each run's settings are valid, and if so its files, folders and seed."""
     return resolve_settings(read_table(spark, tables, "run_settings"))
 
 
 def epoch_schedule(spark: SparkSession, tables: str) -> DataFrame:
-    """The learning rate and momentum in force in every logged epoch."""
+    """The learning rate and momentum that each logged epoch ran with."""
     return history.scheduled_rates(read_table(spark, tables, "train_history"))
 
 
 def running_best_loss(spark: SparkSession, tables: str) -> DataFrame:
-    """Trace each run's best validation loss so far, and how long it has stood."""
+    """For every logged epoch, the best one until then and the wait since."""
     traced = history.running_best(read_table(spark, tables, "train_history")).drop("epochs_so_far")
     return traced.withColumn("epochs_since_best", F.col("epoch") - F.col("best_epoch"))
 
 
 def early_stopping(spark: SparkSession, tables: str) -> DataFrame:
-    """Where early stopping ends each run, which epoch it keeps and how many it saves."""
+    """The epoch at which each run should have stopped, its best one, and the epochs wasted."""
     return history.stopping_verdicts(read_table(spark, tables, "train_history")).drop("last_epoch")
 
 
 def select_best_runs(spark: SparkSession, tables: str) -> DataFrame:
-    """The model to predict with: per training file, the run with the lowest early-stopped loss."""
+    """Per training file, the valid run with the lowest loss under early stopping."""
     return history.best_runs(early_stopping(spark, tables), resolve_run_settings(spark, tables))
 
 
 def log_loss_by_run(spark: SparkSession, tables: str) -> DataFrame:
-    """Score each run's holdout predictions by log loss and accuracy."""
+    """Log loss and accuracy of each run's holdout, and how many rows could not be judged."""
     return metrics.quality_by_run(_scores(spark, tables))
 
 
 def log_loss_by_class(spark: SparkSession, tables: str) -> DataFrame:
-    """Show which classes cost each run the most log loss."""
+    """Log loss and recall per run and true class, to see where a model is weak."""
     return metrics.quality_by_class(_scores(spark, tables), read_classes(spark, tables))
 
 
 def confusion_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count which classes each run mistakes for which."""
+    """How often each true class is predicted as each class, per run."""
     return metrics.confusions(_scores(spark, tables), read_classes(spark, tables))
 
 
 def write_submission_lines(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Write each run's stored probabilities as a submission CSV, and return its lines."""
+    """Write one submission folder per run from stored probabilities; returns the lines."""
     names = catalog.class_names(read_classes(spark, tables))
     output = output or storage.run_folder(spark, "submissions")
     return submit_stored_scores(_scores(spark, tables), names, output)

@@ -8,6 +8,8 @@ import pytest
 
 from driftlens import cli
 from driftlens.jobs import chain
+from driftlens.learning.model import Model, save_model
+from driftlens.learning.network import linear_network
 from driftlens.learning.recipe import Recipe
 from driftlens.plans.index import all_queries
 from driftlens.sources import folders
@@ -89,6 +91,15 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_tables, tmp_path, cap
     assert (tmp_path / "decode_images" / "pictures.parquet" / "status=undecodable").is_dir()
 
 
+def test_queries_take_their_parameters_as_json(spark, awkward_tables, tmp_path):
+    command = ["query", "corner_keypoints", "--tables", awkward_tables, "--output", str(tmp_path)]
+    with pytest.raises(SystemExit, match="takes .*count"):
+        cli.main([*command, "--parameters", '{"radius": 2}'])
+    cli.main([*command, "--parameters", '{"count": 2}'])
+    stored = rows_of(spark.read.parquet(str(tmp_path / "corner_keypoints.parquet")))
+    assert {len(row["keypoints"]) for row in stored} == {4}
+
+
 def test_chain_keeps_finished_stages_and_redoes_the_rest(
     spark, awkward_tables, tmp_path, monkeypatch
 ):
@@ -127,3 +138,10 @@ def test_chain_keeps_finished_stages_and_redoes_the_rest(
         for path, row in found.items()
         if row["label"] is None
     )
+
+    # Another job replaces the model. The chain makes its own again, and a submission to match.
+    before, other = written(), linear_network()
+    save_model(spark, Model(other, np.zeros(other.size)), str(tmp_path / "model"))
+    chain.run_chain(*inputs, settings_file, recipe)
+    remade = {path.relative_to(tmp_path).parts[0] for path in written().keys() - before.keys()}
+    assert remade == {"model", "submission"}
