@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftlens.constants import FEATURE_COUNT, SIDE, WHITE
 from driftlens.functions import keypoints, morphology, segmentation, texture, thinning
 from driftlens.functions.filters import denoise, edge_strength, gradient_magnitude, local_entropy
-from driftlens.functions.patches import random_patches
+from driftlens.functions.patches import patch_corners, patch_pixels
 from driftlens.functions.regions import count_components
 from driftlens.functions.resample import resize, whole_levels
 from driftlens.functions.steps import vector
@@ -125,15 +125,20 @@ def haralick(image: Column) -> Column:
 
 
 def patches(image: Column, size: int = 8, count: int = 10, seed: int = 0) -> Column:
-    """The levels of random patches, one after another; zeros stand in for those that do not fit."""
+    """The levels of random patches, one after another; zeros stand in for those that do not fit.
 
-    def sample(one: Column) -> Column:
-        drawn = random_patches(one, F.xxhash64(one["pixels"]), size, count, seed)
-        levels = F.flatten(drawn["pixels"]).cast("array<float>")
+    The draw depends on the seed and the pixels alone, so equal pictures give equal vectors.
+    """
+
+    def sample(one: Column, key: Column) -> Column:
+        pixels, width = one["pixels"], one["width"]
+        corners = patch_corners(key, one["height"], width, size, count, seed)
+        squares = F.transform(corners, lambda corner: patch_pixels(pixels, width, corner, size))
+        levels = F.coalesce(F.flatten(squares), F.array())
         return F.when(one.isNotNull(), padded_to(levels, count * size * size))
 
     # The picture may come from a Python step, which a lambda can receive but not contain.
-    return F.transform(F.array(image), sample)[0]
+    return F.zip_with(F.array(image), F.array(F.xxhash64(image["pixels"])), sample)[0]
 
 
 def keypoint_coordinates(image: Column, count: int = 10) -> Column:

@@ -1,5 +1,7 @@
 """Filters that replace each pixel by a figure of its neighbourhood."""
 
+from functools import lru_cache
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -29,6 +31,22 @@ def gradient_magnitude(pixels: np.ndarray) -> np.ndarray:
     return np.sqrt(across * across + down * down)
 
 
+def gaussian_means(pixels: np.ndarray, sigma: float) -> np.ndarray:
+    """Each pixel's surroundings, weighted by a Gaussian; the picture is mirrored at its borders."""
+    means = pixels.astype(np.float64)
+    # Each pass works down the columns and transposes, so two of them cover both axes.
+    for length in pixels.shape:
+        sources, weights = _mirrored_gaussian(length, sigma)
+        means = (sliding_window_view(means.take(sources, axis=0), len(weights), 0) @ weights).T
+    return means
+
+
+@per_picture(REAL)
+def blur(pixels: np.ndarray, sigma: float) -> np.ndarray:
+    """Gaussian smoothing, which removes the detail that a smaller copy could not hold."""
+    return gaussian_means(pixels, sigma) if sigma else pixels
+
+
 @per_picture(REAL)
 def denoise(levels: np.ndarray, reach: int = 2, spatial_sigma: float = 1.0) -> np.ndarray:
     """Bilateral filter: a window mean that favours near pixels of a similar level.
@@ -80,3 +98,11 @@ def local_entropy(levels: np.ndarray, radius: int = 5) -> np.ndarray:
     inside = size - outside
     entropy = (n_log_n[inside] - np.add.reduceat(n_log_n.take(bars), firsts)) / inside
     return entropy.reshape(levels.shape)
+
+
+@lru_cache(maxsize=1024)
+def _mirrored_gaussian(length: int, sigma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Source indices of an axis mirrored four sigmas beyond both ends, and the window weights."""
+    reach = int(4 * sigma + 0.5)
+    weights = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * sigma**2))
+    return np.pad(np.arange(length), reach, "symmetric"), weights / weights.sum()

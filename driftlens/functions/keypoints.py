@@ -1,5 +1,6 @@
 """Corners and oriented keypoints."""
 
+import math
 from functools import cache
 
 import numpy as np
@@ -8,9 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftlens.constants import WHITE
+from driftlens.functions.filters import blur
 from driftlens.functions.grid import disc, framed, over_window, peaks, sobel_sums
 from driftlens.functions.resample import shrink
 from driftlens.functions.steps import per_picture
+from driftlens.functions.vectors import padded_to
 
 # The corner response is det - trace² / 100; a keypoint needs an arc of four pixels that all
 # differ from it, the same way, by more than 0.00001 of the grey range.
@@ -20,6 +23,8 @@ _ARC_CONTRAST = 0.00001 * WHITE
 
 _ARC_RADIUS = 3
 _ORIENTATION_RADIUS = 7
+# The blur, in its own pixels, that the original is taken to have and each smaller copy is given.
+_BLUR = 0.6
 
 
 @per_picture("struct<corners:int, strongest:array<struct<row:int, col:int>>>")
@@ -57,11 +62,13 @@ def multiscale_keypoints(image: Column, count: int, scales: int = 8, step: float
     """
 
     def at_scale(level: int) -> Column:
+        scale = step**level
+        smaller = shrink(blur(image, _BLUR * math.sqrt(scale**2 - 1)), scale)
         return F.transform(
-            oriented_keypoints(shrink(image, step**level), count),
+            oriented_keypoints(smaller, count),
             lambda point: F.struct(
                 (-point["strength"]).alias("weakness"),
-                F.lit(step**level).alias("scale"),
+                F.lit(scale).alias("scale"),
                 (point["down"] * image["height"] - 0.5).alias("row"),
                 (point["across"] * image["width"] - 0.5).alias("col"),
                 point["angle"].alias("angle"),
@@ -74,8 +81,7 @@ def multiscale_keypoints(image: Column, count: int, scales: int = 8, step: float
 def coordinates(points: Column, count: int, kind: str) -> Column:
     """Row and column of each point in turn, filled up with -1 to ``count`` points."""
     pairs = F.flatten(F.transform(points, lambda point: F.array(point["row"], point["col"])))
-    filler = F.array_repeat(F.lit(-1).cast(kind), 2 * count)
-    return F.slice(F.concat(pairs.cast(f"array<{kind}>"), filler), 1, 2 * count)
+    return padded_to(pairs, 2 * count, filler=-1, kind=kind)
 
 
 def _ranked_corners(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,13 +21,13 @@ def picture(height: Side = "height", width: Side = "width", pixels: str = "gray"
 
 def is_usable(height: Side = "height", width: Side = "width", pixels: str = "gray") -> Column:
     """True if both sides are positive and every pixel they call for is there and from 0 to 255."""
-    sides, length, levels = _checks(height, width, pixels).values()
+    sides, length, levels = _conditions(height, width, pixels).values()
     return sides & length & levels
 
 
 def defect(height: Side = "height", width: Side = "width", pixels: str = "gray") -> Column:
     """The first reason why a picture is not usable, or null if it is."""
-    checks = _checks(height, width, pixels)
+    checks = _conditions(height, width, pixels)
     return F.coalesce(*[F.when(~ok.eqNullSafe(True), reason) for reason, ok in checks.items()])
 
 
@@ -35,7 +35,7 @@ def _length(side: Side) -> Column:
     return F.col(side) if isinstance(side, str) else F.lit(side)
 
 
-def _checks(height: Side, width: Side, pixels: str) -> dict[str, Column]:
+def _conditions(height: Side, width: Side, pixels: str) -> dict[str, Column]:
     rows, columns = _length(height), _length(width)
     return {
         "bad_size": (rows >= 1) & (columns >= 1),

@@ -1,12 +1,11 @@
 """Grey-level statistics, and the thresholds that split a picture into object and ground."""
 
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from driftlens.constants import WHITE
+from driftlens.functions.filters import gaussian_means
 from driftlens.functions.steps import LEVELS, MASK, per_picture
 
 
@@ -71,11 +70,7 @@ def above_otsu(levels: np.ndarray) -> np.ndarray:
 @per_picture(MASK)
 def above_local_mean(pixels: np.ndarray, block_size: int, offset: float = 5) -> np.ndarray:
     """The pixels above their Gaussian-weighted surroundings less ``offset``; borders mirror."""
-    local = pixels.astype(np.float64)
-    for length in pixels.shape:
-        sources, weights = _mirrored_gaussian(length, (block_size - 1) / 6)
-        local = (sliding_window_view(local.take(sources, axis=0), len(weights), 0) @ weights).T
-    return pixels > local - offset
+    return pixels > gaussian_means(pixels, sigma=(block_size - 1) / 6) - offset
 
 
 def _otsu_level(levels: np.ndarray) -> int:
@@ -90,11 +85,3 @@ def _otsu_level(levels: np.ndarray) -> int:
     # Floats find the contenders; fractions decide among them, so exact ties go to the lowest.
     close = np.flatnonzero(scores >= scores.max() * (1 - 1e-12))
     return present[max(close, key=lambda i: Fraction(int(gaps[i]) ** 2, int(pairs[i])))]
-
-
-@lru_cache(maxsize=1024)
-def _mirrored_gaussian(length: int, sigma: float) -> tuple[np.ndarray, np.ndarray]:
-    """Source indices of an axis mirrored four sigmas beyond both ends, and the window weights."""
-    reach = int(4 * sigma + 0.5)
-    weights = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * sigma**2))
-    return np.pad(np.arange(length), reach, "symmetric"), weights / weights.sum()

@@ -29,9 +29,10 @@ def all_between(values: Column, low: int, high: int) -> Column:
     return (F.array_min(values) >= low) & (F.array_max(values) <= high) & no_nulls
 
 
-def padded_to(features: Column, length: int) -> Column:
-    """Append zeros to a feature vector that is shorter than ``length``."""
-    return F.concat(features, F.array_repeat(F.lit(0).cast("float"), length - F.size(features)))
+def padded_to(values: Column, length: int, filler: int = 0, kind: str = "float") -> Column:
+    """A vector of at most ``length`` values as an array of ``kind``, filled up to that length."""
+    parts = values, F.array_repeat(F.lit(filler), length)
+    return F.slice(F.concat(*[part.cast(f"array<{kind}>") for part in parts]), 1, length)
 
 
 def as_matrix(features: Column, side: int = SIDE) -> Column:

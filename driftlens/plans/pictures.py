@@ -12,7 +12,7 @@ from driftlens import storage
 from driftlens.functions import features, keypoints, morphology, regions, segmentation, texture
 from driftlens.functions.filters import denoise
 from driftlens.functions.graph import affinities
-from driftlens.functions.patches import random_patches
+from driftlens.functions.patches import patch_corners, patch_pixels
 from driftlens.functions.picture import is_usable, picture
 from driftlens.functions.resample import resize
 from driftlens.functions.steps import vector
@@ -137,12 +137,12 @@ def features_patches(
     spark: SparkSession, tables: str, size: int = 8, count: int = 10, seed: int = 0
 ) -> DataFrame:
     """Small squares cut from random places of each picture, the same ones on every run."""
-    patches = random_patches(picture(), F.col("image_id"), size, count, seed)
-    return (
-        read_usable_pictures(spark, tables)
-        .select("image_id", F.posexplode(patches).alias("patch_no", "patch"))
-        .select("image_id", "patch_no", "patch.*")
-    )
+    images, width = read_usable_pictures(spark, tables), F.col("width")
+    corners = patch_corners(F.col("image_id"), F.col("height"), width, size, count, seed)
+    # Cutting after the explosion keeps it in generated code, which is twice as fast as a lambda.
+    placed = images.select("*", F.posexplode(corners).alias("patch_no", "corner"))
+    pixels = patch_pixels(F.col("gray"), width, F.col("corner"), size)
+    return placed.select("image_id", "patch_no", "corner.*", pixels.alias("pixels"))
 
 
 def features_patch_vector(

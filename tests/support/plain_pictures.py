@@ -75,14 +75,18 @@ def dark(picture):
     return picture * picture.size <= picture.sum()
 
 
-def adaptive(picture, sigma, reach):
+def blur(picture, sigma, reach):
     padded = np.pad(picture, reach, "symmetric")
     total = weights = 0
     for i, j in product(range(2 * reach + 1), repeat=2):
         weight = math.exp(-((i - reach) ** 2 + (j - reach) ** 2) / (2 * sigma**2))
         total = total + weight * padded[i : i + picture.shape[0], j : j + picture.shape[1]]
         weights += weight
-    return picture > total / weights - 5
+    return total / weights
+
+
+def adaptive(picture, sigma, reach):
+    return picture > blur(picture, sigma, reach) - 5
 
 
 def denoise(picture):

@@ -65,7 +65,9 @@ def plain_keypoints(levels) -> list[tuple]:
     circle += [(-r, -c) for r, c in circle]
     found = []
     for scale in 1.2 ** np.arange(8):
-        small = plain.resize(levels, *(max(1, int(side / scale + 0.5)) for side in levels.shape))
+        sigma = 0.6 * np.sqrt(scale**2 - 1)
+        smooth = plain.blur(levels, sigma, int(4 * sigma + 0.5)) if sigma else levels
+        small = plain.resize(smooth, *(max(1, int(side / scale + 0.5)) for side in levels.shape))
         padded, responses = np.pad(small, 7, "edge"), plain.corner_responses(small)
         for r, c in plain.corners(small):
             contrasts = [padded[r + 7 + dr, c + 7 + dc] - small[r, c] for dr, dc in circle]
@@ -96,6 +98,16 @@ def test_multiscale_keypoints_match_their_plain_version(spark, tmp_path):
     assert len(set(expected[0]["scales"])) > 2 and not expected[-1]["scales"]
 
 
+def test_multiscale_keypoints_lie_at_the_corners_of_a_noisy_square(spark, tmp_path):
+    levels = np.pad(np.full((50, 50), 40), 30, constant_values=200)
+    levels += np.random.default_rng(0).integers(-30, 31, levels.shape)
+    [found] = rows_of(pictures.features_multiscale_keypoints(spark, as_table(tmp_path, [levels])))
+    corners = np.array([(row, col) for row in (29.5, 79.5) for col in (29.5, 79.5)])
+    distances = np.linalg.norm(np.reshape(found["features"], (10, 1, 2)) - corners, axis=2)
+    assert (distances.min(axis=1) < 2 * np.array(found["scales"])).all()
+    assert set(distances.argmin(axis=1)) == {0, 1, 2, 3}
+
+
 def test_every_feature_set_has_its_declared_length_and_passes_nulls_on(spark, awkward_tables):
     images = read_table(spark, awkward_tables, "gray_images")
     image = F.when(is_usable(), picture())
