@@ -1,16 +1,21 @@
 """Read picture files from a data folder that holds ``train/<class>/...`` and ``test``."""
 
 import re
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
 from driftlens.functions.decoding import from_spark_image
 from driftlens.functions.paths import DATA_FOLDER, PICTURE_SUFFIX, TRAIN_FOLDER
+from driftlens.functions.udfs import per_batch
 from driftlens.session import attach
 from driftlens.sources.tables import SCHEMAS
 
+_SPLITS = "{train,test}"
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
@@ -25,9 +30,12 @@ def list_training_folder(spark: SparkSession, data_folder: str) -> DataFrame:
 def read_picture_files(spark: SparkSession, data_folder: str) -> DataFrame:
     """The picture files under ``train`` and ``test``, shaped like the table ``image_files``.
 
-    Spark's file listing passes over empty files and names that start with a dot or an underscore.
+    Files of no bytes at all may be left out.
     """
-    return _scan(spark, data_folder, "binaryFile").select(
+    files = _scan(spark, data_folder, "binaryFile")
+    if (unlisted := _read_unlisted(spark, data_folder)) is not None:
+        files = files.unionByName(unlisted, allowMissingColumns=True)
+    return files.select(
         "file_path",
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
@@ -37,7 +45,8 @@ def read_picture_files(spark: SparkSession, data_folder: str) -> DataFrame:
 def read_pictures(spark: SparkSession, data_folder: str) -> DataFrame:
     """The same files decoded by Spark's image source, as ``file_path, height, width, gray``.
 
-    It knows every format that Java does, progressive JPEG included, and skips unreadable files.
+    It knows every format that Java does, progressive JPEG included. It skips unreadable files, and
+    names that start with a dot or an underscore.
     """
     images = _scan(spark, data_folder, "image", dropInvalid="true")
     decoded = images.select("file_path", from_spark_image("image").alias("picture"))
@@ -52,11 +61,39 @@ def _scan(spark: SparkSession, data_folder: str, source: str, **options: str) ->
         attach(spark)
         .read.format(source)
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{PICTURE_SUFFIX}", **options)
-        .load(storage.join(data_folder, "{train,test}"))
+        .load(storage.join(data_folder, _SPLITS))
     )
     return files.withColumn("file_path", _relative_path(spark, data_folder))
 
 
+def _read_unlisted(spark: SparkSession, data_folder: str) -> DataFrame | None:
+    """Pictures such as ``_DSC0001.jpg``, which Spark will not scan. The tasks open them instead."""
+    root = storage.full_path(spark, data_folder).rstrip("/")
+    found = [
+        (DATA_FOLDER + path.removeprefix(root), re.sub(_SCHEME_AND_HOST, "", path), modified)
+        for path, modified in storage.unlisted_files(spark, storage.join(root, _SPLITS))
+        if path.endswith(PICTURE_SUFFIX)
+    ]
+    if not found:
+        return None
+    scheme, host = urlsplit(root)[:2]
+
+    @per_batch("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        file_system, top = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
+        contents = []
+        for path in paths.to_pylist():
+            with file_system.open_input_file(top.rstrip("/") + path) as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    return spark.createDataFrame(found, "file_path string, path string, modified bigint").select(
+        "file_path",
+        F.timestamp_millis("modified").alias("modificationTime"),
+        content("path").alias("content"),
+    )
+
+
 def _require_all_names(spark: SparkSession, data_folder: str) -> None:
     if not storage.sees_all_names(spark, data_folder):
         raise RuntimeError(

@@ -129,14 +129,25 @@ def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]
 
 def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
     """Path and size of a file, or of those under a folder but for markers. The listing is lazy."""
-    file_system, location = _locate(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        file = files.next()
+    for file in _files_under(*_locate(spark, path)):
         if not file.getPath().getName().startswith(("_", ".")):
             yield file.getPath().toString(), file.getLen()
 
 
+def unlisted_files(spark: SparkSession, folders: str) -> Iterator[tuple[str, int]]:
+    """Path and modification time, in milliseconds, of the files that Spark's scans pass over.
+
+    Those are all whose own name, or that of a folder between them and the pattern ``folders``,
+    starts with a dot or an underscore.
+    """
+    file_system, level = _locate(spark, folders)
+    while file_system.globStatus(level):
+        for entry in file_system.globStatus(level.suffix("/[._]*")):
+            for file in _files_under(file_system, entry.getPath()):
+                yield file.getPath().toString(), file.getModificationTime()
+        level = level.suffix("/[^._]*")
+
+
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
     """The number of pieces that a scan can split the file into. Only its footer is read."""
     file_system, location = _locate(spark, parquet_file)
@@ -180,3 +191,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
+
+
+def _files_under(file_system: JavaObject, location: JavaObject) -> Iterator[JavaObject]:
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next()

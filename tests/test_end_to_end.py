@@ -1,6 +1,8 @@
 """From a folder of picture files to a submission, through the command line and the chained job."""
 
 import json
+import os
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +39,7 @@ def data_folder(tmp_path_factory) -> Path:
         "train/notes.txt": b"",
         "train/narrow.old/1.jpg": striped(1, 0),
         "test/bad.jpg": b"?",
+        "test/_raw/deep/1.jpg": striped(0, 1),
     }
     for kind, name in enumerate(STRIPES):
         contents |= {f"train/{name}/{i}.jpg": striped(kind, i) for i in range(0, 20, 2)}
@@ -48,6 +51,18 @@ def data_folder(tmp_path_factory) -> Path:
     return folder
 
 
+def test_names_that_spark_will_not_scan_are_read_too(spark, tmp_path):
+    names = ["train/a/1.jpg", "train/a/_DSC 1%.jpg", "train/a/b/c/.é.jpg", "train/_b/_c/_2.jpg"]
+    names += ["train/_b/3.jpg", "test/_4.jpg", "test/_notes.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(name.encode())
+        os.utime(tmp_path / name, (0, 86_400))
+    assert tuples_of(folders.read_picture_files(spark, str(tmp_path))) == sorted(
+        (f"data/{name}", datetime(1970, 1, 2), name.encode()) for name in names[:-1]
+    )
+
+
 def test_folders_are_read_like_the_tables(spark, data_folder):
     files = folders.read_picture_files(spark, str(data_folder))
     assert tuples_of(files.drop("modified_at")) == sorted(
@@ -59,6 +74,17 @@ def test_folders_are_read_like_the_tables(spark, data_folder):
     )
 
 
+@pytest.mark.parametrize("read", [folders.list_training_folder, folders.read_picture_files])
+def test_a_locale_that_would_hide_names_is_refused(spark, data_folder, read):
+    system = spark._jvm.System
+    actual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="UTF-8 locale"):
+            read(spark, str(data_folder))
+    finally:
+        system.setProperty("sun.jnu.encoding", actual)
+
+
 def test_commands_one_after_another_classify_unseen_pictures(spark, data_folder, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text(records.settings_text(HOME=f"{tmp_path}/", SUBMISSION_PATH="out/"))

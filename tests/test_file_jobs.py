@@ -2,6 +2,7 @@
 
 import csv
 import io
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,8 @@ from driftlens.jobs.refresh import FeatureTable
 from driftlens.operators import catalog
 from driftlens.plans import files
 from driftlens.plans.inputs import read_classes
-from driftlens.sources.feature_csv import FeatureCsv, read_lines, unescape_name
+from driftlens.sources.class_list import read_class_list, write_class_list
+from driftlens.sources.feature_csv import FeatureCsv, escape_name, read_lines, unescape_name
 from driftlens.sources.tables import SCHEMAS, read_table
 from tests.support import records
 from tests.support.files import (
@@ -101,6 +103,21 @@ def test_test_csv_holds_the_returned_rows(spark, tables, tmp_path):
     assert_same_rows(read_back(spark, tmp_path / "test.csv", labelled=False), prepared, rtol=0)
 
 
+def test_any_name_fits_a_csv_field_and_comes_back(spark):
+    pieces = ["a", ",", "\n", "\r", "%", "2C", "25", "0A"]
+    names = spark.createDataFrame([("".join(parts),) for parts in product(pieces, repeat=4)])
+    escaped = escape_name(names[0])
+    for name, field, restored in names.select(names[0], escaped, unescape_name(escaped)).collect():
+        assert restored == name and not set(field) & set(",\n\r")
+
+
+def test_class_list_keeps_awkward_names(spark, tmp_path):
+    classes = list(enumerate([" padded ", 'a, "b"', "back\\slash", "line\nbreak", "#1", "ébène"]))
+    path = str(tmp_path / "classes.csv")
+    write_class_list(spark.createDataFrame(classes, "label int, class_name string"), path)
+    assert tuples_of(read_class_list(spark, path)) == classes
+
+
 def test_csv_without_pictures_is_just_the_header(spark, empty_tables, tmp_path):
     assert files.prepare_test_features(spark, empty_tables, str(tmp_path)).count() == 0
     assert text_files(tmp_path / "test.csv") == [f"image,{NUMBERS}\n"]
