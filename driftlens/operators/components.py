@@ -17,7 +17,7 @@ EDGES_PER_TASK = 200_000
 def connected_components(
     edges: DataFrame, neighbourhood: Sequence[str], edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """``node, component`` for every node of the string edges ``first, second``.
+    """``node, component`` for every node of the edges ``first, second``.
 
     The ``neighbourhood`` columns must cut the edges into groups of bounded size. Each group is
     solved in its task. What is left are the nodes that occur in several groups: these tie the
@@ -45,7 +45,8 @@ def _solve_groups(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
         leaders = smallest_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
         return pa.table({"member": nodes, "leader": nodes.take(leaders)})
 
-    return edges.groupBy(*groups).applyInArrow(solve, "member string, leader string")
+    node = edges.schema["first"].dataType.simpleString()
+    return edges.groupBy(*groups).applyInArrow(solve, f"member {node}, leader {node}")
 
 
 def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:

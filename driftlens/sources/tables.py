@@ -37,14 +37,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``read_table``, for work that takes much computing per row.
+    """Like ``read_table``, for work that takes much computing per row."""
+    return spread(read_table(spark, folder, name), storage.table_path(folder, name))
+
+
+def spread(rows: DataFrame, table: str) -> DataFrame:
+    """The ``rows`` just read from the path ``table``, in enough partitions to keep the cores busy.
 
     A scan cannot split a row group. So a small table with too few row groups to occupy most cores
     is spread over them by its first column, which is its key. A large table is never shuffled.
     """
-    rows = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if _is_small_and_coarse(spark, storage.table_path(folder, name), row_groups=cores // 2):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _is_small_and_coarse(rows.sparkSession, table, row_groups=cores // 2):
         return rows.repartition(cores, rows.columns[0])
     return rows
 
