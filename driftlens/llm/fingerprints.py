@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from driftlens.functions.udfs import per_batch
 from driftlens.llm.batches import over_texts
 
-WINDOW = 7
+WINDOW = 16
+MULTIPLIER = 0x9E3779B1
 SMALLEST_BLOCK = 3
 FEWEST_CHUNKS, USUAL_CHUNKS, MOST_CHUNKS = 16, 64, 128
 SHARED_LETTERS = 5
@@ -24,10 +25,10 @@ LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 
 def fingerprint(text: Column | str) -> Column:
-    """``block size:signature:signature at twice that size`` over all UTF-8 bytes of a text.
+    """``block size:signature:signature at twice that size:checksum`` of a text's UTF-8 bytes.
 
-    The block size grows with the text, so a signature has at most ``MOST_CHUNKS`` letters. Equal
-    texts have equal fingerprints, and that of a null or empty text is ``3::``.
+    The block size grows with the text, so at most ``MOST_CHUNKS`` letters cover all of it evenly.
+    Equal texts have equal fingerprints, and that of a null or empty text is ``3:::00000000``.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -46,26 +47,32 @@ def likeness(first: pa.Array, second: pa.Array) -> pa.Array:
 def fingerprint_of(content: bytes) -> str:
     rolling = rolling_hashes(content)
 
-    def chunk_ends(block: int) -> list[int]:
-        return (np.flatnonzero(rolling % block == block - 1)[: MOST_CHUNKS - 1] + 1).tolist()
+    def chunks(block: int) -> int:
+        return np.count_nonzero(rolling < 2**32 // block) + 1
+
+    def signature(block: int) -> str:
+        ends = (np.flatnonzero(rolling < 2**32 // block) + 1).tolist()
+        sums = [zlib.crc32(content[a:b]) for a, b in pairwise([0, *ends, len(content)]) if a < b]
+        return "".join([LETTERS[checksum % len(LETTERS)] for checksum in sums])
 
     block = SMALLEST_BLOCK
     while block * USUAL_CHUNKS < len(content):
         block *= 2
-    while len(ends := chunk_ends(block)) < FEWEST_CHUNKS and block > SMALLEST_BLOCK:
+    while chunks(block) < FEWEST_CHUNKS and block > SMALLEST_BLOCK:
         block //= 2
-    return f"{block}:{_signature(content, ends)}:{_signature(content, chunk_ends(2 * block))}"
+    while chunks(block) > MOST_CHUNKS:
+        block *= 2
+    return f"{block}:{signature(block)}:{signature(2 * block)}:{zlib.crc32(content):08x}"
 
 
 def rolling_hashes(content: bytes) -> np.ndarray:
-    """At each byte, a 32-bit hash of the last ``WINDOW``: a weighted sum plus a shifted XOR."""
-    padded = np.frombuffer(bytes(WINDOW) + content, np.uint8).astype(np.uint32)
-    weighted, shifted = np.zeros((2, len(content)), np.uint32)
-    for age in range(WINDOW):
-        earlier = padded[WINDOW - age : len(padded) - age]
-        weighted += earlier * (WINDOW + 1 - age)
-        shifted ^= earlier << 5 * age
-    return weighted + shifted
+    """At each byte, a polynomial hash of the last ``WINDOW``, built by doubling its reach."""
+    hashes = (np.frombuffer(content, np.uint8) + np.uint32(1)) * np.uint32(MULTIPLIER)
+    reach = 1
+    while reach < WINDOW:
+        hashes[reach:] += hashes[:-reach] * np.uint32(pow(MULTIPLIER, reach, 2**32))
+        reach *= 2
+    return hashes
 
 
 def likeness_of(first: str, second: str) -> float:
@@ -98,12 +105,6 @@ def edit_distance(one: str, other: str) -> int:
     return 2 * row.bit_count() + len(other) - len(one)
 
 
-def _signature(content: bytes, ends: list[int]) -> str:
-    """One letter per chunk. The last chunk is all that follows the given ends."""
-    chunks = pairwise([0, *ends, len(content)])
-    return "".join([LETTERS[zlib.crc32(content[a:b]) % len(LETTERS)] for a, b in chunks if a < b])
-
-
 def _by_block_size(fingerprint: str) -> dict[int, str]:
-    block, fine, coarse = fingerprint.split(":")
+    block, fine, coarse, _ = fingerprint.split(":")
     return {int(block): fine, 2 * int(block): coarse}
