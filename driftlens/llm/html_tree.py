@@ -48,9 +48,13 @@ class Element:
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, and how many of its characters lie in links."""
+    """Text between two block boundaries, and how many of its characters lie in links.
+
+    If a single inline element holds all of it, that is the ``holder``; else the block's own.
+    """
 
     element: Element
+    holder: Element
     text: str
     linked: int
 
@@ -72,7 +76,7 @@ class _Reader(HTMLParser):
         self._current = Element("")
         self._current.block = self._current.item = self._current
         self.elements, self.blocks = [self._current], []
-        self._open, self._texts, self._linked = Counter(), [], 0
+        self._open, self._texts, self._holders, self._linked = Counter(), [], set(), 0
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in BLOCK_LEVEL:
@@ -99,6 +103,8 @@ class _Reader(HTMLParser):
     def handle_data(self, text: str) -> None:
         if not self._current.hidden:
             self._texts.append(text)
+            if not text.isspace():
+                self._holders.add(self._current)
             if self._current.in_link:
                 self._linked += len(" ".join(text.split()))
 
@@ -108,8 +114,9 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._current.block, text, self._linked))
-        self._texts, self._linked = [], 0
+            holder = self._holders.pop() if len(self._holders) == 1 else self._current.block
+            self.blocks.append(Block(self._current.block, holder, text, self._linked))
+        self._texts, self._holders, self._linked = [], set(), 0
 
     def _enter(self, element: Element) -> None:
         parent, tag, attributes = element.parent, element.tag, element.attributes

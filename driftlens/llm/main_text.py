@@ -7,6 +7,7 @@ their share of link text. The best container is kept, with the siblings that con
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,6 +38,7 @@ ARTICLE_POINTS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MOST_LINK_TEXT = 0.5
+LONGEST_LABEL = 80
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -59,7 +61,9 @@ def main_text(html: Column | str) -> Column:
 def main_text_of(html: str) -> str:
     elements, blocks = parse(html)
     furniture = _with_descendants(elements, _furniture(elements, blocks))
-    blocks = [block for block in blocks if block.element not in furniture]
+    blocks = [block for block in blocks if block.holder not in furniture]
+    remarks = _with_descendants(elements, _threads(elements, blocks))
+    blocks = [block for block in blocks if block.element not in remarks]
     if not blocks:
         return ""
     page = _Page(elements, blocks)
@@ -82,10 +86,15 @@ class _Page:
         headlines = (one for one in blocks if one.element.tag == "h1" and not one.linked)
         self._headline = _totals(elements, ((one.element, len(one.text)) for one in headlines))
         self._points = Counter()
-        for element, text, _ in blocks:
+        for element, _, text, _ in blocks:
             commas = sum(map(text.count, ",،，、"))
             points = min(len(text) / 25, 1) + commas + min(len(text) / 100, 3)
+            # Plain wrappers around a single block are part of that paragraph.
             container = element.parent if element.tag in PARAGRAPHS else element
+            while container.parent and self._length[container] == len(text):
+                if _is_article(container):
+                    break
+                container = container.parent
             for share, ancestor in zip(ANCESTOR_SHARES, _upwards(container)):
                 self._points[ancestor] += share * points
 
@@ -124,7 +133,7 @@ class _Page:
             return is_strong and is_alike
         is_text = sibling.tag in PARAGRAPHS or sibling.tag in TEXT_GROUPS
         if best.parent.tag in ("", "body"):
-            is_text = is_text and self._length[sibling] > 80
+            is_text = is_text and self._length[sibling] > LONGEST_LABEL
         return is_strong or is_text or (is_alike and look is not None)
 
     def is_link_list(self, element: Element) -> bool:
@@ -142,6 +151,8 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> Iterator[Element
     around_article = _totals(elements, ((one, 1) for one in articles))
     for element in elements:
         words = FURNITURE_WORDS.intersection(_name_words(element))
+        if element.tag in HEADINGS:
+            words -= {"header"}
         if element.tag in ("html", "body") or not (words or element.tag in FURNITURE_TAGS):
             continue
         may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
@@ -152,6 +163,30 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> Iterator[Element
             yield element
 
 
+def _threads(elements: list[Element], blocks: list[Block]) -> Iterator[Element]:
+    """Reader comments that no name gives away: a list of signed posts after the page's prose.
+
+    A post begins with a short label that is no heading. A list among paragraphs is part of them.
+    """
+    first, counts = {}, _totals(elements, ((block.element, 1) for block in blocks))
+    for number, block in enumerate(blocks):
+        for ancestor in takewhile(lambda one: one not in first, _upwards(block.element)):
+            first[ancestor] = number
+    prose = [n for n, block in enumerate(blocks) if len(block.text) - block.linked > LONGEST_LABEL]
+    in_prose = {blocks[n].element.parent for n in prose if blocks[n].element.tag == "p"}
+    posts, posted = Counter(), Counter()
+    for element, number in first.items():
+        label = blocks[number]
+        is_signed = len(label.text) <= LONGEST_LABEL and label.element.tag not in PARAGRAPHS
+        if is_signed and counts[element] > 1 and element.tag in ("article", "div", "li"):
+            posts[element.parent] += 1
+            posted[element.parent] += counts[element]
+    for thread, count in posts.items():
+        is_list = count > 2 and posted[thread] >= counts[thread] - 1
+        if is_list and prose and prose[0] < first[thread] and thread.parent not in in_prose:
+            yield thread
+
+
 def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(_name_words(element))
 
