@@ -18,8 +18,8 @@ from driftlens.llm import batches
 from driftlens.llm.batches import Words, bounds_of, owners
 from driftlens.llm.documents import whole_text, with_fields
 
-# Two vectors belong to no spelling: one that every text has once, and one for each word that
-# repeats the word before it, which a bag of words would not show.
+# Two vectors belong to no spelling: one that every text has once, and one that stands in for
+# each word that repeats the word before it, which a bag of words would not show.
 END_OF_TEXT, REPEAT = range(2)
 
 _BAG = pa.struct({"buckets": pa.list_(pa.int32()), "shares": pa.list_(pa.float32())})
@@ -59,9 +59,8 @@ class QualityModel:
         return self.embeddings @ (self.output[:, 1] - self.output[:, 0]).astype(np.float64)
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        words = batches.split_words(texts)
+        words, repeats = _words_and_repeats(texts)
         word, bucket = word_features(words, self.recipe)
-        repeats = _repeats(words)
         votes = words.totals(np.bincount(word, self._votes[bucket]))
         votes = votes + self._votes[END_OF_TEXT] + repeats * self._votes[REPEAT]
         features = words.totals(np.bincount(word)) + 1 + repeats
@@ -121,13 +120,13 @@ def word_features(words: Words, recipe: QualityRecipe) -> tuple[np.ndarray, np.n
 
 def bags(texts: pa.Array, recipe: QualityRecipe) -> pa.Array:
     """The distinct buckets of each text, and the share that each has in its mean."""
-    words = batches.split_words(texts)
+    words, repeat_counts = _words_and_repeats(texts)
     word, bucket = word_features(words, recipe)
     by_word = pa.LargeListArray.from_arrays(
         bounds_of(np.bincount(word)), bucket[np.argsort(word, kind="stable")]
     )
     found = []
-    for codes, repeats in zip(np.split(words.codes, words.bounds[1:-1]), _repeats(words)):
+    for codes, repeats in zip(np.split(words.codes, words.bounds[1:-1]), repeat_counts):
         spelled = by_word.take(codes).flatten().to_numpy()
         features = np.concatenate([spelled, [END_OF_TEXT], np.full(repeats, REPEAT)])
         buckets, counts = np.unique(features.astype(np.int32), return_counts=True)
@@ -184,8 +183,9 @@ def _examples(docs: DataFrame, labels: DataFrame, recipe: QualityRecipe) -> Data
     return examples.where(F.col("so_far") <= recipe.max_features)
 
 
-def _repeats(words: Words) -> np.ndarray:
-    """Per text, how many words equal the word before them."""
-    text = owners(words.bounds)
-    again = (words.codes[1:] == words.codes[:-1]) & (text[1:] == text[:-1])
-    return np.bincount(text[1:][again], minlength=len(words.bounds) - 1)
+def _words_and_repeats(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words that differ from the word before them, and per text the number of the others."""
+    distinct, codes, bounds = batches.split_words(texts)
+    is_new = (np.diff(codes, prepend=-1) != 0) | (np.diff(owners(bounds), prepend=-1) != 0)
+    words = Words(distinct, codes[is_new], bounds_of(is_new)[bounds])
+    return words, np.diff(bounds) - np.diff(words.bounds)
