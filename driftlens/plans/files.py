@@ -61,7 +61,7 @@ def decode_images(spark: SparkSession, tables: str, output: str | None = None) -
 
     The content decides the format. Files that hold no whole picture are set aside.
     """
-    output = output or storage.run_folder(spark, "decoded")
+    output = output or storage.default_output(spark, "decoded")
     return prepare.decode_files(read_spread(spark, tables, "image_files"), output)
 
 
@@ -69,14 +69,14 @@ def prepare_train_features(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Write ``train.csv`` and the class list, and return the edge features behind them."""
-    output = output or storage.run_folder(spark, "prepared")
+    output = output or storage.default_output(spark, "prepared")
     files, classes = read_spread(spark, tables, "image_files"), read_classes(spark, tables)
     return prepare.prepare_training_csv(files, classes, storage.join(output, "train.csv"))
 
 
 def prepare_test_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write ``test.csv`` for the unlabelled pictures, and return their edge features."""
-    output = output or storage.run_folder(spark, "prepared")
+    output = output or storage.default_output(spark, "prepared")
     files = read_spread(spark, tables, "image_files")
     return prepare.prepare_test_csv(files, storage.join(output, "test.csv")).drop("file_path")
 
@@ -88,7 +88,7 @@ def refresh_feature_table(
 
     The snapshot is stored first. Each batch of changes then decodes only the files it supersedes.
     """
-    output = output or storage.run_folder(spark, "feature-table")
+    output = output or storage.default_output(spark, "feature-table")
     table = FeatureTable(spark, output, read_classes(spark, tables))
     table.load_snapshot(read_spread(spark, tables, "image_files"))
     table.merge_by_arrival(read_table(spark, tables, "file_changes"), batches)

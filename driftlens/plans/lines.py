@@ -16,13 +16,13 @@ from driftlens.sources.tables import read_spread
 
 def read_train_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The good training lines as a stored table; bad ones are set aside by reason."""
-    output = output or storage.run_folder(spark, "train-csv")
+    output = output or storage.default_output(spark, "train-csv")
     return store_samples(read_spread(spark, tables, "train_lines"), output, TRAIN_CSV)
 
 
 def read_test_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The good test lines as 64x64 matrices; bad ones are set aside by reason."""
-    output = output or storage.run_folder(spark, "test-csv")
+    output = output or storage.default_output(spark, "test-csv")
     samples = store_samples(read_spread(spark, tables, "test_lines"), output, TEST_CSV)
     return samples.select("line_id", "image", as_matrix(F.col("features")).alias("pixels"))
 
@@ -87,7 +87,7 @@ def training_batches(
 
     ``top_half_sum`` adds a stored picture's upper half, which shows how it was turned.
     """
-    output = output or storage.run_folder(spark, "batches")
+    output = output or storage.default_output(spark, "batches")
     stored = store_batches(read_spread(spark, tables, "train_lines"), output, seed)
     top_half = F.flatten(F.slice(F.col("picture")[0], 1, SIDE // 2))
     return stored.withColumn("top_half_sum", total(top_half)).drop("picture")

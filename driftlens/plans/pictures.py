@@ -302,7 +302,7 @@ def build_feature_sets(
 
     Each set can be read or replaced on its own. Unknown names are refused before any work starts.
     """
-    output = output or storage.run_folder(spark, "feature-sets")
+    output = output or storage.default_output(spark, "feature-sets")
     store_feature_sets(read_spread(spark, tables, "gray_images"), names, output)
     return read_feature_sets(spark, output, names).select(
         "image_id",
@@ -325,7 +325,7 @@ def compare_feature_sets(
 
     ``baseline_log_loss`` is what predicting the class shares would score, so a set has to beat it.
     """
-    output = output or storage.run_folder(spark, "feature-comparison")
+    output = output or storage.default_output(spark, "feature-comparison")
     return compare_sets(read_spread(spark, tables, "gray_images"), names, output, seed)
 
 

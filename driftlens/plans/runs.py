@@ -1,7 +1,6 @@
 """Queries about earlier training runs: their settings, epoch logs and holdout predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftlens import storage
 from driftlens.jobs.predict import submit_stored_scores
@@ -23,8 +22,7 @@ def epoch_schedule(spark: SparkSession, tables: str) -> DataFrame:
 
 def running_best_loss(spark: SparkSession, tables: str) -> DataFrame:
     """For every logged epoch, the best one until then and the wait since."""
-    traced = history.running_best(read_table(spark, tables, "train_history")).drop("epochs_so_far")
-    return traced.withColumn("epochs_since_best", F.col("epoch") - F.col("best_epoch"))
+    return history.running_best(read_table(spark, tables, "train_history"))
 
 
 def early_stopping(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,7 +55,7 @@ def write_submission_lines(
 ) -> DataFrame:
     """Write one submission folder per run from stored probabilities; returns the lines."""
     names = catalog.class_names(read_classes(spark, tables))
-    output = output or storage.run_folder(spark, "submissions")
+    output = output or storage.default_output(spark, "submissions")
     return submit_stored_scores(_scores(spark, tables), names, output)
 
 

@@ -20,7 +20,7 @@ def stream_predict_submission(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Grow the submission chunk by chunk; returns every line scored so far."""
-    output = output or storage.run_folder(spark, "stream-submission")
+    output = output or storage.default_output(spark, "stream-submission")
     lines = stream_table(spark, tables, "test_lines")
     names = class_names(read_classes(spark, tables))
     drain(scoring.append_submission(lines, Scorer.load(spark, tables), names, output))
@@ -29,7 +29,7 @@ def stream_predict_submission(
 
 def stream_image_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A log with the edge features of every upload, each once however often it arrives."""
-    output = output or storage.run_folder(spark, "stream-features")
+    output = output or storage.default_output(spark, "stream-features")
     drain(uploads.log_features(_changes(spark, tables), read_classes(spark, tables), output))
     return keep_good(uploads.feature_log(spark, output))
 
@@ -38,28 +38,28 @@ def stream_classify_uploads(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Probabilities for the latest version of every test picture that still exists."""
-    output = output or storage.run_folder(spark, "stream-predictions")
+    output = output or storage.default_output(spark, "stream-predictions")
     drain(uploads.classify_uploads(_changes(spark, tables), Scorer.load(spark, tables), output))
     return uploads.current_predictions(spark, output)
 
 
 def stream_class_arrivals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Daily uploads, removals and uploaded bytes per class, late changes included."""
-    output = output or storage.run_folder(spark, "stream-arrivals")
+    output = output or storage.default_output(spark, "stream-arrivals")
     drain(uploads.count_arrivals(_changes(spark, tables), read_classes(spark, tables), output))
     return uploads.arrival_counts(spark, output).read()
 
 
 def stream_early_stopping(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The current verdict on when each run should stop, revised if an epoch comes late."""
-    output = output or storage.run_folder(spark, "stream-verdicts")
+    output = output or storage.default_output(spark, "stream-verdicts")
     drain(runs.watch_epochs(stream_table(spark, tables, "train_history"), output))
     return runs.run_verdicts(spark, output).read()
 
 
 def stream_log_loss(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each run's log loss and accuracy over all the scores that have come in so far."""
-    output = output or storage.run_folder(spark, "stream-quality")
+    output = output or storage.default_output(spark, "stream-quality")
     drain(runs.watch_scores(stream_table(spark, tables, "holdout_scores"), output))
     return runs.run_quality(spark, output).read()
 

@@ -51,7 +51,7 @@ def build_session(
 
 
 def attach(spark: SparkSession) -> SparkSession:
-    """Ship this package to the executors and fill in the picture settings that are unset."""
+    """Fill in the picture settings that are unset. Nothing else here changes a session."""
     settings = dict(PICTURE_SETTINGS)
     if storage.is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

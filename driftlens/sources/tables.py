@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from driftlens import storage
-from driftlens.session import attach
+from driftlens.session import ship_package
 
 SCHEMAS = {
     "gray_images": "image_id bigint, class_name string, height int, width int, gray array<int>",
@@ -33,7 +33,8 @@ _STREAM_BYTES_PER_CORE = 128 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return attach(spark).read.schema(SCHEMAS[name]).parquet(storage.table_path(folder, name))
+    ship_package(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.table_path(folder, name))
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,7 +66,8 @@ def stream_table(
 def chunked_reader(spark: SparkSession, chunk_bytes: int | None = None) -> DataStreamReader:
     """A reader of about ``chunk_bytes`` per micro-batch: by default one scan partition per core."""
     chunk_bytes = chunk_bytes or spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
-    return attach(spark).readStream.option("maxBytesPerTrigger", chunk_bytes)
+    ship_package(spark)
+    return spark.readStream.option("maxBytesPerTrigger", chunk_bytes)
 
 
 def _is_small_and_coarse(spark: SparkSession, table: str, row_groups: int) -> bool:

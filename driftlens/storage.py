@@ -1,10 +1,12 @@
 """The shared work folder, tables and small files, on any file system that Spark can reach."""
 
+import logging
 import posixpath
 import re
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from hashlib import sha256
 
@@ -23,6 +25,8 @@ _PARQUET_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+log = logging.getLogger(__name__)
+
 
 def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
@@ -59,6 +63,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "driftlens", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def default_output(spark: SparkSession, purpose: str) -> str:
+    """A new folder for a job that was given none. Its path is logged."""
+    folder = run_folder(spark, purpose)
+    log.warning("no output folder was given, so the results go to %s", folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder for intermediate results, removed again when the block ends."""
@@ -66,8 +77,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made during this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def archive_all_but(spark: SparkSession, folder: str, current: Collection[str]) -> None:
+    """Leave only the ``current`` relative paths in a folder.
+
+    Whatever else it holds is kept for good beside it, under ``<folder>.earlier/<time>``.
+    """
+    file_system, location = _locate(spark, folder)
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    parents = {"", *map(posixpath.dirname, current)}
+    for parent in parents:
+        there = entries(spark, join(folder, parent)) if exists(spark, join(folder, parent)) else ()
+        for path in {join(parent, name) for name in there} - parents - set(current):
+            archived = location.suffix(f".earlier/{stamp}/{path}")
+            file_system.mkdirs(archived.getParent())
+            if not file_system.rename(location.suffix(f"/{path}"), archived):
+                raise OSError(f"could not move {join(folder, path)} to {archived}")
+            log.warning("%s is from an earlier run, and now lies at %s", path, archived)
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder, or lies at any depth inside it."""
+    return join(full_path(spark, path), "").startswith(join(full_path(spark, folder), ""))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -124,7 +163,8 @@ def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
 def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """In rising order, the n of every entry ``<prefix><n>``; none if the folder is missing."""
     names = entries(spark, folder) if exists(spark, folder) else ()
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in names)
+    return sorted(int(match[1]) for match in matches if match)
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
@@ -134,20 +174,6 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
             yield file.getPath().toString(), file.getLen()
 
 
-def unlisted_files(spark: SparkSession, folders: str) -> Iterator[tuple[str, int]]:
-    """Path and modification time, in milliseconds, of the files that Spark's scans pass over.
-
-    Those are all whose own name, or that of a folder between them and the pattern ``folders``,
-    starts with a dot or an underscore.
-    """
-    file_system, level = _locate(spark, folders)
-    while file_system.globStatus(level):
-        for entry in file_system.globStatus(level.suffix("/[._]*")):
-            for file in _files_under(file_system, entry.getPath()):
-                yield file.getPath().toString(), file.getModificationTime()
-        level = level.suffix("/[^._]*")
-
-
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
     """The number of pieces that a scan can split the file into. Only its footer is read."""
     file_system, location = _locate(spark, parquet_file)

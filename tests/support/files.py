@@ -35,6 +35,10 @@ def png(levels: np.ndarray, filters=(0,), colour_type: int | None = None, palett
         b"IDAT" + data[5:],
         b"IEND",
     ]
+    return png_file(chunks)
+
+
+def png_file(chunks: list[bytes]) -> bytes:
     framed = [(len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks]
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 

@@ -1,6 +1,7 @@
 """Write small input tables, and compare results row by row."""
 
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +37,26 @@ def tuples_of(result: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(result)), key=_order)
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark, settings: dict):
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def text_files(folder) -> list[str]:
     """The content of every part file at any depth of a folder."""
     return [path.read_bytes().decode() for path in sorted(Path(folder).rglob("part-*"))]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import driftlens
 from driftlens import attach
+from driftlens.plans import runs
 
 ONE_SESSION_AFTER_ANOTHER = """
 import sys
@@ -14,9 +15,10 @@ from pyspark.sql import SparkSession
 
 library, tables = sys.argv[1:]
 sys.path.append(library)
-from driftlens.plans import frames, pictures
+from driftlens.plans import files, frames, pictures
 
-for queries in ([pictures.features_sobel, frames.frame_edges], [frames.frame_edges]):
+both = [frames.frame_edges, files.decode_images]
+for queries in ([pictures.features_sobel, *both], both):
     spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", False).getOrCreate()
     for query in queries:
         assert query(spark, tables).collect()
@@ -35,3 +37,10 @@ def test_settings_that_the_user_chose_are_kept(spark):
     key, session = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.newSession()
     session.conf.set(key, "7")
     assert attach(session).conf.get(key) == "7"
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, tiny_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert runs.epoch_schedule(session, tiny_tables).count() > 0
+    assert session.conf.getAll == before
