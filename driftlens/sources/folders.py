@@ -1,22 +1,22 @@
-"""Read picture files from a data folder that holds ``train/<class>/...`` and ``test``."""
+"""Read picture files from a data folder that holds ``train/<class>/...`` and ``test``.
 
-import re
-from urllib.parse import urlsplit
+Tasks list the folders, level by level, and open the files. Spark's own file sources would hold
+every path in the application, and pass over names such as ``_DSC0001.jpg``.
+"""
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens import storage
-from driftlens.functions.decoding import from_spark_image
-from driftlens.functions.paths import DATA_FOLDER, PICTURE_SUFFIX, TRAIN_FOLDER
-from driftlens.functions.udfs import per_batch
-from driftlens.session import attach
+from driftlens import java, storage
+from driftlens.functions.paths import DATA_FOLDER, TRAIN_FOLDER, has_picture_suffix
 from driftlens.sources.tables import SCHEMAS
 
-_SPLITS = "{train,test}"
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+FILES_PER_TASK = 1000
+
+_SPLITS = ("train", "test")
 
 
 def list_training_folder(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -28,70 +28,32 @@ def list_training_folder(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def read_picture_files(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The picture files under ``train`` and ``test``, shaped like the table ``image_files``.
-
-    Files of no bytes at all may be left out.
-    """
-    files = _scan(spark, data_folder, "binaryFile")
-    if (unlisted := _read_unlisted(spark, data_folder)) is not None:
-        files = files.unionByName(unlisted, allowMissingColumns=True)
-    return files.select(
-        "file_path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def read_pictures(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The same files decoded by Spark's image source, as ``file_path, height, width, gray``.
-
-    It knows every format that Java does, progressive JPEG included. It skips unreadable files, and
-    names that start with a dot or an underscore.
-    """
-    images = _scan(spark, data_folder, "image", dropInvalid="true")
-    decoded = images.select("file_path", from_spark_image("image").alias("picture"))
-    return decoded.select(
-        "file_path", "picture.height", "picture.width", F.col("picture.pixels").alias("gray")
-    )
-
-
-def _scan(spark: SparkSession, data_folder: str, source: str, **options: str) -> DataFrame:
+    """All picture files under ``train`` and ``test``, shaped like the table ``image_files``."""
     _require_all_names(spark, data_folder)
-    files = (
-        attach(spark)
-        .read.format(source)
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{PICTURE_SUFFIX}", **options)
-        .load(storage.join(data_folder, _SPLITS))
-    )
-    return files.withColumn("file_path", _relative_path(spark, data_folder))
-
-
-def _read_unlisted(spark: SparkSession, data_folder: str) -> DataFrame | None:
-    """Pictures such as ``_DSC0001.jpg``, which Spark will not scan. The tasks open them instead."""
     root = storage.full_path(spark, data_folder).rstrip("/")
-    found = [
-        (DATA_FOLDER + path.removeprefix(root), re.sub(_SCHEME_AND_HOST, "", path), modified)
-        for path, modified in storage.unlisted_files(spark, storage.join(root, _SPLITS))
-        if path.endswith(PICTURE_SUFFIX)
-    ]
-    if not found:
-        return None
-    scheme, host = urlsplit(root)[:2]
+    files = _walk(spark, root).where(has_picture_suffix(F.col("path")))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files.count() / FILES_PER_TASK))
+    return files.repartition(tasks, "path").select(
+        F.concat_ws("/", F.lit(DATA_FOLDER), "path").alias("file_path"),
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("modified_at"),
+        java.call("ReadFile", F.concat_ws("/", F.lit(root), "path")).alias("file_bytes"),
+    )
 
-    @per_batch("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        file_system, top = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
-        contents = []
-        for path in paths.to_pylist():
-            with file_system.open_input_file(top.rstrip("/") + path) as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
 
-    return spark.createDataFrame(found, "file_path string, path string, modified bigint").select(
-        "file_path",
-        F.timestamp_millis("modified").alias("modificationTime"),
-        content("path").alias("content"),
-    )
+def _walk(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` below ``root`` and the time ``modified`` of every file in the splits."""
+    splits = [(name,) for name in _SPLITS if storage.exists(spark, storage.join(root, name))]
+    if not splits:
+        raise FileNotFoundError(f"{root} has neither a train nor a test folder")
+    folders, levels = spark.createDataFrame(splits, "folder string"), []
+    entries = java.call("ListFolder", F.concat_ws("/", F.lit(root), "folder"))
+    while count := folders.count():
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        listed = folders.repartition(tasks).select("folder", F.inline(entries))
+        level = storage.checkpoint(listed.withColumn("path", F.concat_ws("/", "folder", "name")))
+        levels.append(level.where(~F.col("is_folder")).select("path", "modified"))
+        folders = level.where("is_folder").select(F.col("path").alias("folder"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _require_all_names(spark: SparkSession, data_folder: str) -> None:
@@ -100,12 +62,3 @@ def _require_all_names(spark: SparkSession, data_folder: str) -> None:
             "start Spark under a UTF-8 locale, such as LC_ALL=C.UTF-8: "
             f"it would miss the classes and files in {data_folder} whose names are not ASCII"
         )
-
-
-def _relative_path(spark: SparkSession, data_folder: str) -> Column:
-    """A scanned file's path as the tables spell it, starting at ``data/``."""
-    root = re.sub(_SCHEME_AND_HOST, "", storage.full_path(spark, data_folder)).rstrip("/")
-    address = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    # An address keeps its plus signs, which url_decode would take for spaces.
-    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(DATA_FOLDER), F.substr(path, F.lit(len(root) + 1)))
