@@ -1,16 +1,20 @@
 """A picture as a graph of its non-zero pixels, in which similar neighbours are close."""
 
+import logging
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
+from driftlens.functions.regions import smallest_connected
 from driftlens.functions.steps import per_picture
 
 _TOLERANCE = 1e-5
 _MOST_SWEEPS = 50
 _STEPS_PER_SWEEP = 40
 
+log = logging.getLogger(__name__)
+
 
 class PixelGraph(NamedTuple):
     """Row-major affinities of each pixel to itself, its right and its lower neighbour."""
@@ -59,11 +63,13 @@ def pixel_graph(pixels: np.ndarray) -> PixelGraph:
     return PixelGraph(pixels.shape[1], nodes.ravel(), len(differences), *affinity.reshape(3, -1))
 
 
-def smoothest_modes(graph: PixelGraph, count: int) -> np.ndarray:
+def smoothest_modes(graph: PixelGraph, count: int, sweeps: int = _MOST_SWEEPS) -> np.ndarray:
     """The leading non-constant eigenvectors of the random walk on the graph, one per row.
 
-    Subspace iteration: a Chebyshev polynomial of the walk damps everything below the wanted
-    eigenvalues, then a small dense eigenproblem sorts what is left.
+    If the graph falls apart, the first of them just tell its components apart. The others come
+    from subspace iteration: a Chebyshev polynomial of the walk damps everything below the wanted
+    eigenvalues, then a small dense eigenproblem sorts what is left. If that has not converged
+    after ``sweeps`` rounds, a warning is logged and the whole dense eigenproblem is solved.
     """
     size = len(graph.nodes)
     mass = np.maximum(graph.spread(np.ones(size)), 1e-30) * graph.nodes
@@ -74,18 +80,39 @@ def smoothest_modes(graph: PixelGraph, count: int) -> np.ndarray:
         down=graph.down * scale * np.roll(scale, -graph.width),
     )
     constant = np.sqrt(mass / mass.sum())
+    islands = _islands(graph, count + 1) * constant
+    known = np.linalg.qr(np.vstack([constant, islands[:-1]]).T).Q.T
+    wanted = count + 1 - len(known)
+    if wanted == 0:
+        return known[1:] * scale
+
     # Two spare vectors keep close eigenvalues from slowing the wanted ones down.
-    block = min(count + 2, np.count_nonzero(graph.nodes) - 1)
+    block = min(wanted + 2, np.count_nonzero(graph.nodes) - len(known))
     basis = _slow_waves(size // graph.width, graph.width, block) * constant
-    for _ in range(_MOST_SWEEPS):
-        basis = np.linalg.qr(np.vstack([constant, basis]).T).Q.T[1:].copy()
+    for _ in range(sweeps):
+        basis = np.linalg.qr(np.vstack([known, basis]).T).Q.T[len(known) :].copy()
         moved = symmetric_walk.spread(basis)
         eigenvalues, mix = np.linalg.eigh(basis @ moved.T)
         basis, moved = mix.T @ basis, mix.T @ moved
-        if np.linalg.norm((moved - eigenvalues[:, None] * basis)[-count:]) < _TOLERANCE:
+        if np.linalg.norm((moved - eigenvalues[:, None] * basis)[-wanted:]) < _TOLERANCE:
             break
         basis = _amplify_above(symmetric_walk, basis, max(eigenvalues[0] - 1e-3, 0.97))
-    return (basis * scale)[::-1][:count]
+    else:
+        log.warning("no convergence in %d sweeps, so the picture is solved densely", sweeps)
+        unwanted = known.T @ known + np.diag(~graph.nodes)
+        basis = np.linalg.eigh(symmetric_walk.spread(np.eye(size)) - 3 * unwanted).eigenvectors.T
+    return np.vstack([known[1:], basis[::-1][:wanted]]) * scale
+
+
+def _islands(graph: PixelGraph, most: int) -> np.ndarray:
+    """One mask per component, largest first. The last of ``most`` also takes all smaller ones."""
+    across, down = np.flatnonzero(graph.right), np.flatnonzero(graph.down)
+    ends = np.append(across, down), np.append(across + 1, down + graph.width)
+    roots = smallest_connected(len(graph.nodes), *ends)
+    names, sizes = np.unique(roots[graph.nodes], return_counts=True)
+    masks = roots == names[np.argsort(-sizes, kind="stable")[:most], None]
+    masks[-1] = graph.nodes & ~masks[:-1].any(axis=0)
+    return masks
 
 
 def _amplify_above(walk: PixelGraph, basis: np.ndarray, bound: float) -> np.ndarray:
