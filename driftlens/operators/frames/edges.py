@@ -56,8 +56,9 @@ def edges_across_seams(tiles: DataFrame) -> DataFrame:
 def edge_features(tiles: DataFrame, side: int = SIDE) -> DataFrame:
     """Per frame, the default ``features`` of its uncut picture: edge strength, then resizing.
 
-    A frame reaches from tile (0, 0) to its last usable row and column of tiles. Each tile finds
-    the output pixels that sample it, and their weighted shares are added up.
+    A frame reaches from tile (0, 0) to its last usable row and column of tiles. Only the tiles
+    that hold or border a sampled pixel are shuffled, at most (2 * side)² however large the frame.
+    Each finds the output pixels that sample it, and their weighted shares are added up.
     """
     sizes = storage.checkpoint(
         usable_tiles(tiles)
@@ -68,8 +69,10 @@ def edge_features(tiles: DataFrame, side: int = SIDE) -> DataFrame:
         )
     )
     taps = {"down": _taps("tile_row", "height", side), "across": _taps("tile_col", "width", side)}
+    is_needed = _is_near_tap("tile_row", "height", side) & _is_near_tap("tile_col", "width", side)
+    needed = with_frame_figures(tiles, sizes).where(is_needed).select(*tiles.columns)
     sampled = (
-        with_frame_figures(edges_across_seams(tiles), sizes)
+        with_frame_figures(edges_across_seams(needed), sizes)
         .withColumns(taps)
         .withColumn("down", F.explode("down"))
         .withColumn("edges", F.slice("edges", F.col("down.source") * TILE_SIDE + 1, TILE_SIDE))
@@ -114,11 +117,23 @@ def _edges_with_margin(parts: pa.Array) -> pa.Array:
     return to_vectors(np.nan_to_num(edges, copy=False))
 
 
+def _is_near_tap(tile: str, length: str, side: int) -> Column:
+    """Along one axis: whether a sampled pixel lies in the tile or right beside it."""
+    targets = F.sequence(F.lit(0), F.lit(side - 1))
+    reach = -2, TILE_SIDE + 1
+    return F.exists(targets, lambda target: _position(target, tile, length, side).between(*reach))
+
+
+def _position(target: Column, tile: str, length: str, side: int) -> Column:
+    """Where an output pixel samples the frame, counted from the start of the tile."""
+    return (target + 0.5) * F.col(length) / side - 0.5 - F.col(tile) * float(TILE_SIDE)
+
+
 def _taps(tile: str, length: str, side: int) -> Column:
     """Along one axis: each output pixel that samples the tile, where, and with which weight."""
 
     def both_sources(target: Column) -> Column:
-        position = (target + 0.5) * F.col(length) / side - 0.5 - F.col(tile) * float(TILE_SIDE)
+        position = _position(target, tile, length, side)
         taps = [
             F.struct(
                 target.alias("target"),

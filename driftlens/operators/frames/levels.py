@@ -56,6 +56,7 @@ def equalized_tiles(tiles: DataFrame) -> DataFrame:
         .groupBy("frame_id")
         .agg(F.sort_array(F.collect_list("share")).alias("curve"))
     )
-    placed = with_frame_figures(usable_tiles(tiles).distinct(), curves, width=WHITE + 1)
+    once_each = usable_tiles(tiles).dropDuplicates(TILE_KEY)
+    placed = with_frame_figures(once_each, curves, width=WHITE + 1)
     shares = F.transform("gray", lambda level: F.get("curve", level))
     return placed.select(*TILE_KEY, shares.alias("shares"))
