@@ -1,12 +1,14 @@
 """Feature sets: each turns a picture column into a fixed-length ``array<float>`` column."""
 
+import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftlens.constants import FEATURE_COUNT, SIDE, WHITE
+from driftlens.constants import SIDE, WHITE
 from driftlens.functions import keypoints, morphology, segmentation, texture, thinning
 from driftlens.functions.filters import denoise, edge_strength, gradient_magnitude, local_entropy
 from driftlens.functions.patches import patch_corners, patch_pixels
@@ -26,9 +28,19 @@ from driftlens.functions.vectors import padded_to
 GRANULOMETRY_RADII = (4, 8, 12, 16, 20, 24)
 
 
-def resized(image: Column, side: int = SIDE) -> Column:
+class Resized(NamedTuple):
+    """A picture together with its resized copy, which several sets can then share."""
+
+    original: Column
+    small: Column
+
+
+Source = Column | Resized
+
+
+def resized(image: Source, side: int = SIDE) -> Column:
     """The resized grey levels, from 0 to 1."""
-    return vector(resize(image, side), WHITE)
+    return vector(_small(image, side), WHITE)
 
 
 def edges(image: Column, side: int = SIDE) -> Column:
@@ -36,19 +48,19 @@ def edges(image: Column, side: int = SIDE) -> Column:
     return vector(resize(edge_strength(image), side))
 
 
-def binary(image: Column, side: int = SIDE) -> Column:
+def binary(image: Source, side: int = SIDE) -> Column:
     """1 where the resized picture is brighter than its mean."""
-    return vector(above_mean(resize(image, side)))
+    return vector(above_mean(_small(image, side)))
 
 
-def equalized(image: Column, side: int = SIDE) -> Column:
+def equalized(image: Source, side: int = SIDE) -> Column:
     """For each resized pixel, the share of pixels that are at most as bright."""
-    return vector(equalize(whole_levels(resize(image, side))), side * side)
+    return vector(equalize(whole_levels(_small(image, side))), side * side)
 
 
-def equalized_binary(image: Column, side: int = SIDE) -> Column:
+def equalized_binary(image: Source, side: int = SIDE) -> Column:
     """1 where the equalised picture is above its mean."""
-    return vector(above_mean(equalize(whole_levels(resize(image, side)))))
+    return vector(above_mean(equalize(whole_levels(_small(image, side)))))
 
 
 def adaptive(image: Column, side: int = SIDE, block_size: int = 20) -> Column:
@@ -61,43 +73,44 @@ def denoised_otsu(image: Column, side: int = SIDE) -> Column:
     return vector(resize(_denoised_ground(image), side))
 
 
-def entropy(image: Column, side: int = SIDE, radius: int = 5) -> Column:
+def entropy(image: Source, side: int = SIDE, radius: int = 5) -> Column:
     """Local texture: the entropy of the levels about each resized pixel."""
-    return vector(local_entropy(whole_levels(resize(image, side)), radius))
+    return vector(local_entropy(whole_levels(_small(image, side)), radius))
 
 
-def skeleton(image: Column, side: int = SIDE) -> Column:
+def skeleton(image: Source, side: int = SIDE) -> Column:
     """The resized picture's dark shapes, thinned to lines."""
-    return vector(thinning.skeleton(below_mean(resize(image, side))))
+    return vector(thinning.skeleton(below_mean(_small(image, side))))
 
 
-def medial_axis(image: Column, side: int = SIDE) -> Column:
+def medial_axis(image: Source, side: int = SIDE) -> Column:
     """Distance to black along the medial axis of the resized picture's non-zero pixels."""
-    return vector(thinning.medial_axis(resize(image, side)))
+    return vector(thinning.medial_axis(_small(image, side)))
 
 
-def dark_medial_axis(image: Column, side: int = SIDE) -> Column:
+def dark_medial_axis(image: Source, side: int = SIDE) -> Column:
     """Half the thickness of the resized picture's dark shapes, along their medial axis."""
-    return vector(thinning.medial_axis(below_mean(resize(image, side))))
+    return vector(thinning.medial_axis(below_mean(_small(image, side))))
 
 
-def combined(image: Column, side: int = SIDE, radii: Sequence[int] = GRANULOMETRY_RADII) -> Column:
+def combined(image: Source, side: int = SIDE, radii: Sequence[int] = GRANULOMETRY_RADII) -> Column:
     """Gradient pixels, then brightest and darkest level, bright components and opened areas."""
+    original = image.original if isinstance(image, Resized) else image
     whole_picture = F.array(
-        F.array_max(image["pixels"]),
-        F.array_min(image["pixels"]),
-        count_components(above_mean(image), diagonal=False),
+        F.array_max(original["pixels"]),
+        F.array_min(original["pixels"]),
+        count_components(above_mean(original), diagonal=False),
     )
     return F.concat(
-        vector(gradient_magnitude(resize(image, side)), WHITE),
+        vector(gradient_magnitude(_small(image, side)), WHITE),
         whole_picture.cast("array<float>"),
-        morphology.opened_areas(resize(image, side), radii).cast("array<float>"),
+        morphology.opened_areas(_small(image, side), radii).cast("array<float>"),
     )
 
 
-def hog(image: Column, side: int = SIDE, **layout: int) -> Column:
+def hog(image: Source, side: int = SIDE, **layout: int) -> Column:
     """Oriented gradients of the resized picture; ``layout`` sets ``orientations`` and ``cell``."""
-    return texture.oriented_gradients(resize(image, side), WHITE, **layout)
+    return texture.oriented_gradients(_small(image, side), WHITE, **layout)
 
 
 def hog_equalized(image: Column, side: int = SIDE, **layout: int) -> Column:
@@ -146,51 +159,81 @@ def keypoint_coordinates(image: Column, count: int = 10) -> Column:
     return keypoints.coordinates(keypoints.multiscale_keypoints(image, count), count, "float")
 
 
-def spectral_segments(image: Column, side: int = SIDE, clusters: int = 2) -> Column:
+def spectral_segments(image: Source, side: int = SIDE, clusters: int = 2) -> Column:
     """The segment number of each resized pixel, and -1 where it is black."""
-    return vector(segmentation.spectral_segments(resize(image, side), clusters))
+    return vector(segmentation.spectral_segments(_small(image, side), clusters))
+
+
+def _small(image: Source, side: int) -> Column:
+    return image.small if isinstance(image, Resized) else resize(image, side)
 
 
 def _denoised_ground(image: Column) -> Column:
     return above_otsu(whole_levels(denoise(image)))
 
 
+def _pixel_count(side: int = SIDE, **_: int) -> int:
+    return side * side
+
+
+def _combined_length(side: int = SIDE) -> int:
+    return side * side + 3 + len(GRANULOMETRY_RADII)
+
+
+def _hog_length(
+    side: int = SIDE, orientations: int = texture.ORIENTATIONS, cell: int = texture.CELL, **_: int
+) -> int:
+    return (side // cell) ** 2 * orientations
+
+
 class FeatureSet(NamedTuple):
-    """A feature function and the length of its vectors, both at the default settings."""
+    """A feature function, the length of its vectors by option, and whether it takes ``Resized``."""
 
-    compute: Callable[[Column], Column]
-    length: int = FEATURE_COUNT
+    compute: Callable[..., Column]
+    measure: Callable[..., int] = _pixel_count
+    shares_resize: bool = False
 
+    @property
+    def length(self) -> int:
+        return self.measure()
 
-_HOG_LENGTH = 16 * 16 * 11
 
 DEFAULT_FEATURE_SET = "sobel"
 FEATURE_SETS = {
-    "resize": FeatureSet(resized),
+    "resize": FeatureSet(resized, shares_resize=True),
     "sobel": FeatureSet(edges),
-    "binary": FeatureSet(binary),
-    "equalize": FeatureSet(equalized),
-    "equalize_binary": FeatureSet(equalized_binary),
+    "binary": FeatureSet(binary, shares_resize=True),
+    "equalize": FeatureSet(equalized, shares_resize=True),
+    "equalize_binary": FeatureSet(equalized_binary, shares_resize=True),
     "adaptive": FeatureSet(adaptive),
     "denoised_otsu": FeatureSet(denoised_otsu),
-    "entropy": FeatureSet(entropy),
-    "skeleton": FeatureSet(skeleton),
-    "medial_axis": FeatureSet(medial_axis),
-    "dark_medial_axis": FeatureSet(dark_medial_axis),
-    "spectral_segments": FeatureSet(spectral_segments),
-    "multi": FeatureSet(combined, FEATURE_COUNT + 3 + len(GRANULOMETRY_RADII)),
-    "hog": FeatureSet(hog, _HOG_LENGTH),
-    "hog_equalized": FeatureSet(hog_equalized, _HOG_LENGTH),
-    "hog_adaptive": FeatureSet(hog_adaptive, _HOG_LENGTH),
-    "hog_otsu": FeatureSet(hog_otsu, _HOG_LENGTH),
-    "haralick": FeatureSet(haralick, 4 * 13),
-    "patches": FeatureSet(patches, 10 * 8 * 8),
-    "multiscale_keypoints": FeatureSet(keypoint_coordinates, 10 * 2),
+    "entropy": FeatureSet(entropy, shares_resize=True),
+    "skeleton": FeatureSet(skeleton, shares_resize=True),
+    "medial_axis": FeatureSet(medial_axis, shares_resize=True),
+    "dark_medial_axis": FeatureSet(dark_medial_axis, shares_resize=True),
+    "spectral_segments": FeatureSet(spectral_segments, shares_resize=True),
+    "multi": FeatureSet(combined, _combined_length, shares_resize=True),
+    "hog": FeatureSet(hog, _hog_length, shares_resize=True),
+    "hog_equalized": FeatureSet(hog_equalized, _hog_length),
+    "hog_adaptive": FeatureSet(hog_adaptive, _hog_length),
+    "hog_otsu": FeatureSet(hog_otsu, _hog_length),
+    "haralick": FeatureSet(haralick, lambda: 4 * 13),
+    "patches": FeatureSet(patches, lambda size=8, count=10, seed=0: count * size * size),
+    "multiscale_keypoints": FeatureSet(keypoint_coordinates, lambda count=10: 2 * count),
 }
 
 
-def feature_set(name: str) -> FeatureSet:
-    """Look up a feature set by name."""
+def feature_set(choice: str) -> FeatureSet:
+    """Look up a feature set by name. Integer options may follow, as in ``hog:side=32,cell=8``."""
+    name, _, listed = choice.partition(":")
     if name not in FEATURE_SETS:
         raise ValueError(f"unknown feature set {name!r}; choose from {', '.join(FEATURE_SETS)}")
-    return FEATURE_SETS[name]
+    chosen = FEATURE_SETS[name]
+    if not listed:
+        return chosen
+    try:
+        options = {key: int(value) for key, value in (one.split("=") for one in listed.split(","))}
+        inspect.signature(chosen.compute).bind(None, **options)
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"{listed!r} are no options of the feature set {name!r}") from error
+    return FeatureSet(partial(chosen.compute, **options), partial(chosen.measure, **options))

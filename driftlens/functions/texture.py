@@ -11,13 +11,15 @@ from driftlens.functions.steps import per_picture, per_stack
 
 # Directions 0 to 3 as (row, column) offsets.
 DIRECTIONS = ((0, 1), (1, 1), (1, 0), (1, -1))
+# The default number of gradient directions, and the side of a cell that shares one histogram.
+ORIENTATIONS, CELL = 11, 4
 
 _NEGLIGIBLE = 1e-12
 
 
 @per_stack("array<float>", pixels=1 << 14)
 def oriented_gradients(
-    pictures: np.ndarray, divisor: float = 1, orientations: int = 11, cell: int = 4
+    pictures: np.ndarray, divisor: float = 1, orientations: int = ORIENTATIONS, cell: int = CELL
 ) -> np.ndarray:
     """Histograms of unsigned gradient directions (Dalal and Triggs, 2005), normalised per cell.
 

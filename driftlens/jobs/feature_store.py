@@ -1,13 +1,13 @@
 """Store several feature sets of decoded pictures side by side."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
-from driftlens.functions.picture import defect, is_usable
-from driftlens.operators.extraction import vectors_by_set
+from driftlens.operators.extraction import UNUSABLE, vectors_by_set
 
 _SCHEMA = "image_id bigint, class_name string, features array<float>, feature_set string"
 
@@ -15,19 +15,16 @@ _SCHEMA = "image_id bigint, class_name string, features array<float>, feature_se
 def store_feature_sets(images: DataFrame, names: Sequence[str], folder: str) -> None:
     """Compute the named sets in one scan. Each replaces its own partition of ``features``.
 
-    Pictures that are not usable go to the table ``unusable`` with the reason.
+    Pictures that are not usable go to the partition ``feature_set=unusable`` with the reason.
     """
-    usable, path = images.where(is_usable()), storage.table_path(folder, "features")
-    vectors = vectors_by_set(usable, names, kept=["image_id", "class_name"])
-    if usable.isEmpty():
-        # Spark replaces only the partitions that receive rows.
-        for name in names:
-            partition = storage.join(path, f"feature_set={name}")
-            storage.write_table(vectors.drop("feature_set").limit(0), partition)
-    else:
-        storage.write_table(vectors, path, ["feature_set"], {"partitionOverwriteMode": "dynamic"})
-    unusable = images.select("image_id", defect().alias("reason")).dropna()
-    storage.write_table(unusable, storage.table_path(folder, "unusable"))
+    vectors = vectors_by_set(images, names, kept=["image_id", "class_name"])
+    seen, path = Observation(), storage.table_path(folder, "features")
+    observed = vectors.observe(seen, F.collect_set("feature_set").alias("written"))
+    storage.write_table(observed, path, ["feature_set"], {"partitionOverwriteMode": "dynamic"})
+    # Spark replaces only the partitions that receive rows.
+    for name in {*names, UNUSABLE}.difference(seen.get["written"]):
+        partition = storage.join(path, f"feature_set={quote(name, safe=',')}")
+        storage.write_table(vectors.drop("feature_set").limit(0), partition)
 
 
 def read_feature_sets(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
