@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftlens import storage
 from driftlens.constants import CLASS_COUNT, FEATURE_COUNT
 from driftlens.functions.udfs import per_batch
-from driftlens.session import attach
+from driftlens.session import ship_package
 from driftlens.sources.outputs import GOOD, write_lines
 from driftlens.sources.tables import SCHEMAS, chunked_reader, read_spread
 
@@ -23,9 +23,8 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # The usual spelling. It is quick to match and cannot overflow, so such lines need no conversion.
 _SMALL_NUMBER = r"[0-9]\.?+[0-9]{0,20}+(?:[eE]-[0-9]++)?+"
 
-# Characters that would break a line apart, and their stand-ins in an image name.
-_ESCAPES = {",": "%2C", "\n": "%0A", "\r": "%0D"}
-_ESCAPED_PERCENT = "%25"
+_BREAKS_A_LINE = r"[,\n\r]"
+_SEAL_LENGTH = 17
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ class FeatureCsv:
         return rf"\A(?!image,)[^,]++{label}(?:,{number}){{{self.length}}}+\r?\z"
 
     def _fields(self, text: Column) -> dict[str, Column]:
-        fields = {"image": F.substring_index(text, ",", 1)}
+        fields = {"image": unescape_name(F.substring_index(text, ",", 1))}
         if self.labelled:
             fields["label"] = _label(text)
         return fields | {"features": self._values(text)}
@@ -107,7 +106,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     beside it stands in.
     """
     if storage.exists(spark, path):
-        return with_line_ids(_as_lines(attach(spark).read.text(path, lineSep="\n")))
+        ship_package(spark)
+        return with_line_ids(_as_lines(spark.read.text(path, lineSep="\n")))
     folder, name = posixpath.split(path)
     table = name.removesuffix(".csv") + "_lines"
     if table in SCHEMAS and storage.exists(spark, storage.table_path(folder, table)):
@@ -128,19 +128,23 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def escape_name(name: Column) -> Column:
-    """Percent-encode commas, line breaks, and any percent sign that could pass for their codes."""
-    look_alike = "|".join([*_ESCAPES.values(), _ESCAPED_PERCENT])
-    name = F.regexp_replace(name, f"(?={look_alike})%", _ESCAPED_PERCENT)
-    for character, stand_in in _ESCAPES.items():
-        name = F.replace(name, F.lit(character), F.lit(stand_in))
-    return name
-
-
-def unescape_name(name: Column) -> Column:
-    """The exact inverse of ``escape_name``."""
-    for character, stand_in in _ESCAPES.items():
-        name = F.replace(name, F.lit(stand_in), F.lit(character))
-    return F.replace(name, F.lit(_ESCAPED_PERCENT), F.lit("%"))
+    """The name itself if it fits a field. Otherwise it is URL-encoded and sealed with a checksum.
+
+    The seal lets any reader tell such a stand-in from a name that merely looks encoded.
+    """
+    encoded = F.url_encode(name)
+    fits = ~name.rlike(_BREAKS_A_LINE) & (unescape_name(name) == name)
+    return F.when(fits, name).otherwise(F.concat(encoded, _seal(encoded)))
+
+
+def unescape_name(field: Column) -> Column:
+    """The exact inverse of ``escape_name``. It leaves the names in a CSV from elsewhere alone."""
+    encoded = F.left(field, F.length(field) - _SEAL_LENGTH)
+    return F.coalesce(F.when(field.endswith(_seal(encoded)), F.try_url_decode(encoded)), field)
+
+
+def _seal(encoded: Column) -> Column:
+    return F.left(F.concat(F.lit("~"), F.md5(encoded)), F.lit(_SEAL_LENGTH))
 
 
 @per_batch("string")

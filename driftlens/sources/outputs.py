@@ -6,13 +6,15 @@ from itertools import chain
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
 
 GOOD = "good"
 
+_FEATURE_SET_NOTE = "_FEATURE_SET"
+
 
 def keep_good(rows: DataFrame) -> DataFrame:
     """The rows that were not set aside, without their ``status``."""
@@ -28,6 +30,17 @@ def store_by_status(rows: DataFrame, path: str) -> DataFrame:
     return keep_good(storage.store(rows, path, partition_by=["status"]))
 
 
+def note_feature_set(spark: SparkSession, table: str, name: str) -> None:
+    """Record in a feature CSV or a weights table, just written, which features it is about."""
+    storage.write_text(spark, storage.join(table, _FEATURE_SET_NOTE), name)
+
+
+def noted_feature_set(spark: SparkSession, table: str) -> str | None:
+    """What ``note_feature_set`` has recorded. Files from elsewhere have no such note."""
+    note = storage.join(table, _FEATURE_SET_NOTE)
+    return storage.read_text(spark, note) if storage.exists(spark, note) else None
+
+
 def write_lines(lines: DataFrame, header: str, folder: str) -> None:
     """Replace ``folder`` with text files that each hold the header and then ``csv_line`` rows.
 
