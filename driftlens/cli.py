@@ -60,7 +60,7 @@ def train(options: argparse.Namespace) -> None:
     if storage.exists(spark, class_list):
         classes = read_class_list(spark, class_list).count()
     if train_from_settings(spark, settings, _recipe(options), classes).isEmpty():
-        raise SystemExit(f"{settings.train_file} has no good line of 64x64 values to train on")
+        raise SystemExit(f"{settings.train_file} has no good line with a square picture")
 
 
 def predict(options: argparse.Namespace) -> None:
@@ -68,13 +68,17 @@ def predict(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     settings = load_settings(spark, options.settings)
     classes = read_class_list(spark, options.classes or class_list_path(settings.train_file))
-    predict_from_settings(spark, settings, catalog.class_names(classes), escaped_names=True)
+    predict_from_settings(spark, settings, catalog.class_names(classes))
 
 
 def run(options: argparse.Namespace) -> None:
     """Prepare, train and predict, keeping the stages that an earlier call finished."""
-    files, listing = _picture_tables(build_session(options.master), options)
-    run_chain(files, listing, options.settings, _recipe(options))
+    spark = build_session(options.master)
+    settings = load_settings(spark, options.settings)
+    for output in ("model_folder", "submission_folder"):
+        settings.require_apart(spark, output, options.data or options.tables)
+    files, listing = _picture_tables(spark, options)
+    run_chain(files, listing, options.settings, _recipe(options), options.features)
 
 
 def query(options: argparse.Namespace) -> None:
@@ -111,7 +115,7 @@ def _recipe(options: argparse.Namespace) -> Recipe:
         max_epochs=options.max_epochs,
         patience=options.patience,
         batch_size=options.batch_size,
-        workers=options.workers,
+        shards=options.shards,
     )
 
 
@@ -123,15 +127,20 @@ def _parser() -> argparse.ArgumentParser:
     source = pictures.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=_DATA_HELP)
     source.add_argument("--tables", help=_TABLES_HELP)
+    pictures.add_argument(
+        "--features",
+        default=DEFAULT_FEATURE_SET,
+        help=f"one of {', '.join(FEATURE_SETS)}, with any options, as in sobel:side=48",
+    )
 
     recipe = argparse.ArgumentParser(add_help=False)
     for flag, default, meaning in (
         ("--max-epochs", Recipe.max_epochs, "the epoch limit"),
         ("--patience", Recipe.patience, "epochs to wait for a better holdout loss"),
-        ("--batch-size", Recipe.batch_size, "pictures per step and worker"),
+        ("--batch-size", Recipe.batch_size, "pictures per step and shard"),
+        ("--shards", Recipe.shards, "copies of the network that learn side by side"),
     ):
         recipe.add_argument(flag, type=int, default=default, help=f"{meaning} (default {default})")
-    recipe.add_argument("--workers", type=int, help="parallel tasks (default one per core)")
 
     parser = argparse.ArgumentParser(prog="driftlens", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
@@ -146,8 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     ingesting = add(ingest)
     ingesting.add_argument("--data", required=True, help=_DATA_HELP)
     ingesting.add_argument("--tables", required=True, help="folder that receives both tables")
-    preparing = add(prepare, settings, pictures)
-    preparing.add_argument("--features", choices=FEATURE_SETS, default=DEFAULT_FEATURE_SET)
+    add(prepare, settings, pictures)
     add(train, settings, recipe)
     predicting = add(predict, settings)
     predicting.add_argument("--classes", help="class list; by default the one that prepare wrote")
@@ -157,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--tables", required=True, help=_TABLES_HELP)
     querying.add_argument("--output", required=True, help="folder for all that the query writes")
     querying.add_argument(
-        "--parameters", type=json.loads, default={}, help='as JSON, such as {"max_epochs": 3000}'
+        "--parameters", type=json.loads, default={}, help='as JSON, such as {"max_epochs": 50}'
     )
     add(queries)
     return parser

@@ -35,8 +35,3 @@ def is_test_picture(path: Column) -> Column:
 def class_folder(path: Column) -> Column:
     """The folder directly under the training folder that holds the file at any depth, or null."""
     return F.nullif(F.regexp_extract(path, f"^{TRAIN_FOLDER}/([^/]+)/", 1), F.lit(""))
-
-
-def path_in_class(path: Column) -> Column:
-    """A training file's path below its class folder: its name, after any subfolders."""
-    return F.regexp_replace(path, f"^{TRAIN_FOLDER}/[^/]+/", "")

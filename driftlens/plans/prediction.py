@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
-from driftlens.functions import features
+from driftlens.functions.features import feature_set
 from driftlens.functions.picture import picture
 from driftlens.functions.probabilities import likeliest_labels
 from driftlens.functions.vectors import sum_of_squares
@@ -24,7 +24,7 @@ from driftlens.sources.settings import load_settings, write_settings
 
 def predict_submission(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the submission CSV for the test lines; returns one row per line and class."""
-    output = output or storage.run_folder(spark, "prediction")
+    output = output or storage.default_output(spark, "prediction")
     settings_file = write_settings(spark, output, TEST_DATA_PATH=tables, MODEL_PATH=tables)
     names = catalog.class_names(read_classes(spark, tables))
     scored = predict_from_settings(spark, load_settings(spark, settings_file), names)
@@ -41,7 +41,8 @@ def predict_rotation_average(spark: SparkSession, tables: str) -> DataFrame:
 
 def classify_images_top5(spark: SparkSession, tables: str, count: int = 5) -> DataFrame:
     """The likeliest classes of each decoded picture, with no feature file in between."""
-    probabilities = Scorer.load(spark, tables).probabilities(features.edges(picture()))
+    scorer = Scorer.load(spark, tables)
+    probabilities = scorer.probabilities(feature_set(scorer.features).compute(picture()))
     guesses = F.posexplode(likeliest_labels(probabilities, count)).alias("place", "guess")
     ranked = (
         read_usable_pictures(spark, tables)
@@ -76,7 +77,7 @@ def network_gradient(spark: SparkSession, tables: str, output: str | None = None
 
     A norm of 0 reveals a unit that no training line activates.
     """
-    output = output or storage.run_folder(spark, "gradient")
+    output = output or storage.default_output(spark, "gradient")
     model = load_model(spark, tables)
     gradient = mean_gradient(read_training_samples(spark, tables), model)
     units = unit_table(spark, model.network, gradient)

@@ -4,13 +4,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftlens.learning.exchange import CHUNK_LENGTH, Precision, Totals, add_up
+from driftlens.learning import exchange
+from driftlens.learning.descent import mean_gradient
+from driftlens.learning.exchange import CHUNK_LENGTH, FAN_IN, Precision, Totals, add_up
+from driftlens.learning.model import Model
+from driftlens.learning.network import linear_network
 from driftlens.operators import history
+from driftlens.operators.extraction import vectors_by_set
+from driftlens.operators.frames import edges
 from driftlens.operators.lookup import lookup
 from driftlens.plans import files, runs
 from driftlens.sources.tables import read_spread, read_table
 from tests.support import records
-from tests.support.tables import add_rows, assert_same_rows, rows_of, text_files, tuples_of
+from tests.support.tables import (
+    add_rows,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    session_settings,
+    text_files,
+    tuples_of,
+)
 
 
 @pytest.fixture
@@ -20,11 +34,8 @@ def all_partitions_kept(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -38,16 +49,11 @@ def names(spark):
     return spark.range(1000).select(F.col("id").alias("key"), F.hex("id").alias("name"))
 
 
-def plan_of(result, capsys) -> str:
-    result.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(("limit", "salted"), [(1000, False), (999, True)])
-def test_lookup_gives_the_rows_of_a_plain_join(skewed, names, capsys, how, limit, salted):
+def test_lookup_gives_the_rows_of_a_plain_join(skewed, names, how, limit, salted):
     joined = lookup(skewed, names, "key", ["id"], how, broadcast_rows=limit)
-    assert ("salt" in plan_of(joined, capsys)) == salted
+    assert ("salt" in plan_of(joined)) == salted
     assert tuples_of(joined) == tuples_of(skewed.join(names, "key", how))
 
 
@@ -73,7 +79,7 @@ def test_runs_are_judged_the_same_in_short_stretches(spark, awkward_tables, judg
     assert_same_rows(rows_of(judge(log, stretch=stretch)), rows_of(judge(log)))
 
 
-@pytest.mark.parametrize("senders", [5, None], ids=["gathered", "shuffled"])
+@pytest.mark.parametrize("senders", [6, 2000], ids=["gathered", "shuffled"])
 @pytest.mark.parametrize(
     ("precision", "dtype", "error"),
     [(Precision.DOUBLE, np.float64, 1e-15), (Precision.BRIEF, np.float32, 2**-7)],
@@ -92,9 +98,54 @@ def test_vectors_of_all_tasks_are_added(spark, senders, precision, dtype, error)
     np.testing.assert_allclose(totals.vector, 15 * unit, rtol=error)
 
 
-def test_only_small_tables_with_few_row_groups_are_spread(spark, tmp_path, capsys, monkeypatch):
+def test_a_reducer_adds_a_bounded_number_of_vectors(spark, monkeypatch):
+    largest_groups, add_by_group = [], exchange.add_by_group
+
+    def watched(chunks, precision):
+        groups = chunks.groupBy("number", F.floor(F.col("sender") / FAN_IN)).count()
+        largest_groups.append(groups.agg(F.max("count")).first()[0])
+        return add_by_group(chunks, precision)
+
+    def ones(batches):
+        for batch in batches:
+            yield from ((number, Totals(np.ones(3), 0, 1)) for number in batch["id"].to_pylist())
+
+    monkeypatch.setattr(exchange, "add_by_group", watched)
+    monkeypatch.setattr(exchange, "DIRECT_BYTES", 0)
+    assert add_up(spark.range(2000), ones, 3, 2000).vector.tolist() == [2000] * 3
+    assert largest_groups == [FAN_IN, FAN_IN, 2]
+
+    samples = spark.range(40, numPartitions=40).selectExpr("0 AS label", "array(1F) AS features")
+    gradient = mean_gradient(samples, Model(linear_network(1, 2), np.zeros(4)))
+    assert gradient.tolist() == [-0.5, 0.5] * 2
+    assert largest_groups[3:] == [spark.sparkContext.defaultParallelism]
+
+
+def test_feature_sets_share_one_scan_and_one_resize(spark, tiny_tables):
+    images = read_table(spark, tiny_tables, "gray_images")
+    plan = plan_of(vectors_by_set(images, ["resize", "equalize", "multi"], ["image_id"]))
+    assert plan.count("FileScan") == plan.count("resize(") == 1
+
+
+def test_only_the_sampled_tiles_of_a_long_frame_are_shuffled(spark, monkeypatch):
+    shuffled, across_seams = [], edges.edges_across_seams
+
+    def watched(tiles):
+        shuffled.append(tiles.count())
+        return across_seams(tiles)
+
+    levels = "transform(sequence(0, 4095), i -> int(pmod(hash(i, id), 256))) AS gray"
+    tiles = spark.range(600).selectExpr("1 frame_id", "0 tile_row", "int(id) tile_col", levels)
+    monkeypatch.setattr(edges, "edges_across_seams", watched)
+    narrowed = rows_of(edges.edge_features(tiles))
+    monkeypatch.setattr(edges, "_is_near_tap", lambda *_: F.lit(True))
+    assert_same_rows(narrowed, rows_of(edges.edge_features(tiles)), rtol=1e-6)
+    assert shuffled[0] <= 128 and shuffled[1] == 600
+
+
+def test_only_small_tables_with_few_row_groups_are_spread(spark, tmp_path, monkeypatch):
     def is_spread():
-        return "Exchange" in plan_of(read_spread(spark, str(tmp_path), "test_lines"), capsys)
+        return "Exchange" in plan_of(read_spread(spark, str(tmp_path), "test_lines"))
 
     add_rows(tmp_path, "test_lines", records.line_rows(["a"]))
     assert is_spread()
@@ -107,6 +158,7 @@ def test_only_small_tables_with_few_row_groups_are_spread(spark, tmp_path, capsy
 
 
 @pytest.mark.parametrize("query", [files.class_dictionary, files.label_training_files])
-def test_listing_files_does_not_read_their_content(spark, tiny_tables, capsys, query):
-    plan = plan_of(query(spark, tiny_tables), capsys)
+def test_listing_files_does_not_read_their_content(spark, tiny_tables, query):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(query(spark, tiny_tables))
     assert "file_bytes" not in plan and "StringStartsWith(file_path,data/train" in plan

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from driftlens import storage
+from driftlens.jobs.predict import predict_from_settings
+from driftlens.jobs.train import train_from_settings
 from driftlens.plans import frames, lines, pictures, prediction, runs, streams, training
 from driftlens.sources.settings import Settings, load_settings
 from tests.support import records
@@ -28,6 +30,16 @@ def test_paths_in_a_settings_file_are_joined_as_plain_text(spark, tmp_path):
     assert load_settings(spark, str(path)) == expected
 
 
+def test_a_folder_that_holds_inputs_or_the_other_output_is_not_replaced(spark, tmp_path):
+    paths = [f"{tmp_path}/{path}" for path in ("model/in/train.csv", "test.csv", "model/", "")]
+    with pytest.raises(ValueError, match="model/ cannot be replaced, because it holds .*train.csv"):
+        train_from_settings(spark, Settings(*paths, seed=0))
+    with pytest.raises(ValueError, match="cannot be replaced, because it holds .*model"):
+        predict_from_settings(spark, Settings("/a", "/b", *paths[2:], seed=0), ["only"])
+    assert not any(tmp_path.iterdir())
+    Settings("/a/train.csv", "/ab/test.csv", "/b", "/a/b", 0).require_apart(spark, "model_folder")
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,23 +4,28 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from driftlens.jobs.train import train_from_settings
 from driftlens.learning.descent import descend
+from driftlens.learning.linear import fit_linear
 from driftlens.learning.model import load_model
 from driftlens.learning.network import linear_network, maxout_network
-from driftlens.learning.recipe import LINEAR_RECIPE, Recipe, Schedule
+from driftlens.learning.recipe import Recipe, Schedule
 from driftlens.learning.shards import Learner
 from driftlens.learning.trainer import best_epoch, fit
 from driftlens.plans import pictures, training
 from driftlens.plans.inputs import read_training_samples
+from driftlens.sources.outputs import note_feature_set
+from driftlens.sources.settings import load_settings, write_settings
 from tests.support import plain_network, records
-from tests.support.tables import add_rows, assert_same_rows, rows_of
+from tests.support.tables import add_rows, assert_same_rows, rows_of, session_settings
 
 TOY_NETWORK = maxout_network(inputs=6, widths=(32, 32), classes=3)
-TOY_RECIPE = Recipe(max_epochs=3, batch_size=10, min_steps=2, max_steps=8, workers=3)
+TOY_RECIPE = Recipe(max_epochs=3, batch_size=10, max_steps=8, shards=3)
 
 
 class Stopped(Exception):
@@ -51,15 +56,18 @@ def loss_against_label_shares(scored: pd.DataFrame) -> float:
 
 
 @pytest.mark.parametrize(
-    ("query", "subfolder", "bound"),
+    ("query", "options", "subfolder", "bound"),
     [
-        (training.train_network, "model", 0.8),
-        (training.train_maxout_classifier, "", 0.7),
-        (training.train_softmax_classifier, "", 0.5),
+        (training.train_network, {"max_epochs": 8}, "model", 0.8),
+        (training.train_maxout_classifier, {}, "", 0.7),
+        (training.train_softmax_classifier, {}, "", 0.5),
     ],
 )
-def test_classifiers_beat_the_label_shares(spark, small_tables, tmp_path, query, subfolder, bound):
-    scored = query(spark, small_tables, output=str(tmp_path)).toPandas().set_index("line_id")
+def test_classifiers_beat_the_label_shares(
+    spark, small_tables, tmp_path, query, options, subfolder, bound
+):
+    scored = query(spark, small_tables, output=str(tmp_path), **options)
+    scored = scored.toPandas().set_index("line_id")
     samples = rows_of(read_training_samples(spark, small_tables))
     assert scored.label.to_dict() == {row["line_id"]: row["label"] for row in samples}
     assert loss_against_label_shares(scored) < bound
@@ -73,6 +81,8 @@ def test_classifiers_beat_the_label_shares(spark, small_tables, tmp_path, query,
         [(best, last, limit)] = set(zip(scored.best_epoch, scored.last_epoch, scored.max_epochs))
         assert best == history.valid_loss.idxmin()
         assert last == len(history) == min(best + 21, limit)
+        assert limit == options.get("max_epochs", 3000) and (history.seconds > 0).all()
+        assert options or last == best + 21
 
 
 def test_a_few_blank_lines_train_without_a_holdout(spark, tmp_path):
@@ -93,6 +103,62 @@ def test_a_wild_value_leaves_the_weights_finite(spark, tmp_path, wild_id):
     assert np.isfinite(fitted.model.parameters).all()
 
 
+def test_a_minibatch_that_overflows_is_still_learned_from():
+    wild = pa.table({"features": [np.full(6, 3.4e38, "<f4").tobytes()] * 3, "label": [0, 1, 2]})
+    start = TOY_NETWORK.random_parameters(0, 1.0, np.full(3, 1 / 3))
+    change = Learner(TOY_NETWORK, TOY_RECIPE).step_through(wild, start, 1, np.random.default_rng(0))
+    longest_first_step = 0.03 * (1 + 0.9) * TOY_RECIPE.max_gradient
+    assert np.linalg.norm(change.vector / change.rows) == pytest.approx(longest_first_step, 1e-4)
+
+
+def test_a_fit_is_the_same_however_many_tasks_run_it(spark, tmp_path, monkeypatch):
+    def fitted(tasks: int):
+        with session_settings(spark, {"spark.sql.files.maxPartitionNum": tasks}):
+            samples, folder = toy_samples(spark).repartition(tasks), str(tmp_path / str(tasks))
+            return fit(samples, "id", TOY_NETWORK, replace(TOY_RECIPE, shards=8), folder)
+
+    few = fitted(2)
+    monkeypatch.setattr("driftlens.learning.exchange.DIRECT_BYTES", 0)
+    many = fitted(8)
+    assert np.array_equal(few.model.parameters, many.model.parameters)
+    assert few.records[-1]["valid_loss"] == pytest.approx(many.records[-1]["valid_loss"], 1e-5)
+
+
+def test_callbacks_steer_and_end_a_fit(spark, tmp_path):
+    def steer(record):
+        return {"schedule": Schedule(learning_rate=(0.01, 0.01)), "max_epochs": 2}
+
+    fitted = fit(toy_samples(spark), "id", TOY_NETWORK, TOY_RECIPE, str(tmp_path), [steer])
+    assert [record["learning_rate"] for record in fitted.records] == [0.03, 0.01]
+
+
+def test_a_csv_fit_goes_on_under_another_partitioning_and_replaces_its_folder(spark, tmp_path):
+    values = np.random.default_rng(0).integers(0, 9, (50, 144))
+    lines = [records.line(f"{i}.jpg", i % 2, values=values[i], length=144) for i in range(50)]
+    csv = tmp_path / "features" / "train.csv"
+    csv.mkdir(parents=True)
+    (csv / "all.csv").write_text("\n".join(lines + lines[:1] * 10))
+    note_feature_set(spark, str(csv), "resize:side=12")
+    for stale in ("old.pkl", "progress/another-fit/epoch-1.json"):
+        (tmp_path / "model" / stale).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "model" / stale).touch()
+    settings, epochs = load_settings(spark, write_settings(spark, str(tmp_path))), []
+
+    def held_out(partitions: int, max_epochs: int) -> list[str]:
+        scan = {"spark.sql.files.minPartitionNum": partitions, "spark.sql.files.openCostInBytes": 1}
+        with session_settings(spark, scan):
+            recipe = Recipe(max_epochs=max_epochs, shards=2)
+            scored = train_from_settings(spark, settings, recipe, 2, [epochs.append])
+        return sorted(row["image"] for row in rows_of(scored) if row["held_out"])
+
+    first = held_out(4, max_epochs=1)
+    assert len(first) == 12 and first == held_out(2, max_epochs=2)
+    assert [record["epoch"] for record in epochs] == [1, 2]
+    assert load_model(spark, settings.model_folder).features == "resize:side=12"
+    assert len(list((tmp_path / "model" / "progress").iterdir())) == 1
+    assert [path.parts[-3] for path in tmp_path.rglob("old.pkl")] == ["model.earlier"]
+
+
 def test_early_stopping_keeps_the_best_weights(spark, tmp_path):
     samples = toy_samples(spark, held_out_labels_shift=1)
     recipe = replace(TOY_RECIPE, max_epochs=3000, patience=2)
@@ -160,15 +226,12 @@ def test_every_training_row_is_seen_once_per_epoch_under_each_angle(spark, tmp_p
     assert fitted.records[0]["train_loss"] == pytest.approx(np.mean(losses), rel=1e-6)
 
 
-def test_a_standardised_fit_ignores_the_holdout_and_takes_plain_features(spark, tmp_path):
-    def fitted(samples, name):
-        recipe = replace(LINEAR_RECIPE, max_epochs=2)
-        return fit(samples, "id", linear_network(6, 3), recipe, str(tmp_path / name)).model
-
+def test_a_linear_fit_ignores_the_holdout_and_takes_plain_features(spark):
     shifted = F.transform("features", lambda value: value * 50 + 1000)
-    samples = toy_samples(spark).withColumn("features", shifted)
-    model = fitted(samples, "all")
-    assert np.array_equal(model.parameters, fitted(samples.where("not held_out"), "few").parameters)
+    samples = toy_samples(spark).withColumns({"features": shifted, "label": 2 * F.col("label")})
+    model = fit_linear(samples, linear_network(6, 6))
+    other = fit_linear(samples.where("not held_out").repartition(2), linear_network(6, 6))
+    np.testing.assert_allclose(model.parameters, other.parameters, rtol=1e-5)
     held_out = samples.where("held_out").toPandas()
     scores = model.network.log_probabilities(model.parameters, np.stack(held_out.features))
     assert (scores.argmax(axis=1) == held_out.label).mean() > 0.9
