@@ -1,4 +1,4 @@
-"""Keep stored edge features in step with uploads, replacements and removals of picture files."""
+"""Keep stored features in step with uploads, replacements and removals of picture files."""
 
 from datetime import datetime, timedelta
 
@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
+from driftlens.functions.features import DEFAULT_FEATURE_SET
 from driftlens.operators import catalog, versions
 from driftlens.sources.keyed_table import KeyedTable
-from driftlens.sources.outputs import GOOD, keep_good
+from driftlens.sources.outputs import GOOD, keep_good, note_feature_set, noted_feature_set
 
 _SCHEMA = (
     "file_path string, label int, version_at timestamp_ntz, change_id bigint, "
@@ -19,20 +20,31 @@ _SCHEMA = (
 class FeatureTable:
     """The features of the current version of every training and test file."""
 
-    def __init__(self, spark: SparkSession, folder: str, classes: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        classes: DataFrame,
+        features: str = DEFAULT_FEATURE_SET,
+    ) -> None:
+        if (noted := noted_feature_set(spark, folder)) is None:
+            note_feature_set(spark, folder, features)
+        elif noted != features:
+            raise ValueError(f"{folder} holds the features {noted!r}, not {features!r}")
+        self._features = features
         self._table = KeyedTable(spark, folder, _SCHEMA, key=("file_path",))
         self._classes = storage.checkpoint(classes)
 
     def load_snapshot(self, files: DataFrame) -> None:
         """Fill the table as batch 0. A table that is filled already stays as it is."""
         snapshot = versions.snapshot_versions(catalog.picture_files(files, self._classes))
-        self._table.upsert(0, versions.with_version_features(snapshot))
+        self._table.upsert(0, versions.with_version_features(snapshot, self._features))
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Apply a batch of changes. Only files whose current version it changes are decoded."""
         offered = versions.as_versions(catalog.picture_files(changes, self._classes))
-        newer = versions.newer_versions(offered, self._table.recent())
-        self._table.upsert(batch_no, versions.with_version_features(newer))
+        newer = versions.newer_versions(offered, self._table.recent(offered))
+        self._table.upsert(batch_no, versions.with_version_features(newer, self._features))
 
     def merge_by_arrival(self, changes: DataFrame, batches: int) -> None:
         """Apply a backlog in ``batches`` equally long spans of ``received_at``."""

@@ -37,8 +37,9 @@ def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.select("file_path", "latest.*").join(known, outdated, "left_anti")
 
 
-def with_version_features(versions: DataFrame) -> DataFrame:
+def with_version_features(versions: DataFrame, features: str) -> DataFrame:
     """Add ``features`` and ``status``. Deletes stay as rows, so older versions cannot come back."""
     status = F.when(F.col("change_kind") == DELETE, DELETED).otherwise(F.col("status"))
     content = F.when(F.col("change_kind") == PUT, F.col("file_bytes"))
-    return with_features(versions.withColumn("file_bytes", content)).withColumn("status", status)
+    described = with_features(versions.withColumn("file_bytes", content), features)
+    return described.withColumn("status", status)

@@ -1,22 +1,30 @@
 """A Parquet table that is kept current by appending batches, the latest row of a key winning."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens import storage
 
-_BASE, _BATCH = "base-", "batch-"
+_BASE, _BATCH, _VERSION = "base-", "batch-", "version-"
+
+# Per bucket, the folders that hold its rows, oldest first.
+Parts = dict[int, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One ``base-<n>`` folder with a row per key, and the ``batch-<n>`` folders that came after it.
+    """Rows in ``batch-<n>/bucket=<b>`` folders, by a hash of the first key column, sorted by key.
+
+    A batch writes only its own rows, and counts once its ``version-<n>`` file names the folders of
+    each bucket. So a merge reads only the buckets that it touches, and one that stops half-way
+    leaves the table as it was. A bucket that has received ``batches_per_base`` more batches is
+    folded into a ``base-<n>`` folder. There must be only one writer.
 
-    A batch writes only its own rows and counts once Spark has marked its folder complete. So a
-    merge costs what changed, and one that stops half-way leaves the table as it was. Every
-    ``batches_per_base`` batches are folded into a new base. There must be only one writer.
+    The first batch fixes the number of ``buckets``, by default at that of the shuffle partitions.
     """
 
     spark: SparkSession
@@ -24,60 +32,95 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     batches_per_base: int = 64
+    buckets: int | None = None
+    _own_bases: Parts = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int:
         """The number of the last complete batch, or -1."""
-        return max(self._live_parts(), default=-1)
+        return max(self._complete_batches(), default=-1)
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert or replace rows, one per key. Batch numbers must rise; a repeat does nothing."""
-        parts = self._live_parts()
-        if parts and batch_no <= max(parts):
+        if batch_no <= self.last_batch():
             return
-        rows = rows.select(*self._scan().columns)
-        storage.write_table(rows, self._path(_BATCH if parts else _BASE, batch_no))
-        if len(parts) >= self.batches_per_base:
-            storage.write_table(self.read(), self._path(_BASE, batch_no))
+        buckets, parts = self._layout()
+        batch, base = _name(_BATCH, batch_no), _name(_BASE, batch_no)
+        for bucket in self._write(rows, batch, buckets):
+            parts.setdefault(bucket, []).append(batch)
+        crowded = {one: names for one, names in parts.items() if len(names) > self.batches_per_base}
+        if crowded:
+            self._write(self._latest(crowded), base, buckets)
+        layout = {"buckets": buckets, "parts": parts | dict.fromkeys(crowded, [base])}
+        version = storage.join(self.folder, _name(_VERSION, batch_no))
+        storage.write_text(self.spark, version, json.dumps(layout))
+        self._retire_bases(crowded, base)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = list(self._live_parts().values())
-        if len(parts) <= 1:
-            return self._scan(*parts)
-        base, changed, key = self._scan(parts[0]), self._scan(*parts[1:]), list(self.key)
-        values = [name for name in changed.columns if name not in key]
-        latest = changed.groupBy(key).agg(
-            *[F.max_by(name, "_metadata.file_path").alias(name) for name in values]
-        )
-        unchanged = base.join(changed.select(key), key, "left_anti")
-        return unchanged.unionByName(latest).select(*base.columns)
+        return self._latest(self._layout()[1])
 
-    def recent(self) -> DataFrame:
-        """The current rows, and those they replaced since the last base. It is a plain scan."""
-        return self._scan(*self._live_parts().values())
+    def recent(self, keys: DataFrame) -> DataFrame:
+        """A plain scan of the buckets of these keys: current rows, and some that they replaced."""
+        buckets, parts = self._layout()
+        touched = keys.select(self._bucket(buckets)).distinct().collect() if parts else ()
+        return self._scan({bucket: parts.get(bucket, []) for (bucket,) in touched})
 
     def history(self) -> DataFrame:
         """Every row that was ever written, replaced ones included."""
-        first_base = list(self._complete_parts(_BASE).values())[:1]
-        return self._scan(*first_base, *self._complete_parts(_BATCH).values())
-
-    def _scan(self, *parts: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts)
-
-    def _live_parts(self) -> dict[int, str]:
-        """The last base and the batches after it, by rising number."""
-        bases = self._complete_parts(_BASE)
-        if not bases:
-            return {}
-        last = max(bases)
-        return {last: bases[last]} | self._complete_parts(_BATCH, after=last)
-
-    def _complete_parts(self, kind: str, after: int = -1) -> dict[int, str]:
-        return {
-            number: self._path(kind, number)
-            for number in storage.numbered_entries(self.spark, self.folder, kind)
-            if number > after and storage.is_complete(self.spark, self._path(kind, number))
-        }
-
-    def _path(self, kind: str, number: int) -> str:
-        return storage.join(self.folder, f"{kind}{number:012d}")
+        paths = [storage.join(self.folder, _name(_BATCH, n)) for n in self._complete_batches()]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _latest(self, parts: Parts) -> DataFrame:
+        """Only the buckets that have more than one part take part in a join."""
+        settled = self._scan({one: names for one, names in parts.items() if len(names) == 1})
+        changed = {bucket: names for bucket, names in parts.items() if len(names) > 1}
+        if not changed:
+            return settled
+        old = self._scan({bucket: names[:1] for bucket, names in changed.items()})
+        new = self._scan({bucket: names[1:] for bucket, names in changed.items()})
+        key = list(self.key)
+        values = [name for name in new.columns if name not in key]
+        latest = new.groupBy(key).agg(
+            *[F.max_by(name, "_metadata.file_path").alias(name) for name in values]
+        )
+        unchanged = old.join(new.select(key), key, "left_anti")
+        return settled.unionByName(unchanged).unionByName(latest)
+
+    def _write(self, rows: DataFrame, name: str, buckets: int) -> list[int]:
+        """Returns the buckets that received rows. A large one is written by several tasks."""
+        dealt = rows.to(self._scan({}).schema).withColumn("bucket", self._bucket(buckets))
+        ordered = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+        storage.write_table(ordered, storage.join(self.folder, name), ["bucket"])
+        return storage.numbered_entries(self.spark, storage.join(self.folder, name), "bucket=")
+
+    def _retire_bases(self, buckets: Iterable[int], base: str) -> None:
+        """Remove bases that this very object wrote, but spare the last but one for its readers."""
+        for bucket in buckets:
+            own = self._own_bases.setdefault(bucket, [])
+            own.append(base)
+            if len(own) > 2:
+                storage.remove_own(self.spark, self._path(own.pop(0), bucket))
+
+    def _layout(self) -> tuple[int, Parts]:
+        if (last := self.last_batch()) < 0:
+            return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")), {}
+        version = storage.join(self.folder, _name(_VERSION, last))
+        layout = json.loads(storage.read_text(self.spark, version))
+        return layout["buckets"], {int(bucket): names for bucket, names in layout["parts"].items()}
+
+    def _complete_batches(self) -> list[int]:
+        return storage.numbered_entries(self.spark, self.folder, _VERSION)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(buckets))
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        paths = [self._path(name, bucket) for bucket, names in parts.items() for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _path(self, name: str, bucket: int) -> str:
+        return storage.join(self.folder, name, f"bucket={bucket}")
+
+
+def _name(kind: str, number: int) -> str:
+    return f"{kind}{number:012d}"

@@ -26,7 +26,7 @@ def watch_epochs(history: DataFrame, folder: str, patience: int = PATIENCE) -> D
     def revise(batch: DataFrame, batch_no: int) -> None:
         losses.upsert(batch_no, batch.dropDuplicates(["run_id", "epoch"]))
         runs = storage.checkpoint(batch.select("run_id").distinct())
-        affected = lookup(losses.recent(), runs, "run_id", salt_by=["epoch"])
+        affected = lookup(losses.recent(runs), runs, "run_id", salt_by=["epoch"])
         verdicts.upsert(batch_no, stopping_verdicts(affected, patience))
 
     return each_batch(history.select("run_id", "epoch", "valid_loss"), folder, revise)

@@ -1,13 +1,14 @@
-"""Jobs on the feed of uploads and removals, which may deliver a change late or more than once."""
+"""Jobs on the feed of uploads and removals, which may deliver a change late or more than once.
 
-from collections.abc import Iterator
+A repeat may come at any later time, so there is no watermark, and the state keeps every change id.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftlens import storage
+from driftlens.functions.features import DEFAULT_FEATURE_SET
 from driftlens.functions.paths import file_name
 from driftlens.learning.scoring import Scorer
 from driftlens.operators import catalog, versions
@@ -17,10 +18,13 @@ from driftlens.sources.outputs import keep_good
 from driftlens.streaming.sinks import each_batch, keep_current, restartable
 
 
-def log_features(changes: DataFrame, classes: DataFrame, folder: str) -> DataStreamWriter:
-    """Append the edge features of every uploaded training or test picture to ``feature_log``."""
+def log_features(
+    changes: DataFrame, classes: DataFrame, folder: str, features: str = DEFAULT_FEATURE_SET
+) -> DataStreamWriter:
+    """Append the features of every uploaded training or test picture to ``feature_log``."""
     puts = catalog.picture_files(changes.where(F.col("change_kind") == versions.PUT), classes)
-    logged = with_features(_once_each(puts.select("change_id", "file_path", "label", "file_bytes")))
+    puts = puts.select("change_id", "file_path", "label", "file_bytes")
+    logged = with_features(puts.dropDuplicates(["change_id"]), features)
     writer = restartable(logged, folder).format("parquet").partitionBy("status")
     return writer.option("path", storage.table_path(folder, "feature_log"))
 
@@ -42,7 +46,7 @@ def count_arrivals(changes: DataFrame, classes: DataFrame, folder: str) -> DataS
     )
     is_put = F.col("is_put")
     totals = (
-        _once_each(counted)
+        counted.dropDuplicates(["change_id"])
         .groupBy("change_day", "class_name")
         .agg(
             F.count_if(is_put).alias("puts"),
@@ -64,7 +68,8 @@ def classify_uploads(changes: DataFrame, scorer: Scorer, folder: str) -> DataStr
     table = upload_predictions(changes.sparkSession, folder)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        newer = versions.with_version_features(versions.newer_versions(batch, table.recent()))
+        newer = versions.newer_versions(batch, table.recent(batch))
+        newer = versions.with_version_features(newer, scorer.features)
         table.upsert(batch_no, newer.withColumn("probabilities", scorer.probabilities("features")))
 
     return each_batch(versions.as_versions(catalog.unlabelled_files(changes)), folder, merge)
@@ -83,20 +88,3 @@ def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """``image, change_id, probabilities`` for the test pictures that exist now."""
     good = keep_good(upload_predictions(spark, folder).read())
     return good.select(file_name(F.col("file_path")).alias("image"), "change_id", "probabilities")
-
-
-def _once_each(changes: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: first within each task, so a much repeated one is not shuffled.
-
-    A repeat may come at any later time, so there is no watermark, and the state keeps every id.
-    """
-
-    def first_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            ids = enumerate(batch["change_id"].to_pylist())
-            new = {change_id: place for place, change_id in ids if change_id not in seen}
-            seen.update(new)
-            yield batch.take(pa.array(new.values(), pa.int64()))
-
-    return changes.mapInArrow(first_sightings, changes.schema).dropDuplicates(["change_id"])

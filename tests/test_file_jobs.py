@@ -42,7 +42,7 @@ def tables(spark, tmp_path_factory):
 
 def read_back(spark, path, labelled, length=4096):
     lines = FeatureCsv(labelled, length).good_lines(read_lines(spark, str(path))).drop("line_id")
-    return rows_of(lines.withColumn("image", unescape_name(F.col("image"))))
+    return rows_of(lines)
 
 
 def current_features(changes) -> list[dict]:
@@ -109,6 +109,8 @@ def test_any_name_fits_a_csv_field_and_comes_back(spark):
     escaped = escape_name(names[0])
     for name, field, restored in names.select(names[0], escaped, unescape_name(escaped)).collect():
         assert restored == name and not set(field) & set(",\n\r")
+        assert field == name or set(name) & set(",\n\r")
+    assert names.where(unescape_name(escape_name(escaped)) != escaped).isEmpty()
 
 
 def test_class_list_keeps_awkward_names(spark, tmp_path):
@@ -152,7 +154,7 @@ def test_refresh_survives_repeats_and_stops(spark, tables, tmp_path):
     stored = {path: path.stat().st_mtime_ns for path in Path(tmp_path).rglob("part-*")}
     table.merge(1, first)
     table.merge(2, first)
-    assert spark.read.parquet(str(tmp_path / "batch-*2")).count() == 0
+    assert [path.name for path in tmp_path.glob("batch-*2/[!.]*")] == ["_SUCCESS"]
 
     with pytest.raises(Exception, match="power cut"):
         table.merge(3, second.withColumn("file_bytes", F.raise_error("power cut").cast("binary")))
@@ -164,3 +166,11 @@ def test_refresh_survives_repeats_and_stops(spark, tables, tmp_path):
     set_aside = tuples_of(table.set_aside().select("file_path", "change_id", "status"))
     assert ("data/test/text.jpg", None, "undecodable") in set_aside
     assert any(change_id is not None for _, change_id, _ in set_aside)
+
+
+def test_a_feature_table_keeps_to_one_feature_set(spark, tables, tmp_path):
+    table = FeatureTable(spark, str(tmp_path), read_classes(spark, tables), "resize:side=3")
+    table.load_snapshot(read_table(spark, tables, "image_files"))
+    assert {len(row["features"]) for row in rows_of(table.current())} == {9}
+    with pytest.raises(ValueError, match="holds the features 'resize:side=3'"):
+        FeatureTable(spark, str(tmp_path), read_classes(spark, tables))

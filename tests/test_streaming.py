@@ -3,11 +3,15 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from driftlens.jobs.predict import score_and_submit
+from driftlens.learning.model import Model
+from driftlens.learning.network import linear_network
 from driftlens.learning.scoring import Scorer
 from driftlens.plans import lines, prediction, streams
-from driftlens.sources.feature_csv import stream_lines
+from driftlens.sources.feature_csv import FeatureCsv, read_lines, stream_lines
 from driftlens.sources.keyed_table import KeyedTable
 from driftlens.sources.tables import stream_table
 from driftlens.streaming import runs, uploads
@@ -23,7 +27,14 @@ from tests.support.files import (
     winning_versions,
 )
 from tests.support.submissions import csv_row, submitted
-from tests.support.tables import add_rows, assert_same_rows, rows_of, stored_rows, tuples_of
+from tests.support.tables import (
+    add_rows,
+    assert_same_rows,
+    rows_of,
+    stored_rows,
+    text_files,
+    tuples_of,
+)
 
 
 @pytest.fixture
@@ -112,6 +123,19 @@ def test_csv_files_are_scored_one_chunk_after_another(spark, scoring_tables, tmp
     assert sorted(path.name for path in streamed.iterdir()) == ["chunk=0", "chunk=1"]
 
 
+def test_any_image_name_reaches_the_batch_and_the_streamed_submission(spark, tmp_path):
+    names = ["50%25.jpg", "a%2Cb.jpg", "a,b.jpg"]
+    rows = spark.createDataFrame([(name, [1.0]) for name in names], ["image", "features"])
+    FeatureCsv(labelled=False, length=1).write(rows, csv := str(tmp_path / "test.csv"))
+    assert "\n50%25.jpg,1\n" in "".join(text_files(csv))
+    scorer = Scorer(spark, Model(linear_network(1, 1), np.zeros(2)))
+    score_and_submit(read_lines(spark, csv), scorer, ["only"], str(tmp_path / "batch"))
+    drain(append_submission(stream_lines(spark, csv), scorer, ["only"], str(tmp_path / "stream")))
+    for way in ("batch", "stream"):
+        written = submitted(tmp_path / way / "prediction.csv", ["image", "only"])
+        assert [name for name, _ in written] == names
+
+
 def test_a_backlog_is_read_in_bounded_chunks(spark, tmp_path):
     for part in range(3):
         add_rows(tmp_path, "holdout_scores", records.score_rows()[part::3])
@@ -121,7 +145,7 @@ def test_a_backlog_is_read_in_bounded_chunks(spark, tmp_path):
 
 
 def test_keyed_table_folds_its_batches_into_a_new_base(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), batches_per_base=2)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), 2, buckets=1)
     expected = {}
     assert table.read().count() == 0
     for number in range(6):
@@ -129,5 +153,23 @@ def test_keyed_table_folds_its_batches_into_a_new_base(spark, tmp_path):
         table.upsert(number, spark.createDataFrame(rows, table.schema))
         expected.update(rows)
         assert dict(tuples_of(table.read())) == expected and table.read().count() == len(expected)
-    assert {Path(file).parent.name[-1] for file in table.read().inputFiles()} == {"4", "5"}
+    assert {Path(file).parts[-3][-1] for file in table.read().inputFiles()} == {"4", "5"}
     assert table.history().count() == 12
+
+
+def test_a_change_to_one_key_reads_and_folds_only_its_bucket(spark, tmp_path):
+    def opened(buckets: int | None = None) -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), 1, buckets)
+
+    def change(number: int):
+        return spark.sql(f"SELECT 7 AS key, {number} AS value")
+
+    opened(4).upsert(0, spark.range(40).selectExpr("int(id) AS key", "0 AS value"))
+    opened().upsert(1, change(1))
+    table = opened()
+    for number in range(2, 6):
+        table.upsert(number, change(number))
+    assert tuples_of(table.read()) == [(key, 5 * (key == 7)) for key in range(40)]
+    assert len(table.recent(change(0)).inputFiles()) == 1 and len(table.read().inputFiles()) == 4
+    # The base of an earlier run stays. Of its own, the table keeps the last two.
+    assert sorted(path.parts[-2][-1] for path in tmp_path.glob("base-*/bucket=*")) == list("145")
