@@ -74,7 +74,8 @@ def fit_languages(docs: DataFrame, vocabulary: Sequence[bytes], passes: int = 3)
     """
     spark = docs.sparkSession
     ship_package(spark)
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = labelled.where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"there are more than {MOST_LANGUAGES} languages")
