@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from driftlens import storage
 from driftlens.llm import groups
-from driftlens.llm.superminhash import numbered_shingles
+from driftlens.llm.batches import over_texts
+from driftlens.llm.superminhash import hashed_shingles, numbered_shingles
 from driftlens.operators.components import connected_components
 
 BLOCK_WEIGHT = 500_000
@@ -55,11 +56,13 @@ def linked_components(
 
     nodes = placed.drop("blocks").join(components, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    visits = storage.checkpoint(_visits(members, nodes, block_weight))
-    if visits.isEmpty():
+    unsettled = storage.checkpoint(_unsettled(members, nodes))
+    if unsettled.count() == 0:
         return components
+    hopeful = storage.checkpoint(_with_slack(unsettled, texts, similarity))
+    visits = storage.checkpoint(_visits(hopeful, block_weight))
     late_links = _confirm(visits, texts, similarity, block_weight)
-    if late_links.isEmpty():
+    if late_links.count() == 0:
         return components
     return connected_components(links.union(late_links), ["bundle"])
 
@@ -90,13 +93,9 @@ def _place(members: DataFrame, block_weight: int) -> DataFrame:
     return nodes.select("node", "weight", blocks.alias("blocks"), home.alias("home"))
 
 
-def _visits(members: DataFrame, nodes: DataFrame, block_weight: int) -> DataFrame:
-    """The blocks in which bucket mates meet that have neither met nor been linked yet.
-
-    Of two such mates, one is outside the bucket's largest component. Those strays visit every other
-    home in the bucket. A home with too many visitors is repeated in several blocks.
-    """
-    members = storage.checkpoint(members.drop("n_shingles", "leader").join(nodes, "node"))
+def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of the buckets that span several homes and components, and the ``largest``."""
+    members = storage.checkpoint(members.drop("leader").join(nodes, "node"))
     camps = members.groupBy("bucket", "parts", "component").agg(
         F.count("*").alias("count"), F.min("home").alias("low"), F.max("home").alias("high")
     )
@@ -104,15 +103,48 @@ def _visits(members: DataFrame, nodes: DataFrame, block_weight: int) -> DataFram
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
     )
-    open_buckets = buckets.where("is_open")
-    members = storage.checkpoint(groups.join_parts(members, open_buckets, "bucket", ["node"]))
+    return groups.join_parts(members, buckets.where("is_open"), "bucket", ["node"])
+
+
+def _with_slack(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could have a link among them, with their ``private`` and their ``slack``.
+
+    A private shingle is in no other of these texts, so it enlarges every union and no intersection.
+    The slack is the most that a partner can have of those. This bound is exact, and it dismisses in
+    linear time the many texts that share a template but each have words of their own.
+    """
 
+    def hashes(texts: pa.Array) -> pa.Array:
+        sets = hashed_shingles(texts, similarity.shingle_words)
+        return pa.array([one.view(np.int64) for one in sets])
+
+    shingle = F.explode(over_texts(hashes, pa.list_(pa.int64()), "text")).alias("shingle")
+    shingles = texts.join(members, "node", "left_semi").select("node", shingle)
+    only_owner = F.when(F.min("node") == F.max("node"), F.min("node")).alias("node")
+    owners = shingles.groupBy("shingle").agg(only_owner)
+    counts = owners.groupBy("node").agg(F.count("*").alias("private"))
+    most_common = F.col("n_shingles") - F.col("private")
+    slack = F.floor(100 * most_common / similarity.percent) - F.col("n_shingles")
+    counted = members.join(counts, "node", "left").fillna(0, "private")
+    return counted.withColumn("slack", slack).where(F.col("slack") >= 0)
+
+
+def _visits(members: DataFrame, block_weight: int) -> DataFrame:
+    """The blocks in which bucket mates meet that have neither met nor been linked yet.
+
+    Of two such mates, one is outside the bucket's largest component. Those strays visit the other
+    homes in the bucket that their slack allows. A home with too many visitors has several blocks.
+    """
+    homes = members.groupBy("bucket", "size", "parts", "home").agg(F.min("private").alias("least"))
     portion = F.pmod("home", F.ceil(F.col("size") / _HOMES_PER_ROW)).alias("portion")
-    homes = members.groupBy("bucket", "parts", portion).agg(F.collect_set("home").alias("homes"))
+    homes = homes.groupBy("bucket", "parts", portion).agg(
+        F.min("least").alias("least"), F.collect_list(F.struct("home", "least")).alias("homes")
+    )
     strays = members.where(F.col("component") != F.col("largest"))
-    routes = groups.join_parts(strays, homes, "bucket", ["node"])
+    routes = groups.join_parts(strays, homes, "bucket", ["node"]).where("least <= slack")
+    allowed = F.filter("homes", lambda home: home["least"] <= F.col("slack"))["home"]
     routes = routes.groupBy("node", "weight", "component", "home", "portion").agg(
-        F.array_except(F.flatten(F.collect_list("homes")), F.array("home")).alias("homes")
+        F.array_except(F.flatten(F.collect_list(allowed)), F.array("home")).alias("homes")
     )
     visitors = routes.select("node", "weight", "component", F.explode("homes").alias("home"))
     visitors = storage.checkpoint(visitors.distinct())
