@@ -79,7 +79,8 @@ def likeness_of(first: str, second: str) -> float:
     """One less the share of letters to edit, at the best block size that both fingerprints have.
 
     It is 1 for equal fingerprints. It is 0 without a common block size, and for signatures that
-    have no ``SHARED_LETTERS`` in a row in common, since any two agree a little by chance.
+    have no ``SHARED_LETTERS`` in a row in common (fewer if they are short), since any two agree a
+    little by chance.
     """
     if first == second:
         return 1.0
@@ -87,8 +88,8 @@ def likeness_of(first: str, second: str) -> float:
     best = 0.0
     for block in ours.keys() & theirs.keys():
         one, other = ours[block], theirs[block]
-        runs = (one[at : at + SHARED_LETTERS] for at in range(len(one) - SHARED_LETTERS + 1))
-        if any(run in other for run in runs):
+        shared = min(SHARED_LETTERS, 2 + max(len(one), len(other)) // 12)
+        if any(one[at : at + shared] in other for at in range(len(one) - shared + 1)):
             best = max(best, 1 - edit_distance(one, other) / (len(one) + len(other)))
     return best
 
