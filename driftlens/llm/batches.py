@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from driftlens.functions.udfs import per_batch
 from driftlens.llm.documents import whole_text
@@ -44,18 +45,23 @@ def over_texts(
 ) -> Column:
     """Apply a function of Arrow arrays to whole texts, never null, and to further columns."""
 
-    def by_slice(*arrays):
-        parts = (function(*(array[rows] for array in arrays)) for rows in slices(arrays[0]))
-        return pa.concat_arrays([part.cast(returns) for part in parts])
+    def by_slice(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in rows:
+            for columns in in_slices(*batch.flatten()):
+                yield function(*columns).cast(returns)
 
-    return per_batch(returns)(by_slice)(whole_text(text), *more)
+    fields = (column.alias(f"_{place}") for place, column in enumerate([whole_text(text), *more]))
+    return per_batch(returns)(by_slice)(F.struct(*fields))
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Stretches of rows that hold one text and at most ``size`` bytes more."""
+def in_slices(texts: pa.Array, *more: pa.Array) -> Iterator[list[pa.Array]]:
+    """The columns in stretches of rows that hold one text and at most ``SLICE_BYTES`` more."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield [column[start:end] for column in (texts, *more)]
+        # Arrow would keep what it has freed, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,9 @@ from driftlens.llm.pretokens import split_pretokens
 ID_BYTES = 4
 REMEMBERED_WORDS = 650_000
 
+_IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct({"ids": _IDS, "decoded": pa.string()})
+
 # Vocabulary files spell printable Latin-1 bytes as themselves, and the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELLING = {byte: byte for byte in _PRINTABLE} | {
@@ -113,12 +116,7 @@ class CompiledCodec(BytePairCodec):
 def encode(text: Column | str, codec: BytePairCodec) -> Column:
     """The token ids of a whole text of any length, as ``array<int>``; none for a null text."""
     shipped = SparkSession.active().sparkContext.broadcast(codec)
-
-    def id_lists(texts: pa.Array) -> pa.Array:
-        data, bounds = flat(shipped.value.encode(texts))
-        return pa.ListArray.from_arrays(bounds // ID_BYTES, data.view("<i4"))
-
-    return over_texts(id_lists, pa.list_(pa.int32()), text)
+    return over_texts(lambda texts: _id_lists(shipped.value, texts), _IDS, text)
 
 
 def encode_to_bytes(text: Column | str, codec: BytePairCodec) -> Column:
@@ -133,12 +131,32 @@ def decode(ids: Column | str, codec: BytePairCodec) -> Column:
 
     @per_batch("string")
     def spell(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_pylist()
-        return pa.array((shipped.value.decode(values[a:b]) for a, b in pairwise(bounds)), "string")
+        return _spelled(shipped.value, lists)
 
     return spell(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(text: Column | str, codec: BytePairCodec) -> Column:
+    """``struct<ids, decoded>``: ``encode`` and then ``decode``, in one Python worker per task."""
+    shipped = SparkSession.active().sparkContext.broadcast(codec)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _id_lists(shipped.value, texts)
+        return pa.StructArray.from_arrays([ids, _spelled(shipped.value, ids)], _ROUND_TRIP.names)
+
+    return over_texts(there_and_back, _ROUND_TRIP, text)
+
+
+def _id_lists(codec: BytePairCodec, texts: pa.Array) -> pa.Array:
+    data, bounds = flat(codec.encode(texts))
+    return pa.ListArray.from_arrays(bounds // ID_BYTES, data.view("<i4"))
+
+
+def _spelled(codec: BytePairCodec, lists: pa.Array) -> pa.Array:
+    values, bounds = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_pylist()
+    return pa.array((codec.decode(values[start:end]) for start, end in pairwise(bounds)), "string")
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -29,7 +29,6 @@ MIN_SCORE = 0.65
 SMOOTHING = 0.01
 
 _WORDS_PER_LATTICE = 4096
-_SLICE_BYTES = 1 << 22
 _GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -151,8 +150,8 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for some in batches.slices(texts, _SLICE_BYTES):
-                distinct, codes, _ = letter_words(texts[some])
+            for (some,) in batches.in_slices(texts):
+                distinct, codes, _ = letter_words(some)
                 columns = [pa.repeat(language, len(distinct)), distinct.cast(pa.binary())]
                 yield pa.record_batch([*columns, np.bincount(codes)], ["lang", "word", "count"])
 

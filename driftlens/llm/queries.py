@@ -49,12 +49,12 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of the text they decode to."""
     codec = bpe.BytePairCodec(read_tokenizer(tokenizer))
-    docs = with_fields(read_texts(spark, sf_dir), F.struct(bpe.encode("text", codec).alias("ids")))
+    docs = with_fields(read_texts(spark, sf_dir), bpe.round_trip("text", codec))
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", codec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
