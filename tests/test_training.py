@@ -25,7 +25,7 @@ from tests.support import plain_network, records
 from tests.support.tables import add_rows, assert_same_rows, rows_of, session_settings
 
 TOY_NETWORK = maxout_network(inputs=6, widths=(32, 32), classes=3)
-TOY_RECIPE = Recipe(max_epochs=3, batch_size=10, max_steps=8, shards=3)
+TOY_RECIPE = Recipe(max_epochs=3, batch_size=10, min_steps=2, max_steps=8, shards=3)
 
 
 class Stopped(Exception):
