@@ -69,7 +69,9 @@ def pack(
         return pa.table({name: places.get(name, rows[name]) for name in rows.column_names})
 
     nullable = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in pieces.dtypes)
-    dealt = short.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
+    # Until a piece is placed, its sequence number holds its group. Each group gets its own task.
+    dealt = short.withColumn("sequence_id", F.pmod(F.hash("sequence_id"), F.lit(groups)))
+    dealt = dealt.repartitionById(groups, "sequence_id").groupBy("sequence_id")
     return pieces.where(F.col("length") == capacity).union(dealt.applyInArrow(pack_group, nullable))
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from driftlens.llm import queries
 from driftlens.llm.packing import assemble, cut_pieces, pack, place
 from tests.llm.support import ODD_TEXTS, documents
-from tests.support.tables import rows_of, stored_rows
+from tests.support.tables import plan_of, rows_of, stored_rows
 
 
 def sequences_of(pieces: list[dict], capacity: int = 1024) -> dict[int, list[dict]]:
@@ -42,6 +42,7 @@ def test_sequences_spell_all_rows_however_odd(spark, codec, library_tokenizer):
     texts = [*ODD_TEXTS, *(" a" * count for count in (14, 15, 16, 31, 32, 3, 3))]
     ids = [*range(len(texts) - 3), None, 99, 99]
     packed = pack(cut_pieces(documents(spark, texts, ids), codec, 16), 16, pieces_per_group=5)
+    assert plan_of(packed).count("Exchange") == 1
     pieces, expected = rows_of(packed), Counter()
     for doc_id, text in zip(ids, texts):
         tokens = np.array([*library_tokenizer.encode(text or "").ids, 2], "<u4")
