@@ -27,7 +27,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines, and drop the documents that consisted of nothing else."""
+    """Cut out repeated lines, and drop the documents that consisted of nothing else."""
     return apply_removals(docs, remove_repeated_lines)
 
 

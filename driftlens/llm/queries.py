@@ -78,7 +78,7 @@ def texts_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the runs of three lines that came earlier, and where they stood."""
+    """Every document without the lines that came earlier, and where they stood."""
     return _removals(remove_repeated_lines(read_texts(spark, sf_dir)))
 
 

@@ -52,18 +52,32 @@ def test_winnowing_selects_only_a_share_of_the_positions():
     assert len(seeds) == pytest.approx(5000 * 2 / (9 + 1), rel=0.1)
 
 
-def test_blank_lines_padding_and_odd_texts_around_repeated_runs(spark):
+def test_single_lines_and_pairs_go_even_from_short_documents(spark):
+    long = prose(1, 291)
+    texts = [f"{long}\nAd.\nHome", long, "one\nAd.\ntwo", "Ad.\nHome\nthree", "four\nfour"]
+    cleaned = remove_repeated_lines(documents(spark, texts))
+    assert remaining(cleaned, texts) == [texts[0], "", "one\ntwo", "three", "four"]
+
+
+def test_short_stretches_are_spared_on_request(spark):
+    texts = ["The.\nEnd.\nRead more", "one\n The. \ntwo\nRead more", "The.\n\nEnd.\nthree", "End."]
+    cleaned = remove_repeated_lines(documents(spark, texts), min_chars=5)
+    assert remaining(cleaned, texts) == [texts[0], "one\n The. \ntwo", "three", "End."]
+
+
+@pytest.mark.parametrize(("options", "pair"), [({}, ""), ({"min_lines": 3}, "a\nb\n")])
+def test_blank_lines_padding_and_odd_texts_around_repeated_runs(spark, options, pair):
     long = "\n".join(map(str, range(50_000)))
     pairs = [(text, text or "") for text in ODD_TEXTS] + [
         ("a\nb\nc", "a\nb\nc"),
         ("top\n\n a\r\n\nb\t\nc\n\nend\n", "top\n\n\nend\n"),
-        ("a\nb\nother", "a\nb\nother"),
+        ("a\nb\nother", f"{pair}other"),
         ("echo\n" * 9, "echo\n"),
         (long, long),
         (f"new\n{long}", "new"),
     ]
     texts, expected = map(list, zip(*pairs))
-    assert remaining(remove_repeated_lines(documents(spark, texts)), texts) == expected
+    assert remaining(remove_repeated_lines(documents(spark, texts), **options), texts) == expected
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_lines, remove_repeated_passages])
@@ -113,7 +127,7 @@ def test_stored_documents_lose_their_repeats(spark, small_tables):
     rows = sorted(stored_rows(small_tables, "documents"), key=lambda row: row["doc_id"])
     texts = [row["text"] for row in rows]
     by_lines = queries.texts_without_repeated_lines(spark, small_tables)
-    assert remaining(by_lines, texts) == without_seen_windows(texts, 3)
+    assert remaining(by_lines, texts) == without_seen_windows(texts, 1)
 
     seen, by_passages = set(), queries.texts_without_repeated_passages(spark, small_tables)
     for at, (text, left) in enumerate(zip(texts, remaining(by_passages, texts))):
