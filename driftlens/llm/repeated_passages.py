@@ -1,7 +1,6 @@
-"""Remove passages that occurred earlier in the corpus, by hashing paragraphs, lines or clauses."""
+"""Remove passages that occurred earlier in the corpus, word by word or in larger units."""
 
 import re
-import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from driftlens.llm.batches import over_texts
 from driftlens.llm.documents import KEY, keyed, with_facts
 from driftlens.llm.spans import SHORTENED, shortened
+from driftlens.llm.word_windows import mark_windows, normalised, repeated_words
 
 # What ends each kind of unit, with the white space that follows. A clause ends with its line, at
 # punctuation, and after a long word, which also divides text that has no punctuation.
@@ -26,24 +26,29 @@ SHORTEST_CLAUSE = 24
 MIN_WORDS = 30
 
 _DIGESTS = pa.list_(pa.binary())
+_WORD = re.compile(r"\S+")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "clause", min_words: int = MIN_WORDS
+    docs: DataFrame, unit: str = "word", min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Shorten ``text``, and add the ``removed`` spans in code points of the original.
 
-    Texts are cut into units: paragraphs, lines, or the clauses of each line, which also finds a
-    passage that was pasted into the middle of one. Of units that are equal once ``normalised``, the
-    earliest stays: that in the document with the smallest id, and the first there. The others go
-    wherever they add up to ``min_words`` words in a row, so that everyday phrases survive.
+    A word goes if it lies in a run of ``min_words`` words that, once ``normalised``, also begins at
+    an earlier place: in a document with a smaller id, or further up in its own. A repeated passage
+    thus goes from its first word to its last, whatever surrounds it, and everyday phrases survive.
+
+    With a larger ``unit``, only whole paragraphs, lines or clauses are compared and removed. Of
+    equal ones the earliest stays, and the others go where they add up to ``min_words`` in a row.
 
     All rows are returned, a null text as an empty one, and repeated rows do not count as repeats
     of each other. The earliest unit is a partial aggregate and only it is sent back to its
     document, so a passage that a third of all documents share gathers nowhere.
     """
+    if unit == "word":
+        return _remove_words(docs, max(min_words, 1))
     if unit not in UNIT_ENDS:
-        raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
+        raise ValueError(f"unit must be one of word, {', '.join(UNIT_ENDS)}")
 
     def digests(texts: pa.Array) -> pa.Array:
         def of(text: str) -> list[bytes]:
@@ -79,9 +84,24 @@ def units(text: str, unit: str) -> Iterator[tuple[int, int]]:
         yield start, len(text)
 
 
-def normalised(unit: str) -> str:
-    """Without differences of case, of compatible Unicode forms and of white space."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+def _remove_words(docs: DataFrame, min_words: int) -> DataFrame:
+    def without_repeats(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), marks)
+        spans = ((text, _word_spans(text, repeated_words(own, min_words))) for text, own in rows)
+        return pa.array((shortened(*row) for row in spans), SHORTENED)
+
+    marked = mark_windows(docs, min_words)
+    return with_facts(
+        docs, marked, lambda own: over_texts(without_repeats, SHORTENED, "text", own["marks"])
+    )
+
+
+def _word_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where these runs of words stand, with the white space on one side of each."""
+    if not runs:
+        return []
+    starts = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
+    return [_keeping_line_ends(text, starts[first], starts[end]) for first, end in runs]
 
 
 def _repeats(text: str, unit: str, originals: set[int], min_words: int) -> list[tuple[int, int]]:
