@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from driftlens import storage
 from driftlens.operators.extraction import UNUSABLE, vectors_by_set
+from driftlens.session import wide_rows
 
 _SCHEMA = "image_id bigint, class_name string, features array<float>, feature_set string"
 
@@ -20,7 +21,9 @@ def store_feature_sets(images: DataFrame, names: Sequence[str], folder: str) ->
     vectors = vectors_by_set(images, names, kept=["image_id", "class_name"])
     seen, path = Observation(), storage.table_path(folder, "features")
     observed = vectors.observe(seen, F.collect_set("feature_set").alias("written"))
-    storage.write_table(observed, path, ["feature_set"], {"partitionOverwriteMode": "dynamic"})
+    options = storage.SHORT_ROW_GROUPS | {"partitionOverwriteMode": "dynamic"}
+    with wide_rows(images.sparkSession):
+        storage.write_table(observed, path, ["feature_set"], options)
     # Spark replaces only the partitions that receive rows.
     for name in {*names, UNUSABLE}.difference(seen.get["written"]):
         partition = storage.join(path, f"feature_set={quote(name, safe=',')}")
