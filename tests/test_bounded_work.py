@@ -69,6 +69,7 @@ def long_results_refused(monkeypatch):
     [
         "build_feature_sets",
         "pixel_graph_affinity",
+        "features_spectral_segments",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
