@@ -71,6 +71,7 @@ def long_results_refused(monkeypatch):
         "pixel_graph_affinity",
         "features_spectral_segments",
         "prepare_train_features",
+        "prepare_test_features",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
