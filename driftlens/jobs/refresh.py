@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftlens import storage
 from driftlens.functions.features import DEFAULT_FEATURE_SET
 from driftlens.operators import catalog, versions
+from driftlens.session import wide_rows
 from driftlens.sources.keyed_table import KeyedTable
 from driftlens.sources.outputs import GOOD, keep_good, note_feature_set, noted_feature_set
 
@@ -38,13 +39,13 @@ class FeatureTable:
     def load_snapshot(self, files: DataFrame) -> None:
         """Fill the table as batch 0. A table that is filled already stays as it is."""
         snapshot = versions.snapshot_versions(catalog.picture_files(files, self._classes))
-        self._table.upsert(0, versions.with_version_features(snapshot, self._features))
+        self._store(0, snapshot)
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Apply a batch of changes. Only files whose current version it changes are decoded."""
         offered = versions.as_versions(catalog.picture_files(changes, self._classes))
         newer = versions.newer_versions(offered, self._table.recent(offered))
-        self._table.upsert(batch_no, versions.with_version_features(newer, self._features))
+        self._store(batch_no, newer)
 
     def merge_by_arrival(self, changes: DataFrame, batches: int) -> None:
         """Apply a backlog in ``batches`` equally long spans of ``received_at``."""
@@ -66,6 +67,10 @@ class FeatureTable:
         rejected = ~F.col("status").isin(GOOD, versions.DELETED)
         return self._table.history().where(rejected).drop("features")
 
+    def _store(self, batch_no: int, files: DataFrame) -> None:
+        with wide_rows(files.sparkSession):
+            self._table.upsert(batch_no, versions.with_version_features(files, self._features))
+
 
 def _moment(time: datetime) -> Column:
     """A literal that no time zone shifts."""

@@ -72,6 +72,7 @@ def long_results_refused(monkeypatch):
         "features_spectral_segments",
         "prepare_train_features",
         "prepare_test_features",
+        "refresh_feature_table",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
