@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftlens import storage
 from driftlens.constants import SIDE
 from driftlens.functions.filters import inner_edge_strength
-from driftlens.functions.udfs import per_batch
+from driftlens.functions.udfs import per_slice
 from driftlens.functions.vectors import to_vectors
 from driftlens.operators.frames.tiles import TILE_KEY, TILE_SIDE, usable_tiles, with_frame_figures
 
@@ -105,7 +105,7 @@ def _facing_pixels(down: int, right: int) -> Column:
     return F.transform(column, lambda place: F.get("gray", place))
 
 
-@per_batch("array<float>")
+@per_slice("array<float>")
 def _edges_with_margin(parts: pa.Array) -> pa.Array:
     """A missing neighbour leaves NaN in the margin, which marks the pixels that get 0."""
     levels = np.full((len(parts), TILE_SIDE + 2, TILE_SIDE + 2), np.nan)
