@@ -74,6 +74,7 @@ def long_results_refused(monkeypatch):
         "prepare_test_features",
         "refresh_feature_table",
         "frame_edges",
+        "decode_images",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
