@@ -1,5 +1,6 @@
 """Edge strength across tile seams, and its reduction to one feature vector per frame."""
 
+import math
 from itertools import product
 
 import numpy as np
@@ -17,6 +18,7 @@ from driftlens.operators.frames.tiles import TILE_KEY, TILE_SIDE, usable_tiles,
 _SURROUNDINGS = tuple(product((-1, 0, 1), repeat=2))
 # Where the tile at each offset lands along one axis of a tile with a margin of one pixel.
 _MARGIN_SPANS = {-1: slice(0, 1), 0: slice(1, -1), 1: slice(-1, None)}
+_OUTPUT_PIXELS_PER_TASK = 1 << 18
 
 
 def edges_across_seams(tiles: DataFrame) -> DataFrame:
@@ -80,12 +82,17 @@ def edge_features(tiles: DataFrame, side: int = SIDE) -> DataFrame:
     )
     place = F.col("down.target") * side + F.col("across.target")
     value = F.get("edges", "across.source") * F.col("down.weight") * F.col("across.weight")
+    # A frame's one short row becomes thousands, so the frames are counted to size the tasks.
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sizes.count() * side * side / _OUTPUT_PIXELS_PER_TASK))
     # Output pixels that sample only missing tiles need a row too.
-    blank = sizes.select("frame_id", F.posexplode(F.array_repeat(F.lit(0.0), side * side)))
+    zeros = F.posexplode(F.array_repeat(F.lit(0.0), side * side))
+    blank = sizes.repartition(tasks).select("frame_id", zeros)
     return (
         sampled.select("frame_id", place.alias("place"), value.alias("value"))
         .where(F.col("value") != 0)
         .union(blank)
+        .repartition(tasks, "frame_id")
         .groupBy("frame_id", "place")
         .agg(F.sum("value").cast("float").alias("value"))
         .groupBy("frame_id")
@@ -119,9 +126,10 @@ def _edges_with_margin(parts: pa.Array) -> pa.Array:
 
 def _is_near_tap(tile: str, length: str, side: int) -> Column:
     """Along one axis: whether a sampled pixel lies in the tile or right beside it."""
-    targets = F.sequence(F.lit(0), F.lit(side - 1))
-    reach = -2, TILE_SIDE + 1
-    return F.exists(targets, lambda target: _position(target, tile, length, side).between(*reach))
+    # If any output pixel does, then the one that samples nearest to the tile's middle.
+    middle = F.try_divide((F.col(tile) + 0.5) * TILE_SIDE * side, F.col(length))
+    nearest = F.least(F.greatest(F.floor(middle), F.lit(0)), F.lit(side - 1))
+    return _position(nearest, tile, length, side).between(-2, TILE_SIDE + 1)
 
 
 def _position(target: Column, tile: str, length: str, side: int) -> Column:

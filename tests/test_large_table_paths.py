@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from driftlens.learning import exchange
@@ -9,6 +10,7 @@ from driftlens.learning.descent import mean_gradient
 from driftlens.learning.exchange import CHUNK_LENGTH, FAN_IN, Precision, Totals, add_up
 from driftlens.learning.model import Model
 from driftlens.learning.network import linear_network
+from driftlens.learning.passes import repeated_passes
 from driftlens.operators import history
 from driftlens.operators.extraction import vectors_by_set
 from driftlens.operators.frames import edges
@@ -162,3 +164,24 @@ def test_listing_files_does_not_read_their_content(spark, tiny_tables, query):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(query(spark, tiny_tables))
     assert "file_bytes" not in plan and "StringStartsWith(file_path,data/train" in plan
+
+
+def test_more_frames_are_gathered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(edges, "_OUTPUT_PIXELS_PER_TASK", 2 * 4096)
+    levels = "array_repeat(int(id), 4096) AS gray"
+    tiles = spark.range(40).selectExpr("id AS frame_id", "0 tile_row", "0 tile_col", levels)
+    gathered = rows_of(edges.edge_features(tiles).withColumn("task", F.spark_partition_id()))
+    assert [row["features"] for row in gathered] == [[0] * 4096] * 40
+    assert len({row["task"] for row in gathered}) > spark.sparkContext.defaultParallelism
+
+
+def test_more_samples_are_summed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("driftlens.learning.passes._MOST_ROWS_PER_TASK", 700)
+    samples = spark.range(9600, numPartitions=32).selectExpr("0 AS label", "array(1F) AS features")
+
+    def rows_by_task(_, rows, labels):
+        return np.eye(16)[TaskContext.get().partitionId()] * len(rows), 0.0
+
+    one_file_per_split = {"spark.sql.files.openCostInBytes": "128m"}
+    with session_settings(spark, one_file_per_split), repeated_passes(samples) as passes:
+        assert passes.total(rows_by_task, np.zeros(0), 16).vector.tolist() == [600] * 16
