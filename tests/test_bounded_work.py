@@ -75,6 +75,7 @@ def long_results_refused(monkeypatch):
         "refresh_feature_table",
         "frame_edges",
         "decode_images",
+        "network_gradient",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
