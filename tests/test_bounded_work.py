@@ -76,6 +76,7 @@ def long_results_refused(monkeypatch):
         "frame_edges",
         "decode_images",
         "network_gradient",
+        "features_multi",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
