@@ -37,7 +37,10 @@ def gaussian_means(pixels: np.ndarray, sigma: float) -> np.ndarray:
     # Each pass works down the columns and transposes, so two of them cover both axes.
     for length in pixels.shape:
         sources, weights = _mirrored_gaussian(length, sigma)
-        means = (sliding_window_view(means.take(sources, axis=0), len(weights), 0) @ weights).T
+        mirrored = means.take(sources, axis=0)
+        # A sliding window view, whose usual checks take longer than a small picture's arithmetic.
+        shape, strides = (*means.shape, len(weights)), (*mirrored.strides, mirrored.strides[0])
+        means = (np.ndarray(shape, np.float64, mirrored, 0, strides) @ weights).T
     return means
 
 

@@ -39,9 +39,18 @@ def sobel_sums(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def over_window(combine: np.ufunc, pixels: np.ndarray) -> np.ndarray:
     """Combine each pixel's 3x3 window, for example by ``np.add``; outside counts as zero."""
-    padded = framed(pixels)
-    rows = combine(combine(padded[..., :-2, :], padded[..., 1:-1, :]), padded[..., 2:, :])
-    return combine(combine(rows[..., :-2], rows[..., 1:-1]), rows[..., 2:])
+    return shifted(over_flat_window(combine, framed(pixels)), 0, 0)
+
+
+def over_flat_window(combine: np.ufunc, padded: np.ndarray) -> np.ndarray:
+    """Like ``over_window``, in place, for a contiguous array that has its margin already.
+
+    The rows are taken end to end, because NumPy is far quicker on one long row than on many short.
+    """
+    flat, stride = padded.reshape(-1), padded.shape[-1]
+    rows = combine(combine(flat[: -2 * stride], flat[stride:-stride]), flat[2 * stride :])
+    combine(combine(rows[:-2], rows[1:-1]), rows[2:], out=flat[stride + 1 : -stride - 1])
+    return padded
 
 
 def peaks(values: np.ndarray) -> np.ndarray:

@@ -1,16 +1,15 @@
 """Corners and oriented keypoints."""
 
 import math
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftlens.constants import WHITE
 from driftlens.functions.filters import blur
-from driftlens.functions.grid import disc, framed, over_window, peaks, sobel_sums
+from driftlens.functions.grid import disc, over_flat_window, peaks, sobel_sums
 from driftlens.functions.resample import shrink
 from driftlens.functions.steps import Step, in_one_pass, per_picture, side_by_side
 from driftlens.functions.vectors import padded_to
@@ -43,16 +42,18 @@ def oriented_keypoints(pixels: np.ndarray, count: int) -> tuple:
     """
     rows, cols, strengths = _ranked_corners(pixels)
     height, width = pixels.shape
-    down, right = _circle()
-    contrast = _around(pixels, rows, cols, down, right) - pixels[rows, cols, None]
-    signs = np.sign(contrast) * (np.abs(contrast) > _ARC_CONTRAST)
-    arcs = sliding_window_view(signs, _ARC_LENGTH, axis=1).sum(axis=2)
-    chosen = np.flatnonzero((np.abs(arcs) == _ARC_LENGTH).any(axis=1))[:count]
-    rows, cols = rows[chosen], cols[chosen]
-    down, right = _patch()
-    patches = _around(pixels, rows, cols, down, right)
+    # The border repeats outwards, so a point's surroundings lie at fixed steps from its place.
+    padded = pixels.take(_extended(height), axis=0).take(_extended(width), axis=1)
+    stride = padded.shape[1]
+    places = (rows * stride + cols + _ORIENTATION_RADIUS * (stride + 1))[:, None]
+    circle, patch = _flat_offsets(stride)
+    contrast = padded.take(places + circle) - padded.take(places)
+    rings = np.packbits([contrast > _ARC_CONTRAST, contrast < -_ARC_CONTRAST]).view(">u2")
+    brighter, darker = _has_arc().take(rings).reshape(2, -1)
+    chosen = (brighter | darker).nonzero()[0][:count]
+    patches, (down, right) = padded.take(places[chosen] + patch), _patch()
     angles = np.arctan2(patches @ down, patches @ right)
-    return strengths[chosen], (rows + 0.5) / height, (cols + 0.5) / width, angles
+    return strengths[chosen], (rows[chosen] + 0.5) / height, (cols[chosen] + 0.5) / width, angles
 
 
 def multiscale_keypoints(image: Column, count: int, scales: int = 8, step: float = 1.2) -> Column:
@@ -94,31 +95,38 @@ def coordinates(points: Column, count: int, kind: str) -> Column:
 
 def _ranked_corners(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and responses of the corners, strongest first. Integers are exact here."""
+    height, width = pixels.shape
     across, down = sobel_sums(pixels)
-    products = framed(np.stack([across * across, down * down, across * down]))
-    a, b, c = over_window(np.add, products)
+    # The products are 0 on the border, so a window that runs over the end of a row gains nothing.
+    products = np.zeros((3, height + 4, width), across.dtype)
+    for product, factors in zip(products, [(across, across), (down, down), (across, down)]):
+        product[3:-3, 1:-1] = np.multiply(*factors)
+    a, b, c = over_flat_window(np.add, products)[:, 2:-2]
     response = _INVERSE_SENSITIVITY * (a * b - c * c) - (a + b) ** 2
-    rows, cols = np.nonzero(peaks(response))
-    order = np.argsort(-response[rows, cols], kind="stable")
-    rows, cols = rows[order], cols[order]
-    return rows, cols, response[rows, cols]
+    [places] = peaks(response).ravel().nonzero()
+    places = places[(-response.take(places)).argsort(kind="stable")]
+    return *np.divmod(places, width), response.take(places)
 
 
-def _around(
-    pixels: np.ndarray, rows: np.ndarray, cols: np.ndarray, down: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The pixels at the given offsets from each point; the border repeats outwards."""
-    height, width = pixels.shape
-    rows = np.minimum(np.maximum(rows[:, None] + down, 0), height - 1)
-    cols = np.minimum(np.maximum(cols[:, None] + right, 0), width - 1)
-    return pixels.take(rows * width + cols)
+@lru_cache(maxsize=1024)
+def _extended(length: int) -> np.ndarray:
+    """Source indices of an axis whose ends repeat as far as a keypoint looks."""
+    return np.pad(np.arange(length), _ORIENTATION_RADIUS, "edge")
+
+
+@lru_cache(maxsize=1024)
+def _flat_offsets(stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """In rows of this length, the steps to 16 pixels on a circle, and to those of ``_patch``."""
+    angles = np.arange(16) * np.pi / 8
+    circle = [np.rint(_ARC_RADIUS * axis(angles)).astype(int) for axis in (np.sin, np.cos)]
+    return tuple(down * stride + right for down, right in (circle, _patch()))
 
 
 @cache
-def _circle() -> tuple[np.ndarray, np.ndarray]:
-    """Offsets of 16 pixels on a circle, continued far enough that every arc is contiguous."""
-    angles = np.arange(16 + _ARC_LENGTH - 1) * np.pi / 8
-    return tuple(np.rint(_ARC_RADIUS * axis(angles)).astype(int) for axis in (np.sin, np.cos))
+def _has_arc() -> np.ndarray:
+    """For every ring of 16 bits, whether ``_ARC_LENGTH`` adjoining ones are set."""
+    twice = np.arange(1 << 16) * ((1 << 16) + 1)
+    return np.bitwise_and.reduce([twice >> shift for shift in range(_ARC_LENGTH)]) != 0
 
 
 @cache

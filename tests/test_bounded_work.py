@@ -80,6 +80,7 @@ def long_results_refused(monkeypatch):
         "features_entropy",
         "classify_images_top5",
         "class_mean_image",
+        "features_multiscale_keypoints",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
