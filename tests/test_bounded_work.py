@@ -81,6 +81,7 @@ def long_results_refused(monkeypatch):
         "classify_images_top5",
         "class_mean_image",
         "features_multiscale_keypoints",
+        "stream_classify_uploads",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
