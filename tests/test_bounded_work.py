@@ -83,6 +83,7 @@ def long_results_refused(monkeypatch):
         "features_multiscale_keypoints",
         "stream_classify_uploads",
         "conv_pool_maps",
+        "features_binary",
     ],
 )
 def test_vectors_are_made_a_slice_at_a_time(plain_session, long_tables, long_results_refused, name):
