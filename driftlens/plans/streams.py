@@ -10,6 +10,7 @@ from driftlens.jobs.predict import read_scores
 from driftlens.learning.scoring import Scorer
 from driftlens.operators.catalog import class_names
 from driftlens.plans.inputs import read_classes
+from driftlens.session import wide_rows
 from driftlens.sources.outputs import keep_good
 from driftlens.sources.tables import stream_table
 from driftlens.streaming import runs, scoring, uploads
@@ -39,7 +40,8 @@ def stream_classify_uploads(
 ) -> DataFrame:
     """Probabilities for the latest version of every test picture that still exists."""
     output = output or storage.default_output(spark, "stream-predictions")
-    drain(uploads.classify_uploads(_changes(spark, tables), Scorer.load(spark, tables), output))
+    with wide_rows(spark):
+        drain(uploads.classify_uploads(_changes(spark, tables), Scorer.load(spark, tables), output))
     return uploads.current_predictions(spark, output)
 
 
