Count local entropy with sliding histograms

Symptom: features_entropy used 4767 CPU seconds a GB on 70,000 pictures, over three quarters of it in Python.
Evidence: Python took 3677 seconds a GB against the JVM's 1061 in the one stage, because the entropy step copied and sorted the 81 levels around every pixel.
Fix: each column keeps one histogram while the disc slides down it, so a pixel costs 22 updates. Equally sized pictures move together, and the sums are whole numbers, so flat areas still give exactly 0.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3452 -> 1349 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 301 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 20482 -> 7273 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 646 -> 222 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3896 -> 1241 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 344 -> 105 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,5 +1,6 @@
 """Filters that replace each pixel by a figure of its neighbourhood."""
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -7,7 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from driftlens.constants import WHITE
 from driftlens.functions.grid import disc, framed, sobel_sums
-from driftlens.functions.steps import REAL, per_picture
+from driftlens.functions.steps import REAL, per_picture, per_stack
 
 
 def inner_edge_strength(pixels: np.ndarray) -> np.ndarray:
@@ -80,27 +81,53 @@ def denoise(levels: np.ndarray, reach: int = 2, spatial_sigma: float = 1.0) -> n
     return np.where(smooth < 1e-9, 0, smooth)
 
 
-@per_picture(REAL)
+@per_stack(REAL, pixels=1 << 17)
 def local_entropy(levels: np.ndarray, radius: int = 5) -> np.ndarray:
     """Entropy in bits of the levels in a disc about each pixel, as far as it lies inside."""
     footprint = disc(radius)
-    padded = framed(levels.astype(np.int16), radius, fill=-1)
-    windows = np.ascontiguousarray(sliding_window_view(padded, footprint.shape)[:, :, footprint])
-    windows.sort()
-    size, ordered = windows.shape[-1], windows.ravel()
-    # Each run of equal levels in a sorted window is one bar of that window's histogram.
-    opens = np.ones(ordered.size + 1, bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=opens[1:-1])
-    opens[::size] = True
-    starts = np.flatnonzero(opens)
-    bars = np.diff(starts)
-    firsts = np.searchsorted(starts, np.arange(0, ordered.size, size))
-    outside = bars[firsts] * (ordered[::size] < 0)
-    bars[firsts] -= outside
-    n_log_n = np.arange(size + 1) * np.log2(np.maximum(np.arange(size + 1), 1))
-    inside = size - outside
-    entropy = (n_log_n[inside] - np.add.reduceat(n_log_n.take(bars), firsts)) / inside
-    return entropy.reshape(levels.shape)
+    counts = np.arange(footprint.sum() + 1)
+    n_log_n = counts * np.log2(np.maximum(counts, 1))
+    # Running sums of whole numbers do not drift, so a flat neighbourhood still gives exactly 0.
+    unit = 2.0 ** (math.frexp(n_log_n[-1])[1] - 62)
+    n_log_n = np.rint(n_log_n / unit).astype(np.int64)
+    rows_inside, columns_inside = (
+        sliding_window_view(np.pad(np.ones(side, int), radius), len(footprint))
+        for side in levels.shape[1:]
+    )
+    inside = rows_inside @ footprint @ columns_inside.T
+    return (n_log_n[inside] - _histogram_sums(levels, footprint, n_log_n)) * unit / inside
+
+
+def _histogram_sums(levels: np.ndarray, footprint: np.ndarray, worth: np.ndarray) -> np.ndarray:
+    """For each pixel of a stack, the sum of ``worth[n]`` over the bars n of its disc's histogram.
+
+    Every column of every picture keeps one histogram while the disc slides down it, so a step
+    counts only the pixels that leave at the upper rim and those that enter at the lower one.
+    """
+    depth, height, width = levels.shape
+    radius, reaches = len(footprint) // 2, (footprint.sum(axis=0) // 2).tolist()
+    # Histograms are numbered by column, then picture, and include those of a margin on both sides.
+    columns, histograms = width * depth, (width + 2 * radius) * depth
+    rows = levels.astype(np.int16).transpose(1, 2, 0).reshape(height, columns)
+    bars = (rows - np.intp(rows.min())) * histograms + np.arange(columns)
+    counts = np.zeros(bars.max() + histograms, np.min_scalar_type(len(worth)))
+    gains, running = np.diff(worth), np.zeros(histograms, worth.dtype)
+    sums = np.empty((height, columns), worth.dtype)
+    for row in range(-radius, height):
+        for shift, reach in enumerate(reaches):
+            own_counts, own_sums = counts[shift * depth :], running[shift * depth :][:columns]
+            if row - reach > 0:
+                leaving = bars[row - reach - 1]
+                own_counts[leaving] = remaining = own_counts.take(leaving) - 1
+                own_sums -= gains.take(remaining)
+            if 0 <= row + reach < height:
+                entering = bars[row + reach]
+                earlier = own_counts.take(entering)
+                own_counts[entering] = earlier + 1
+                own_sums += gains.take(earlier)
+        if row >= 0:
+            sums[row] = running[radius * depth :][:columns]
+    return np.ascontiguousarray(sums.reshape(height, width, depth).transpose(2, 0, 1))
 
 
 @lru_cache(maxsize=1024)
